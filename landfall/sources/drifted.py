@@ -1,0 +1,113 @@
+"""Reading landed files that disagree about a column's type.
+
+A writer built on pandas stores an integer column as doubles whenever a batch has a gap in it, and
+Spark refuses to merge such files. Here the executors read each file's footer, files of one schema
+are scanned together, and the scans are cast to common types.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from landfall.errors import MissingDayError
+from landfall.functions.names import exact_column
+from landfall.functions.paths import day_of_file
+from landfall.functions.values import finite
+from landfall.lake import LandingZone
+from landfall.functions.dates import LANDING_DATE
+from landfall.sources.landing import landed_days
+
+STORED_TYPES = "stored_types"
+
+_FLOATS = (T.FloatType, T.DoubleType)
+
+
+def landed_file_schemas(spark: SparkSession, zone: LandingZone, table: str) -> DataFrame:
+    """``path`` and ``schema`` (as JSON) of every landed file of the table, from its footer."""
+    folders = [zone.day_folder(table, day) for day in landed_days(spark, zone, table)]
+    if not folders:
+        raise MissingDayError(f"No days to read in {zone.table_folder(table)}")
+    files = spark.read.format("binaryFile").load(folders)
+    return files.select("path", F.arrow_udf(_schemas, T.StringType())("path").alias("schema"))
+
+
+def read_drifted_landing(
+    spark: SparkSession, zone: LandingZone, table: str, integers: Iterable[str] = ()
+) -> DataFrame:
+    """A table's whole history with one type per column, knowing nothing but the files.
+
+    A column stored as both integers and floats is bigint, unless some float has a fraction; a
+    float too large for it becomes null. ``integers`` names columns that are bigint even if every
+    file has a gap in them. Any other disagreement gives text. Adds ``landing_date``, and
+    ``stored_types``, a map from column name to its type in the row's file.
+    """
+    paths_by_schema = defaultdict(list)
+    # One path per file: the same list that Spark keeps to plan any scan of these folders.
+    for path, schema in landed_file_schemas(spark, zone, table).collect():
+        paths_by_schema[schema].append(path)
+    scans = [
+        spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*paths)
+        for schema, paths in sorted(paths_by_schema.items())
+    ]
+    types = _common_types(scans) | dict.fromkeys(integers, T.LongType())
+    return reduce(DataFrame.unionByName, (_conformed(scan, types) for scan in scans))
+
+
+def _schemas(paths: pa.Array) -> pa.Array:
+    def schema_of(path: str) -> str:
+        uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
+        file_system, location = FileSystem.from_uri(uri)
+        stored = pq.read_schema(location, filesystem=file_system)
+        return from_arrow_schema(stored, prefer_timestamp_ntz=True).json()
+
+    return pa.array(map(schema_of, paths.to_pylist()), pa.string())
+
+
+def _common_types(scans: Iterable[DataFrame]) -> dict[str, T.DataType]:
+    holders = defaultdict(list)
+    for scan in scans:
+        for field in scan.schema:
+            holders[field.name].append(scan)
+    return {name: _common_type(name, scans) for name, scans in holders.items()}
+
+
+def _common_type(name: str, scans: list[DataFrame]) -> T.DataType:
+    stored = {scan.schema[name].dataType for scan in scans} - {T.NullType()}
+    if len(stored) == 1:
+        return stored.pop()
+    if not stored or not all(isinstance(kind, (T.IntegralType, *_FLOATS)) for kind in stored):
+        return T.StringType()
+    has_fraction = finite(exact_column(name)) % 1 != 0
+    floats = (scan for scan in scans if isinstance(scan.schema[name].dataType, _FLOATS))
+    return T.LongType() if all(s.where(has_fraction).isEmpty() for s in floats) else T.DoubleType()
+
+
+def _conformed(scan: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    stored = {f.name: f.dataType for f in scan.schema if not isinstance(f.dataType, T.NullType)}
+
+    def value(name: str) -> Column:
+        if name not in stored:
+            return F.lit(None)
+        if isinstance(stored[name], _FLOATS) and types[name] == T.LongType():
+            # A cast would turn 2**63 into the largest bigint.
+            return F.when(exact_column(name) < 2.0**63, exact_column(name))
+        return exact_column(name)
+
+    stored_types = (F.lit(text) for name_and_type in scan.dtypes for text in name_and_type)
+    return scan.select(
+        day_of_file(scan.metadataColumn("_metadata")["file_path"]).alias(LANDING_DATE),
+        *(value(name).try_cast(data_type).alias(name) for name, data_type in types.items()),
+        F.create_map(*stored_types).alias(STORED_TYPES),
+    )
