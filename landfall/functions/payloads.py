@@ -2,8 +2,8 @@
 
 A payload's *records* are the elements of a list that holds only objects, or one non-empty
 object. ``from_json`` stops after the first value and ignores whatever follows, so each test
-parses the body inside a list that ends with the body's own hash: finding that seal in its place
-proves that the body is exactly one JSON value.
+parses the body inside a list that ends with a seal: finding the seal as the second and last
+element shows that the body is exactly one JSON value.
 """
 
 from __future__ import annotations
@@ -12,20 +12,20 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = "[null,{},null]"
 _SPACE = r"[ \t\r\n]*+"
 _EMPTY_VALUES = rf'\[{_SPACE}\]|\{{{_SPACE}\}}|null|false|""|-?0(\.0+)?([eE][+-]?[0-9]+)?'
 
 
 def is_json(body: Column) -> Column:
     """Whether the body is one JSON value of any kind."""
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))
     return _satisfies(
-        F.from_json(sealed, "array<string>", STRICT_JSON),
-        lambda values: (F.size(values) == 2) & (F.get(values, 1) == seal),
+        F.from_json(_sealed(body), "array<string>", STRICT_JSON),
+        lambda values: (F.size(values) == 2) & (F.get(values, 1) == _SEAL),
     )
 
 
@@ -36,21 +36,17 @@ def is_empty_payload(body: Column) -> Column:
 
 def holds_records(body: Column) -> Column:
     """Whether the body is valid JSON with at least one record. No value is materialised."""
-    seal = F.xxhash64(body)
-    sealed = F.concat(
-        F.lit("["), _as_list(body), F.lit(',[{"_seal":'), seal.cast("string"), F.lit("}]]")
-    )
 
     def only_objects(lists: Column) -> Column:
         objects = F.get(lists, 0)
         return (
             (F.size(lists) == 2)
-            & (F.get(F.get(lists, 1), 0)["_seal"] == seal)
+            & (F.to_json(F.get(lists, 1)) == _SEAL)
             & ((F.size(objects) == 1) | ~_opens_object(body))
             & F.forall(objects, lambda value: value.isNotNull())
         )
 
-    lists = F.from_json(sealed, "array<array<struct<_seal: bigint>>>", STRICT_JSON)
+    lists = F.from_json(_sealed(_as_list(body)), "array<array<struct<>>>", STRICT_JSON)
     return _satisfies(lists, only_objects) & ~is_empty_payload(body)
 
 
@@ -63,9 +59,13 @@ def why_no_records(body: Column) -> Column:
     )
 
 
-def record_texts(body: Column) -> Column:
-    """Each record of a body that holds records, as JSON text and in body order."""
-    return F.from_json(_as_list(body), "array<string>", STRICT_JSON)
+def record_list(body: Column, record_type: DataType) -> Column:
+    """The records of a body that holds some, in body order; the string type gives JSON text."""
+    return F.from_json(_as_list(body), ArrayType(record_type), STRICT_JSON)
+
+
+def _sealed(body: Column) -> Column:
+    return F.concat(F.lit("["), body, F.lit(f",{_SEAL}]"))
 
 
 def _opens_object(body: Column) -> Column:

@@ -17,7 +17,7 @@ from landfall.functions.payloads import (
     STRICT_JSON,
     holds_records,
     is_empty_payload,
-    record_texts,
+    record_list,
     why_no_records,
 )
 from landfall.operators.flatten import Leaf, leaves
@@ -25,19 +25,24 @@ from landfall.operators.flatten import Leaf, leaves
 _READS_AS_JSON = r'\A(["\[]|(true|false|-?[0-9][0-9.eE+-]*)\z)'
 
 
-def json_records(payloads: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace ``body`` by one row per record: ``record_no`` from 1, and ``record_json``.
+def json_records(
+    payloads: DataFrame, schema: T.StructType | str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace ``body`` by one row per record, numbered from 1 in ``record_no``.
 
+    The record is the text ``record_json`` or, given a ``schema``, that schema's nested columns.
     Empty payloads give no row. Neither do erroneous ones, unless ``strict`` makes them fail the
     job; :func:`payloads_without_records` reports both.
     """
     body = F.col("body")
-    records = F.when(holds_records(body), record_texts(body))
+    record_type = T.StringType() if schema is None else _as_struct(schema)
+    records = F.when(holds_records(body), record_list(body, record_type))
     if strict:
         others = F.to_json(F.struct(*payloads.drop("body").columns))
         problem = F.concat(F.lit("Payload is "), why_no_records(body), F.lit(": "), others)
         records = records.when(is_empty_payload(body), None).otherwise(F.raise_error(problem))
-    return _numbered(payloads, F.posexplode(records), "record_json").drop("body")
+    split = _numbered(payloads, F.posexplode(records), "record_json").drop("body")
+    return split if schema is None else split.select("*", "record_json.*").drop("record_json")
 
 
 def payloads_without_records(payloads: DataFrame) -> DataFrame:
@@ -168,8 +173,12 @@ def judged_records(payloads: DataFrame, layout: RecordLayout) -> DataFrame:
     return records.drop("parsed").withColumn("record", layout.flat(F.col("record")))
 
 
+def _as_struct(schema: T.StructType | str) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _declared_leaves(schema: T.StructType | str) -> list[Leaf]:
-    fields = leaves(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    fields = leaves(_as_struct(schema))
     require_usable_names((column_name(keys), keys) for keys, _ in fields)
     return fields
 

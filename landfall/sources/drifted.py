@@ -29,8 +29,6 @@ from landfall.lake import LandingZone
 from landfall.functions.dates import LANDING_DATE
 from landfall.sources.landing import landed_days
 
-STORED_TYPES = "stored_types"
-
 _FLOATS = (T.FloatType, T.DoubleType)
 
 
@@ -44,14 +42,18 @@ def landed_file_schemas(spark: SparkSession, zone: LandingZone, table: str) -> D
 
 
 def read_drifted_landing(
-    spark: SparkSession, zone: LandingZone, table: str, integers: Iterable[str] = ()
+    spark: SparkSession,
+    zone: LandingZone,
+    table: str,
+    integers: Iterable[str] = (),
+    float_flag: str | None = None,
 ) -> DataFrame:
     """A table's whole history with one type per column, knowing nothing but the files.
 
     A column stored as both integers and floats is bigint, unless some float has a fraction; a
     float too large for it becomes null. ``integers`` names columns that are bigint even if every
-    file has a gap in them. Any other disagreement gives text. Adds ``landing_date``, and
-    ``stored_types``, a map from column name to its type in the row's file.
+    file has a gap in them. Any other disagreement gives text. Adds ``landing_date`` and, if
+    named, a ``float_flag`` column that marks the rows whose file stored some integer as a float.
     """
     paths_by_schema = defaultdict(list)
     # One path per file: the same list that Spark keeps to plan any scan of these folders.
@@ -62,7 +64,7 @@ def read_drifted_landing(
         for schema, paths in sorted(paths_by_schema.items())
     ]
     types = _common_types(scans) | dict.fromkeys(integers, T.LongType())
-    return reduce(DataFrame.unionByName, (_conformed(scan, types) for scan in scans))
+    return reduce(DataFrame.unionByName, (_conformed(scan, types, float_flag) for scan in scans))
 
 
 def _schemas(paths: pa.Array) -> pa.Array:
@@ -94,20 +96,17 @@ def _common_type(name: str, scans: list[DataFrame]) -> T.DataType:
     return T.LongType() if all(s.where(has_fraction).isEmpty() for s in floats) else T.DoubleType()
 
 
-def _conformed(scan: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    stored = {f.name: f.dataType for f in scan.schema if not isinstance(f.dataType, T.NullType)}
-
-    def value(name: str) -> Column:
-        if name not in stored:
-            return F.lit(None)
-        if isinstance(stored[name], _FLOATS) and types[name] == T.LongType():
-            # A cast would turn 2**63 into the largest bigint.
-            return F.when(exact_column(name) < 2.0**63, exact_column(name))
-        return exact_column(name)
-
-    stored_types = (F.lit(text) for name_and_type in scan.dtypes for text in name_and_type)
-    return scan.select(
+def _conformed(scan: DataFrame, types: dict[str, T.DataType], float_flag: str | None) -> DataFrame:
+    values = {f.name: exact_column(f.name) for f in scan.schema if f.dataType != T.NullType()}
+    floated = [
+        field.name
+        for field in scan.schema
+        if isinstance(field.dataType, _FLOATS) and types[field.name] == T.LongType()
+    ]
+    # A cast alone would turn 2**63 into the largest bigint.
+    values |= {name: F.when(values[name] < 2.0**63, values[name]) for name in floated}
+    conformed = scan.select(
         day_of_file(scan.metadataColumn("_metadata")["file_path"]).alias(LANDING_DATE),
-        *(value(name).try_cast(data_type).alias(name) for name, data_type in types.items()),
-        F.create_map(*stored_types).alias(STORED_TYPES),
+        *(values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()),
     )
+    return conformed.withColumn(float_flag, F.lit(bool(floated))) if float_flag else conformed
