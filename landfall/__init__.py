@@ -10,6 +10,7 @@ from landfall.errors import (
     LandfallError,
     MissingDayError,
     ReservedColumnError,
+    TypeDriftError,
 )
 from landfall.lake import Lake, LandingZone
 from landfall.operators.flatten import clean_column_names, flatten_structs
@@ -42,6 +43,7 @@ __all__ = [
     "MissingDayError",
     "RecordedTransport",
     "ReservedColumnError",
+    "TypeDriftError",
     "build_session",
     "clean_column_names",
     "distinct_rows",

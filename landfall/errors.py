@@ -19,3 +19,7 @@ class ReservedColumnError(ColumnNameError):
 
 class MissingDayError(LandfallError, FileNotFoundError):
     """Nothing was landed for the day that was asked for."""
+
+
+class TypeDriftError(LandfallError):
+    """Landed files store one column under different types, so they need harmonising."""

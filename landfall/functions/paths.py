@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import date_parts, real_date
+from landfall.functions.dates import date_parts
 
 
 def join_url(base_url: Column, path: Column) -> Column:
@@ -27,8 +27,7 @@ def day_location(system: str, table: Column, day: Column) -> Column:
 
 def day_of_file(file_path: Column) -> Column:
     """The date of the day folder that a landed file lies in."""
-    year, month, day = (
-        F.substring_index(F.substring_index(F.substring_index(file_path, "/", -up), "/", 1), "=", -1)
-        for up in (4, 3, 2)
-    )
-    return real_date(year, month, day)
+    tail = F.substring_index(file_path, "/", -4)
+    template = "year=YYYY/month=MM/day=DD"
+    digits = (F.substring(tail, template.index(p) + 1, len(p)) for p in ("YYYY", "MM", "DD"))
+    return F.concat_ws("-", *digits).cast("date")

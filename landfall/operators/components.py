@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.execution import checkpointed
+from landfall.execution import as_lookup, checkpointed
 
 # Bounds a task's memory: this many Arrow batches are contracted together.
 _BATCHES_PER_CONTRACTION = 256
@@ -42,7 +42,7 @@ def _reversed(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
     parents = _reversed(links).groupBy("root").agg(F.min("node").alias("smallest"))
-    handed = links.join(parents, "root", "left")
+    handed = links.join(as_lookup(parents), "root", "left")
     return handed.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
@@ -50,7 +50,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))
+    linked = links.join(as_lookup(smallest), "node")
+    return linked.select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

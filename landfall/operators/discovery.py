@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from landfall.functions.kinds import ELEMENT, Kind, KeyPath, integer_kind, to_pointer
+from landfall.functions.kinds import ELEMENT, KeyPath, Kind, integer_kind, to_pointer
 from landfall.functions.names import column_name
 from landfall.functions.values import arrow_function
 
@@ -29,13 +29,8 @@ _FIELD = pa.struct(
         "filled": pa.int64(),
     }
 )
-_PROFILE = pa.struct(
-    {
-        "records": pa.int64(),
-        "fields": pa.list_(_FIELD),
-        "elements": pa.list_(pa.struct({"field_path": pa.string(), "kinds": pa.int32()})),
-    }
-)
+_FIELDS = pa.list_(_FIELD)
+_PROFILE = pa.struct({"records": pa.int64(), "fields": _FIELDS, "elements": _FIELDS})
 _VALUES = pa.list_(
     pa.struct(
         {
@@ -49,14 +44,11 @@ _VALUES = pa.list_(
         }
     )
 )
-_KIND_OF_TYPE = {
-    type(None): Kind.NULL,
-    bool: Kind.BOOLEAN,
-    float: Kind.FRACTION,
-    str: Kind.TEXT,
-    list: Kind.LIST,
-    dict: Kind.OBJECT,
-}
+_KIND_OF_TYPE = {type(None): Kind.NULL, bool: Kind.BOOLEAN, float: Kind.FRACTION, str: Kind.TEXT}
+
+# A value without its content: a scalar's kind, a list's set of shapes, or an object's keys and
+# their shapes.
+Shape = int | frozenset | tuple
 
 
 def payload_profile(body: Column | str) -> Column:
@@ -64,7 +56,7 @@ def payload_profile(body: Column | str) -> Column:
 
     ``records`` counts them. ``fields`` has one entry per field: ``field_path``, ``column_name``,
     the :class:`Kind` bits of its values as ``kinds``, and ``filled``, its non-null values.
-    ``elements`` gives the kinds at each position inside lists.
+    ``elements`` has the same, without a name, for each position inside lists.
     """
     return arrow_function(_profiles, _PROFILE)(body)
 
@@ -75,40 +67,58 @@ def payload_values(body: Column | str) -> Column:
 
 
 def _profiles(bodies: pa.Array) -> pa.Array:
-    pointer, name = cache(to_pointer), cache(column_name)
-    profiles = []
-    for records in _decode(bodies):
+    """Payloads mostly repeat a few shapes, so each mix of shapes is described once per batch."""
+    mixes: dict[frozenset[tuple[Shape, int]], int] = {}
+    indices = [mixes.setdefault(_count_shapes(records), len(mixes)) for records in _decode(bodies)]
+    label = cache(lambda path: (to_pointer(path), None if ELEMENT in path else column_name(path)))
+    positions = cache(lambda shape: [(label(path), kind) for path, kind in _positions(shape)])
+
+    def profile(mix: frozenset[tuple[Shape, int]]) -> tuple[int, list, list]:
+        kinds, filled = defaultdict(int), defaultdict(int)
+        for shape, count in mix:
+            for position, kind in positions(shape):
+                kinds[position] |= kind
+                if kind != Kind.NULL:
+                    filled[position] += count
         fields, elements = [], []
-        for path, kinds, filled in _positions(records):
-            if ELEMENT in path:
-                elements.append((pointer(path), kinds))
-            elif kinds != Kind.OBJECT:
-                fields.append((pointer(path), name(path), kinds & ~Kind.OBJECT, filled))
-        profiles.append((len(records), fields, elements))
-    return pa.array(profiles, _PROFILE)
+        for (pointer, name), found in kinds.items():
+            entries = elements if name is None else fields
+            entries.append((pointer, name, found, filled[pointer, name]))
+        return sum(count for _, count in mix), fields, elements
+
+    return pa.array(map(profile, mixes), _PROFILE).take(pa.array(indices, pa.int32()))
 
 
-def _positions(records: list[dict]) -> Iterator[tuple[KeyPath, int, int]]:
-    """Each position in the records, with its kinds and its count of plain non-null values."""
-    pending = [((), records)]
+def _count_shapes(records: list[dict]) -> frozenset[tuple[Shape, int]]:
+    try:
+        return frozenset(Counter(map(_shape, records)).items())
+    except RecursionError:
+        return frozenset()
+
+
+def _shape(value: object) -> Shape:
+    value_type = type(value)
+    if value_type is dict:
+        return tuple(value), tuple([_shape(member) for member in value.values()])
+    if value_type is list:
+        return frozenset(map(_shape, value))
+    return _KIND_OF_TYPE.get(value_type) or integer_kind(value)
+
+
+def _positions(record: Shape) -> Iterator[tuple[KeyPath, int]]:
+    """The kind of every field of a record's shape, and of every position inside its lists."""
+    pending = [((), record)]
     while pending:
-        path, values = pending.pop()
-        kinds, filled, children = 0, len(values), defaultdict(list)
-        for value in values:
-            kind = _KIND_OF_TYPE.get(type(value)) or integer_kind(value)
-            kinds |= kind
-            if kind == Kind.OBJECT:
-                filled -= 1
-                for key, child in value.items():
-                    children[key].append(child)
-            elif kind == Kind.NULL:
-                filled -= 1
-            elif kind == Kind.LIST and value:
-                children[ELEMENT] += value
-        if path:
-            yield path, kinds, filled
-        for key, child_values in children.items():
-            pending.append(((*path, key), child_values))
+        path, shape = pending.pop()
+        if isinstance(shape, tuple):
+            pending += [((*path, key), member) for key, member in zip(*shape, strict=True)]
+            if ELEMENT in path:
+                yield path, Kind.OBJECT
+        elif isinstance(shape, frozenset):
+            pending += [((*path, ELEMENT), element) for element in shape]
+            yield path, Kind.LIST
+        else:
+            yield path, shape
 
 
 def _values(bodies: pa.Array) -> pa.Array:

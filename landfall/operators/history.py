@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.execution import as_lookup
 from landfall.functions.dates import LANDING_DATE
 from landfall.functions.values import names_where
 from landfall.operators.latest import latest_rows
@@ -111,18 +112,20 @@ def conflicting_versions(landed: DataFrame, key: str = "id") -> DataFrame:
         return partly_null | (F.min(name) != F.max(name))
 
     compared = sorted(name for name in record_columns(landed) if name != key)
+    group = [LANDING_DATE, key]
+    records = dated_records(landed.where(F.col(key).isNotNull()))
+    conflicts = records.distinct().groupBy(group).count().where("count > 1").select(group)
+    # Conflicts are rare, so they are found first and only they are compared column by column.
     return (
-        landed.where(F.col(key).isNotNull())
-        .groupBy(key, LANDING_DATE, *compared)
+        records.join(as_lookup(conflicts), group)
+        .groupBy(*group, *compared)
         .agg(F.count("*").alias("_copies"))
-        .groupBy(key, LANDING_DATE)
+        .groupBy(group)
         .agg(
             F.sum("_copies").alias("raw_rows"),
             F.count("*").alias("versions"),
             names_where({name: varies(name) for name in compared}).alias("differing_columns"),
         )
-        .where(F.col("versions") > 1)
-        .select(LANDING_DATE, key, "raw_rows", "versions", "differing_columns")
     )
 
 

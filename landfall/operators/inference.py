@@ -47,7 +47,8 @@ def infer_layout(
             shapes[column_name(path[:depth])][path[depth:]] |= found
 
     types = {name: _type_at(shape, ()) for name, shape in shapes.items()}
-    wishes = {column.name: column.dataType for column in pinned or ()}
+    # Only a pinned type that the data does not already have needs checking value by value.
+    wishes = {c.name: c.dataType for c in pinned or () if types.get(c.name) != c.dataType}
     fields |= {(name,) for name in wishes if name not in types}
     types |= wishes
     return RecordLayout(
@@ -59,11 +60,8 @@ def infer_layout(
 
 
 def _kinds_by_position(profiled: DataFrame, max_fields: int) -> dict[KeyPath, int]:
-    fields, elements = (
-        profiled.select(F.inline(f"profile.{part}")).select("field_path", "kinds")
-        for part in ("fields", "elements")
-    )
-    positions = fields.union(elements).groupBy("field_path").agg(F.bit_or("kinds"))
+    found = profiled.select(F.inline(F.concat("profile.fields", "profile.elements")))
+    positions = found.groupBy("field_path").agg(F.bit_or("kinds"))
     rows = positions.take(max_fields + 1)
     if len(rows) > max_fields:
         raise InvalidBatchError(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.execution import as_lookup
+
 
 def latest_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -32,7 +34,7 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, day: str) -> Dat
 
     ``versions`` has at most one row per key and day. Versions are carried forward over the
     distinct (key, day) pairs only, so a window holds at most two rows per calendar day, and the
-    facts take part in one equi-join that adaptive execution can broadcast or split.
+    facts take part in a single equi-join.
     """
     values = [name for name in versions.columns if name not in (key, day)]
     known = versions.select(key, day, F.struct(*values).alias("_version"))
@@ -49,4 +51,4 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, day: str) -> Dat
         .where(is_asked)
         .select(key, day, "_in_force.*")
     )
-    return facts.join(answers, [key, day], "left")
+    return facts.join(as_lookup(answers), [key, day], "left")

@@ -9,10 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +22,7 @@ from landfall.functions.names import exact_column
 from landfall.lake import LandingZone
 from landfall.session import small_frame
 from landfall.sinks.landing import snappy_appender
-from landfall.sources.landing import landed_days, read_landed_day, read_landed_days
+from landfall.sources.landing import landed_files, read_landed_day, read_landed_days
 from landfall.storage import Storage
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -43,16 +42,28 @@ def compact_landing(
     days: Sequence[date] | None = None,
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> list[CompactedDay]:
-    """Compact the given days, by default all, without a shuffle.
+    """Compact the given days, by default all, each with its own columns and without a shuffle.
 
     A day appears in ``target`` by one rename, and only after its row count has been checked. A
     restart therefore skips finished days and redoes the others. Compact a day once it is closed:
     one that has grown since it was compacted is reported as an error.
     """
-    storage = Storage(spark)
-    days = landed_days(spark, source, table) if days is None else days
-    filled = [day for day in days if storage.has_data_files(source.day_folder(table, day))]
-    return run_each(spark, partial(_compact_day, spark, source, target, table, file_bytes), filled)
+    storage, before = Storage(spark), _folder_sizes(spark, source, table, days)
+
+    def compact(day: date) -> None:
+        rows, folder = read_landed_day(spark, source, table, day), target.day_folder(table, day)
+        if storage.exists(folder):
+            _require_same_count(rows, folder)
+            return
+        pending = storage.new_folder(target.staging_folder(table), f"compacting-{day}").path
+        file_count = max(1, math.ceil(before[day].bytes / file_bytes))
+        snappy_appender(rows.coalesce(file_count)).parquet(pending)
+        _require_same_count(rows, pending)
+        storage.move(pending, folder)
+
+    run_each(spark, compact, sorted(before))
+    after = _folder_sizes(spark, target, table, list(before))
+    return [CompactedDay(day, before[day].files, after[day].files) for day in sorted(before)]
 
 
 def describe_compaction(
@@ -76,30 +87,17 @@ def describe_compaction(
     )
 
 
-def _compact_day(
-    spark: SparkSession,
-    source: LandingZone,
-    target: LandingZone,
-    table: str,
-    file_bytes: int,
-    day: date,
-) -> CompactedDay:
-    storage, folder = Storage(spark), target.day_folder(table, day)
-    files = storage.data_files(source.day_folder(table, day))
-    rows = read_landed_day(spark, source, table, day)
-    expected = rows.count()
-
-    def verify(written: str) -> None:
-        found = spark.read.schema(rows.schema).parquet(written).count()
-        if found != expected:
-            raise LandfallError(f"{written} holds {found} rows, but {day} has {expected}")
-
-    if storage.exists(folder):
-        verify(folder)
-    else:
-        pending = storage.new_folder(target.staging_folder(table), f"compacting-{day}").path
-        file_count = max(1, math.ceil(sum(file.size for file in files) / file_bytes))
-        snappy_appender(rows.coalesce(file_count)).parquet(pending)
-        verify(pending)
-        storage.move(pending, folder)
-    return CompactedDay(day, len(files), len(storage.data_files(folder)))
+def _folder_sizes(
+    spark: SparkSession, zone: LandingZone, table: str, days: Sequence[date] | None
+) -> dict[date, Row]:
+    per_day = landed_files(spark, zone, table, days).groupBy(LANDING_DATE)
+    sizes = per_day.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    return {row[LANDING_DATE]: row for row in sizes.collect()}
+
+
+def _require_same_count(rows: DataFrame, folder: str) -> None:
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    both = rows.select(F.lit(True).alias("original")).union(written.select(F.lit(False)))
+    expected, found = both.agg(F.count_if("original"), F.count_if(~F.col("original"))).first()
+    if found != expected:
+        raise LandfallError(f"{folder} holds {found} rows, but its source has {expected}")

@@ -30,9 +30,10 @@ def harmonise_landing(
     storage, folder = Storage(spark), target.table_folder(table)
     if storage.exists(folder):
         raise LandfallError(f"{folder} exists already")
-    uniform = read_drifted_landing(spark, source, table, integers, float_flag)
+    days = landed_days(spark, source, table)
+    uniform = read_drifted_landing(spark, source, table, days, integers, float_flag)
     pending = storage.new_folder(target.staging_folder(table), "harmonising").path
     staged = LandingZone(pending, target.system)
-    land_by_day(uniform, staged, table, LANDING_DATE, landed_days(spark, source, table))
+    land_by_day(uniform, staged, table, LANDING_DATE, days)
     storage.move(staged.table_folder(table), folder)
     return read_landed_days(spark, target, table, schema=uniform.drop(LANDING_DATE).schema)

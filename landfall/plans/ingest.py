@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -28,6 +29,8 @@ from landfall.storage import scratch_folder
 
 # Carries the run date beside the records' columns; no cleaned name can hold a space.
 ROUTING_DAY = "run date"
+# Keeps a small table from landing as many tiny files.
+_MIN_ROWS_PER_TASK = 5_000
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +81,8 @@ def ingest(
         failures = {}
 
         def land(table: str) -> None:
-            accepted = staged.where(_is_staged_for(table) & is_landable())
+            tasks = math.ceil(sum(total.rows for total in totals[table]) / _MIN_ROWS_PER_TASK)
+            accepted = staged.where(_is_staged_for(table) & is_landable()).coalesce(tasks)
             days = [total.day for total in totals[table]]
             step = partial(_land_inferred, accepted, lake, table, days, (pinned or {}).get(table))
             try:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.errors import TypeDriftError
 from landfall.functions.dates import resolve_run_date
 from landfall.lake import Lake
 from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshot
 from landfall.sinks.catalog import ensure_namespaces, point_table, replace_snapshot
+from landfall.sinks.versioned import VersionedTable
+from landfall.sources.drifted import read_drifted_landing
 from landfall.sources.landing import read_landed_day
 
+log = logging.getLogger(__name__)
+
 
 class TableState(NamedTuple):
     """What a table's raw and bronze layers hold at one moment."""
@@ -30,10 +36,9 @@ def register_raw_table(
 
     A day without files is an error that leaves the table as it was.
     """
-    day = resolve_run_date(run_date)
-    schema = read_landed_day(spark, lake.zone, table, day).schema
+    folder, raw = _locate_day(spark, lake, table, resolve_run_date(run_date))
     ensure_namespaces(spark, lake)
-    point_table(spark, lake.raw_table(table), lake.zone.day_folder(table, day), schema)
+    point_table(spark, lake.raw_table(table), folder, raw.schema)
     return spark.table(lake.raw_table(table))
 
 
@@ -46,9 +51,9 @@ def promote(
     the new snapshot is fully written. Removing the repeats is the job's only shuffle.
     """
     day = resolve_run_date(run_date)
-    raw = read_landed_day(spark, lake.zone, table, day)
+    folder, raw = _locate_day(spark, lake, table, day)
     bronze = replace_snapshot(bronze_snapshot(raw, day), lake, table)
-    point_table(spark, lake.raw_table(table), lake.zone.day_folder(table, day), raw.schema)
+    point_table(spark, lake.raw_table(table), folder, raw.schema)
     return bronze
 
 
@@ -61,3 +66,18 @@ def table_state(spark: SparkSession, lake: Lake, table: str) -> TableState:
     stamp = F.col(INGESTION_DATE)
     stamps = bronze.select(stamp).union(raw.select(F.lit(None)))
     return TableState(*stamps.agg(F.max(stamp), F.count_if(stamp.isNull()), F.count(stamp)).first())
+
+
+def _locate_day(spark: SparkSession, lake: Lake, table: str, day: date) -> tuple[str, DataFrame]:
+    """The folder that a raw table can point at, and its rows.
+
+    That is the day's own folder, unless the source changed a type between two of the day's
+    landings. No table can span such files, so that day is served from a harmonised copy.
+    """
+    try:
+        return lake.zone.day_folder(table, day), read_landed_day(spark, lake.zone, table, day)
+    except TypeDriftError as drift:
+        log.warning("%s; using a harmonised copy", drift)
+    copy = VersionedTable(spark, lake.folder("harmonised", table))
+    uniform = read_drifted_landing(spark, lake.zone, table, [day], day_column=None)
+    return copy.replace(uniform).folder, copy.read(uniform.schema)

@@ -8,10 +8,25 @@ from pyspark.sql import functions as F
 from landfall.execution import run_together
 from landfall.operators.history import LANDING_ORDER, record_columns
 from landfall.operators.latest import latest_rows
-from landfall.sinks.versioned import VersionedTable
+from landfall.sinks.versioned import MergedTable, VersionedTable
 from landfall.functions.dates import LANDING_DATE
 
 
+class _LatestRows(MergedTable):
+    def __init__(self, spark: SparkSession, folder: str, key: str) -> None:
+        super().__init__(spark, folder)
+        self._key = key
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        seen = {"first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
+        return latest_rows(rows, [self._key], LANDING_ORDER, **seen)
+
+
+class _DistinctRows(MergedTable):
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+
 class CurrentTable:
     """The latest landed row of every key. Rows without a key are set aside in a second table.
 
@@ -21,8 +36,8 @@ class CurrentTable:
 
     def __init__(self, spark: SparkSession, folder: str, key: str = "id") -> None:
         self._key = key
-        self._current = VersionedTable(spark, f"{folder}/current")
-        self._unkeyed = VersionedTable(spark, f"{folder}/unkeyed")
+        self._current = _LatestRows(spark, f"{folder}/current", key)
+        self._unkeyed = _DistinctRows(spark, f"{folder}/unkeyed")
 
     def upsert(self, landed: DataFrame) -> None:
         """Insert the batch's new keys and update known ones."""
@@ -30,8 +45,8 @@ class CurrentTable:
         keyed = landed.where(has_key).withColumns({"first_seen": day, "last_seen": day})
         run_together(
             landed.sparkSession,
-            lambda: self._current.merge(keyed, self._keep_latest),
-            lambda: self._unkeyed.merge(landed.where(~has_key), DataFrame.distinct),
+            lambda: self._current.merge(keyed),
+            lambda: self._unkeyed.merge(landed.where(~has_key)),
         )
 
     def read(self) -> DataFrame:
@@ -44,10 +59,6 @@ class CurrentTable:
     def set_aside(self) -> DataFrame:
         return self._unkeyed.read()
 
-    def _keep_latest(self, rows: DataFrame) -> DataFrame:
-        seen = {"first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
-        return latest_rows(rows, [self._key], LANDING_ORDER, **seen)
-
 
 def merge_rows(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
     """Merge two frames with the same columns and one row per key; the source wins, nulls too.

@@ -20,9 +20,8 @@ log = logging.getLogger(__name__)
 def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every request with retries, the response log standing in for the server."""
     transport = RecordedTransport(read_table(spark, data_dir, "api_responses"))
-    return rest.fetch_responses(read_table(spark, data_dir, "api_requests"), transport).select(
-        "request_id", "url", "attempts", "status", "outcome", "wait_seconds", "body"
-    )
+    requests = read_table(spark, data_dir, "api_requests").select("request_id", "base_url", "path")
+    return rest.fetch_responses(requests, transport).drop("base_url", "path")
 
 
 def landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +69,8 @@ def fetch_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the failure model, store its held-out error, and score every attempt."""
     folder = new_workspace(spark, "failure-risk")
     attempts = fetch_models.labelled_attempts(read_table(spark, data_dir, "api_responses"))
-    model = fetch_models.FailureRiskModel.fit(attempts.where("is_training")).save(f"{folder}/model")
-    scored = model.score(attempts)
-    store(fetch_models.risk_errors(scored), f"{folder}/errors")
-    log.info("The failure model and its training and held-out errors are in %s", folder)
-    return scored.select("response_id", "is_training", "failed", "risk")
+    counts = fetch_models.failure_counts(attempts)
+    model = fetch_models.FailureRiskModel.fit(counts.where("is_training")).save(f"{folder}/model")
+    errors = store(fetch_models.risk_errors(model, counts), f"{folder}/errors")
+    log.info("Saved the model in %s; held out: %s", folder, errors.where("NOT is_training").first())
+    return model.score(attempts).select("response_id", "is_training", "failed", "risk")

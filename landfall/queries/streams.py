@@ -10,7 +10,6 @@ from landfall.operators.history import LANDING_ORDER
 from landfall.operators.records import flat_schema
 from landfall.operators.snapshot import INGESTION_DATE
 from landfall.queries.tables import new_lake, stream_table
-from landfall.sinks.versioned import VersionedTable
 from landfall.sources.landing import read_landed_days
 from landfall.storage import new_workspace
 from landfall.streaming import layers, monitoring
@@ -39,34 +38,28 @@ def stream_bronze_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per municipality, kept by streaming upserts."""
-    landed = stream_table(spark, data_dir, "landed_municipalities")
-    table = _new_table(spark, "current")
-    drain(layers.current_stream(landed, table, TRACKED_COLUMNS))
-    return table.read().drop("row_id")
+    current = layers.CurrentRows(spark, new_workspace(spark, "current"))
+    drain(current.follow(stream_table(spark, data_dir, "landed_municipalities"), TRACKED_COLUMNS))
+    return current.read().drop("row_id")
 
 
 def stream_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of every field that each table has ever sent."""
-    responses, registry = stream_table(spark, data_dir, "api_responses"), _new_table(spark, "fields")
-    drain(monitoring.field_registry_stream(responses, registry))
+    registry = monitoring.FieldRegistry(spark, new_workspace(spark, "fields"))
+    drain(registry.follow(stream_table(spark, data_dir, "api_responses")))
     return registry.read()
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, transient failures and throttling per table and hour."""
-    responses, totals = stream_table(spark, data_dir, "api_responses"), _new_table(spark, "errors")
-    drain(monitoring.fetch_error_stream(responses, totals))
-    return totals.read()
+    errors = monitoring.HourlyFetchErrors(spark, new_workspace(spark, "errors"))
+    drain(errors.follow(stream_table(spark, data_dir, "api_responses")))
+    return errors.read()
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that were not served within ten minutes."""
+    ledger = monitoring.RequestLedger(spark, new_workspace(spark, "ledger"))
     requests = stream_table(spark, data_dir, "api_requests")
-    responses = stream_table(spark, data_dir, "api_responses")
-    ledger = _new_table(spark, "ledger")
-    drain(monitoring.request_ledger_stream(requests, responses, ledger))
-    return monitoring.overdue_requests(ledger.read())
-
-
-def _new_table(spark: SparkSession, label: str) -> VersionedTable:
-    return VersionedTable(spark, new_workspace(spark, label))
+    drain(ledger.follow(requests, stream_table(spark, data_dir, "api_responses")))
+    return ledger.overdue()

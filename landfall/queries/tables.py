@@ -16,6 +16,9 @@ from landfall.sinks.landing import land_by_day
 from landfall.storage import new_workspace
 from landfall.territory.resources import MUNICIPALITIES, STATES
 
+# A backlog is worked off in batches of this size, so that a stop loses little.
+MICRO_BATCH_BYTES = 256 * 1024**3
+
 _LANDING = "row_id bigint, landing_date date, landed_at timestamp_ntz"
 _UNIT = "id: bigint, name: string"
 
@@ -59,7 +62,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files. The pattern matches a folder or a single file."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.execution import checkpointed
 from landfall.functions.dates import LANDING_DATE, local_date, real_date
 
 RETENTION_DAYS = 14
@@ -154,7 +155,7 @@ def _segments() -> tuple[Column, ...]:
 
 def _landed_days(listing: DataFrame) -> DataFrame:
     """Each table's days, with its ``next_date`` and the whole bucket's ``latest_date``."""
-    days = landed_objects(listing).select(*_DAY).distinct()
+    days = checkpointed(landed_objects(listing).select(*_DAY).distinct())
     next_date = F.lead(LANDING_DATE).over(Window.partitionBy(*_TABLE).orderBy(LANDING_DATE))
     latest_date = days.agg(F.max(LANDING_DATE)).scalar()
     return days.withColumns({"next_date": next_date, "latest_date": latest_date})

@@ -43,11 +43,9 @@ def labelled_attempts(responses: DataFrame) -> DataFrame:
 
     The latest run date is held out, unless it is the only one.
     """
-    span = responses.agg(F.struct(F.min("run_date").alias("first"), F.max("run_date").alias("last")))
-    is_training = (F.col("run_date") < F.col("span.last")) | (
-        F.col("run_date") == F.col("span.first")
-    )
-    return responses.withColumn("span", span.scalar()).select(
+    first, last = responses.agg(F.min("run_date"), F.max("run_date")).first()
+    is_training = F.lit(True) if first == last else F.col("run_date") < F.lit(last)
+    return responses.select(
         "response_id",
         table_of().alias("table_name"),
         F.hour("fetched_at").alias("hour"),
@@ -56,6 +54,14 @@ def labelled_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
+def failure_counts(attempts: DataFrame) -> DataFrame:
+    """``attempts`` and ``failures`` per table, hour and split: all that fitting and testing need."""
+    groups = attempts.groupBy("table_name", "hour", "is_training")
+    return checkpointed(
+        groups.agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
+    )
+
+
 @dataclass(frozen=True)
 class FailureRiskModel:
     """The chance that an attempt fails transiently, by table and hour.
@@ -68,11 +74,10 @@ class FailureRiskModel:
     risks: DataFrame
 
     @classmethod
-    def fit(cls, attempts: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> FailureRiskModel:
-        shares = checkpointed(
-            attempts.cube("table_name", "hour").agg(
-                F.count("*").alias("attempts"), F.avg(F.col("failed").cast("double")).alias("share")
-            )
+    def fit(cls, counts: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> FailureRiskModel:
+        shares = counts.cube("table_name", "hour").agg(
+            F.sum("attempts").alias("attempts"),
+            (F.sum("failures") / F.sum("attempts")).alias("share"),
         )
         any_table, any_hour = F.col("table_name").isNull(), F.col("hour").isNull()
         weight, share = F.col("attempts"), F.col("share")
@@ -111,11 +116,16 @@ class FailureRiskModel:
         return scored.select(*attempts.columns, F.coalesce("risk", level().scalar()).alias("risk"))
 
 
-def risk_errors(scored: DataFrame) -> DataFrame:
-    """The mean squared error of ``risk`` on the training rows and on the held-out ones."""
-    failed = F.col("failed").cast("double")
-    return scored.groupBy("is_training").agg(
-        F.count("*").alias("attempts"),
-        F.avg(failed).alias("failure_share"),
-        F.avg((F.col("risk") - failed) ** 2).alias("mean_squared_error"),
+def risk_errors(model: FailureRiskModel, counts: DataFrame) -> DataFrame:
+    """The model's mean squared error on the training attempts and on the held-out ones."""
+    attempts, failures, risk = F.col("attempts"), F.col("failures"), F.col("risk")
+    squared_error = failures * (1 - risk) ** 2 + (attempts - failures) * risk**2
+    return (
+        model.score(counts)
+        .groupBy("is_training")
+        .agg(
+            F.sum(attempts).alias("attempts"),
+            (F.sum(failures) / F.sum(attempts)).alias("failure_share"),
+            (F.sum(squared_error) / F.sum(attempts)).alias("mean_squared_error"),
+        )
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.execution import checkpointed
+from landfall.execution import as_lookup, checkpointed
 from landfall.functions.kinds import Kind, has_kind, has_only
 from landfall.operators.discovery import payload_profile, payload_values
 from landfall.operators.snapshot import INGESTION_DATE
@@ -123,7 +123,7 @@ def approx_field_coverage(
     About ``sample_size`` payloads per table are parsed, however many there are. They are chosen
     by a hash of ``response_id``, so reruns agree; a smaller table is measured exactly.
     """
-    sizes = payloads.groupBy("table_name").count()
+    sizes = as_lookup(payloads.groupBy("table_name").count())
     ticket = F.pmod(F.xxhash64("response_id"), F.col("count"))
     sample = payloads.join(sizes, "table_name").where(ticket < sample_size)
     filled = F.filter("fields", lambda field: field["filled"] > 0)["field_path"]

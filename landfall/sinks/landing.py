@@ -73,7 +73,7 @@ def land_once(
     storage, parent = Storage(spark), f"{zone.staging_folder(table)}/{batch_name}"
     marks = storage.glob(f"{parent}/*/{_STAGED_MARKER}")
     if marks:
-        staged = LandingZone(marks[0].path.removesuffix(f"/{_STAGED_MARKER}"), zone.system)
+        staged = LandingZone(marks[0].removesuffix(f"/{_STAGED_MARKER}"), zone.system)
     else:
         staged = LandingZone(storage.new_folder(parent, "attempt").path, zone.system)
         land_by_day(batch, staged, table, day_column)
@@ -84,7 +84,7 @@ def land_once(
         storage.move(path, "/".join([zone.table_folder(table), *day_and_name]))
 
     files = storage.glob(f"{staged.table_folder(table)}/year=*/month=*/day=*/*.parquet")
-    run_each(spark, publish, [file.path for file in files])
+    run_each(spark, publish, files)
 
 
 def snappy_appender(df: DataFrame) -> DataFrameWriter:

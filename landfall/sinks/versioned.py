@@ -1,9 +1,13 @@
-"""Parquet tables that are replaced by writing a new folder, never by overwriting one."""
+"""Parquet tables that change by writing a new folder, never by overwriting one.
+
+A folder counts once it carries a commit marker, so a write that stops halfway leaves the table as
+it was. One writer at a time is assumed, and it removes only superseded folders that it wrote.
+"""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,80 +17,117 @@ from landfall.functions.names import exact_column
 from landfall.storage import OwnedFolder, Storage
 
 _COMMITTED_MARKER = "_COMMITTED"
-# The current version, and the one before it for readers that are still at work.
-_KEPT_VERSIONS = 2
+_FULL, _DELTA = "full", "delta"
 
 
 class Version(NamedTuple):
+    """A committed folder, holding the ``full`` table or a ``delta`` to the versions before it."""
+
     number: int
+    kind: str
     folder: str
 
 
 class VersionedTable:
-    """A table whose content is its highest-numbered folder that carries a commit marker.
-
-    A write that stops halfway leaves the previous version as the table. One writer at a time is
-    assumed. A writer removes superseded versions only if it wrote them itself.
-    """
+    """A table that is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._spark = spark
         self._storage = Storage(spark)
-        self._written: deque[OwnedFolder] = deque()
+        self._written: dict[int, OwnedFolder] = {}
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        markers = self._storage.glob(f"{self.folder}/v*/{_COMMITTED_MARKER}")
-        folders = (marker.path.rpartition("/")[0] for marker in markers)
-        return sorted(Version(int(f.rpartition("/v")[2].partition("-")[0]), f) for f in folders)
-
-    def current(self) -> Version | None:
-        return max(self.versions(), default=None)
+        versions = []
+        for marker in self._storage.glob(f"{self.folder}/[0-9]*/{_COMMITTED_MARKER}"):
+            folder = marker.rpartition("/")[0]
+            number, kind, _ = folder.rpartition("/")[2].split("-")
+            versions.append(Version(int(number), kind, folder))
+        return sorted(versions)
+
+    def live_versions(self) -> list[Version]:
+        """The versions that make up the table now: the last full one, and any after it."""
+        versions = self.versions()
+        start = max((v.number for v in versions if v.kind == _FULL), default=0)
+        return [version for version in versions if version.number >= start]
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a ``schema``, a table that was never written reads as empty."""
-        current = self.current()
-        if schema is not None:
-            return self._spark.read.schema(schema).parquet(*([current.folder] if current else []))
-        if current is None:
+        return self._scan(self.live_versions(), schema)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+        """Make ``rows``, which may derive from the current version, the table's content."""
+        return self._commit(rows, _next_number(self.versions()), _FULL, partition_by)
+
+    def _scan(self, versions: Sequence[Version], schema: StructType | None) -> DataFrame:
+        if not versions and schema is None:
             raise FileNotFoundError(f"No version was committed in {self.folder}")
-        return self._spark.read.parquet(current.folder)
+        reader = self._spark.read if schema is None else self._spark.read.schema(schema)
+        return reader.parquet(*(version.folder for version in versions))
 
-    def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), number: int | None = None
+    def _commit(
+        self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()
     ) -> Version:
-        """Make ``rows``, which may derive from the current version, the table's content."""
-        if number is None:
-            current = self.current()
-            number = current.number + 1 if current else 0
-        folder = self._storage.new_folder(self.folder, f"v{number:010d}")
+        # What is live until this commit stays one commit longer, for readers still at work.
+        for superseded in self._written.keys() - {v.number for v in self.live_versions()}:
+            self._written.pop(superseded).remove()
+        folder = self._storage.new_folder(self.folder, f"{number:010d}-{kind}")
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
         self._storage.touch(f"{folder.path}/{_COMMITTED_MARKER}")
-        self._written.append(folder)
-        while len(self._written) > _KEPT_VERSIONS:
-            self._written.popleft().remove()
-        return Version(number, folder.path)
-
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Store ``combine`` of the current rows and ``updates``, which have the same columns.
-
-        A stream's ``batch_id`` becomes the version number, so a replayed batch is skipped.
-        """
-        current = self.current()
-        if current and batch_id is not None and batch_id <= current.number:
+        self._written[number] = folder
+        return Version(number, kind, folder.path)
+
+
+class MergedTable(VersionedTable, ABC):
+    """A keyed table that batches are folded into by :meth:`combine`.
+
+    A small table is rewritten for every batch. A large one takes batches as deltas, which are
+    combined when it is read, until they are worth a rewrite; a batch then costs in proportion to
+    its own size rather than the table's.
+    """
+
+    always_rewrite_below_bytes = 256 * 1024 * 1024
+    max_delta_share = 0.25
+    max_deltas = 100
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key, in the same columns. It must be associative."""
+
+    def merge(self, updates: DataFrame, batch_id: int | None = None) -> None:
+        """Fold in a batch. A stream's ``batch_id`` numbers the version, so a replay is skipped."""
+        live = self.live_versions()
+        number = _next_number(live) if batch_id is None else batch_id
+        if number < _next_number(live):
             return
-        rows = updates.unionByName(self.read(updates.schema)) if current else updates
-        self.replace(combine(rows), number=batch_id)
+        if live and self._takes_a_delta(live):
+            self._commit(self.combine(updates), number, _DELTA)
+        else:
+            rows = updates.unionByName(self._scan(live, updates.schema)) if live else updates
+            self._commit(self.combine(rows), number, _FULL)
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        live = self.live_versions()
+        rows = self._scan(live, schema)
+        return self.combine(rows) if len(live) > 1 else rows
+
+    def _takes_a_delta(self, live: Sequence[Version]) -> bool:
+        full, *deltas = (self._storage.size(version.folder) for version in live)
+        return (
+            full >= self.always_rewrite_below_bytes
+            and len(deltas) < self.max_deltas
+            and sum(deltas) < self.max_delta_share * full
+        )
 
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the versioned table in ``folder`` and return it as stored, in the same columns."""
     table = VersionedTable(rows.sparkSession, folder)
     table.replace(rows, partition_by)
-    return table.read(rows.schema).select(*map(exact_column, rows.columns))
+    stored = table.read(rows.schema)
+    return stored.select(*map(exact_column, rows.columns)) if partition_by else stored
+
+
+def _next_number(versions: Sequence[Version]) -> int:
+    return versions[-1].number + 1 if versions else 0

@@ -1,15 +1,17 @@
 """Reading landed files that disagree about a column's type.
 
 A writer built on pandas stores an integer column as doubles whenever a batch has a gap in it, and
-Spark refuses to merge such files. Here the executors read each file's footer, files of one schema
-are scanned together, and the scans are cast to common types.
+a source may change a type between two landings. Spark refuses to merge such files. Here the
+executors read each file's footer, files of one schema are scanned together, and the scans are cast
+to common types.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 from urllib.parse import quote
 
@@ -22,91 +24,116 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.errors import MissingDayError
+from landfall.functions.dates import LANDING_DATE
 from landfall.functions.names import exact_column
 from landfall.functions.paths import day_of_file
-from landfall.functions.values import finite
+from landfall.functions.values import arrow_function, finite
 from landfall.lake import LandingZone
-from landfall.functions.dates import LANDING_DATE
-from landfall.sources.landing import landed_days
+from landfall.sources.landing import landed_files
+from landfall.storage import Storage
 
+# Stores in which Arrow can seek to a footer. Elsewhere Spark reads the file and hands it over.
+_SEEKABLE_SCHEMES = ("file", "gs", "s3", "s3a")
 _FLOATS = (T.FloatType, T.DoubleType)
 
 
-def landed_file_schemas(spark: SparkSession, zone: LandingZone, table: str) -> DataFrame:
-    """``path`` and ``schema`` (as JSON) of every landed file of the table, from its footer."""
-    folders = [zone.day_folder(table, day) for day in landed_days(spark, zone, table)]
-    if not folders:
-        raise MissingDayError(f"No days to read in {zone.table_folder(table)}")
-    files = spark.read.format("binaryFile").load(folders)
-    return files.select("path", F.arrow_udf(_schemas, T.StringType())("path").alias("schema"))
+def landed_file_schemas(
+    spark: SparkSession, zone: LandingZone, table: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """``path`` and ``schema`` (as JSON) of every landed file, from its footer."""
+    file = "path" if Storage(spark).scheme(zone.root) in _SEEKABLE_SCHEMES else "content"
+    schema = arrow_function(_schemas, pa.string())(file)
+    return landed_files(spark, zone, table, days).select("path", schema.alias("schema"))
 
 
 def read_drifted_landing(
     spark: SparkSession,
     zone: LandingZone,
     table: str,
+    days: Sequence[date] | None = None,
     integers: Iterable[str] = (),
     float_flag: str | None = None,
+    day_column: str | None = LANDING_DATE,
 ) -> DataFrame:
-    """A table's whole history with one type per column, knowing nothing but the files.
+    """The given days, by default all, with one type per column, knowing nothing but the files.
 
     A column stored as both integers and floats is bigint, unless some float has a fraction; a
     float too large for it becomes null. ``integers`` names columns that are bigint even if every
-    file has a gap in them. Any other disagreement gives text. Adds ``landing_date`` and, if
-    named, a ``float_flag`` column that marks the rows whose file stored some integer as a float.
+    file has a gap in them. Any other disagreement gives text. A ``float_flag`` column, if named,
+    marks the rows whose file stored some integer as a float.
     """
     paths_by_schema = defaultdict(list)
     # One path per file: the same list that Spark keeps to plan any scan of these folders.
-    for path, schema in landed_file_schemas(spark, zone, table).collect():
+    for path, schema in landed_file_schemas(spark, zone, table, days).collect():
         paths_by_schema[schema].append(path)
+    if not paths_by_schema:
+        raise MissingDayError(f"No files to read in {zone.table_folder(table)}")
     scans = [
         spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*paths)
         for schema, paths in sorted(paths_by_schema.items())
     ]
-    types = _common_types(scans) | dict.fromkeys(integers, T.LongType())
-    return reduce(DataFrame.unionByName, (_conformed(scan, types, float_flag) for scan in scans))
-
-
-def _schemas(paths: pa.Array) -> pa.Array:
-    def schema_of(path: str) -> str:
-        uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
+    types = dict.fromkeys(name for scan in scans for name in scan.columns)
+    types |= dict.fromkeys(integers, T.LongType())
+    types = {name: given or _common_type(name, scans) for name, given in types.items()}
+
+    def conformed(scan: DataFrame) -> DataFrame:
+        columns = [_converted(scan, name, data_type) for name, data_type in types.items()]
+        if day_column:
+            day = day_of_file(scan.metadataColumn("_metadata")["file_path"])
+            columns.insert(0, day.alias(day_column))
+        if float_flag:
+            floated = any(_is_floated(field.dataType, types[field.name]) for field in scan.schema)
+            columns.append(F.lit(floated).alias(float_flag))
+        return scan.select(*columns)
+
+    return reduce(DataFrame.union, map(conformed, scans))
+
+
+def _schemas(files: pa.Array) -> pa.Array:
+    def footer_schema(file: str | bytes) -> pa.Schema:
+        if isinstance(file, bytes):
+            return pq.read_schema(pa.BufferReader(file))
+        uri = quote(file, safe=":/@").replace("s3a://", "s3://", 1)
         file_system, location = FileSystem.from_uri(uri)
-        stored = pq.read_schema(location, filesystem=file_system)
-        return from_arrow_schema(stored, prefer_timestamp_ntz=True).json()
+        return pq.read_schema(location, filesystem=file_system)
 
-    return pa.array(map(schema_of, paths.to_pylist()), pa.string())
+    schemas = (from_arrow_schema(footer_schema(file), True).json() for file in files.to_pylist())
+    return pa.array(schemas, pa.string())
 
 
-def _common_types(scans: Iterable[DataFrame]) -> dict[str, T.DataType]:
-    holders = defaultdict(list)
-    for scan in scans:
-        for field in scan.schema:
-            holders[field.name].append(scan)
-    return {name: _common_type(name, scans) for name, scans in holders.items()}
+def _stored_type(scan: DataFrame, name: str) -> T.DataType:
+    return scan.schema[name].dataType if name in scan.columns else T.NullType()
 
 
-def _common_type(name: str, scans: list[DataFrame]) -> T.DataType:
-    stored = {scan.schema[name].dataType for scan in scans} - {T.NullType()}
-    if len(stored) == 1:
-        return stored.pop()
-    if not stored or not all(isinstance(kind, (T.IntegralType, *_FLOATS)) for kind in stored):
-        return T.StringType()
-    has_fraction = finite(exact_column(name)) % 1 != 0
-    floats = (scan for scan in scans if isinstance(scan.schema[name].dataType, _FLOATS))
-    return T.LongType() if all(s.where(has_fraction).isEmpty() for s in floats) else T.DoubleType()
+def _is_floated(stored: T.DataType, wanted: T.DataType) -> bool:
+    return isinstance(stored, _FLOATS) and wanted == T.LongType()
 
 
-def _conformed(scan: DataFrame, types: dict[str, T.DataType], float_flag: str | None) -> DataFrame:
-    values = {f.name: exact_column(f.name) for f in scan.schema if f.dataType != T.NullType()}
-    floated = [
-        field.name
-        for field in scan.schema
-        if isinstance(field.dataType, _FLOATS) and types[field.name] == T.LongType()
-    ]
-    # A cast alone would turn 2**63 into the largest bigint.
-    values |= {name: F.when(values[name] < 2.0**63, values[name]) for name in floated}
-    conformed = scan.select(
-        day_of_file(scan.metadataColumn("_metadata")["file_path"]).alias(LANDING_DATE),
-        *(values.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()),
-    )
-    return conformed.withColumn(float_flag, F.lit(bool(floated))) if float_flag else conformed
+def _common_type(name: str, scans: Sequence[DataFrame]) -> T.DataType:
+    value = exact_column(name)
+    stored = {scan: _stored_type(scan, name) for scan in scans}
+    stored = {scan: kind for scan, kind in stored.items() if kind != T.NullType()}
+    if len(set(stored.values())) > 1:
+        # Files without a value in the column have no say in its type.
+        stored = {s: kind for s, kind in stored.items() if not s.where(value.isNotNull()).isEmpty()}
+    kinds = set(stored.values())
+    if len(kinds) == 1:
+        return kinds.pop()
+    if not kinds or not all(isinstance(kind, (T.IntegralType, *_FLOATS)) for kind in kinds):
+        return T.StringType()
+    floats = (scan for scan, kind in stored.items() if isinstance(kind, _FLOATS))
+    all_whole = all(scan.where(finite(value) % 1 != 0).isEmpty() for scan in floats)
+    return T.LongType() if all_whole else T.DoubleType()
+
+
+def _converted(scan: DataFrame, name: str, wanted: T.DataType) -> Column:
+    value, stored = exact_column(name), _stored_type(scan, name)
+    are_numbers = isinstance(stored, T.NumericType) and isinstance(wanted, T.NumericType)
+    if _is_floated(stored, wanted):
+        # A cast alone would turn 2**63 into the largest bigint.
+        value = F.when(value < 2.0**63, value)
+    elif isinstance(stored, T.ArrayType) and wanted == T.StringType():
+        value = F.to_json(value)
+    elif stored == T.NullType() or not (are_numbers or wanted in (stored, T.StringType())):
+        value = F.lit(None)
+    return value.try_cast(wanted).alias(name)

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.errors import MissingDayError, ReservedColumnError
+from landfall.errors import MissingDayError, ReservedColumnError, TypeDriftError
 from landfall.functions.dates import LANDING_DATE, resolve_run_date
 from landfall.functions.paths import day_of_file
 from landfall.lake import LandingZone
@@ -26,13 +26,25 @@ _DAY_FOLDER = re.compile(r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})\Z")
 def landed_days(spark: SparkSession, zone: LandingZone, table: str) -> list[date]:
     """The dates that have a folder for the table, oldest first."""
     days = []
-    for entry in Storage(spark).glob(f"{zone.table_folder(table)}/year=*/month=*/day=*"):
-        if match := _DAY_FOLDER.search(entry.path):
+    for folder in Storage(spark).glob(f"{zone.table_folder(table)}/year=*/month=*/day=*"):
+        if match := _DAY_FOLDER.search(folder):
             with suppress(ValueError):
                 days.append(date(*map(int, match.groups())))
     return sorted(days)
 
 
+def landed_files(
+    spark: SparkSession, zone: LandingZone, table: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """One row per file of the given days, by default all: ``landing_date``, ``path``, ``length``.
+
+    A file is opened only if its ``content`` is selected too.
+    """
+    days = landed_days(spark, zone, table) if days is None else days
+    files = spark.read.format("binaryFile").load([zone.day_folder(table, day) for day in days])
+    return files.withColumn(LANDING_DATE, day_of_file(files["path"]))
+
+
 def read_landed_day(
     spark: SparkSession, zone: LandingZone, table: str, run_date: date | str | None = None
 ) -> DataFrame:
@@ -40,7 +52,7 @@ def read_landed_day(
     folder = zone.day_folder(table, resolve_run_date(run_date))
     if not Storage(spark).has_data_files(folder):
         raise MissingDayError(f"No files were landed in {folder}")
-    return spark.read.option("mergeSchema", True).parquet(folder)
+    return _read_merged(spark, [folder])
 
 
 def read_landed_days(
@@ -58,9 +70,19 @@ def read_landed_days(
     days = landed_days(spark, zone, table) if days is None else days
     if not days and schema is None:
         raise MissingDayError(f"No days to read in {zone.table_folder(table)}")
-    reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
-    rows = reader.parquet(*(zone.day_folder(table, day) for day in days))
+    folders = [zone.day_folder(table, day) for day in days]
+    rows = spark.read.schema(schema).parquet(*folders) if schema else _read_merged(spark, folders)
     if day_column in rows.columns:
         raise ReservedColumnError(f"{table} already has a column named {day_column}")
     day = day_of_file(rows.metadataColumn("_metadata")["file_path"])
     return rows.select(day.alias(day_column), "*")
+
+
+def _read_merged(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*folders)
+    except Exception as error:
+        # PySpark has no exception class for this condition.
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise TypeDriftError(f"Files in {folders} disagree about a column's type") from error

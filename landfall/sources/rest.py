@@ -60,11 +60,13 @@ def _fetch_partition(
     kept_columns: list[str],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    carried = [name for name in kept_columns if name != "url"]
     with closing(connect()) as connection:
         for batch in batches:
             for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
                 requests = batch.slice(start, _REPLIES_PER_BATCH)
-                results = [fetch(connection, request) for request in requests.to_pylist()]
+                calls = requests.drop_columns(carried).to_pylist()
+                results = [fetch(connection, call) for call in calls]
                 added = pa.RecordBatch.from_pylist(results, _RESULT).columns
                 kept = requests.select(kept_columns).columns
                 yield pa.record_batch([*kept, *added], [*kept_columns, *_RESULT.names])

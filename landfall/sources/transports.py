@@ -37,7 +37,8 @@ class Reply(NamedTuple):
 class Connection(Protocol):
     """One task's line to the source. It makes one call at a time."""
 
-    def get(self, request: Mapping[str, Any], attempt: int) -> Reply: ...
+    def get(self, request: Mapping[str, Any], attempt: int) -> Reply:
+        """``request`` holds the ``url`` and the columns that the transport added."""
 
     def wait(self, seconds: int) -> None: ...
 

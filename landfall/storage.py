@@ -17,16 +17,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 @dataclass(frozen=True)
-class Entry:
-    """One file or folder of a listing."""
+class OwnedFolder:
+    """A folder that this run created, and may therefore remove."""
 
     path: str
-    size: int
-    is_folder: bool
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+    remove: Callable[[], object]
 
 
 class Storage:
@@ -40,18 +35,21 @@ class Storage:
         file_system, location = self._resolve(path)
         return file_system.exists(location)
 
-    def glob(self, pattern: str) -> list[Entry]:
-        file_system, location = self._resolve(pattern)
-        return [
-            Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
-            for status in file_system.globStatus(location) or ()
-        ]
+    def scheme(self, path: str) -> str:
+        file_system, _ = self._resolve(path)
+        return file_system.getUri().getScheme()
 
-    def data_files(self, folder: str) -> list[Entry]:
-        """The files directly in ``folder``, without markers and checksums."""
-        return [entry for entry in self.glob(f"{folder}/[^._]*") if not entry.is_folder]
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        file_system, location = self._resolve(path)
+        return file_system.getContentSummary(location).getLength()
+
+    def glob(self, pattern: str) -> list[str]:
+        file_system, location = self._resolve(pattern)
+        return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
     def has_data_files(self, folder: str) -> bool:
+        """Whether ``folder`` itself holds a file that is not a marker or a checksum."""
         file_system, pattern = self._resolve(f"{folder}/[^._]*")
         return any(status.isFile() for status in file_system.globStatus(pattern) or ())
 
@@ -87,14 +85,6 @@ class Storage:
         return location.getFileSystem(self._configuration), location
 
 
-@dataclass(frozen=True)
-class OwnedFolder:
-    """A folder that this run created."""
-
-    path: str
-    remove: Callable[[], object]
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

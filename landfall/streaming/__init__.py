@@ -2,5 +2,5 @@
 
 Rows may arrive days late and must still count, so no stream uses a watermark. State that would
 then grow without bound lives in the stream's own output table rather than in the state store.
-Every function returns a configured writer; choose its trigger, or hand it to ``drain``.
+Every stream is returned as a configured writer; choose its trigger, or hand it to ``drain``.
 """

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from landfall.execution import cached
+from landfall.execution import cached, spread
 from landfall.functions.dates import LANDING_DATE
 from landfall.lake import Lake
 from landfall.operators.history import LANDING_ORDER, dated_records
@@ -21,10 +20,10 @@ from landfall.operators.validation import is_landable
 from landfall.plans.ingest import ROUTING_DAY, routed_records
 from landfall.sinks.landing import land_once, snappy_appender
 from landfall.sinks.quarantine import quarantine_payloads
-from landfall.sinks.versioned import VersionedTable
+from landfall.sinks.versioned import MergedTable
 from landfall.sources.payloads import PAYLOAD_COLUMNS, served_payloads
 from landfall.storage import Storage
-from landfall.streaming.runner import each_batch, merge_stream, stream_id
+from landfall.streaming.runner import each_batch, stream_id
 
 
 def ingest_stream(
@@ -34,17 +33,17 @@ def ingest_stream(
 
     Records keep their ``response_id`` and ``record_no``; unusable bodies go to the quarantine.
     """
-    folder = lake.folder("streams", table)
+    folder, layout = lake.folder("streams", table), RecordLayout.declared(schema)
 
-    def land(judged: DataFrame, batch_id: int) -> None:
-        batch_name = f"{stream_id(judged.sparkSession, folder)}-{batch_id}"
-        with cached(judged):
+    def land(payloads: DataFrame, batch_id: int) -> None:
+        batch_name = f"{stream_id(payloads.sparkSession, folder)}-{batch_id}"
+        with cached(judged_records(spread(payloads, "response_id"), layout)) as judged:
             records = routed_records(judged.where(is_landable()), "response_id", "record_no")
             land_once(records, lake.zone, table, ROUTING_DAY, batch_name)
             quarantine_payloads(judged.where(~is_landable()), lake, batch_name)
 
-    payloads = served_payloads(responses, table).select("response_id", *PAYLOAD_COLUMNS)
-    return each_batch(judged_records(payloads, RecordLayout.declared(schema)), folder, land)
+    served = served_payloads(responses, table).select("response_id", *PAYLOAD_COLUMNS)
+    return each_batch(served, folder, land)
 
 
 def bronze_stream(landed: DataFrame, folder: str) -> DataStreamWriter:
@@ -54,35 +53,36 @@ def bronze_stream(landed: DataFrame, folder: str) -> DataStreamWriter:
     however late it comes, and makes a replayed or half-written batch harmless.
     """
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        days = [row[0] for row in batch.select(LANDING_DATE).distinct().collect()]
-        new = _not_yet_stored(bronze_snapshots(batch, LANDING_DATE), folder, days)
+    def write(new: DataFrame) -> None:
         snappy_appender(new).partitionBy(INGESTION_DATE).parquet(folder)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark, snapshots = batch.sparkSession, bronze_snapshots(batch, LANDING_DATE)
+        partitions = Storage(spark).glob(f"{folder}/{INGESTION_DATE}=*")
+        if not partitions:
+            write(snapshots)
+            return
+        with cached(snapshots):
+            days = {str(row[0]) for row in snapshots.select(INGESTION_DATE).distinct().collect()}
+            touched = [path for path in partitions if path.rpartition("=")[2] in days]
+            reader = spark.read.schema(snapshots.schema).option("basePath", folder)
+            write(snapshots.subtract(reader.parquet(*touched)))
+
     return each_batch(dated_records(landed), folder, append)
 
 
-def current_stream(
-    landed: DataFrame, table: VersionedTable, columns: Sequence[str], key: str = "id"
-) -> DataStreamWriter:
-    """Keep each key's newest ``columns`` and its count of ``landings``.
+class CurrentRows(MergedTable):
+    """Each key's newest values and its count of ``landings``, which stale arrivals raise too."""
 
-    A stale arrival raises the count but overwrites nothing.
-    """
-    arrivals = landed.where(F.col(key).isNotNull()).select(
-        key, *columns, *LANDING_ORDER, F.lit(1).cast("bigint").alias("landings")
-    )
-    return merge_stream(
-        arrivals,
-        table,
-        lambda rows: latest_rows(rows, [key], LANDING_ORDER, landings=F.sum("landings")),
-    )
-
-
-def _not_yet_stored(snapshots: DataFrame, folder: str, days: Sequence[date]) -> DataFrame:
-    spark = snapshots.sparkSession
-    partitions = [f"{folder}/{INGESTION_DATE}={day}" for day in days]
-    if not (existing := list(filter(Storage(spark).exists, partitions))):
-        return snapshots
-    stored = spark.read.schema(snapshots.schema).option("basePath", folder).parquet(*existing)
-    return snapshots.subtract(stored)
+    def __init__(self, spark: SparkSession, folder: str, key: str = "id") -> None:
+        super().__init__(spark, folder)
+        self._key = key
+
+    def follow(self, landed: DataFrame, columns: Sequence[str]) -> DataStreamWriter:
+        arrivals = landed.where(F.col(self._key).isNotNull()).select(
+            self._key, *columns, *LANDING_ORDER, F.lit(1).cast("bigint").alias("landings")
+        )
+        return each_batch(arrivals, self.folder, self.merge)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, [self._key], LANDING_ORDER, landings=F.sum("landings"))

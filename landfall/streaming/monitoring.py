@@ -3,109 +3,114 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from landfall.execution import spread
 from landfall.functions.paths import table_of
 from landfall.functions.statuses import failed_transiently, succeeded, was_throttled
 from landfall.reports.fields import payload_fields
-from landfall.sinks.versioned import VersionedTable
+from landfall.sinks.versioned import MergedTable
 from landfall.sources.payloads import served_payloads
-from landfall.streaming.runner import merge_stream
+from landfall.streaming.runner import each_batch
 
 REPLY_DEADLINE = timedelta(minutes=10)
 
 
-def field_registry_stream(responses: DataFrame, registry: VersionedTable) -> DataStreamWriter:
-    """Keep every field that a table ever sent: first and last seen, and in how many responses."""
-    sightings = payload_fields(served_payloads(responses)).select(
-        "table_name",
-        "field_path",
-        F.col("fetched_at").alias("first_seen"),
-        F.col("fetched_at").alias("last_seen"),
-        F.lit(1).cast("bigint").alias("responses"),
-    )
+class FieldRegistry(MergedTable):
+    """Every field that a table ever sent: first and last seen, and in how many responses."""
 
-    def combine(rows: DataFrame) -> DataFrame:
+    def follow(self, responses: DataFrame) -> DataStreamWriter:
+        def register(payloads: DataFrame, batch_id: int) -> None:
+            sightings = payload_fields(spread(payloads, "response_id")).select(
+                "table_name",
+                "field_path",
+                F.col("fetched_at").alias("first_seen"),
+                F.col("fetched_at").alias("last_seen"),
+                F.lit(1).cast("bigint").alias("responses"),
+            )
+            self.merge(sightings, batch_id)
+
+        needed = ("response_id", "table_name", "fetched_at", "body")
+        return each_batch(served_payloads(responses).select(*needed), self.folder, register)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("table_name", "field_path").agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("responses").alias("responses"),
         )
 
-    return merge_stream(sightings, registry, combine)
 
+class HourlyFetchErrors(MergedTable):
+    """Attempts, transient failures, throttling and the slowest reply per table and UTC hour."""
 
-def fetch_error_stream(responses: DataFrame, totals: VersionedTable) -> DataStreamWriter:
-    """Keep attempts, transient failures, throttling and the slowest reply per table and hour."""
-    counters = {
-        "attempts": F.lit(True),
-        "transient_failures": failed_transiently(),
-        "throttled": was_throttled(),
-    }
-    attempts = responses.select(
-        table_of().alias("table_name"),
-        F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
-        *(counts.cast("bigint").alias(name) for name, counts in counters.items()),
-        F.col("elapsed_ms").alias("max_elapsed_ms"),
-    )
+    def follow(self, responses: DataFrame) -> DataStreamWriter:
+        attempts = responses.select(
+            table_of().alias("table_name"),
+            F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
+            F.lit(1).cast("bigint").alias("attempts"),
+            failed_transiently().cast("bigint").alias("transient_failures"),
+            was_throttled().cast("bigint").alias("throttled"),
+            F.col("elapsed_ms").alias("max_elapsed_ms"),
+        )
+        return each_batch(attempts, self.folder, self.merge)
 
-    def combine(rows: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("table_name", "hour_start").agg(
-            *(F.sum(name).alias(name) for name in counters),
+            *(F.sum(name).alias(name) for name in ("attempts", "transient_failures", "throttled")),
             F.max("max_elapsed_ms").alias("max_elapsed_ms"),
         )
 
-    return merge_stream(attempts, totals, combine)
 
+class RequestLedger(MergedTable):
+    """Requests matched with the replies that started in time, whichever of them arrives first.
 
-def request_ledger_stream(
-    requests: DataFrame,
-    responses: DataFrame,
-    ledger: VersionedTable,
-    deadline: timedelta = REPLY_DEADLINE,
-) -> DataStreamWriter:
-    """Match requests with the replies that started within ``deadline``, whichever arrives first.
-
-    The ledger has a row per request with its timely ``attempts`` and whether one ``served`` it,
-    and keeps replies, with their ``fetched_at``, only until their request shows up.
+    A request's row has its timely ``attempts`` and whether one ``served`` it. A reply has a row
+    of its own, marked by its ``fetched_at``, only until its request shows up.
     """
-    asked = requests.select(
-        "request_id",
-        "path",
-        "requested_at",
-        F.lit(0).cast("bigint").alias("attempts"),
-        F.lit(False).alias("served"),
-    )
-    answered = responses.select(
-        "request_id", "fetched_at", F.lit(1).alias("attempts"), succeeded().alias("served")
-    )
-    entries = asked.unionByName(answered, allowMissingColumns=True)
-    return merge_stream(entries, ledger, partial(_settle, deadline=deadline))
-
-
-def overdue_requests(ledger: DataFrame) -> DataFrame:
-    """The ledger's requests that no reply so far has served in time."""
-    unserved = ledger.where(F.col("requested_at").isNotNull() & ~F.col("served"))
-    return unserved.select("request_id", "path", "requested_at", "attempts")
-
-
-def _settle(entries: DataFrame, deadline: timedelta) -> DataFrame:
-    """Add timely replies to their request's row, drop untimely ones, and keep the unmatched."""
-    asked_at, fetched_at = F.col("requested_at"), F.col("fetched_at")
-    requests = entries.where(fetched_at.isNull())
-    replies = (
-        entries.where(fetched_at.isNotNull())
-        .drop("path", "requested_at")
-        .join(requests.select("request_id", "path", "requested_at"), "request_id", "left")
-        .where(asked_at.isNull() | fetched_at.between(asked_at, asked_at + F.lit(deadline)))
-        .withColumn("fetched_at", F.when(asked_at.isNull(), fetched_at))
-    )
-    return (
-        requests.unionByName(replies)
-        .groupBy("request_id", "path", "requested_at", "fetched_at")
-        .agg(F.sum("attempts").alias("attempts"), F.bool_or("served").alias("served"))
-    )
+
+    def __init__(
+        self, spark: SparkSession, folder: str, deadline: timedelta = REPLY_DEADLINE
+    ) -> None:
+        super().__init__(spark, folder)
+        self._deadline = deadline
+
+    def follow(self, requests: DataFrame, responses: DataFrame) -> DataStreamWriter:
+        asked = requests.select(
+            "request_id",
+            "path",
+            "requested_at",
+            F.lit(0).cast("bigint").alias("attempts"),
+            F.lit(False).alias("served"),
+        )
+        answered = responses.select(
+            "request_id", "fetched_at", F.lit(1).alias("attempts"), succeeded().alias("served")
+        )
+        entries = asked.unionByName(answered, allowMissingColumns=True)
+        return each_batch(entries, self.folder, self.merge)
+
+    def overdue(self) -> DataFrame:
+        """The requests that no reply so far has served in time."""
+        unserved = self.read().where(F.col("requested_at").isNotNull() & ~F.col("served"))
+        return unserved.select("request_id", "path", "requested_at", "attempts")
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Both join sides are plain shuffles, so adaptive execution can split a hot request."""
+        asked_at, fetched_at = F.col("requested_at"), F.col("fetched_at")
+        is_timely = fetched_at.between(asked_at, asked_at + F.lit(self._deadline))
+        requests = rows.where(fetched_at.isNull())
+        replies = (
+            rows.where(fetched_at.isNotNull())
+            .drop("path", "requested_at")
+            .join(requests.select("request_id", "path", "requested_at"), "request_id", "left")
+            .where(asked_at.isNull() | is_timely)
+            .withColumn("fetched_at", F.when(asked_at.isNull(), fetched_at))
+        )
+        return (
+            requests.unionByName(replies)
+            .groupBy("request_id", "path", "requested_at", "fetched_at")
+            .agg(F.sum("attempts").alias("attempts"), F.bool_or("served").alias("served"))
+        )

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from landfall.sinks.versioned import VersionedTable
 from landfall.storage import Storage
 
 _PROGRESS = "_progress"
@@ -30,15 +29,6 @@ def stream_id(spark: SparkSession, folder: str) -> str:
     return json.loads(Storage(spark).read_text(f"{folder}/{_PROGRESS}/metadata"))["id"]
 
 
-def merge_stream(
-    stream: DataFrame, table: VersionedTable, combine: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """Fold each micro-batch into ``table`` exactly once; see :meth:`VersionedTable.merge`."""
-    return each_batch(
-        stream, table.folder, lambda batch, batch_id: table.merge(batch, combine, batch_id)
-    )
-
-
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.execution import checkpointed
+from landfall.execution import as_lookup, checkpointed
 from landfall.functions.values import spelling_key
 from landfall.operators.components import connected_components
 from landfall.operators.history import LANDING_ORDER, current_rows
@@ -44,7 +44,7 @@ def comparable_areas(municipalities: DataFrame) -> DataFrame:
     )
     members = placements.unpivot("id", _DIVISIONS, "division", "unit_id").dropna()
     anchors = members.groupBy("division", "unit_id").agg(F.min("id").alias("anchor"))
-    edges = members.join(anchors, ["division", "unit_id"]).select("id", "anchor")
+    edges = members.join(as_lookup(anchors), ["division", "unit_id"]).select("id", "anchor")
     roots = connected_components(edges).toDF("id", "area_id")
     sizes = roots.groupBy("area_id").agg((F.count("*") + 1).alias("area_size"))
     return (
@@ -52,6 +52,6 @@ def comparable_areas(municipalities: DataFrame) -> DataFrame:
         .distinct()
         .join(roots, "id", "left")
         .withColumn("area_id", F.coalesce("area_id", "id"))
-        .join(sizes, "area_id", "left")
+        .join(as_lookup(sizes), "area_id", "left")
         .select("id", "area_id", F.coalesce("area_size", F.lit(1)).alias("area_size"))
     )

@@ -17,7 +17,7 @@ from landfall.session import small_frame
 from landfall.sinks.catalog import ensure_namespaces
 from landfall.sinks.versioned import VersionedTable
 from tests.comparison import assert_matches_sql
-from tests.helpers import DAY, NEXT_DAY, bag, parquet_files, rows
+from tests.helpers import DAY, NEXT_DAY, bag, parquet_files, payloads, rows
 
 
 def broken(df):
@@ -59,6 +59,16 @@ def test_a_refused_day_leaves_both_tables_as_they_were(spark, lake):
     assert table_state(spark, lake, "things") == (DAY, 2, 2)
 
 
+def test_a_type_change_within_a_day_does_not_block_it(spark, lake):
+    for body in ({"n": 1, "m": 1, "late": None}, {"n": 1.5, "m": "x", "late": [7]}, {"n": 1, "m": 1}):
+        landfall.ingest(payloads(spark, body), lake)
+    with pytest.raises(landfall.TypeDriftError):
+        landfall.read_landed_day(spark, lake.zone, "things", DAY)
+    bronze = landfall.promote(spark, lake, "things", DAY)
+    assert rows(bronze.select("n", "m", "late")) == bag((1.0, "1", None), (1.5, "x", [7]))
+    assert table_state(spark, lake, "things") == (DAY, 3, 2)
+
+
 def test_a_failed_write_leaves_the_old_snapshot_readable(spark, lake):
     snapshot = landfall.with_ingestion_date(spark.range(1), DAY)
     landfall.replace_snapshot(snapshot, lake, "things")
@@ -133,7 +143,7 @@ def test_a_stop_during_a_merge_leaves_the_previous_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(1))
     with pytest.raises(PySparkException, match="simulated"):
-        table.merge(spark.range(1, 2), broken)
+        table.replace(broken(table.read()))
     assert rows(VersionedTable(spark, str(tmp_path)).read()) == [(0,)]
 
 
@@ -141,6 +151,6 @@ def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
     table = VersionedTable(spark, str(tmp_path))
     for _ in range(4):
-        table.merge(spark.range(1), lambda merged: merged)
+        table.replace(table.read().union(spark.range(1)))
     assert [version.number for version in table.versions()] == [0, 3, 4]
     assert table.read().count() == 5

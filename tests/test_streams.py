@@ -35,7 +35,7 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch):
 
         return each_batch(stream, folder, handle_then_crash)
 
-    for module in (runner, layers):
+    for module in (layers, monitoring):
         monkeypatch.setattr(module, "each_batch", crashing_once)
 
     def run(start, *names):
@@ -55,9 +55,19 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch):
     return run
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "table"))
+@pytest.fixture(params=["full", "delta"])
+def new_table(request, spark, tmp_path):
+    """Opens a merged table that is rewritten for every batch, or one that takes deltas."""
+
+    def open_table(table_class):
+        table = table_class(spark, str(tmp_path / "table"))
+        if request.param == "delta":
+            table.always_rewrite_below_bytes, table.max_delta_share = 0, 100
+        return table
+
+    yield open_table
+    kinds = [version.kind for version in VersionedTable(spark, f"{tmp_path}/table").versions()]
+    assert kinds[-2:] == [request.param] * 2
 
 
 @pytest.fixture
@@ -83,28 +93,25 @@ def test_bronze_drops_repeats_from_any_earlier_batch(spark, tmp_path, feed, chec
     check(spark.read.parquet(folder), "stream_bronze_distinct")
 
 
-def test_current_rows_ignore_stale_arrivals(table, feed, check):
-    feed(
-        lambda landed: layers.current_stream(landed, table, TRACKED_COLUMNS),
-        "landed_municipalities",
-    )
-    check(table.read().drop("row_id"), "stream_current_municipalities")
+def test_current_rows_ignore_stale_arrivals(new_table, feed, check):
+    current = new_table(layers.CurrentRows)
+    feed(lambda landed: current.follow(landed, TRACKED_COLUMNS), "landed_municipalities")
+    check(current.read().drop("row_id"), "stream_current_municipalities")
 
 
-def test_the_field_registry_counts_a_replayed_batch_once(table, feed, check):
-    feed(lambda replies: monitoring.field_registry_stream(replies, table), "api_responses")
-    check(table.read(), "stream_new_fields")
+def test_the_field_registry_counts_a_replayed_batch_once(new_table, feed, check):
+    registry = new_table(monitoring.FieldRegistry)
+    feed(registry.follow, "api_responses")
+    check(registry.read(), "stream_new_fields")
 
 
-def test_late_attempts_count_in_their_own_hour(table, feed, check):
-    feed(lambda replies: monitoring.fetch_error_stream(replies, table), "api_responses")
-    check(table.read(), "stream_fetch_errors")
+def test_late_attempts_count_in_their_own_hour(new_table, feed, check):
+    errors = new_table(monitoring.HourlyFetchErrors)
+    feed(errors.follow, "api_responses")
+    check(errors.read(), "stream_fetch_errors")
 
 
-def test_replies_may_arrive_before_or_after_their_request(table, feed, check):
-    feed(
-        lambda requests, replies: monitoring.request_ledger_stream(requests, replies, table),
-        "api_requests",
-        "api_responses",
-    )
-    check(monitoring.overdue_requests(table.read()), "stream_overdue_requests")
+def test_replies_may_arrive_before_or_after_their_request(new_table, feed, check):
+    ledger = new_table(monitoring.RequestLedger)
+    feed(ledger.follow, "api_requests", "api_responses")
+    check(ledger.overdue(), "stream_overdue_requests")
