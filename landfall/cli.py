@@ -142,7 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(
         name: str, run: Callable[[SparkSession, Namespace], None], *parents: argparse.ArgumentParser
     ) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 

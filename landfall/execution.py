@@ -11,13 +11,11 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.errors import LandfallError
 from landfall.storage import shared_folder
 
 MAX_PARALLEL_JOBS = 8
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,18 +57,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Prepare a per-key summary to be joined back to rows whose keys may be hot.
-
-    Spark cannot foresee an aggregate's size, so the summary is stored and measured. A small one
-    is broadcast. A large one is joined by shuffling both sides afresh, which is the plan shape in
-    which adaptive execution splits hot keys.
-    """
-    stored = checkpointed(summary)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions; lost blocks are recomputed from its lineage."""

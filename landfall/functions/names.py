@@ -51,6 +51,6 @@ def catalog_name(table: str) -> str:
     return f"{readable}_{hashlib.sha256(table.encode()).hexdigest()[:12]}"
 
 
-def exact_column(name: str) -> Column:
-    """The top-level column with this very name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def exact_column(*keys: str) -> Column:
+    """The column, or nested field, with these very names, even if they hold dots or backticks."""
+    return F.col(".".join("`" + key.replace("`", "``") + "`" for key in keys))

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.execution import as_lookup, checkpointed
+from landfall.execution import checkpointed
+from landfall.operators.joins import as_lookup
 
 # Bounds a task's memory: this many Arrow batches are contracted together.
 _BATCHES_PER_CONTRACTION = 256

@@ -99,10 +99,13 @@ def _count_shapes(records: list[dict]) -> frozenset[tuple[Shape, int]]:
 def _shape(value: object) -> Shape:
     value_type = type(value)
     if value_type is dict:
-        return tuple(value), tuple([_shape(member) for member in value.values()])
+        members = [_KIND_OF_TYPE.get(type(member)) or _shape(member) for member in value.values()]
+        return tuple(value), tuple(members)
+    if value_type is int:
+        return integer_kind(value)
     if value_type is list:
         return frozenset(map(_shape, value))
-    return _KIND_OF_TYPE.get(value_type) or integer_kind(value)
+    return _KIND_OF_TYPE[value_type]
 
 
 def _positions(record: Shape) -> Iterator[tuple[KeyPath, int]]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +39,7 @@ def flatten_structs(df: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """
     paths = [keys for keys, _ in leaves(df.schema)]
     require_usable_names((separator.join(keys), keys) for keys in paths)
-    return df.select(
-        *(
-            reduce(lambda parent, key: parent[key], keys[1:], exact_column(keys[0])).alias(
-                separator.join(keys)
-            )
-            for keys in paths
-        )
-    )
+    return df.select(*(exact_column(*keys).alias(separator.join(keys)) for keys in paths))
 
 
 def clean_column_names(df: DataFrame, max_length: int = MAX_NAME_LENGTH) -> DataFrame:

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.execution import as_lookup
 from landfall.functions.dates import LANDING_DATE
 from landfall.functions.values import names_where
+from landfall.operators.joins import as_lookup
 from landfall.operators.latest import latest_rows
 
 # Which of two landed rows is the newer: a late write for an older day never wins.

@@ -1,14 +1,12 @@
-"""The latest row per key, now or as of a date."""
+"""The latest row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.execution import as_lookup
-
 
 def latest_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -27,28 +25,3 @@ def latest_rows(
         )
         .select(*keys, "_latest.*", *totals)
     )
-
-
-def join_as_of(facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
-    """Add to each fact the columns of its key's latest version on or before its day.
-
-    ``versions`` has at most one row per key and day. Versions are carried forward over the
-    distinct (key, day) pairs only, so a window holds at most two rows per calendar day, and the
-    facts take part in a single equi-join.
-    """
-    values = [name for name in versions.columns if name not in (key, day)]
-    known = versions.select(key, day, F.struct(*values).alias("_version"))
-    asked = facts.select(key, day).distinct()
-    is_asked = F.col("_version").isNull()
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(day, is_asked)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        known.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
-        .where(is_asked)
-        .select(key, day, "_in_force.*")
-    )
-    return facts.join(as_lookup(answers), [key, day], "left")

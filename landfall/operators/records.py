@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -20,7 +19,7 @@ from landfall.functions.payloads import (
     record_list,
     why_no_records,
 )
-from landfall.operators.flatten import Leaf, leaves
+from landfall.operators.flatten import leaves
 
 _READS_AS_JSON = r'\A(["\[]|(true|false|-?[0-9][0-9.eE+-]*)\z)'
 
@@ -97,7 +96,8 @@ class RecordLayout:
     """How the fields of a table's records map to flat columns with clean names."""
 
     def __init__(self, sources: Sequence[SourceField]) -> None:
-        self.column_names = list(dict.fromkeys(column_name(source.keys) for source in sources))
+        types = {column_name(each.keys): each.data_type or T.StringType() for each in sources}
+        self.schema = T.StructType([T.StructField(*column) for column in types.items()])
         self._root = _Node()
         for source in sources:
             reduce(lambda node, key: node.children[key], source.keys, self._root).source = source
@@ -105,35 +105,32 @@ class RecordLayout:
     @classmethod
     def declared(cls, schema: T.StructType | str) -> RecordLayout:
         """The layout of a nested schema whose names are the exact JSON keys."""
-        return cls([SourceField(*leaf, declared=True) for leaf in _declared_leaves(schema)])
+        fields = leaves(_as_struct(schema).toNullable())
+        require_usable_names((column_name(keys), keys) for keys, _ in fields)
+        return cls([SourceField(keys, data_type, declared=True) for keys, data_type in fields])
 
     def parse(self, body: Column) -> Column:
-        """The list of a payload's records, in the form that :meth:`columns` takes.
+        """The list of a payload's records, in the form that :meth:`flatten` takes.
 
         Keys are replaced by their positions, since Spark cannot tell ``Total`` from ``total``.
         """
         records = F.from_json(body, T.ArrayType(self._root.parsed_type()), STRICT_JSON)
         return records.cast(T.ArrayType(self._root.parsed_type(numbered=True)))
 
-    def columns(self, record: Column) -> dict[str, Column]:
-        """A parsed record's value for each column.
+    def flatten(self, record: Column) -> Column:
+        """A parsed record as a struct of :attr:`schema`.
 
         Payloads may spell one column's key in different ways; each uses only one of them.
         """
-        spellings = {name: [] for name in self.column_names}
+        spellings = {name: [] for name in self.schema.names}
         for source, value in _read(self._root, record, is_variant=False):
             spellings[column_name(source.keys)].append(value)
-        return {name: F.coalesce(*values) for name, values in spellings.items()}
-
-    def flat(self, record: Column) -> Column:
-        """A parsed record as one flat struct."""
-        return F.struct(*(value.alias(name) for name, value in self.columns(record).items()))
+        return F.struct(*(F.coalesce(*values) for values in spellings.values())).cast(self.schema)
 
 
 def flat_schema(schema: T.StructType | str) -> T.StructType:
     """The columns that records of a nested schema land in."""
-    fields = _declared_leaves(schema)
-    return T.StructType([T.StructField(column_name(keys), data_type) for keys, data_type in fields])
+    return RecordLayout.declared(schema).schema
 
 
 def flat_records(payloads: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -141,7 +138,7 @@ def flat_records(payloads: DataFrame, layout: RecordLayout) -> DataFrame:
     unreadable = F.raise_error("An accepted payload exceeds the limits of Spark's JSON parser")
     parsed = F.coalesce(layout.parse(F.col("body")), unreadable)
     records = _numbered(payloads, F.posexplode(parsed), "record").drop("body")
-    return records.withColumn("record", layout.flat(F.col("record")))
+    return records.withColumn("record", layout.flatten(F.col("record")))
 
 
 def judged_records(payloads: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -152,37 +149,28 @@ def judged_records(payloads: DataFrame, layout: RecordLayout) -> DataFrame:
     verdict is its ``failure``, malformed, empty, not_records, or all_null if the layout finds no
     value in it.
     """
-
-    def has_value(record: Column) -> Column:
-        return reduce(operator.or_, map(F.isnotnull, layout.columns(record).values()))
-
     body, parsed, accepted = F.col("body"), F.col("parsed"), F.col("verdict") == "ok"
+    blank = F.from_json(F.lit("{}"), layout.schema)
     verdict = (
         F.when(F.col("failure").isNotNull(), F.col("failure"))
         .when(parsed.isNull(), why_no_records(body))
-        .when(F.exists(parsed, has_value), "ok")
+        .when(F.exists(parsed, lambda record: record != blank), "ok")
         .otherwise("all_null")
     )
+    flattened = F.transform(layout.parse(body), layout.flatten)
     judged = (
-        payloads.withColumn("parsed", F.when(holds_records(body), layout.parse(body)))
+        payloads.withColumn("parsed", F.when(holds_records(body), flattened))
         # A generator keeps later filters on the verdict from parsing the body again.
         .withColumn("verdict", F.explode(F.array(verdict)))
         .withColumn("body", F.when(~accepted, body))
     )
-    records = _numbered(judged, F.posexplode_outer(F.when(accepted, parsed)), "record")
-    return records.drop("parsed").withColumn("record", layout.flat(F.col("record")))
+    return _numbered(judged, F.posexplode_outer(F.when(accepted, parsed)), "record").drop("parsed")
 
 
 def _as_struct(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _declared_leaves(schema: T.StructType | str) -> list[Leaf]:
-    fields = leaves(_as_struct(schema))
-    require_usable_names((column_name(keys), keys) for keys, _ in fields)
-    return fields
-
-
 def _numbered(payloads: DataFrame, exploded: Column, name: str) -> DataFrame:
     rows = payloads.select("*", exploded.alias("record_no", name))
     return rows.withColumn("record_no", F.col("record_no") + 1)

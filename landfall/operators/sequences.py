@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from landfall.execution import checkpointed
 
+RANGE_SIZE_LOG2 = 13
+
 
 def track_changes(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Compare each row with the one before it among the rows of its non-null key.
@@ -17,23 +19,22 @@ def track_changes(df: DataFrame, key: str, order: Sequence[str], value: str) ->
     two structs of the ``order`` columns: ``previous``, the row before, and ``changed_at``, the
     latest changed row so far.
 
-    A window over the key alone would send a hot key to one task. Instead the rows are cut into
-    sorted ranges of even size, windows run within each range, and only one summary per key and
+    A window over the key alone would send a hot key to one task. Instead the sorted rows are cut
+    into ranges of bounded size, windows run within each range, and only one summary per key and
     range is used to carry the state from range to range.
     """
-    ranged = checkpointed(
-        checkpointed(df).repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = _in_ranges(df, [key, *order])
     position = F.struct(*order)
     in_range = Window.partitionBy(key, "_range").orderBy(*order)
     differs = ~F.col(value).eqNullSafe(F.lag(value).over(in_range))
     local = (
         ranged.withColumn("previous", F.lag(position).over(in_range))
+        .withColumn("_opening", F.first(position).over(in_range))
         .withColumn("_change", F.when(F.col("previous").isNotNull() & differs, position))
         .withColumn("changed_at", F.max("_change").over(in_range))
     )
-    joined = local.join(_carried_state(local, key, order, value), [key, "_range"])
-    changed_at = F.coalesce("changed_at", "_carried_change")
+    joined = local.join(_carried_state(local, key, order, value), [key, "_range"], "left")
+    changed_at = F.coalesce("changed_at", "_carried_change", "_opening")
     return joined.select(
         *df.columns,
         (changed_at == position).alias("changed"),
@@ -42,8 +43,19 @@ def track_changes(df: DataFrame, key: str, order: Sequence[str], value: str) ->
     )
 
 
+def _in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which rises with ``order``.
+
+    The input is stored because sorting reads it twice, and the result because the ranges have to
+    be the same for everything that reads them.
+    """
+    ordered = checkpointed(df).orderBy(*order)
+    number = F.shiftright(F.monotonically_increasing_id(), RANGE_SIZE_LOG2)
+    return checkpointed(ordered.withColumn("_range", number))
+
+
 def _carried_state(local: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
-    """Per key and range: the row before its first row, and the latest change up to that first."""
+    """For a key that runs on into a range: its row before, and its latest change on entering."""
     row = F.struct(F.struct(*order).alias("position"), F.col(value).alias("value"))
     summaries = local.groupBy(key, "_range").agg(
         F.min(row).alias("first"), F.max(row).alias("last"), F.max("_change").alias("inner_change")
@@ -54,11 +66,10 @@ def _carried_state(local: DataFrame, key: str, order: Sequence[str], value: str)
     earlier_change = F.max(F.coalesce("inner_change", "opening_change")).over(
         ranges.rowsBetween(Window.unboundedPreceding, -1)
     )
-    return summaries.withColumn(
-        "opening_change", F.when(~continues, F.col("first.position"))
-    ).select(
-        key,
-        "_range",
-        before["position"].alias("_carried_previous"),
-        F.coalesce("opening_change", earlier_change).alias("_carried_change"),
+    return (
+        summaries.withColumn("opening_change", F.when(~continues, F.col("first.position")))
+        .withColumn("_carried_previous", before["position"])
+        .withColumn("_carried_change", F.coalesce("opening_change", earlier_change))
+        .where(F.col("_carried_previous").isNotNull())
+        .select(key, "_range", "_carried_previous", "_carried_change")
     )

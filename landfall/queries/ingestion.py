@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 from landfall.execution import run_each
 from landfall.functions.dates import LANDING_DATE, resolve_run_date
+from landfall.operators.flatten import clean_column_names, flatten_structs
 from landfall.operators.records import flat_schema
 from landfall.operators.routing import with_landing_keys
 from landfall.plans.ingest import ingest
 from landfall.plans.manifest import write_manifest
 from landfall.plans.promote import promote, table_state
 from landfall.plans.refresh import STEP_RETRIES, refresh
-from landfall.queries.tables import new_lake, read_responses, read_table, run_date_span
+from landfall.queries.tables import (
+    NESTED_EXPORT_DATE,
+    new_lake,
+    read_responses,
+    read_table,
+    run_date_span,
+)
 from landfall.session import small_frame
-from landfall.sources.landing import read_landed_days
+from landfall.sinks.landing import land_parquet
+from landfall.sources.landing import read_landed_day, read_landed_days
 from landfall.sources.payloads import ApiSource, LogSource, served_payloads
 from landfall.sources.transports import HttpTransport, RecordedTransport
 from landfall.territory.resources import (
@@ -46,6 +54,16 @@ def ingest_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_manifest(spark, lake, report.landed)
 
 
+def land_nested_export(
+    spark: SparkSession, data_dir: str, run_date: date = NESTED_EXPORT_DATE
+) -> DataFrame:
+    """Flatten, clean, validate and land records that are already decoded, and read the day back."""
+    zone, nested = new_lake(spark).zone, read_table(spark, data_dir, "nested_municipalities")
+    flat = nested.transform(flatten_structs).transform(clean_column_names)
+    land_parquet(flat, zone, MUNICIPALITIES, run_date)
+    return read_landed_day(spark, zone, MUNICIPALITIES, run_date)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the latest daily run, from its requests to the two bronze tables."""
     day = resolve_run_date(run_date_span(spark, data_dir)[1])

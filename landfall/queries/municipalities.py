@@ -10,14 +10,12 @@ from landfall.execution import run_together
 from landfall.functions.dates import LANDING_DATE
 from landfall.operators import flatten, history, quality
 from landfall.operators.snapshot import bronze_snapshot
-from landfall.queries.tables import read_landed, read_table
+from landfall.queries.tables import NESTED_EXPORT_DATE, read_landed, read_table
 from landfall.sinks.versioned import store
 from landfall.storage import new_workspace
 from landfall.territory import hierarchy, matching
 from landfall.territory.resources import STATES, TRACKED_COLUMNS, municipality_rules
 
-NESTED_EXPORT_DATE = date(2026, 1, 5)
-
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested export as a flat table."""

@@ -13,11 +13,13 @@ from landfall.functions.dates import LANDING_DATE
 from landfall.operators.history import LANDING_ORDER, current_rows, dated_records
 from landfall.operators.latest import latest_rows
 from landfall.operators.records import RecordLayout, judged_records
+from landfall.operators.snapshot import bronze_snapshots
 from landfall.plans.backfill import rebuild_history, reconcile_history
 from landfall.plans.guard import promote_guarded
-from landfall.plans.promote import promote
+from landfall.plans.promote import promote, table_state
 from landfall.plans.upsert import CurrentTable, merge_into
 from landfall.queries.tables import new_lake, read_landed, read_responses, restore_zone
+from landfall.session import small_frame
 from landfall.sinks.versioned import VersionedTable
 from landfall.sources.landing import read_landed_days
 from landfall.sources.payloads import served_payloads
@@ -30,6 +32,8 @@ from landfall.territory.resources import (
     TRACKED_KEYS,
 )
 
+_LAYER_COUNTS = "ingestion_date date, raw_rows bigint, bronze_rows bigint, landed_rows bigint"
+
 
 def promote_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table of the states' latest landed day."""
@@ -47,20 +51,12 @@ def promote_past_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def roll_back(table: str) -> DataFrame:
         days = restore_zone(spark, data_dir, lake, table)
-        promote(spark, lake, table, max(days, default=None))
-        bronze = promote(spark, lake, table, days[0])
-        raw = spark.table(lake.raw_table(table))
-        landed = read_landed_days(spark, lake.zone, table, schema=raw.schema)
-        return (
-            bronze.groupBy("ingestion_date")
-            .count()
-            .select(
-                "ingestion_date",
-                raw.agg(F.count("*")).scalar().alias("raw_rows"),
-                F.col("count").alias("bronze_rows"),
-                landed.agg(F.count("*")).scalar().alias("landed_rows"),
-            )
-        )
+        if not days:
+            return small_frame(spark, [], _LAYER_COUNTS)
+        promote(spark, lake, table, days[-1])
+        promote(spark, lake, table, days[0])
+        landed_rows = read_landed_days(spark, lake.zone, table, schema="id bigint").count()
+        return small_frame(spark, [(*table_state(spark, lake, table), landed_rows)], _LAYER_COUNTS)
 
     return _for_daily_tables(spark, roll_back)
 
@@ -115,7 +111,9 @@ def merge_fetched_municipalities(spark: SparkSession, data_dir: str) -> DataFram
 def _promote_latest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     lake = new_lake(spark)
     days = restore_zone(spark, data_dir, lake, table)
-    return promote(spark, lake, table, max(days, default=None))
+    if not days:
+        return bronze_snapshots(dated_records(read_landed(spark, data_dir, table)), LANDING_DATE)
+    return promote(spark, lake, table, days[-1])
 
 
 def _for_daily_tables(spark: SparkSession, job: Callable[[str], DataFrame]) -> DataFrame:

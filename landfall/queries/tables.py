@@ -54,6 +54,8 @@ SCHEMAS = {
 
 # The table that holds the export of each resource's landing zone.
 EXPORTS = {STATES: "landed_states", MUNICIPALITIES: "landed_municipalities"}
+# The nested export carries no date of its own.
+NESTED_EXPORT_DATE = date(2026, 1, 5)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

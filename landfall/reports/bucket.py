@@ -65,7 +65,8 @@ def landed_objects(listing: DataFrame) -> DataFrame:
     landing_date = F.explode(F.array(real_date(year, month, day))).alias(LANDING_DATE)
     return (
         _with_segments(listing.where(F.col("object_key").rlike(_PROPER_KEY)))
-        .select(system.alias("system_name"), table.alias("table_name"), landing_date, *listing.columns)
+        .withColumns({"system_name": system, "table_name": table})
+        .select(*_TABLE, landing_date, *listing.columns)
         .where(F.col(LANDING_DATE).isNotNull())
     )
 

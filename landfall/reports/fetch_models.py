@@ -55,7 +55,7 @@ def labelled_attempts(responses: DataFrame) -> DataFrame:
 
 
 def failure_counts(attempts: DataFrame) -> DataFrame:
-    """``attempts`` and ``failures`` per table, hour and split: all that fitting and testing need."""
+    """``attempts`` and ``failures`` per table, hour and split, which is all a model needs."""
     groups = attempts.groupBy("table_name", "hour", "is_training")
     return checkpointed(
         groups.agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
@@ -89,7 +89,8 @@ class FailureRiskModel:
         tables_fit_better = shares.agg(squared_error(by_table) < squared_error(by_hour)).first()[0]
         feature, level = ("table_name", by_table) if tables_fit_better else ("hour", by_hour)
         priors = shares.where(level).select(feature, share.alias("prior"))
-        risk = (weight * share + prior_weight * F.coalesce("prior", share)) / (weight + prior_weight)
+        prior = F.coalesce("prior", share)
+        risk = (weight * share + prior_weight * prior) / (weight + prior_weight)
         with_priors = shares.join(priors, feature, "left")
         return cls(with_priors.select("table_name", "hour", risk.alias("risk")))
 

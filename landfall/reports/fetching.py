@@ -89,9 +89,9 @@ def api_outages(
 
     Only the bad slots are ordered and broadcast; the clock bounds their number, not the traffic.
     """
-    slotted = responses.select(
-        F.window("fetched_at", slot).alias("slot"), "request_id", failed_transiently().alias("failed")
-    ).select("slot.start", "slot.end", "request_id", "failed")
+    slotted = responses.withColumn("slot", F.window("fetched_at", slot)).select(
+        "slot.start", "slot.end", "request_id", failed_transiently().alias("failed")
+    )
     in_time = Window.orderBy("start")
     bad_slots = (
         slotted.groupBy("start", "end")

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.execution import as_lookup, checkpointed
+from landfall.execution import checkpointed
 from landfall.functions.kinds import Kind, has_kind, has_only
 from landfall.operators.discovery import payload_profile, payload_values
+from landfall.operators.joins import as_lookup
 from landfall.operators.snapshot import INGESTION_DATE
 
 # Payloads sampled per table. The standard error of a share is then below 0.008.

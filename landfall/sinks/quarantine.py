@@ -19,7 +19,9 @@ _COLUMNS = {
 _SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
 
 
-def quarantine_payloads(rejected: DataFrame, lake: Lake, batch_name: str | None = None) -> DataFrame:
+def quarantine_payloads(
+    rejected: DataFrame, lake: Lake, batch_name: str | None = None
+) -> DataFrame:
     """Add judged payloads to the lake's quarantine and return them as stored.
 
     Each call has its own folder, so concurrent runs do not meet. Calling again with the same

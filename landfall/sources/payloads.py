@@ -52,11 +52,13 @@ def read_json_documents(
     Without a ``run_date`` the files must lie in ``run_date=YYYY-MM-DD`` folders. Only files with
     a document per line can be split between tasks, so deliver large extracts that way.
     """
-    reader = spark.read.schema("value string" if run_date else "value string, run_date date")
-    files = reader.text(location, wholetext=not one_per_line, recursiveFileLookup=bool(run_date))
+    files = spark.read.text(
+        location, wholetext=not one_per_line, recursiveFileLookup=run_date is not None
+    )
+    day = files["run_date"] if "run_date" in files.columns else F.lit(run_date)
     return files.select(
         F.lit(table).alias("table_name"),
-        (F.lit(run_date) if run_date else F.col("run_date")).alias("run_date"),
+        day.try_cast("date").alias("run_date"),
         F.col("_metadata.file_path").alias("origin"),
         F.lit(None).cast("string").alias("failure"),
         F.col("value").alias("body"),

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from landfall.execution import spread
 from landfall.functions.paths import table_of
 from landfall.functions.statuses import failed_transiently, succeeded, was_throttled
+from landfall.operators.joins import salted_left_join
 from landfall.reports.fields import payload_fields
 from landfall.sinks.versioned import MergedTable
 from landfall.sources.payloads import served_payloads
@@ -98,19 +99,15 @@ class RequestLedger(MergedTable):
         return unserved.select("request_id", "path", "requested_at", "attempts")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Both join sides are plain shuffles, so adaptive execution can split a hot request."""
         asked_at, fetched_at = F.col("requested_at"), F.col("fetched_at")
-        is_timely = fetched_at.between(asked_at, asked_at + F.lit(self._deadline))
+        totals = F.sum("attempts").alias("attempts"), F.bool_or("served").alias("served")
+        request = ["request_id", "path", "requested_at"]
         requests = rows.where(fetched_at.isNull())
-        replies = (
-            rows.where(fetched_at.isNotNull())
-            .drop("path", "requested_at")
-            .join(requests.select("request_id", "path", "requested_at"), "request_id", "left")
+        replies = rows.where(fetched_at.isNotNull()).groupBy("request_id", fetched_at).agg(*totals)
+        is_timely = fetched_at.between(asked_at, asked_at + F.lit(self._deadline))
+        settled = (
+            salted_left_join(replies, requests.select(request), "request_id", "fetched_at")
             .where(asked_at.isNull() | is_timely)
             .withColumn("fetched_at", F.when(asked_at.isNull(), fetched_at))
         )
-        return (
-            requests.unionByName(replies)
-            .groupBy("request_id", "path", "requested_at", "fetched_at")
-            .agg(F.sum("attempts").alias("attempts"), F.bool_or("served").alias("served"))
-        )
+        return requests.unionByName(settled).groupBy(*request, fetched_at).agg(*totals)

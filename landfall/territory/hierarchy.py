@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import LANDING_DATE
 from landfall.functions.values import finite
 from landfall.operators.history import LANDING_ORDER, daily_rows
-from landfall.operators.latest import join_as_of, latest_rows
+from landfall.operators.joins import join_as_of
+from landfall.operators.latest import latest_rows
 
 # From child to parent, with the prefix of each level's id and name columns.
 LEVELS = {

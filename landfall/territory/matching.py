@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.execution import as_lookup, checkpointed
+from landfall.execution import checkpointed
 from landfall.functions.values import spelling_key
 from landfall.operators.components import connected_components
 from landfall.operators.history import LANDING_ORDER, current_rows
+from landfall.operators.joins import as_lookup
 
 _DIVISIONS = ["microregion_id", "urbanarea_id"]
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # Far from UTC and off the full hour, so that any dependence on it shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

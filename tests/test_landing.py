@@ -81,7 +81,7 @@ def test_only_real_padded_folders_are_days(spark, zone):
 
 
 @pytest.mark.parametrize(("step", "call"), [("touch", 1), ("move", 3)])
-def test_a_named_batch_lands_once_wherever_it_stopped(spark, zone, two_days, monkeypatch, step, call):
+def test_a_named_batch_lands_once_despite_a_stop(spark, zone, two_days, monkeypatch, step, call):
     monkeypatch.setattr(Storage, step, failing(getattr(Storage, step), {call}))
     with pytest.raises(OSError, match="simulated"):
         land_once(two_days, zone, "things", "landing_date", "batch")

@@ -60,7 +60,8 @@ def test_a_refused_day_leaves_both_tables_as_they_were(spark, lake):
 
 
 def test_a_type_change_within_a_day_does_not_block_it(spark, lake):
-    for body in ({"n": 1, "m": 1, "late": None}, {"n": 1.5, "m": "x", "late": [7]}, {"n": 1, "m": 1}):
+    usual = {"n": 1, "m": 1}
+    for body in ({**usual, "late": None}, {"n": 1.5, "m": "x", "late": [7]}, usual):
         landfall.ingest(payloads(spark, body), lake)
     with pytest.raises(landfall.TypeDriftError):
         landfall.read_landed_day(spark, lake.zone, "things", DAY)

@@ -1,5 +1,7 @@
 """The daily run, from requests or files to bronze, and the command line."""
 
+from functools import partial
+
 import pytest
 
 import landfall
@@ -26,9 +28,8 @@ def outcomes(report):
 def test_tables_that_are_not_promoted_keep_their_old_bronze(spark, lake):
     first = dict.fromkeys(("good", "gone", "blank", "reserved"), '{"id": 1}')
     landfall.refresh(spark, lake, [service(spark, **first)], DAY)
-    second = service(
-        spark, good='[{"id": 2}, {"id": 2}]', gone=None, blank="[]", reserved='{"ingestion_date": 1}'
-    )
+    bodies = {"good": '[{"id": 2}, {"id": 2}]', "blank": "[]", "reserved": '{"ingestion_date": 1}'}
+    second = service(spark, gone=None, **bodies)
     report = landfall.refresh(spark, lake, [second], NEXT_DAY)
 
     assert outcomes(report) == {
@@ -66,7 +67,9 @@ def test_files_and_resources_refresh_together(spark, lake, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("plan", "step"), [(ingest_plan, "land_by_day"), (refresh_plan, "promote")])
+@pytest.mark.parametrize(
+    ("plan", "step"), [(ingest_plan, "land_by_day"), (refresh_plan, "promote")]
+)
 @pytest.mark.parametrize(("crashes", "outcome"), [({1, 2}, "promoted"), ({1, 2, 3}, "failed")])
 def test_a_step_is_retried_twice(spark, lake, monkeypatch, plan, step, crashes, outcome):
     monkeypatch.setattr(plan, step, failing(getattr(plan, step), crashes))
@@ -99,7 +102,7 @@ def test_the_live_refresh_sends_the_latest_days_requests(spark, tmp_path, monkey
     asked = [("2024-01-06", path) for path in (*script, "other")] + [("2024-01-05", "old/estados")]
     requests = [(number, START, dt, BASE_URL, path) for number, (dt, path) in enumerate(asked)]
     write_tables(tmp_path, {"api_requests": requests})
-    monkeypatch.setattr(ingestion, "HttpTransport", lambda **options: transport_to(script, **options))
+    monkeypatch.setattr(ingestion, "HttpTransport", partial(transport_to, script))
     assert rows(ingestion.refresh_from_live_api(spark, str(tmp_path))) == bag(
         ("estados", NEXT_DAY, "promoted", 1, 1, None, 0),
         ("municipios", NEXT_DAY, "empty", 0, None, None, 1),

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import datetime
 from itertools import groupby
 from types import SimpleNamespace
@@ -10,11 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import landfall
-from landfall import execution, storage
-from landfall.operators import components
+from landfall import storage
+from landfall.operators import components, joins, sequences
 from landfall.operators.history import daily_rows
 from landfall.operators.records import RecordLayout, judged_records
-from landfall.operators.sequences import track_changes
 from landfall.operators.snapshot import bronze_snapshot
 from landfall.plans.compaction import compact_landing
 from landfall.plans.harmonise import harmonise_landing
@@ -24,6 +24,11 @@ from landfall.session import small_frame
 from tests.comparison import assert_matches_sql
 from tests.helpers import DAY, payloads, plan_of, rows
 
+NO_SHORTCUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture
 def configure(spark):
@@ -46,18 +51,14 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Nothing is small enough to broadcast, and no shuffle shrinks to one task."""
-    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure(NO_SHORTCUTS)
 
 
 def test_a_snapshot_takes_one_shuffle_after_a_partial_aggregation(spark):
     plan = plan_of(bronze_snapshot(spark.range(0, 9, 1, 3).select(F.col("id") % 2), DAY))
-    assert re.findall("HashAggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+    steps = re.findall("HashAggregate|Exchange", plan)
+    assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
 @pytest.mark.parametrize("name", ["flatten_structs", "landing_keys"])
@@ -102,9 +103,22 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
 
 def test_only_a_measured_small_lookup_is_broadcast(spark, monkeypatch):
     facts = spark.range(1000)
-    assert "BroadcastHashJoin" in plan_of(facts.join(execution.as_lookup(spark.range(100)), "id"))
-    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 500)
-    assert "SortMergeJoin" in plan_of(facts.join(execution.as_lookup(spark.range(100)), "id"))
+    assert "BroadcastHashJoin" in plan_of(facts.join(joins.as_lookup(spark.range(100)), "id"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
+    assert "SortMergeJoin" in plan_of(facts.join(joins.as_lookup(spark.range(100)), "id"))
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure, monkeypatch):
+    configure(NO_SHORTCUTS)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    number = F.col("id")
+    facts = spark.range(9000).withColumn("key", F.when(number < 6000, 0).otherwise(number))
+    dimension = spark.range(7000).select(number.alias("key"), (number * 2).alias("value"))
+
+    joined = joins.salted_left_join(facts, dimension, "key", "id")
+    assert rows(joined) == rows(facts.join(dimension, "key", "left"))
+    task_sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(task_sizes.values()) < 2000
 
 
 @pytest.mark.parametrize(
@@ -114,7 +128,8 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_dir, as_if_large
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql.statements()[name], awkward_dir)
 
 
-def test_a_hot_sequence_is_tracked_across_ranges(spark, as_if_large):
+def test_a_hot_sequence_is_tracked_across_ranges(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sequences, "RANGE_SIZE_LOG2", 4)
     rng = random.Random(1)
     events = [("a", step, "same") for step in range(400)]
     events += [("b", step, str(step // 130 % 2)) for step in range(500)]
@@ -127,8 +142,9 @@ def test_a_hot_sequence_is_tracked_across_ranges(spark, as_if_large):
             expected.append((key, step, since == step, previous, since))
             previous, last_value = step, value
 
-    frame = small_frame(spark, rng.sample(events, len(events)), "key string, step int, value string")
-    tracked = track_changes(frame, "key", ["step"], "value")
+    rng.shuffle(events)
+    frame = small_frame(spark, events, "key string, step int, value string")
+    tracked = sequences.track_changes(frame, "key", ["step"], "value")
     actual = tracked.select("key", "step", "changed", "previous.step", "changed_at.step")
     assert sorted(rows(actual)) == expected
 

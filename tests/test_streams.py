@@ -45,7 +45,8 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch):
                 order = random.Random(name).sample(range(table.num_rows), table.num_rows)
                 inbox = Path(tmp_path, "inbox", f"{name}.parquet")
                 inbox.mkdir(parents=True, exist_ok=True)
-                pq.write_table(table.take(order[delivery::DELIVERIES]), inbox / f"{delivery}.parquet")
+                share = table.take(order[delivery::DELIVERIES])
+                pq.write_table(share, inbox / f"{delivery}.parquet")
             streams = [stream_table(spark, f"{tmp_path}/inbox", name) for name in names]
             if delivery in crashes:
                 with pytest.raises(StreamingQueryException, match="simulated"):
@@ -83,8 +84,8 @@ def test_ingest_lands_and_quarantines_each_reply_once(spark, lake, awkward_dir,
     landed, leading = read_landed_days(spark, lake.zone, "municipios"), ["response_id", "record_no"]
     check(landed.select(*leading, *landed.drop(*leading).columns), "stream_ingest_municipalities")
     served = sql.expand("FROM {{responses}} WHERE status < 400 AND table_name = 'municipios'")
-    accounted = landed.select("response_id").distinct().count() + read_quarantine(spark, lake).count()
-    assert accounted == run_sql(served, awkward_dir).num_rows
+    accepted = landed.select("response_id").distinct().count()
+    assert accepted + read_quarantine(spark, lake).count() == run_sql(served, awkward_dir).num_rows
 
 
 def test_bronze_drops_repeats_from_any_earlier_batch(spark, tmp_path, feed, check):
