@@ -86,7 +86,7 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of days of the bronze history."""
     backfill_history(spark, _lake(args), args.table, args.first, args.last)
-    print(_lake(args).folder("history", args.table))
+    print(_lake(args).history_table(args.table))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

@@ -56,12 +56,19 @@ class Lake:
         zone = LandingZone(f"{root}/landing", system)
         return cls(zone, f"{root}/warehouse", f"{prefix}_raw", f"{prefix}_bronze")
 
+    @property
+    def history_namespace(self) -> str:
+        return f"{self.bronze_namespace}_history"
+
     def raw_table(self, table: str) -> str:
         return f"{self.raw_namespace}.`{catalog_name(table)}`"
 
     def bronze_table(self, table: str) -> str:
         return f"{self.bronze_namespace}.`{catalog_name(table)}`"
 
+    def history_table(self, table: str) -> str:
+        return f"{self.history_namespace}.`{catalog_name(table)}`"
+
     def folder(self, layer: str, name: str) -> str:
         """The folder of one derived table, such as ``folder("bronze", "estados")``."""
         system = folder_name(self.zone.system)

@@ -3,30 +3,37 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.errors import MissingDayError
 from landfall.functions.dates import LANDING_DATE
 from landfall.lake import Lake
 from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshots
+from landfall.sinks.catalog import replace_history_days
 from landfall.sources.landing import landed_days, read_landed_days
 
+# Every task writes a file per day, so a job over years would leave tiny files.
+DAYS_PER_JOB = 31
+
 
 def backfill_history(
     spark: SparkSession, lake: Lake, table: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Rebuild the history of the landed days from ``first`` through ``last``."""
     days = [day for day in landed_days(spark, lake.zone, table) if first <= day <= last]
-    return rebuild_history(read_landed_days(spark, lake.zone, table, days), lake, table)
+    if not days:
+        raise MissingDayError(f"{table} has no landed day from {first} through {last}")
+    for some_days in batched(days, DAYS_PER_JOB):
+        rebuild_history(read_landed_days(spark, lake.zone, table, some_days), lake, table)
+    return spark.table(lake.history_table(table))
 
 
 def rebuild_history(landed: DataFrame, lake: Lake, table: str) -> DataFrame:
     """Replace the days that ``landed`` has records for, in one job; return the whole history."""
-    snapshots, folder = bronze_snapshots(landed, LANDING_DATE), lake.folder("history", table)
-    writer = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(INGESTION_DATE).parquet(folder)
-    return landed.sparkSession.read.schema(snapshots.schema).parquet(folder)
+    return replace_history_days(bronze_snapshots(landed, LANDING_DATE), lake, table)
 
 
 def reconcile_history(landed: DataFrame, history: DataFrame, key: str = "id") -> DataFrame:

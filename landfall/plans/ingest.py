@@ -30,7 +30,7 @@ from landfall.storage import scratch_folder
 # Carries the run date beside the records' columns; no cleaned name can hold a space.
 ROUTING_DAY = "run date"
 # Keeps a small table from landing as many tiny files.
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_BYTES_PER_TASK = 1024 * 1024
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,7 @@ class LandedDay(NamedTuple):
     location: str
     payloads: int
     rows: int
+    payload_bytes: int
 
 
 @dataclass(frozen=True)
@@ -77,14 +78,11 @@ def ingest(
     spark = payloads.sparkSession
     with scratch_folder(spark, "payloads") as folder:
         staged = with_retries(partial(_stage, payloads, folder), retries)
-        totals = _totals(staged, lake, payloads=F.lit(1), rows=F.col("profile.records"))
+        totals = _totals(staged, lake, is_new_payload=F.lit(True), rows=F.col("profile.records"))
         failures = {}
 
         def land(table: str) -> None:
-            tasks = math.ceil(sum(total.rows for total in totals[table]) / _MIN_ROWS_PER_TASK)
-            accepted = staged.where(_is_staged_for(table) & is_landable()).coalesce(tasks)
-            days = [total.day for total in totals[table]]
-            step = partial(_land_inferred, accepted, lake, table, days, (pinned or {}).get(table))
+            step = partial(_land_staged, staged, lake, totals[table], (pinned or {}).get(table))
             try:
                 with_retries(step, retries)
             except Exception as error:
@@ -104,10 +102,9 @@ def ingest_declared(
 
     This skips inference, parses each payload in one pass and never leaves the JVM.
     """
-    own = _flag_unroutable(payloads.where(F.col("table_name") == table))
+    own = _prepared(payloads.where(F.col("table_name") == table))
     with cached(judged_records(own, RecordLayout.declared(schema))) as judged:
-        opens_payload = (F.col("record_no") == 1).cast("int")
-        totals = _totals(judged, lake, payloads=opens_payload, rows=F.lit(1))
+        totals = _totals(judged, lake, is_new_payload=F.col("record_no") == 1, rows=F.lit(1))
         records = routed_records(judged.where(is_landable()))
         days = [total.day for total in totals.get(table, ())]
         land_by_day(records, lake.zone, table, ROUTING_DAY, days)
@@ -142,36 +139,35 @@ def routed_records(records: DataFrame, *kept: str) -> DataFrame:
     return records.select(*kept, "record.*", F.col("run_date").alias(ROUTING_DAY))
 
 
-def _flag_unroutable(payloads: DataFrame) -> DataFrame:
+def _prepared(payloads: DataFrame) -> DataFrame:
+    """Measure the payloads, and fail those that have no table or no day to land in."""
     bad_date = F.when(F.col("run_date").isNull(), "bad_date")
     bad_path = F.when(F.coalesce("table_name", F.lit("")) == "", "bad_path")
-    failure = F.coalesce("failure", bad_date, bad_path)
-    return payloads.select(*PAYLOAD_COLUMNS).withColumn("failure", failure)
+    return payloads.select(*PAYLOAD_COLUMNS).withColumns(
+        {"failure": F.coalesce("failure", bad_date, bad_path), "bytes": F.octet_length("body")}
+    )
 
 
 def _stage(payloads: DataFrame, folder: str) -> DataFrame:
-    judged = judge_payloads(_flag_unroutable(payloads))
-    judged = judged.withColumn("table_hash", F.xxhash64("table_name"))
+    """Partitioned by a hash, because not every table name survives as a partition value."""
+    judged = judge_payloads(_prepared(payloads)).withColumn("table_hash", F.xxhash64("table_name"))
     ordered = judged.sortWithinPartitions("table_hash", "run_date")
     ordered.write.mode("overwrite").partitionBy("table_hash").parquet(folder)
     return payloads.sparkSession.read.schema(judged.schema).parquet(folder)
 
 
-def _is_staged_for(table: str) -> Column:
-    return (F.col("table_hash") == F.xxhash64(F.lit(table))) & (F.col("table_name") == table)
-
-
 def _totals(
-    judged: DataFrame, lake: Lake, payloads: Column, rows: Column
+    judged: DataFrame, lake: Lake, is_new_payload: Column, rows: Column
 ) -> dict[str, list[LandedDay]]:
     """For every table among the payloads, the day folders that have something to land.
 
-    ``payloads`` and ``rows`` say how many of each a judged row stands for.
+    A judged row stands for ``rows`` records, and for its payload where ``is_new_payload``.
     """
+    measures = (F.when(is_new_payload, 1), rows, F.when(is_new_payload, F.col("bytes")))
     per_folder = (
         judged.where(F.col("table_name") != "")
         .groupBy("table_name", "run_date")
-        .agg(*(F.sum(F.when(is_landable(), amount)) for amount in (payloads, rows)))
+        .agg(*(F.sum(F.when(is_landable(), measure)) for measure in measures))
     )
     totals = {}
     for table, day, *amounts in per_folder.collect():
@@ -181,11 +177,15 @@ def _totals(
     return totals
 
 
-def _land_inferred(
-    accepted: DataFrame, lake: Lake, table: str, days: Sequence[date], pinned: StructType | None
+def _land_staged(
+    staged: DataFrame, lake: Lake, days: Sequence[LandedDay], pinned: StructType | None
 ) -> None:
+    table = days[0].table
+    is_own = (F.col("table_hash") == F.xxhash64(F.lit(table))) & (F.col("table_name") == table)
+    tasks = math.ceil(sum(each.payload_bytes for each in days) / _MIN_BYTES_PER_TASK)
+    accepted = staged.where(is_own & is_landable()).coalesce(tasks)
     records = flat_records(accepted.select("run_date", "body"), infer_layout(accepted, pinned))
-    land_by_day(routed_records(records), lake.zone, table, ROUTING_DAY, days)
+    land_by_day(routed_records(records), lake.zone, table, ROUTING_DAY, [each.day for each in days])
 
 
 def _report(

@@ -38,8 +38,7 @@ def register_raw_table(
     """
     folder, raw = _locate_day(spark, lake, table, resolve_run_date(run_date))
     ensure_namespaces(spark, lake)
-    point_table(spark, lake.raw_table(table), folder, raw.schema)
-    return spark.table(lake.raw_table(table))
+    return point_table(spark, lake.raw_table(table), folder, raw.schema)
 
 
 def promote(

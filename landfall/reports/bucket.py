@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.execution import checkpointed
 from landfall.functions.dates import LANDING_DATE, local_date, real_date
+from landfall.operators.joins import as_lookup
 
 RETENTION_DAYS = 14
 VOLUME_HISTORY_DAYS = 7
@@ -110,7 +111,7 @@ def expired_objects(listing: DataFrame, retention_days: int = RETENTION_DAYS) ->
         .where((F.col("age_days") >= retention_days) & F.col("next_date").isNotNull())
         .select(*_DAY, "age_days")
     )
-    return landed_objects(listing.dropDuplicates(["object_key"])).join(expired_days, list(_DAY))
+    return landed_objects(listing).join(as_lookup(expired_days), list(_DAY)).distinct()
 
 
 def freed_space(expired: DataFrame) -> DataFrame:

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from landfall.execution import checkpointed
 from landfall.functions.paths import table_of
 from landfall.functions.statuses import failed_transiently, succeeded
+from landfall.operators.joins import as_lookup
 from landfall.sinks.versioned import VersionedTable, store
 
 MIN_SAMPLES_FOR_FIT = 3
 # How many attempts' worth of evidence a table and hour needs to outweigh its prior.
 PRIOR_WEIGHT = 20
 
+_FEATURES = ["table_name", "hour"]
+
 
 def fetch_time_model(responses: DataFrame) -> DataFrame:
     """Per table, the least-squares line of reply time on payload size in kilobytes."""
@@ -56,7 +59,7 @@ def labelled_attempts(responses: DataFrame) -> DataFrame:
 
 def failure_counts(attempts: DataFrame) -> DataFrame:
     """``attempts`` and ``failures`` per table, hour and split, which is all a model needs."""
-    groups = attempts.groupBy("table_name", "hour", "is_training")
+    groups = attempts.groupBy(*_FEATURES, "is_training")
     return checkpointed(
         groups.agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
     )
@@ -75,7 +78,7 @@ class FailureRiskModel:
 
     @classmethod
     def fit(cls, counts: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> FailureRiskModel:
-        shares = counts.cube("table_name", "hour").agg(
+        shares = counts.cube(*_FEATURES).agg(
             F.sum("attempts").alias("attempts"),
             (F.sum("failures") / F.sum("attempts")).alias("share"),
         )
@@ -92,7 +95,7 @@ class FailureRiskModel:
         prior = F.coalesce("prior", share)
         risk = (weight * share + prior_weight * prior) / (weight + prior_weight)
         with_priors = shares.join(priors, feature, "left")
-        return cls(with_priors.select("table_name", "hour", risk.alias("risk")))
+        return cls(with_priors.select(*_FEATURES, risk.alias("risk")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FailureRiskModel:
@@ -103,18 +106,22 @@ class FailureRiskModel:
         return FailureRiskModel(store(self.risks, folder))
 
     def score(self, attempts: DataFrame) -> DataFrame:
+        """Add ``risk`` to any number of attempts, by one join with their distinct pairs."""
+        pairs = attempts.select(_FEATURES).distinct()
+        return attempts.join(as_lookup(self.score_pairs(pairs)), _FEATURES)
+
+    def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add ``risk``. An unseen pair falls back on its hour, its table, then all attempts."""
-        features = ("table_name", "hour")
 
         def level(*known: str) -> DataFrame:
-            table, hour = (F.col(name).isNotNull() == (name in known) for name in features)
+            table, hour = (F.col(name).isNotNull() == (name in known) for name in _FEATURES)
             return self.risks.where(table & hour).select(*known, F.col("risk").alias("fallback"))
 
-        scored = attempts.withColumn("risk", F.lit(None).cast("double"))
-        for known in (features, ("hour",), ("table_name",)):
-            scored = scored.join(level(*known), list(known), "left")
+        scored = pairs.withColumn("risk", F.lit(None).cast("double"))
+        for known in (_FEATURES, ["hour"], ["table_name"]):
+            scored = scored.join(level(*known), known, "left")
             scored = scored.withColumn("risk", F.coalesce("risk", "fallback")).drop("fallback")
-        return scored.select(*attempts.columns, F.coalesce("risk", level().scalar()).alias("risk"))
+        return scored.select(*pairs.columns, F.coalesce("risk", level().scalar()).alias("risk"))
 
 
 def risk_errors(model: FailureRiskModel, counts: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def risk_errors(model: FailureRiskModel, counts: DataFrame) -> DataFrame:
     attempts, failures, risk = F.col("attempts"), F.col("failures"), F.col("risk")
     squared_error = failures * (1 - risk) ** 2 + (attempts - failures) * risk**2
     return (
-        model.score(counts)
+        model.score_pairs(counts)
         .groupBy("is_training")
         .agg(
             F.sum(attempts).alias("attempts"),

@@ -1,21 +1,23 @@
-"""The raw and bronze tables in the session's catalog. Both are external, so own no files."""
+"""The lake's tables in the session's catalog. All are external, so they own no files."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.errors import LandfallError
+from landfall.errors import LandfallError, TypeDriftError
 from landfall.lake import Lake
 from landfall.operators.snapshot import INGESTION_DATE
-from landfall.sinks.versioned import VersionedTable
+from landfall.sinks.versioned import Version, VersionedTable
+from landfall.storage import Storage
 
 
-def ensure_namespaces(spark: SparkSession, lake: Lake) -> None:
-    """Create the lake's raw and bronze namespaces where they are absent."""
-    for namespace in (lake.raw_namespace, lake.bronze_namespace):
+def ensure_namespaces(spark: SparkSession, lake: Lake, *namespaces: str) -> None:
+    """Create the given namespaces, by default raw and bronze, where they are absent."""
+    for namespace in namespaces or (lake.raw_namespace, lake.bronze_namespace):
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder",
             args={"folder": lake.folder("namespaces", namespace)},
@@ -23,26 +25,32 @@ def ensure_namespaces(spark: SparkSession, lake: Lake) -> None:
 
 
 def point_table(
-    spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: str | None = None
-) -> None:
-    """Make the qualified ``name`` an external Parquet table over ``folder``.
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: StructType,
+    day_folders: dict[str, str] | None = None,
+) -> DataFrame:
+    """Make the qualified ``name`` an external Parquet table over ``folder``, and return it.
 
-    The new definition is created under another name first, so one that the catalog refuses
-    leaves the old table in place. No file is copied or removed.
+    ``day_folders`` partitions the table by ``ingestion_date`` and says where each day lies. The
+    new definition is created under another name first, so one that the catalog refuses leaves the
+    old table in place. No file is copied or removed.
     """
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise LandfallError(f"{name} is not an external table; replacing it could lose its data")
     pending = f"{name.rpartition('.')[0]}.pending_{uuid.uuid4().hex}"
-    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    partitioning = "" if day_folders is None else f"PARTITIONED BY ({INGESTION_DATE})"
     spark.sql(
         f"CREATE TABLE {pending} ({schema.toNullable().toDDL()}) "
         f"USING parquet {partitioning} LOCATION :folder",
         args={"folder": folder},
     )
-    if partition_by:
-        spark.catalog.recoverPartitions(pending)
+    if day_folders:
+        _add_days(spark, pending, day_folders)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
+    return spark.table(name)
 
 
 def replace_snapshot(snapshot: DataFrame, lake: Lake, table: str) -> DataFrame:
@@ -51,9 +59,50 @@ def replace_snapshot(snapshot: DataFrame, lake: Lake, table: str) -> DataFrame:
     The rows go to a new folder and the catalog moves only once they are complete, so the old
     table stays readable during the write and after a failed one.
     """
-    spark, name = snapshot.sparkSession, lake.bronze_table(table)
+    spark = snapshot.sparkSession
     ensure_namespaces(spark, lake)
     stored = VersionedTable(spark, lake.folder("bronze", table))
     version = stored.replace(snapshot, [INGESTION_DATE])
-    point_table(spark, name, version.folder, snapshot.schema, INGESTION_DATE)
-    return spark.table(name)
+    days = _newest_day_folders(spark, [version])
+    return point_table(spark, lake.bronze_table(table), version.folder, snapshot.schema, days)
+
+
+def replace_history_days(snapshots: DataFrame, lake: Lake, table: str) -> DataFrame:
+    """Replace only the days of the history table that ``snapshots`` has, and return the table.
+
+    Each partition points into the newest version that has its day. The table's columns are the
+    union of all versions'; a column whose type changed is refused before anything is written.
+    """
+    spark = snapshots.sparkSession
+    ensure_namespaces(spark, lake, lake.history_namespace)
+    stored = VersionedTable(spark, lake.folder("history", table))
+    schema = snapshots.schema.toNullable()
+    if earlier := _newest_day_folders(spark, stored.versions()):
+        schema = _widened(spark.read.parquet(*earlier.values(), mergeSchema=True).schema, schema)
+    stored.add(snapshots, [INGESTION_DATE])
+    days = _newest_day_folders(spark, stored.versions())
+    return point_table(spark, lake.history_table(table), stored.folder, schema, days)
+
+
+def _add_days(spark: SparkSession, name: str, day_folders: dict[str, str]) -> None:
+    clauses, values = [], {}
+    for number, (day, folder) in enumerate(day_folders.items()):
+        clauses.append(f"PARTITION ({INGESTION_DATE} = :day{number}) LOCATION :folder{number}")
+        values |= {f"day{number}": day, f"folder{number}": folder}
+    spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}", args=values)
+
+
+def _newest_day_folders(spark: SparkSession, versions: Iterable[Version]) -> dict[str, str]:
+    storage = Storage(spark)
+    return {
+        folder.rpartition("=")[2]: folder
+        for version in versions
+        for folder in storage.glob(f"{version.folder}/{INGESTION_DATE}=*")
+    }
+
+
+def _widened(stored: StructType, new: StructType) -> StructType:
+    shared = [name for name in new.names if name in stored.names]
+    if changed := [name for name in shared if stored[name].dataType != new[name].dataType]:
+        raise TypeDriftError(f"The history stores these columns under other types: {changed}")
+    return StructType([*stored, *(field for field in new if field.name not in shared)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ _COLUMNS = {
 }
 _SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
 
+log = logging.getLogger(__name__)
+
 
 def quarantine_payloads(
     rejected: DataFrame, lake: Lake, batch_name: str | None = None
@@ -33,6 +36,7 @@ def quarantine_payloads(
         pending = storage.new_folder(root, "_pending").path
         rejected.select(*_COLUMNS).write.mode("append").parquet(pending)
         storage.move(pending, target)
+        log.info("Rejected payloads, if any, are in %s", target)
     return spark.read.schema(_SCHEMA).parquet(target)
 
 

@@ -29,7 +29,7 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table that is replaced as a whole."""
+    """A table made of numbered folders."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
@@ -60,6 +60,10 @@ class VersionedTable:
         """Make ``rows``, which may derive from the current version, the table's content."""
         return self._commit(rows, _next_number(self.versions()), _FULL, partition_by)
 
+    def add(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+        """Store ``rows`` as a delta, which leaves the earlier versions live."""
+        return self._commit(rows, _next_number(self.versions()), _DELTA, partition_by)
+
     def _scan(self, versions: Sequence[Version], schema: StructType | None) -> DataFrame:
         if not versions and schema is None:
             raise FileNotFoundError(f"No version was committed in {self.folder}")

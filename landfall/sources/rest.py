@@ -41,12 +41,13 @@ def fetch_responses(
 ) -> DataFrame:
     """GET every request (``request_id``, ``base_url``, ``path``), retrying transient failures.
 
-    Adds ``url``, ``attempts``, the last ``status``, ``outcome`` (``ok``, ``http_error`` or
+    Sets ``url``, ``attempts``, the last ``status``, ``outcome`` (``ok``, ``http_error`` or
     ``exhausted``), the total ``wait_seconds`` and, when ok, the ``body``. With ``strict``, any
     other outcome fails the job. Every action on the result fetches again, so store it first.
     """
     transport = transport or HttpTransport()
-    addressed = requests.withColumn("url", join_url(F.col("base_url"), F.col("path")))
+    url = join_url(F.col("base_url"), F.col("path"))
+    addressed = requests.drop(*_RESULT.names).withColumn("url", url)
     fetch = partial(_fetch_one, backoff_seconds=tuple(backoff_seconds), strict=strict)
     return transport.prepare(addressed, len(backoff_seconds) + 1).mapInArrow(
         partial(_fetch_partition, transport.connector(), fetch, addressed.columns),

@@ -139,15 +139,18 @@ class RecordedTransport:
         in_order = Window.partitionBy("request_id").orderBy("response_id")
         body = F.when(succeeded(), F.col("body")).alias("body")
         reply = F.struct("response_id", "status", "retry_after", "body")
+        lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
         replies = (
-            self.responses.select("request_id", "response_id", "status", "retry_after", body)
+            # Replaying one run then skips most of a long log.
+            self.responses.where(F.col("request_id").between(F.lit(lowest), F.lit(highest)))
+            .select("request_id", "response_id", "status", "retry_after", body)
             # Spark applies this limit in every map task too, which disarms a hot request.
             .withColumn("attempt", F.row_number().over(in_order))
             .where(F.col("attempt") <= max_attempts)
             .groupBy("request_id")
             .agg(F.sort_array(F.collect_list(reply)).alias("replies"))
         )
-        return requests.join(replies, "request_id", "left")
+        return requests.join(replies.hint("merge"), "request_id", "left")
 
     def connector(self) -> Callable[[], Connection]:
         return _Replay

@@ -40,7 +40,9 @@ def ingest_stream(
         with cached(judged_records(spread(payloads, "response_id"), layout)) as judged:
             records = routed_records(judged.where(is_landable()), "response_id", "record_no")
             land_once(records, lake.zone, table, ROUTING_DAY, batch_name)
-            quarantine_payloads(judged.where(~is_landable()), lake, batch_name)
+            rejected = judged.where(~is_landable())
+            if not rejected.isEmpty():
+                quarantine_payloads(rejected, lake, batch_name)
 
     served = served_payloads(responses, table).select("response_id", *PAYLOAD_COLUMNS)
     return each_batch(served, folder, land)

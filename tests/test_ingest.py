@@ -84,7 +84,7 @@ def test_each_rejected_payload_is_reported_and_the_rest_lands(spark, lake):
     }
     source = payloads(spark, *rejected, [{"id": 1}, {"id": 1}])
     report = landfall.ingest(source.union(payloads(spark, '{"id": 2}', table="")), lake)
-    assert report.landed == [("things", DAY, lake.zone.day_folder("things", DAY), 1, 2)]
+    assert report.landed == [("things", DAY, lake.zone.day_folder("things", DAY), 1, 2, 22)]
     assert rows(report.rejected.select("body", "verdict")) == bag(
         *rejected.items(), ('{"id": 2}', "bad_path")
     )

@@ -97,6 +97,20 @@ def test_backfilling_a_range_replaces_only_its_days(spark, lake):
     assert rows(history) == bag((0, DAY), (0, NEXT_DAY), (1, NEXT_DAY))
 
 
+def test_the_history_takes_new_columns_but_not_new_types(spark, lake):
+    third_day = NEXT_DAY + timedelta(1)
+    batches = {DAY: "id", NEXT_DAY: "'x' AS added", third_day: "'x' AS id"}
+    for day, column in batches.items():
+        landfall.land_parquet(spark.range(1).selectExpr(column), lake.zone, "things", day)
+    for day in (DAY, NEXT_DAY):
+        backfill_history(spark, lake, "things", day, day)
+    with pytest.raises(landfall.TypeDriftError, match="id"):
+        backfill_history(spark, lake, "things", first=third_day)
+    assert rows(spark.table(lake.history_table("things"))) == bag(
+        (0, None, DAY), (None, "x", NEXT_DAY)
+    )
+
+
 def test_a_short_day_is_neither_promoted_nor_a_baseline(spark, lake):
     sizes = [100, 89, 85, 90, 81, 72]
     landed = [(DAY + timedelta(day), i) for day, size in enumerate(sizes) for i in range(size)]
