@@ -18,20 +18,24 @@ class Kind:
 
     NULL = 1
     BOOLEAN = 2
-    LONG_INTEGER = 4
-    DECIMAL_INTEGER = 8
-    HUGE_INTEGER = 16
-    FRACTION = 32
-    TEXT = 64
-    LIST = 128
-    OBJECT = 256
-
-    INTEGER = LONG_INTEGER | DECIMAL_INTEGER | HUGE_INTEGER
+    SMALL_INTEGER = 4
+    LONG_INTEGER = 8
+    DECIMAL_INTEGER = 16
+    HUGE_INTEGER = 32
+    FRACTION = 64
+    TEXT = 128
+    LIST = 256
+    OBJECT = 512
+
+    BIGINT = SMALL_INTEGER | LONG_INTEGER
+    INTEGER = BIGINT | DECIMAL_INTEGER | HUGE_INTEGER
     NUMBER = INTEGER | FRACTION
 
 
 def integer_kind(value: int) -> int:
-    """The narrowest kind that holds the integer: 64 bits, a decimal, or neither."""
+    """What holds the integer exactly: even a double, 64 bits, a decimal, or none of them."""
+    if -(2**53) <= value <= 2**53:
+        return Kind.SMALL_INTEGER
     if -(2**63) <= value < 2**63:
         return Kind.LONG_INTEGER
     return Kind.DECIMAL_INTEGER if abs(value) < 10**MAX_DECIMAL_DIGITS else Kind.HUGE_INTEGER

@@ -12,13 +12,15 @@ DEFAULT_SYSTEM = "geo"
 
 # What a folder name cannot hold: separators, glob syntax, controls, and a start that hides it.
 _UNSAFE_IN_FOLDER = re.compile(r"^[._]|[/\\:%*?\[\]{}\x00-\x1f]")
+_MAX_FOLDER_BYTES = 255
 
 
 def folder_name(name: str) -> str:
     """``name`` as one path segment. Table names come from URLs, so they are never trusted."""
     if not name:
         raise ValueError("A system or table name must not be empty")
-    return _UNSAFE_IN_FOLDER.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    escaped = _UNSAFE_IN_FOLDER.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    return escaped if len(escaped.encode()) <= _MAX_FOLDER_BYTES else catalog_name(name)
 
 
 @dataclass(frozen=True)

@@ -16,13 +16,13 @@ from landfall.operators.records import RecordLayout, SourceField
 
 MAX_FIELDS = 10_000
 
-# The first entry that covers all of a column's kinds gives its type.
+# The first entry that covers all of a column's kinds gives its type. None of them loses a digit.
 _SCALAR_TYPES = (
     (Kind.TEXT, T.StringType()),
     (Kind.BOOLEAN, T.BooleanType()),
-    (Kind.LONG_INTEGER, T.LongType()),
-    (Kind.LONG_INTEGER | Kind.FRACTION, T.DoubleType()),
-    (Kind.LONG_INTEGER | Kind.DECIMAL_INTEGER, T.DecimalType(MAX_DECIMAL_DIGITS, 0)),
+    (Kind.BIGINT, T.LongType()),
+    (Kind.SMALL_INTEGER | Kind.FRACTION, T.DoubleType()),
+    (Kind.BIGINT | Kind.DECIMAL_INTEGER, T.DecimalType(MAX_DECIMAL_DIGITS, 0)),
     (Kind.INTEGER, T.StringType()),
 )
 
@@ -79,8 +79,13 @@ def _type_at(shape: Mapping[KeyPath, int], position: KeyPath) -> T.DataType | No
     if kinds == Kind.OBJECT:
         keys = sorted(path[-1] for path in shape if path[:-1] == position)
         members = {key: _type_at(shape, (*position, key)) for key in keys}
-        distinct_names = {key.lower() for key in keys if key}
-        if not keys or len(distinct_names) < len(keys) or None in members.values():
+        if None in members.values() or not _can_name_struct_fields(keys):
             return None
         return T.StructType([T.StructField(*member) for member in members.items()])
     return next((data_type for covered, data_type in _SCALAR_TYPES if not kinds & ~covered), None)
+
+
+def _can_name_struct_fields(keys: list[str]) -> bool:
+    """Keys inside lists are not cleaned. Spark ignores their case, and would expand ``${...}``."""
+    usable = {key.lower() for key in keys if key and "${" not in key}
+    return 0 < len(usable) == len(keys)

@@ -14,6 +14,9 @@ from landfall.functions.names import exact_column
 
 INGESTION_DATE = "ingestion_date"
 
+# Spark's planner recurses once per grouping column, so wider rows are grouped as one struct.
+_MAX_GROUPING_COLUMNS = 200
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop rows that equal another in every column; nulls equal nulls and NaN equals NaN.
@@ -24,6 +27,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     incomparable = [field.name for field in df.schema if not _comparable(field.dataType)]
     if incomparable:
         raise InvalidBatchError(f"Maps and variants cannot be compared: {incomparable}")
+    if len(df.columns) > _MAX_GROUPING_COLUMNS:
+        return df.select(F.struct("*").alias("row")).distinct().select("row.*")
     return df.distinct()
 
 

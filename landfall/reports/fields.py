@@ -53,7 +53,7 @@ def infer_payload_schema(payloads: DataFrame) -> DataFrame:
         F.lit(Kind.NULL).alias("kinds"),
     )
     data_type = (
-        F.when(has_only(kinds, Kind.LONG_INTEGER), "bigint")
+        F.when(has_only(kinds, Kind.BIGINT), "bigint")
         .when(has_only(kinds, Kind.INTEGER), "decimal")
         .when(has_only(kinds, Kind.NUMBER), "double")
         .when(has_only(kinds, Kind.BOOLEAN), "boolean")

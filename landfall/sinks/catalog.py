@@ -18,10 +18,8 @@ from landfall.storage import Storage
 def ensure_namespaces(spark: SparkSession, lake: Lake, *namespaces: str) -> None:
     """Create the given namespaces, by default raw and bronze, where they are absent."""
     for namespace in namespaces or (lake.raw_namespace, lake.bronze_namespace):
-        spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder",
-            args={"folder": lake.folder("namespaces", namespace)},
-        )
+        folder = Storage(spark).qualified(lake.folder("namespaces", namespace))
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", args=[folder])
 
 
 def point_table(
@@ -43,8 +41,8 @@ def point_table(
     partitioning = "" if day_folders is None else f"PARTITIONED BY ({INGESTION_DATE})"
     spark.sql(
         f"CREATE TABLE {pending} ({schema.toNullable().toDDL()}) "
-        f"USING parquet {partitioning} LOCATION :folder",
-        args={"folder": folder},
+        f"USING parquet {partitioning} LOCATION ?",
+        args=[Storage(spark).qualified(folder)],
     )
     if day_folders:
         _add_days(spark, pending, day_folders)

@@ -41,7 +41,8 @@ def landed_file_schemas(
     spark: SparkSession, zone: LandingZone, table: str, days: Sequence[date] | None = None
 ) -> DataFrame:
     """``path`` and ``schema`` (as JSON) of every landed file, from its footer."""
-    file = "path" if Storage(spark).scheme(zone.root) in _SEEKABLE_SCHEMES else "content"
+    scheme = Storage(spark).qualified(zone.root).partition(":")[0]
+    file = "path" if scheme in _SEEKABLE_SCHEMES else "content"
     schema = arrow_function(_schemas, pa.string())(file)
     return landed_files(spark, zone, table, days).select("path", schema.alias("schema"))
 

@@ -50,7 +50,8 @@ def read_json_documents(
     """The JSON documents under ``location``: one per file, or one per line.
 
     Without a ``run_date`` the files must lie in ``run_date=YYYY-MM-DD`` folders. Only files with
-    a document per line can be split between tasks, so deliver large extracts that way.
+    a document per line can be split between tasks, so deliver large extracts that way. Spark
+    skips files of zero bytes, and those whose name starts with a dot or an underscore.
     """
     files = spark.read.text(
         location, wholetext=not one_per_line, recursiveFileLookup=run_date is not None

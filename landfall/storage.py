@@ -35,9 +35,10 @@ class Storage:
         file_system, location = self._resolve(path)
         return file_system.exists(location)
 
-    def scheme(self, path: str) -> str:
-        file_system, _ = self._resolve(path)
-        return file_system.getUri().getScheme()
+    def qualified(self, path: str) -> str:
+        """The absolute form of ``path``, starting with its file system's scheme."""
+        file_system, location = self._resolve(path)
+        return file_system.makeQualified(location).toString()
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files under a folder."""

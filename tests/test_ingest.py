@@ -39,6 +39,16 @@ SHAPES = {
         "a decimal(38, 0), b string",
         [(Decimal(2**64), str(10**40 + 1))],
     ),
+    "integers are not made doubles at the cost of a digit": (
+        [[{"a": 2**53 + 1}, {"a": 0.5}]],
+        "a string",
+        [(str(2**53 + 1),), ("0.5",)],
+    ),
+    "lists that Parquet cannot type are JSON text": (
+        [{"a": [{"K": 1, "k": 2}], "b": [{"${env:HOME}": 1}], "c": [1, "1"]}],
+        "a string, b string, c string",
+        [('[{"K":1,"k":2}]', '[{"${env:HOME}":1}]', '[1,"1"]')],
+    ),
     "mixed kinds stay apart as text": (
         [[{"m": 1}, {"m": "x"}, {"m": "1"}, {"m": [True]}, {"m": None}]],
         "m string",

@@ -1,5 +1,6 @@
 """Raw, bronze, history and current tables."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -47,6 +48,13 @@ def test_any_day_replaces_both_tables_and_no_landed_file(spark, lake):
     assert parquet_files(lake.zone.root) == before
 
 
+def test_a_lake_may_be_given_by_a_relative_path(spark, tmp_path):
+    lake = landfall.Lake.under(os.path.relpath(tmp_path / "it's a lake"), prefix="relative")
+    landfall.land_parquet(spark.range(2), lake.zone, "things", DAY)
+    landfall.promote(spark, lake, "things", DAY)
+    assert table_state(spark, lake, "things") == (DAY, 2, 2)
+
+
 def test_a_refused_day_leaves_both_tables_as_they_were(spark, lake):
     landfall.land_parquet(spark.range(2), lake.zone, "things", DAY)
     landfall.promote(spark, lake, "things", DAY)

@@ -1,5 +1,6 @@
 """The daily run, from requests or files to bronze, and the command line."""
 
+import json
 from functools import partial
 
 import pytest
@@ -45,6 +46,12 @@ def test_tables_that_are_not_promoted_keep_their_old_bronze(spark, lake):
     assert rows(rejected) == bag(("gone", "http_error"), ("blank", "empty"))
 
 
+def test_very_wide_records_and_very_long_table_names_reach_bronze(spark, lake):
+    body = json.dumps([{f"key{number}": number / 2 for number in range(2000)}] * 2)
+    report = landfall.refresh(spark, lake, [service(spark, **{"x" * 400: body})], DAY, retries=0)
+    assert report.outcomes == [("x" * 400, DAY, "promoted", 2, 1, None)]
+
+
 def test_each_request_is_fetched_once(spark, lake, tmp_path):
     calls = tmp_path / "calls"
 
