@@ -22,7 +22,7 @@ from landfall.plans.ingest import ingest, ingest_declared, ingest_resource
 from landfall.plans.promote import promote, register_raw_table
 from landfall.plans.refresh import refresh
 from landfall.session import build_session
-from landfall.sinks.catalog import replace_snapshot
+from landfall.sinks.catalog import read_snapshot, replace_snapshot
 from landfall.sinks.landing import land_by_day, land_parquet
 from landfall.sinks.quarantine import read_quarantine
 from landfall.sources.landing import read_landed_day, read_landed_days
@@ -59,6 +59,7 @@ __all__ = [
     "read_landed_day",
     "read_landed_days",
     "read_quarantine",
+    "read_snapshot",
     "refresh",
     "register_raw_table",
     "replace_snapshot",

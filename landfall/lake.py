@@ -23,6 +23,10 @@ def folder_name(name: str) -> str:
     return escaped if len(escaped.encode()) <= _MAX_FOLDER_BYTES else catalog_name(name)
 
 
+def day_path(day: date) -> str:
+    return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """Append-only Parquet under ``ROOT/SYSTEM/TABLE/year=YYYY/month=MM/day=DD``."""
@@ -34,8 +38,7 @@ class LandingZone:
         return f"{self.root.rstrip('/')}/{folder_name(self.system)}/{folder_name(table)}"
 
     def day_folder(self, table: str, day: date) -> str:
-        parts = f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
-        return f"{self.table_folder(table)}/{parts}"
+        return f"{self.table_folder(table)}/{day_path(day)}"
 
     def staging_folder(self, table: str) -> str:
         """For files on their way in: on the zone's file system, but hidden from its readers."""

@@ -56,7 +56,7 @@ def payload_profile(body: Column | str) -> Column:
 
     ``records`` counts them. ``fields`` has one entry per field: ``field_path``, ``column_name``,
     the :class:`Kind` bits of its values as ``kinds``, and ``filled``, its non-null values.
-    ``elements`` has the same, without a name, for each position inside lists.
+    ``elements`` gives the path and kinds of each position inside lists.
     """
     return arrow_function(_profiles, _PROFILE)(body)
 

@@ -82,11 +82,12 @@ def approx_distinct_counts(landed: DataFrame, key: str = "id") -> DataFrame:
         return F.theta_sketch_estimate(F.theta_union_agg(sketches, SKETCH_SIZE_LOG2))
 
     return (
-        records.groupBy(LANDING_DATE)
+        records.select(LANDING_DATE, key, record_hash.alias("record_hash"))
+        .groupBy(LANDING_DATE)
         .agg(
             F.count("*").alias("rows"),
             F.theta_sketch_agg(key, SKETCH_SIZE_LOG2).alias("ids"),
-            F.theta_sketch_agg(record_hash, SKETCH_SIZE_LOG2).alias("records"),
+            F.theta_sketch_agg("record_hash", SKETCH_SIZE_LOG2).alias("records"),
         )
         .withColumn("period", F.explode(F.array(F.col(LANDING_DATE).cast("string"), F.lit("all"))))
         .groupBy("period")
@@ -100,8 +101,9 @@ def approx_distinct_counts(landed: DataFrame, key: str = "id") -> DataFrame:
 
 def _hash_inputs(schema: T.StructType) -> list[Column]:
     """Spark's hashes skip nulls, so (null, 1) and (1, null) have to be told apart by hand."""
-    inputs = []
-    for field in schema:
-        is_nested = isinstance(field.dataType, T.ArrayType | T.StructType)
-        inputs += [F.isnull(field.name), F.to_json(field.name) if is_nested else F.col(field.name)]
-    return inputs
+    nested = [field.name for field in schema if not isinstance(field.dataType, T.AtomicType)]
+    return [
+        *map(F.col, schema.names),
+        *map(F.isnull, schema.names),
+        *(F.col(name).cast("string") for name in nested),
+    ]

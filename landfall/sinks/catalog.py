@@ -65,6 +65,11 @@ def replace_snapshot(snapshot: DataFrame, lake: Lake, table: str) -> DataFrame:
     return point_table(spark, lake.bronze_table(table), version.folder, snapshot.schema, days)
 
 
+def read_snapshot(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """The bronze table straight from its files, for sessions that do not share the catalog."""
+    return VersionedTable(spark, lake.folder("bronze", table)).read()
+
+
 def replace_history_days(snapshots: DataFrame, lake: Lake, table: str) -> DataFrame:
     """Replace only the days of the history table that ``snapshots`` has, and return the table.
 

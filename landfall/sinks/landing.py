@@ -12,11 +12,8 @@ from landfall.errors import InvalidBatchError
 from landfall.execution import run_each
 from landfall.functions.dates import DATE_PARTS, date_parts, resolve_run_date
 from landfall.functions.names import exact_column
-from landfall.lake import LandingZone
+from landfall.lake import LandingZone, day_path
 from landfall.operators.validation import validate_batch, validate_columns
-from landfall.storage import Storage
-
-_STAGED_MARKER = "_STAGED"
 
 
 def land_parquet(
@@ -40,13 +37,20 @@ def land_by_day(
     Returns the folder of each day; a batch without rows lands nothing. A caller that knows the
     batch's ``days`` saves a pass over it.
     """
+    return append_day_folders(batch, zone.table_folder(table), day_column, days)
+
+
+def append_day_folders(
+    batch: DataFrame, table_folder: str, day_column: str, days: Collection[date] | None = None
+) -> dict[date, str]:
+    """:func:`land_by_day` for a table folder that is not, or not yet, part of a zone."""
     day, records = exact_column(day_column), batch.drop(day_column).columns
     validate_columns(records)
     if days is None:
         days = [row[0] for row in batch.select(day).distinct().collect()]
     if None in days:
         raise InvalidBatchError(f"Some rows have no {day_column}")
-    folders = {each: zone.day_folder(table, each) for each in sorted(days)}
+    folders = {each: f"{table_folder}/{day_path(each)}" for each in sorted(days)}
 
     def land_one_day(each: date) -> None:
         snappy_appender(batch.where(day == F.lit(each)).drop(day_column)).parquet(folders[each])
@@ -56,36 +60,9 @@ def land_by_day(
         run_each(batch.sparkSession, land_one_day, folders)
     else:
         routed = batch.withColumns(date_parts(day)).drop(day_column)
-        snappy_appender(routed).partitionBy(*DATE_PARTS).parquet(zone.table_folder(table))
+        snappy_appender(routed).partitionBy(*DATE_PARTS).parquet(table_folder)
     return folders
 
 
-def land_once(
-    batch: DataFrame, zone: LandingZone, table: str, day_column: str, batch_name: str
-) -> None:
-    """Like :func:`land_by_day`, but calling again with the same ``batch_name`` adds nothing.
-
-    The batch is written beside the zone's tables, marked as complete, and then moved in file by
-    file. A repeated call finds the mark and only moves what is left, so even a reader that just
-    lists a day folder never sees a row twice.
-    """
-    spark = batch.sparkSession
-    storage, parent = Storage(spark), f"{zone.staging_folder(table)}/{batch_name}"
-    marks = storage.glob(f"{parent}/*/{_STAGED_MARKER}")
-    if marks:
-        staged = LandingZone(marks[0].removesuffix(f"/{_STAGED_MARKER}"), zone.system)
-    else:
-        staged = LandingZone(storage.new_folder(parent, "attempt").path, zone.system)
-        land_by_day(batch, staged, table, day_column)
-        storage.touch(f"{staged.root}/{_STAGED_MARKER}")
-
-    def publish(path: str) -> None:
-        day_and_name = path.rsplit("/", len(DATE_PARTS) + 1)[1:]
-        storage.move(path, "/".join([zone.table_folder(table), *day_and_name]))
-
-    files = storage.glob(f"{staged.table_folder(table)}/year=*/month=*/day=*/*.parquet")
-    run_each(spark, publish, files)
-
-
 def snappy_appender(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("append").option("compression", "snappy")

@@ -72,8 +72,21 @@ def read_landed_days(
         raise MissingDayError(f"No days to read in {zone.table_folder(table)}")
     folders = [zone.day_folder(table, day) for day in days]
     rows = spark.read.schema(schema).parquet(*folders) if schema else _read_merged(spark, folders)
+    return _with_folder_day(rows, day_column)
+
+
+def stream_landing_zone(
+    spark: SparkSession, zone: LandingZone, table: str, schema: StructType | str
+) -> DataFrame:
+    """The rows of a table's files as they land, on any day, preceded by ``landing_date``."""
+    folders = f"{zone.table_folder(table)}/year=????/month=??/day=??"
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return _with_folder_day(reader.parquet(folders), LANDING_DATE)
+
+
+def _with_folder_day(rows: DataFrame, day_column: str) -> DataFrame:
     if day_column in rows.columns:
-        raise ReservedColumnError(f"{table} already has a column named {day_column}")
+        raise ReservedColumnError(f"The source already has a column named {day_column}")
     day = day_of_file(rows.metadataColumn("_metadata")["file_path"])
     return rows.select(day.alias(day_column), "*")
 

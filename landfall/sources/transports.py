@@ -136,19 +136,22 @@ class RecordedTransport:
     responses: DataFrame
 
     def prepare(self, requests: DataFrame, max_attempts: int) -> DataFrame:
-        in_order = Window.partitionBy("request_id").orderBy("response_id")
-        body = F.when(succeeded(), F.col("body")).alias("body")
-        reply = F.struct("response_id", "status", "retry_after", "body")
+        attempt = F.row_number().over(Window.partitionBy("request_id").orderBy("response_id"))
+        answers = (
+            F.max(F.when(F.col("attempt") == number, F.col(part))).alias(f"{part}_{number}")
+            for number in range(1, max_attempts + 1)
+            for part in Reply._fields
+        )
         lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
         replies = (
             # Replaying one run then skips most of a long log.
             self.responses.where(F.col("request_id").between(F.lit(lowest), F.lit(highest)))
-            .select("request_id", "response_id", "status", "retry_after", body)
+            .withColumn("body", F.when(succeeded(), F.col("body")))
             # Spark applies this limit in every map task too, which disarms a hot request.
-            .withColumn("attempt", F.row_number().over(in_order))
+            .withColumn("attempt", attempt)
             .where(F.col("attempt") <= max_attempts)
             .groupBy("request_id")
-            .agg(F.sort_array(F.collect_list(reply)).alias("replies"))
+            .agg(*answers)
         )
         return requests.join(replies.hint("merge"), "request_id", "left")
 
@@ -158,10 +161,7 @@ class RecordedTransport:
 
 class _Replay:
     def get(self, request: Mapping[str, Any], attempt: int) -> Reply:
-        replies = request["replies"] or ()
-        if attempt > len(replies):
-            return Reply()
-        return Reply(*(replies[attempt - 1][name] for name in Reply._fields))
+        return Reply(*(request[f"{part}_{attempt}"] for part in Reply._fields))
 
     def wait(self, seconds: int) -> None:
         pass

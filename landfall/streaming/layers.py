@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from landfall.execution import cached, spread
-from landfall.functions.dates import LANDING_DATE
+from landfall.functions.dates import DATE_PARTS, LANDING_DATE
 from landfall.lake import Lake
 from landfall.operators.history import LANDING_ORDER, dated_records
 from landfall.operators.latest import latest_rows
@@ -18,12 +19,13 @@ from landfall.operators.records import RecordLayout, judged_records
 from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshots
 from landfall.operators.validation import is_landable
 from landfall.plans.ingest import ROUTING_DAY, routed_records
-from landfall.sinks.landing import land_once, snappy_appender
+from landfall.sinks.landing import append_day_folders, snappy_appender
 from landfall.sinks.quarantine import quarantine_payloads
+from landfall.sinks.staged import StagedAppender
 from landfall.sinks.versioned import MergedTable
 from landfall.sources.payloads import PAYLOAD_COLUMNS, served_payloads
 from landfall.storage import Storage
-from landfall.streaming.runner import each_batch, stream_id
+from landfall.streaming.runner import batch_name, each_batch
 
 
 def ingest_stream(
@@ -33,16 +35,19 @@ def ingest_stream(
 
     Records keep their ``response_id`` and ``record_no``; unusable bodies go to the quarantine.
     """
-    folder, layout = lake.folder("streams", table), RecordLayout.declared(schema)
+    spark, layout = responses.sparkSession, RecordLayout.declared(schema)
+    folder = lake.folder("streams", table)
+    target, staging = lake.zone.table_folder(table), lake.zone.staging_folder(table)
+    landing = StagedAppender(spark, target, staging, DATE_PARTS)
 
     def land(payloads: DataFrame, batch_id: int) -> None:
-        batch_name = f"{stream_id(payloads.sparkSession, folder)}-{batch_id}"
+        name = batch_name(spark, folder, batch_id)
         with cached(judged_records(spread(payloads, "response_id"), layout)) as judged:
             records = routed_records(judged.where(is_landable()), "response_id", "record_no")
-            land_once(records, lake.zone, table, ROUTING_DAY, batch_name)
+            landing.append(name, lambda staged: append_day_folders(records, staged, ROUTING_DAY))
             rejected = judged.where(~is_landable())
             if not rejected.isEmpty():
-                quarantine_payloads(rejected, lake, batch_name)
+                quarantine_payloads(rejected, lake, name)
 
     served = served_payloads(responses, table).select("response_id", *PAYLOAD_COLUMNS)
     return each_batch(served, folder, land)
@@ -51,24 +56,15 @@ def ingest_stream(
 def bronze_stream(landed: DataFrame, folder: str) -> DataStreamWriter:
     """Append each day's new distinct records to a table partitioned by ``ingestion_date``.
 
-    A batch is compared with the stored partitions of its own days only. That drops a repeat
-    however late it comes, and makes a replayed or half-written batch harmless.
+    A batch is compared with the stored partitions of its own days only, which drops a repeat
+    however late it comes.
     """
-
-    def write(new: DataFrame) -> None:
-        snappy_appender(new).partitionBy(INGESTION_DATE).parquet(folder)
+    spark = landed.sparkSession
+    bronze = StagedAppender(spark, folder, f"{folder}/_staging", [INGESTION_DATE])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        spark, snapshots = batch.sparkSession, bronze_snapshots(batch, LANDING_DATE)
-        partitions = Storage(spark).glob(f"{folder}/{INGESTION_DATE}=*")
-        if not partitions:
-            write(snapshots)
-            return
-        with cached(snapshots):
-            days = {str(row[0]) for row in snapshots.select(INGESTION_DATE).distinct().collect()}
-            touched = [path for path in partitions if path.rpartition("=")[2] in days]
-            reader = spark.read.schema(snapshots.schema).option("basePath", folder)
-            write(snapshots.subtract(reader.parquet(*touched)))
+        write = partial(_write_unseen, bronze_snapshots(batch, LANDING_DATE), folder)
+        bronze.append(batch_name(spark, folder, batch_id), write)
 
     return each_batch(dated_records(landed), folder, append)
 
@@ -88,3 +84,19 @@ class CurrentRows(MergedTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, [self._key], LANDING_ORDER, landings=F.sum("landings"))
+
+
+def _write_unseen(snapshots: DataFrame, table_folder: str, output: str) -> None:
+    def write(rows: DataFrame) -> None:
+        snappy_appender(rows).partitionBy(INGESTION_DATE).parquet(output)
+
+    spark = snapshots.sparkSession
+    partitions = Storage(spark).glob(f"{table_folder}/{INGESTION_DATE}=*")
+    if not partitions:
+        write(snapshots)
+        return
+    with cached(snapshots):
+        days = {str(row[0]) for row in snapshots.select(INGESTION_DATE).distinct().collect()}
+        touched = [path for path in partitions if path.rpartition("=")[2] in days]
+        reader = spark.read.schema(snapshots.schema).option("basePath", table_folder)
+        write(snapshots.subtract(reader.parquet(*touched)))

@@ -19,6 +19,9 @@ from landfall.streaming.runner import each_batch
 
 REPLY_DEADLINE = timedelta(minutes=10)
 
+_REQUEST = ("request_id", "path", "requested_at")
+_REPLY = ("response_id", "fetched_at")
+
 
 class FieldRegistry(MergedTable):
     """Every field that a table ever sent: first and last seen, and in how many responses."""
@@ -70,7 +73,7 @@ class RequestLedger(MergedTable):
     """Requests matched with the replies that started in time, whichever of them arrives first.
 
     A request's row has its timely ``attempts`` and whether one ``served`` it. A reply has a row
-    of its own, marked by its ``fetched_at``, only until its request shows up.
+    of its own only until its request shows up.
     """
 
     def __init__(
@@ -88,7 +91,7 @@ class RequestLedger(MergedTable):
             F.lit(False).alias("served"),
         )
         answered = responses.select(
-            "request_id", "fetched_at", F.lit(1).alias("attempts"), succeeded().alias("served")
+            "request_id", *_REPLY, F.lit(1).alias("attempts"), succeeded().alias("served")
         )
         entries = asked.unionByName(answered, allowMissingColumns=True)
         return each_batch(entries, self.folder, self.merge)
@@ -96,18 +99,20 @@ class RequestLedger(MergedTable):
     def overdue(self) -> DataFrame:
         """The requests that no reply so far has served in time."""
         unserved = self.read().where(F.col("requested_at").isNotNull() & ~F.col("served"))
-        return unserved.select("request_id", "path", "requested_at", "attempts")
+        return unserved.select(*_REQUEST, "attempts")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        asked_at, fetched_at = F.col("requested_at"), F.col("fetched_at")
-        totals = F.sum("attempts").alias("attempts"), F.bool_or("served").alias("served")
-        request = ["request_id", "path", "requested_at"]
-        requests = rows.where(fetched_at.isNull())
-        replies = rows.where(fetched_at.isNotNull()).groupBy("request_id", fetched_at).agg(*totals)
-        is_timely = fetched_at.between(asked_at, asked_at + F.lit(self._deadline))
+        asked_at = F.col("requested_at")
+        is_timely = F.col("fetched_at").between(asked_at, asked_at + F.lit(self._deadline))
+        requests = rows.where(asked_at.isNotNull())
+        replies = rows.where(asked_at.isNull()).drop("path", "requested_at")
         settled = (
-            salted_left_join(replies, requests.select(request), "request_id", "fetched_at")
+            salted_left_join(replies, requests.select(*_REQUEST), "request_id", "response_id")
             .where(asked_at.isNull() | is_timely)
-            .withColumn("fetched_at", F.when(asked_at.isNull(), fetched_at))
+            .withColumns({name: F.when(asked_at.isNull(), F.col(name)) for name in _REPLY})
+        )
+        return (
+            requests.unionByName(settled)
+            .groupBy(*_REQUEST, *_REPLY)
+            .agg(F.sum("attempts").alias("attempts"), F.bool_or("served").alias("served"))
         )
-        return requests.unionByName(settled).groupBy(*request, fetched_at).agg(*totals)

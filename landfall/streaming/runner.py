@@ -24,9 +24,10 @@ def each_batch(
     return writer.foreachBatch(handle)
 
 
-def stream_id(spark: SparkSession, folder: str) -> str:
-    """The id of the stream whose progress is in ``folder``. Unlike a batch id it never recurs."""
-    return json.loads(Storage(spark).read_text(f"{folder}/{_PROGRESS}/metadata"))["id"]
+def batch_name(spark: SparkSession, folder: str, batch_id: int) -> str:
+    """A name that a replay of the batch shares, but no batch of any other stream."""
+    stream = json.loads(Storage(spark).read_text(f"{folder}/{_PROGRESS}/metadata"))
+    return f"{stream['id']}-{batch_id}"
 
 
 def drain(writer: DataStreamWriter) -> None:

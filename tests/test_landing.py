@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 import landfall
 from landfall import LandingZone
+from landfall.functions.dates import DATE_PARTS
 from landfall.plans import compaction
 from landfall.plans.harmonise import harmonise_landing
-from landfall.sinks.landing import land_once
+from landfall.sinks.landing import append_day_folders
+from landfall.sinks.staged import StagedAppender
 from landfall.sources.landing import landed_days
 from landfall.storage import Storage
 from tests.helpers import DAY, NEXT_DAY, bag, failing, parquet_files, rows
@@ -82,12 +84,26 @@ def test_only_real_padded_folders_are_days(spark, zone):
 
 @pytest.mark.parametrize(("step", "call"), [("touch", 1), ("move", 3)])
 def test_a_named_batch_lands_once_despite_a_stop(spark, zone, two_days, monkeypatch, step, call):
+    def new_appender():
+        return StagedAppender(spark, zone.table_folder("t"), zone.staging_folder("t"), DATE_PARTS)
+
+    def write(folder):
+        append_day_folders(two_days, folder, "landing_date")
+
     monkeypatch.setattr(Storage, step, failing(getattr(Storage, step), {call}))
     with pytest.raises(OSError, match="simulated"):
-        land_once(two_days, zone, "things", "landing_date", "batch")
+        new_appender().append("batch", write)
     for _ in range(2):
-        land_once(two_days, zone, "things", "landing_date", "batch")
-        assert rows(landfall.read_landed_days(spark, zone, "things")) == rows(two_days)
+        new_appender().append("batch", write)
+        assert rows(landfall.read_landed_days(spark, zone, "t")) == rows(two_days)
+
+
+def test_a_long_stream_does_not_pile_up_staging_folders(spark, tmp_path, two_days):
+    appender = StagedAppender(spark, f"{tmp_path}/t", f"{tmp_path}/staging", ["landing_date"])
+    for name in ("batch-10", "batch-1", "batch-2"):
+        appender.append(name, two_days.write.mode("append").partitionBy("landing_date").parquet)
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 3 * two_days.count()
+    assert len(list((tmp_path / "staging").iterdir())) == 1
 
 
 def test_a_restarted_compaction_keeps_every_row_once(spark, zone, target, two_days, monkeypatch):

@@ -84,6 +84,7 @@ def test_a_failed_write_leaves_the_old_snapshot_readable(spark, lake):
     with pytest.raises(PySparkException, match="simulated"):
         landfall.replace_snapshot(broken(snapshot), lake, "things")
     assert rows(spark.table(lake.bronze_table("things"))) == [(0, DAY)]
+    assert rows(landfall.read_snapshot(spark, lake, "things")) == [(0, DAY)]
 
 
 def test_a_table_that_owns_its_files_is_never_replaced(spark, lake):

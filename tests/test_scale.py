@@ -108,6 +108,19 @@ def test_only_a_measured_small_lookup_is_broadcast(spark, monkeypatch):
     assert "SortMergeJoin" in plan_of(facts.join(joins.as_lookup(spark.range(100)), "id"))
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large(spark, as_if_large, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    facts = spark.range(0, 60_000, 1, 6).withColumn("key", F.greatest("id", F.lit(58_000)))
+    joined = facts.join(joins.as_lookup(facts.groupBy("key").count()), "key", "left")
+    assert len(joined.collect()) == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure, monkeypatch):
     configure(NO_SHORTCUTS)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)

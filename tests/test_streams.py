@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from landfall import read_landed_days, read_quarantine
+from landfall import land_parquet, read_landed_days, read_quarantine
 from landfall.queries import sql
 from landfall.queries.tables import stream_table
 from landfall.sinks.versioned import VersionedTable
+from landfall.sources.landing import stream_landing_zone
 from landfall.streaming import layers, monitoring, runner
 from landfall.territory.resources import MUNICIPALITY_KEYS, TRACKED_COLUMNS
 from tests.comparison import assert_matches_sql, run_sql
+from tests.helpers import DAY, NEXT_DAY, bag, rows
 
 DELIVERIES = 3
 
@@ -94,6 +96,14 @@ def test_bronze_drops_repeats_from_any_earlier_batch(spark, tmp_path, feed, chec
     check(spark.read.parquet(folder), "stream_bronze_distinct")
 
 
+def test_bronze_follows_the_landing_zone_itself(spark, lake, tmp_path):
+    for size, day in ((1, NEXT_DAY), (1, DAY), (2, NEXT_DAY)):
+        land_parquet(spark.range(size).toDF("year"), lake.zone, "things", day)
+        landed = stream_landing_zone(spark, lake.zone, "things", "year bigint")
+        runner.drain(layers.bronze_stream(landed, str(tmp_path)))
+    assert rows(spark.read.parquet(str(tmp_path))) == bag((0, DAY), (0, NEXT_DAY), (1, NEXT_DAY))
+
+
 def test_current_rows_ignore_stale_arrivals(new_table, feed, check):
     current = new_table(layers.CurrentRows)
     feed(lambda landed: current.follow(landed, TRACKED_COLUMNS), "landed_municipalities")
