@@ -49,6 +49,14 @@ def bronze_snapshots(raw: DataFrame, day_column: str) -> DataFrame:
     return distinct_rows(raw).withColumn(INGESTION_DATE, exact_column(day_column)).drop(day_column)
 
 
+def rename_reserved_column(df: DataFrame) -> DataFrame:
+    """Move a source's own ``ingestion_date`` out of the way, to ``source_ingestion_date``."""
+    name = INGESTION_DATE
+    while name in df.columns:
+        name = f"source_{name}"
+    return df.withColumnRenamed(INGESTION_DATE, name)
+
+
 def _refuse_reserved_column(df: DataFrame) -> None:
     if INGESTION_DATE in map(str.lower, df.columns):
         raise ReservedColumnError(f"The source already has a column named {INGESTION_DATE}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.errors import TypeDriftError
 from landfall.functions.dates import resolve_run_date
 from landfall.lake import Lake
-from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshot
+from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshot, rename_reserved_column
 from landfall.sinks.catalog import ensure_namespaces, point_table, replace_snapshot
 from landfall.sinks.versioned import VersionedTable
 from landfall.sources.drifted import read_drifted_landing
@@ -42,16 +42,22 @@ def register_raw_table(
 
 
 def promote(
-    spark: SparkSession, lake: Lake, table: str, run_date: date | str | None = None
+    spark: SparkSession,
+    lake: Lake,
+    table: str,
+    run_date: date | str | None = None,
+    rename_reserved: bool = False,
 ) -> DataFrame:
     """Make raw show one landed day and bronze its distinct, stamped records; return bronze.
 
     Any day may be promoted, in any order and any number of times. Neither table changes until
-    the new snapshot is fully written. Removing the repeats is the job's only shuffle.
+    the new snapshot is fully written. Removing the repeats is the job's only shuffle. A source
+    column named ``ingestion_date`` is refused, unless ``rename_reserved`` allows renaming it.
     """
     day = resolve_run_date(run_date)
     folder, raw = _locate_day(spark, lake, table, day)
-    bronze = replace_snapshot(bronze_snapshot(raw, day), lake, table)
+    records = rename_reserved_column(raw) if rename_reserved else raw
+    bronze = replace_snapshot(bronze_snapshot(records, day), lake, table)
     point_table(spark, lake.raw_table(table), folder, raw.schema)
     return bronze
 

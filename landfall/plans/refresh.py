@@ -70,11 +70,13 @@ def refresh(
     run_date: date | str | None = None,
     pinned: Mapping[str, StructType] | None = None,
     retries: int = STEP_RETRIES,
+    rename_reserved: bool = False,
 ) -> RefreshReport:
     """Land the sources' payloads for the run date, then promote each table that got records.
 
     A failing step is retried, and a table that fails for good stops no other. To restart after
     a stop, run again for the same date: landing only appends, and bronze absorbs the repeats.
+    ``pinned`` is passed on to :func:`ingest`, and ``rename_reserved`` to :func:`promote`.
     """
     day = resolve_run_date(run_date)
     with_retries(partial(ensure_namespaces, spark, lake), retries)
@@ -89,7 +91,7 @@ def refresh(
         if table not in landed_rows:
             return ended("empty")
         try:
-            with_retries(partial(promote, spark, lake, table, day), retries)
+            with_retries(partial(promote, spark, lake, table, day, rename_reserved), retries)
             state = with_retries(partial(table_state, spark, lake, table), retries)
         except ReservedColumnError as error:
             return ended("refused", error=str(error))

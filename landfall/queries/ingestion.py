@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from landfall.execution import run_each
 from landfall.functions.dates import LANDING_DATE, resolve_run_date
+from landfall.lake import Lake
 from landfall.operators.flatten import clean_column_names, flatten_structs
 from landfall.operators.records import flat_schema
 from landfall.operators.routing import with_landing_keys
 from landfall.plans.ingest import ingest
 from landfall.plans.manifest import write_manifest
 from landfall.plans.promote import promote, table_state
-from landfall.plans.refresh import STEP_RETRIES, refresh
+from landfall.plans.refresh import STEP_RETRIES, RefreshReport, refresh
 from landfall.queries.tables import (
     NESTED_EXPORT_DATE,
     new_lake,
@@ -26,7 +27,7 @@ from landfall.queries.tables import (
 from landfall.session import small_frame
 from landfall.sinks.landing import land_parquet
 from landfall.sources.landing import read_landed_day, read_landed_days
-from landfall.sources.payloads import ApiSource, LogSource, served_payloads
+from landfall.sources.payloads import ApiSource, LogSource, Source, served_payloads
 from landfall.sources.transports import HttpTransport, RecordedTransport
 from landfall.territory.resources import (
     DAILY_TABLES,
@@ -69,8 +70,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     day = resolve_run_date(run_date_span(spark, data_dir)[1])
     requests = read_table(spark, data_dir, "api_requests").where(F.col("dt") == day.isoformat())
     transport = RecordedTransport(read_table(spark, data_dir, "api_responses"))
-    report = refresh(spark, new_lake(spark), [ApiSource(requests, DAILY_TABLES, transport)], day)
-    summary = report.raise_failures().summary()
+    source = ApiSource(requests, DAILY_TABLES, transport)
+    summary = _daily_run(spark, new_lake(spark), source, day).raise_failures().summary()
     return summary.select("table_name", "run_date", "raw_rows", "bronze_rows").fillna(0)
 
 
@@ -83,7 +84,7 @@ def refresh_from_live_api(spark: SparkSession, data_dir: str) -> DataFrame:
     day = resolve_run_date(keyed.agg(F.max(LANDING_DATE)).first()[0])
     requests = keyed.where(F.col(LANDING_DATE) == day)
     source = ApiSource(requests, DAILY_TABLES, HttpTransport(unreachable_after=4))
-    report = refresh(spark, new_lake(spark), [source], day)
+    report = _daily_run(spark, new_lake(spark), source, day)
     rejected = report.ingested.rejected.groupBy("table_name").agg(F.count("*").alias("rejected"))
     return report.summary().join(rejected, "table_name", "left").fillna({"rejected": 0})
 
@@ -109,12 +110,12 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, lambda table: (stage, table, *table_state(spark, lake, table)), DAILY_TABLES
         )
 
-    refresh(spark, lake, [source], earliest).raise_failures()
+    _daily_run(spark, lake, source, earliest).raise_failures()
     halfway = ingest(source.payloads(spark, latest), lake, retries=STEP_RETRIES).raise_failures()
     if any(landed.table == STATES for landed in halfway.landed):
-        promote(spark, lake, STATES, latest)
+        promote(spark, lake, STATES, latest, rename_reserved=True)
     stopped = states("stopped")
-    refresh(spark, lake, [source], latest).raise_failures()
+    _daily_run(spark, lake, source, latest).raise_failures()
     return small_frame(
         spark,
         stopped + states("restarted"),
@@ -122,6 +123,11 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("stage", "table_name", "ingestion_date", "bronze_rows", "raw_rows")
 
 
+def _daily_run(spark: SparkSession, lake: Lake, source: Source, day: date) -> RefreshReport:
+    """The two daily tables matter too much to go stale over one stray ``ingestion_date`` key."""
+    return refresh(spark, lake, [source], day, rename_reserved=True)
+
+
 def _ingest_table(spark: SparkSession, data_dir: str, table: str, keys: str) -> DataFrame:
     """Every field lands; the known ``keys`` keep their types and are the ones read back."""
     lake, known = new_lake(spark), flat_schema(keys)

@@ -9,9 +9,6 @@ from pyspark.sql import SparkSession
 from landfall.queries.tables import new_lake
 from tests.awkward import write_awkward_tables
 
-# Thousands of tiny jobs finish sooner without the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,8 +21,6 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that any dependence on it shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -46,6 +46,16 @@ def test_tables_that_are_not_promoted_keep_their_old_bronze(spark, lake):
     assert rows(rejected) == bag(("gone", "http_error"), ("blank", "empty"))
 
 
+def test_a_reserved_column_can_be_renamed_instead_of_refused(spark, lake):
+    source = service(spark, a='{"ingestion_date": "theirs", "source_ingestion_date": 1}')
+    landfall.refresh(spark, lake, [source], DAY, rename_reserved=True)
+    assert spark.table(lake.bronze_table("a")).first().asDict() == {
+        "source_source_ingestion_date": "theirs",
+        "source_ingestion_date": 1,
+        "ingestion_date": DAY,
+    }
+
+
 def test_very_wide_records_and_very_long_table_names_reach_bronze(spark, lake):
     body = json.dumps([{f"key{number}": number / 2 for number in range(2000)}] * 2)
     report = landfall.refresh(spark, lake, [service(spark, **{"x" * 400: body})], DAY, retries=0)
@@ -85,10 +95,10 @@ def test_a_step_is_retried_twice(spark, lake, monkeypatch, plan, step, crashes,
 
 
 def test_a_restart_finishes_the_table_that_failed(spark, lake, monkeypatch):
-    def promote_only_a(spark, lake, table, day):
+    def promote_only_a(spark, lake, table, *options):
         if table != "a":
             raise OSError("simulated crash")
-        return landfall.promote(spark, lake, table, day)
+        return landfall.promote(spark, lake, table, *options)
 
     source = service(spark, a='{"id": 1}', b='{"id": 2}')
     with monkeypatch.context() as patch:
