@@ -19,6 +19,7 @@ from landfall.operators.routing import with_landing_keys
 from landfall.operators.snapshot import distinct_rows, with_ingestion_date
 from landfall.operators.validation import validate_batch
 from landfall.plans.ingest import ingest, ingest_declared, ingest_resource
+from landfall.plans.preview import read_records, read_resource
 from landfall.plans.promote import promote, register_raw_table
 from landfall.plans.refresh import refresh
 from landfall.session import build_session
@@ -59,6 +60,8 @@ __all__ = [
     "read_landed_day",
     "read_landed_days",
     "read_quarantine",
+    "read_records",
+    "read_resource",
     "read_snapshot",
     "refresh",
     "register_raw_table",

@@ -30,7 +30,7 @@ _FIELD = pa.struct(
     }
 )
 _FIELDS = pa.list_(_FIELD)
-_PROFILE = pa.struct({"records": pa.int64(), "fields": _FIELDS, "elements": _FIELDS})
+_PROFILE = pa.struct({"records": pa.int64(), "fields": _FIELDS, "structure": _FIELDS})
 _VALUES = pa.list_(
     pa.struct(
         {
@@ -49,6 +49,7 @@ _KIND_OF_TYPE = {type(None): Kind.NULL, bool: Kind.BOOLEAN, float: Kind.FRACTION
 # A value without its content: a scalar's kind, a list's set of shapes, or an object's keys and
 # their shapes.
 Shape = int | frozenset | tuple
+_EMPTY_OBJECT = ((), ())
 
 
 def payload_profile(body: Column | str) -> Column:
@@ -56,7 +57,8 @@ def payload_profile(body: Column | str) -> Column:
 
     ``records`` counts them. ``fields`` has one entry per field: ``field_path``, ``column_name``,
     the :class:`Kind` bits of its values as ``kinds``, and ``filled``, its non-null values.
-    ``elements`` gives the path and kinds of each position inside lists.
+    ``structure`` gives the path and kinds of what else a schema has to allow for: positions inside
+    lists, and empty objects.
     """
     return arrow_function(_profiles, _PROFILE)(body)
 
@@ -70,8 +72,8 @@ def _profiles(bodies: pa.Array) -> pa.Array:
     """Payloads mostly repeat a few shapes, so each mix of shapes is described once per batch."""
     mixes: dict[frozenset[tuple[Shape, int]], int] = {}
     indices = [mixes.setdefault(_count_shapes(records), len(mixes)) for records in _decode(bodies)]
-    label = cache(lambda path: (to_pointer(path), None if ELEMENT in path else column_name(path)))
-    positions = cache(lambda shape: [(label(path), kind) for path, kind in _positions(shape)])
+    label = cache(_label)
+    positions = cache(lambda shape: [(label(*found), found[1]) for found in _positions(shape)])
 
     def profile(mix: frozenset[tuple[Shape, int]]) -> tuple[int, list, list]:
         kinds, filled = defaultdict(int), defaultdict(int)
@@ -80,15 +82,21 @@ def _profiles(bodies: pa.Array) -> pa.Array:
                 kinds[position] |= kind
                 if kind != Kind.NULL:
                     filled[position] += count
-        fields, elements = [], []
+        fields, structure = [], []
         for (pointer, name), found in kinds.items():
-            entries = elements if name is None else fields
+            entries = structure if name is None else fields
             entries.append((pointer, name, found, filled[pointer, name]))
-        return sum(count for _, count in mix), fields, elements
+        return sum(count for _, count in mix), fields, structure
 
     return pa.array(map(profile, mixes), _PROFILE).take(pa.array(indices, pa.int32()))
 
 
+def _label(path: KeyPath, kind: int) -> tuple[str, str | None]:
+    """A position's pointer and, if it is a field, its column name."""
+    is_field = kind != Kind.OBJECT and ELEMENT not in path
+    return to_pointer(path), column_name(path) if is_field else None
+
+
 def _count_shapes(records: list[dict]) -> frozenset[tuple[Shape, int]]:
     try:
         return frozenset(Counter(map(_shape, records)).items())
@@ -109,13 +117,13 @@ def _shape(value: object) -> Shape:
 
 
 def _positions(record: Shape) -> Iterator[tuple[KeyPath, int]]:
-    """The kind of every field of a record's shape, and of every position inside its lists."""
+    """The kind of every field, empty object and position inside a list of a record's shape."""
     pending = [((), record)]
     while pending:
         path, shape = pending.pop()
         if isinstance(shape, tuple):
             pending += [((*path, key), member) for key, member in zip(*shape, strict=True)]
-            if ELEMENT in path:
+            if ELEMENT in path or (path and shape == _EMPTY_OBJECT):
                 yield path, Kind.OBJECT
         elif isinstance(shape, frozenset):
             pending += [((*path, ELEMENT), element) for element in shape]

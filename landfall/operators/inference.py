@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,30 +37,40 @@ def infer_layout(
     names flat columns that always land, with that type, whatever a day's payloads look like.
     """
     kinds = _kinds_by_position(profiled, max_fields)
-    parents = {path[:depth] for path in kinds for depth in range(1, len(path))}
+    values = {path for path, found in kinds.items() if ELEMENT not in path and found != Kind.OBJECT}
+    fields = values - {path for path in _parents(values) if _is_never_filled(kinds.get(path, 0))}
+    objects = _parents(kinds) | {path for path, found in kinds.items() if found & Kind.OBJECT}
+
     shapes = defaultdict(lambda: defaultdict(int))
-    fields = set()
     for path, found in kinds.items():
         depth = path.index(ELEMENT) if ELEMENT in path else len(path)
-        if found != Kind.NULL or path not in parents:
-            fields.add(path[:depth])
-            shapes[column_name(path[:depth])][path[depth:]] |= found
-
+        field, inside = path[:depth], path[depth:]
+        if field in fields:
+            shapes[column_name(field)][inside] |= found if inside else found & ~Kind.OBJECT
     types = {name: _type_at(shape, ()) for name, shape in shapes.items()}
+
     # Only a pinned type that the data does not already have needs checking value by value.
     wishes = {c.name: c.dataType for c in pinned or () if types.get(c.name) != c.dataType}
     fields |= {(name,) for name in wishes if name not in types}
     types |= wishes
-    return RecordLayout(
-        [
-            SourceField(keys, types[column_name(keys)], declared=column_name(keys) in wishes)
-            for keys in sorted(fields, key=lambda keys: (len(keys) > 1, keys))
-        ]
-    )
+
+    def source(keys: KeyPath) -> SourceField:
+        name = column_name(keys)
+        return SourceField(keys, types[name], declared=name in wishes, or_object=keys in objects)
+
+    return RecordLayout([source(keys) for keys in sorted(fields, key=lambda k: (len(k) > 1, k))])
+
+
+def _parents(paths: Iterable[KeyPath]) -> set[KeyPath]:
+    return {path[:depth] for path in paths for depth in range(1, len(path))}
+
+
+def _is_never_filled(kinds: int) -> bool:
+    return not kinds & ~(Kind.NULL | Kind.OBJECT)
 
 
 def _kinds_by_position(profiled: DataFrame, max_fields: int) -> dict[KeyPath, int]:
-    found = profiled.select(F.inline(F.concat("profile.fields", "profile.elements")))
+    found = profiled.select(F.inline(F.concat("profile.fields", "profile.structure")))
     positions = found.groupBy("field_path").agg(F.bit_or("kinds"))
     rows = positions.take(max_fields + 1)
     if len(rows) > max_fields:

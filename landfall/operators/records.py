@@ -56,11 +56,13 @@ class SourceField:
 
     A ``data_type`` of None stands for values of several kinds, which land as text. A
     ``declared`` type is a wish rather than a finding: values of another JSON type become null.
+    ``or_object`` says that some records hold an object here, which is not a value of this field.
     """
 
     keys: tuple[str, ...]
     data_type: T.DataType | None
     declared: bool = False
+    or_object: bool = False
 
 
 @dataclass
@@ -75,7 +77,7 @@ class _Node:
         """Whether each value's own JSON type has to be looked at, since ``from_json`` coerces."""
         if self.source is None:
             return False
-        if self.children or self.source.data_type is None:
+        if self.children or self.source.or_object or self.source.data_type is None:
             return True
         return self.source.declared and _coerces(self.source.data_type)
 
@@ -178,9 +180,9 @@ def _numbered(payloads: DataFrame, exploded: Column, name: str) -> DataFrame:
 
 def _read(node: _Node, value: Column, is_variant: bool) -> Iterator[tuple[SourceField, Column]]:
     is_variant = is_variant or node.is_variant
-    members = value.try_cast("map<string, variant>") if is_variant and node.children else None
+    members = value.try_cast("map<string, variant>") if is_variant else None
     if node.source:
-        plain = value if members is None else F.when(members.isNull(), value)
+        plain = F.when(members.isNull(), value) if node.source.or_object else value
         yield node.source, _from_variant(plain, node.source) if is_variant else value
     for index, (key, child) in enumerate(node.children.items()):
         inner = F.try_element_at(members, F.lit(key)) if is_variant else value[f"_{index}"]

@@ -1,5 +1,7 @@
 """From payloads to landed files."""
 
+import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -59,6 +61,11 @@ SHAPES = {
         "a bigint, a_b string",
         [(1, None), (None, "x")],
     ),
+    "an empty object is never a value": (
+        [[{"a": "x", "b": None, "c": "y"}, {"a": {}, "b": {}, "c": {"d": {}}}]],
+        "a string, b string, c string",
+        [("x", None, "y"), (None, None, None)],
+    ),
     "spellings from different payloads share a column": (
         [{"Total": 1}, {"total": 2.5}, {"to-tal": 3}],
         "total double",
@@ -75,6 +82,37 @@ def test_inferred_shapes(spark, lake, bodies, schema, expected):
     assert rows(landed) == bag(*expected)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_random_records_land_with_every_value_in_its_column(spark, lake, seed):
+    rng = random.Random(seed)
+
+    def random_value(depth):
+        if depth and rng.random() < 0.3:
+            return {key: random_value(depth - 1) for key in rng.sample("pqr", rng.randint(0, 2))}
+        if depth and rng.random() < 0.3:
+            return [random_value(depth - 1) for _ in range(rng.randint(0, 2))]
+        return rng.choice([None, True, 7, 2.5, 2**60, 10**30, "", "x", "7", "[", "{}", "NaN"])
+
+    def cells(value, name=""):
+        if not isinstance(value, dict):
+            return {name[1:]: value}
+        return {k: v for key in value for k, v in cells(value[key], f"{name}_{key}").items()}
+
+    def without_nulls(value):
+        if isinstance(value, dict):
+            return {key: without_nulls(each) for key, each in value.items() if each is not None}
+        return list(map(without_nulls, value)) if isinstance(value, list) else value
+
+    records = [{"id": n} | {f"k{key}": random_value(3) for key in range(80)} for n in range(3)]
+    landfall.ingest(payloads(spark, *records), lake).raise_failures()
+    landed = landfall.read_landed_day(spark, lake.zone, "things", DAY).orderBy("id").collect()
+    for record, row in zip(records, landed, strict=True):
+        expected, actual = without_nulls(cells(record)), without_nulls(row.asDict(recursive=True))
+        assert actual.keys() == expected.keys()
+        for name, value in expected.items():
+            assert actual[name] == value or without_nulls(json.loads(actual[name])) == value, name
+
+
 def test_pinned_columns_keep_their_type_and_others_land_too(spark, lake):
     pinned = {"things": StructType.fromDDL("size bigint, absent string")}
     landfall.ingest(payloads(spark, [{"Size": 1, "new": 2}, {"Size": "..."}]), lake, pinned)
@@ -136,6 +174,18 @@ def test_one_resource_without_records_is_an_error(spark, lake, reply, reason):
     assert not parquet_files(lake.zone.root)
 
 
+def test_a_resource_can_be_read_without_landing_it(spark):
+    def read(status, body):
+        return landfall.read_resource(spark, BASE_URL, "a", transport_to({"a": [(status, body)]}))
+
+    flat = read(200, '[{"Id": 1, "home-nation": {"Name": "a"}}, {"Id": 2}]')
+    assert (flat.columns, rows(flat)) == (["id", "homenation_name"], [(1, "a"), (2, None)])
+    assert rows(read(200, "[]")) == []
+    for status, body, verdict in ((404, "{}", "http_error"), (200, '{"id":', "malformed")):
+        with pytest.raises(landfall.InvalidBatchError, match=verdict):
+            read(status, body)
+
+
 def test_json_files_land_under_a_declared_schema(spark, lake, tmp_path):
     documents = {
         "list.json": '[\n {"id": 1, "Owner": {"name": "a"}, "other": 1},\r\n {}\n]',
