@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 RUN_TIME_ZONE = "America/Sao_Paulo"
 LANDING_DATE = "landing_date"
+# Carries a row's day beside source columns of any name; no cleaned name can hold a space.
+ROUTING_DAY = "run date"
 DATE_PARTS = ("year", "month", "day")
 
 _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.execution import checkpointed
+from landfall.operators.joins import as_lookup
 
 RANGE_SIZE_LOG2 = 13
 
@@ -27,15 +28,15 @@ def track_changes(df: DataFrame, key: str, order: Sequence[str], value: str) ->
     position = F.struct(*order)
     in_range = Window.partitionBy(key, "_range").orderBy(*order)
     differs = ~F.col(value).eqNullSafe(F.lag(value).over(in_range))
-    local = (
+    local = checkpointed(
         ranged.withColumn("previous", F.lag(position).over(in_range))
         .withColumn("_opening", F.first(position).over(in_range))
         .withColumn("_change", F.when(F.col("previous").isNotNull() & differs, position))
         .withColumn("changed_at", F.max("_change").over(in_range))
     )
-    joined = local.join(_carried_state(local, key, order, value), [key, "_range"], "left")
+    carried = as_lookup(_carried_state(local, key, order, value))
     changed_at = F.coalesce("changed_at", "_carried_change", "_opening")
-    return joined.select(
+    return local.join(carried, [key, "_range"], "left").select(
         *df.columns,
         (changed_at == position).alias("changed"),
         F.coalesce("previous", "_carried_previous").alias("previous"),
@@ -44,14 +45,10 @@ def track_changes(df: DataFrame, key: str, order: Sequence[str], value: str) ->
 
 
 def _in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which rises with ``order``.
-
-    The input is stored because sorting reads it twice, and the result because the ranges have to
-    be the same for everything that reads them.
-    """
+    """Add ``_range``, which rises with ``order``. A sort reads its input twice, so store it."""
     ordered = checkpointed(df).orderBy(*order)
     number = F.shiftright(F.monotonically_increasing_id(), RANGE_SIZE_LOG2)
-    return checkpointed(ordered.withColumn("_range", number))
+    return ordered.withColumn("_range", number)
 
 
 def _carried_state(local: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:

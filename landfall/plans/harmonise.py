@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.errors import LandfallError
 from landfall.functions.dates import LANDING_DATE
 from landfall.lake import LandingZone
-from landfall.sinks.landing import land_by_day
+from landfall.sinks.landing import append_day_folders
 from landfall.sources.drifted import read_drifted_landing
 from landfall.sources.landing import landed_days, read_landed_days
 from landfall.storage import Storage
@@ -33,7 +33,6 @@ def harmonise_landing(
     days = landed_days(spark, source, table)
     uniform = read_drifted_landing(spark, source, table, days, integers, float_flag)
     pending = storage.new_folder(target.staging_folder(table), "harmonising").path
-    staged = LandingZone(pending, target.system)
-    land_by_day(uniform, staged, table, LANDING_DATE, days)
-    storage.move(staged.table_folder(table), folder)
+    append_day_folders(uniform, pending, LANDING_DATE, days)
+    storage.move(pending, folder)
     return read_landed_days(spark, target, table, schema=uniform.drop(LANDING_DATE).schema)

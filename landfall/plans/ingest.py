@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from landfall.errors import InvalidBatchError
 from landfall.execution import cached, run_together, with_retries
-from landfall.functions.dates import resolve_run_date
+from landfall.functions.dates import ROUTING_DAY, resolve_run_date
 from landfall.lake import Lake
 from landfall.operators.inference import infer_layout
 from landfall.operators.records import RecordLayout, flat_records, judged_records
@@ -27,8 +27,6 @@ from landfall.sources.payloads import PAYLOAD_COLUMNS, ApiSource
 from landfall.sources.transports import HttpTransport, Transport
 from landfall.storage import scratch_folder
 
-# Carries the run date beside the records' columns; no cleaned name can hold a space.
-ROUTING_DAY = "run date"
 # Keeps a small table from landing as many tiny files.
 _MIN_BYTES_PER_TASK = 1024 * 1024
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.execution import run_each
+from landfall.functions.dates import ROUTING_DAY
 from landfall.functions.names import exact_column
 from landfall.functions.paths import day_location
 from landfall.functions.values import names_where
 from landfall.lake import Lake, folder_name
-from landfall.plans.ingest import ROUTING_DAY, LandedDay
+from landfall.plans.ingest import LandedDay
 from landfall.sources.landing import read_landed_days
 from landfall.storage import Storage
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.errors import TypeDriftError
-from landfall.functions.dates import resolve_run_date
+from landfall.functions.dates import ROUTING_DAY, resolve_run_date
 from landfall.lake import Lake
 from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshot, rename_reserved_column
 from landfall.sinks.catalog import ensure_namespaces, point_table, replace_snapshot
@@ -84,5 +84,6 @@ def _locate_day(spark: SparkSession, lake: Lake, table: str, day: date) -> tuple
     except TypeDriftError as drift:
         log.warning("%s; using a harmonised copy", drift)
     copy = VersionedTable(spark, lake.folder("harmonised", table))
-    uniform = read_drifted_landing(spark, lake.zone, table, [day], day_column=None)
+    dated = read_drifted_landing(spark, lake.zone, table, [day], day_column=ROUTING_DAY)
+    uniform = dated.drop(ROUTING_DAY)
     return copy.replace(uniform).folder, copy.read(uniform.schema)

@@ -26,10 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from landfall.errors import MissingDayError
 from landfall.functions.dates import LANDING_DATE
 from landfall.functions.names import exact_column
-from landfall.functions.paths import day_of_file
 from landfall.functions.values import arrow_function, finite
 from landfall.lake import LandingZone
-from landfall.sources.landing import landed_files
+from landfall.sources.landing import landed_files, scan_with_day
 from landfall.storage import Storage
 
 # Stores in which Arrow can seek to a footer. Elsewhere Spark reads the file and hands it over.
@@ -54,7 +53,7 @@ def read_drifted_landing(
     days: Sequence[date] | None = None,
     integers: Iterable[str] = (),
     float_flag: str | None = None,
-    day_column: str | None = LANDING_DATE,
+    day_column: str = LANDING_DATE,
 ) -> DataFrame:
     """The given days, by default all, with one type per column, knowing nothing but the files.
 
@@ -69,8 +68,9 @@ def read_drifted_landing(
         paths_by_schema[schema].append(path)
     if not paths_by_schema:
         raise MissingDayError(f"No files to read in {zone.table_folder(table)}")
+    folder = zone.table_folder(table)
     scans = [
-        spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*paths)
+        scan_with_day(spark, folder, paths, T.StructType.fromJson(json.loads(schema)), day_column)
         for schema, paths in sorted(paths_by_schema.items())
     ]
     types = dict.fromkeys(name for scan in scans for name in scan.columns)
@@ -79,9 +79,6 @@ def read_drifted_landing(
 
     def conformed(scan: DataFrame) -> DataFrame:
         columns = [_converted(scan, name, data_type) for name, data_type in types.items()]
-        if day_column:
-            day = day_of_file(scan.metadataColumn("_metadata")["file_path"])
-            columns.insert(0, day.alias(day_column))
         if float_flag:
             floated = any(_is_floated(field.dataType, types[field.name]) for field in scan.schema)
             columns.append(F.lit(floated).alias(float_flag))

@@ -1,7 +1,7 @@
 """Reading the landing zone.
 
-Day folders are read directly rather than as partitions of the table's folder. That lists nothing
-but the wanted days, and leaves source columns named year, month or day alone.
+Day folders are named one by one, so nothing but the wanted days is listed, and source columns
+named year, month or day keep their values.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import MissingDayError, ReservedColumnError, TypeDriftError
-from landfall.functions.dates import LANDING_DATE, resolve_run_date
+from landfall.functions.dates import DATE_PARTS, LANDING_DATE, resolve_run_date
 from landfall.functions.paths import day_of_file
 from landfall.lake import LandingZone
 from landfall.storage import Storage
@@ -71,8 +72,25 @@ def read_landed_days(
     if not days and schema is None:
         raise MissingDayError(f"No days to read in {zone.table_folder(table)}")
     folders = [zone.day_folder(table, day) for day in days]
-    rows = spark.read.schema(schema).parquet(*folders) if schema else _read_merged(spark, folders)
-    return _with_folder_day(rows, day_column)
+    schema = schema or _read_merged(spark, folders).schema
+    return scan_with_day(spark, zone.table_folder(table), folders, schema, day_column)
+
+
+def scan_with_day(
+    spark: SparkSession,
+    table_folder: str,
+    paths: Sequence[str],
+    schema: StructType | str,
+    day_column: str,
+) -> DataFrame:
+    """Some of a table's day folders or files, each row preceded by its folder's date."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.schema(schema)
+    # Partition columns cost nothing per row, but would hide source columns of the same name.
+    if not paths or {name.lower() for name in schema.names} & {*DATE_PARTS, day_column}:
+        return _with_folder_day(reader.parquet(*paths), day_column)
+    rows = reader.option("basePath", table_folder).parquet(*paths)
+    return rows.select(F.make_date(*DATE_PARTS).alias(day_column), "*").drop(*DATE_PARTS)
 
 
 def stream_landing_zone(

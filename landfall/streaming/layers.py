@@ -11,14 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from landfall.execution import cached, spread
-from landfall.functions.dates import DATE_PARTS, LANDING_DATE
+from landfall.functions.dates import DATE_PARTS, LANDING_DATE, ROUTING_DAY
 from landfall.lake import Lake
 from landfall.operators.history import LANDING_ORDER, dated_records
 from landfall.operators.latest import latest_rows
 from landfall.operators.records import RecordLayout, judged_records
 from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshots
 from landfall.operators.validation import is_landable
-from landfall.plans.ingest import ROUTING_DAY, routed_records
+from landfall.plans.ingest import routed_records
 from landfall.sinks.landing import append_day_folders, snappy_appender
 from landfall.sinks.quarantine import quarantine_payloads
 from landfall.sinks.staged import StagedAppender

@@ -93,6 +93,34 @@ def test_declared_types_take_only_their_own_json_type(spark):
     )
 
 
+def test_a_value_of_the_wrong_type_never_costs_its_neighbours(spark):
+    rng = random.Random(5)
+    values = [None, True, 7, 2.5, 2**63, "", "7", [], ["x", None], [7], [{"n": 1}], {}, {"n": 1}]
+
+    def record(depth=2):
+        own = {key: rng.choice(values) for key in rng.sample("nbsxlp", 5)}
+        return {**own, "p": record(depth - 1)} if depth and rng.random() < 0.6 else own
+
+    accepts = {
+        "n": lambda value: type(value) is int and value < 2**63,
+        "b": lambda value: type(value) is bool,
+        "s": lambda value: type(value) is str,
+        "x": lambda value: type(value) in (int, float),
+        "l": lambda value: value in ([], ["x", None]),
+    }
+
+    def expected(value, depth=2):
+        members = value if isinstance(value, dict) else {}
+        own = [members[key] if fits(members.get(key)) else None for key, fits in accepts.items()]
+        return (*own, *expected(members.get("p"), depth - 1)) if depth else own
+
+    level = "n: bigint, b: boolean, s: string, x: double, l: array<string>"
+    layout = RecordLayout.declared(f"struct<{level}, p: struct<{level}, p: struct<{level}>>>")
+    bodies = [[{"n": 1}, record(), record()][::step] for step in (1, -1) * 500]
+    actual = judged_records(payloads(spark, *bodies), layout).select("record.*").collect()
+    assert [tuple(row) for row in actual] == [expected(each) for body in bodies for each in body]
+
+
 def test_fields_are_found_at_any_depth_and_size(spark):
     deep = '{"a":' * 600 + "1" + "}" * 600
     source = payloads(spark, deep, {"n": -(10**400)}, '{"half": "\\ud800"}')
