@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import LandfallError
-from landfall.storage import shared_folder
+from landfall.storage import new_workspace, shared_folder
 
 MAX_PARALLEL_JOBS = 8
 
@@ -57,6 +57,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, which also resets the planner's size estimate.
+
+    Loops need that: a checkpoint keeps the estimate and every join multiplies it, until after a
+    dozen passes the planner spends minutes on a number with millions of digits.
+    """
+    folder = new_workspace(df.sparkSession, "intermediate")
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions; lost blocks are recomputed from its lineage."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.execution import checkpointed
+from landfall.execution import written
 from landfall.operators.joins import as_lookup
 
 # Bounds a task's memory: this many Arrow batches are contracted together.
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "root").where(F.col("node") != F.col("root"))
     while True:
-        links = checkpointed(links.distinct().mapInArrow(_contract, "node bigint, root bigint"))
+        links = written(links.distinct().mapInArrow(_contract, "node bigint, root bigint"))
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))

@@ -89,9 +89,14 @@ def landing_partitions(listing: DataFrame) -> DataFrame:
 
 def missing_landing_days(listing: DataFrame) -> DataFrame:
     """Runs of days without a file, from a table's first day through the bucket's latest day."""
-    days, day = _landed_days(listing), F.col(LANDING_DATE)
+    days, day = checkpointed(landed_objects(listing).select(*_DAY).distinct()), F.col(LANDING_DATE)
+    bounds = {
+        "next_date": F.lead(day).over(Window.partitionBy(*_TABLE).orderBy(day)),
+        "latest_date": days.agg(F.max(day)).scalar(),
+    }
     gap_end = F.coalesce(F.date_sub("next_date", 1), "latest_date")
-    return days.where(gap_end > day).select(
+    before_gaps = days.withColumns(bounds).where(gap_end > day)
+    return before_gaps.select(
         *_TABLE,
         F.date_add(day, 1).alias("gap_start"),
         gap_end.alias("gap_end"),
@@ -105,13 +110,15 @@ def expired_objects(listing: DataFrame, retention_days: int = RETENTION_DAYS) ->
 
     A table's own latest day never expires, since its raw table points there. Nothing is deleted.
     """
-    expired_days = (
-        _landed_days(listing)
-        .withColumn("age_days", F.datediff("latest_date", LANDING_DATE))
-        .where((F.col("age_days") >= retention_days) & F.col("next_date").isNotNull())
-        .select(*_DAY, "age_days")
+    objects, day = landed_objects(listing), F.col(LANDING_DATE)
+    tables = as_lookup(objects.groupBy(*_TABLE).agg(F.max(day).alias("last_day")))
+    return (
+        objects.join(tables, list(_TABLE))
+        .withColumn("age_days", F.datediff(tables.agg(F.max("last_day")).scalar(), day))
+        .where((F.col("age_days") >= retention_days) & (day < F.col("last_day")))
+        .drop("last_day")
+        .distinct()
     )
-    return landed_objects(listing).join(as_lookup(expired_days), list(_DAY)).distinct()
 
 
 def freed_space(expired: DataFrame) -> DataFrame:
@@ -155,14 +162,6 @@ def _segments() -> tuple[Column, ...]:
     return system, table, *(F.substring_index(folder, "=", -1) for folder in folders), name
 
 
-def _landed_days(listing: DataFrame) -> DataFrame:
-    """Each table's days, with its ``next_date`` and the whole bucket's ``latest_date``."""
-    days = checkpointed(landed_objects(listing).select(*_DAY).distinct())
-    next_date = F.lead(LANDING_DATE).over(Window.partitionBy(*_TABLE).orderBy(LANDING_DATE))
-    latest_date = days.agg(F.max(LANDING_DATE)).scalar()
-    return days.withColumns({"next_date": next_date, "latest_date": latest_date})
-
-
 def _total_bytes() -> Column:
     return F.coalesce(F.sum("size_bytes"), F.lit(0))
 

@@ -46,6 +46,7 @@ def infer_payload_schema(payloads: DataFrame) -> DataFrame:
     path, kinds = F.col("field_path"), F.col("kinds")
     records = totals.where(path == "").select("table_name", F.col("filled").alias("records"))
     fields = totals.where(path != "")
+    # Every proper prefix of a pointer, paired with the kinds that make it an absent parent.
     depth = F.explode(F.sequence(F.lit(1), F.regexp_count(path, F.lit("/"))))
     absent_parents = fields.withColumn("depth", depth).select(
         "table_name",

@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the call site of every column makes wide plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -175,6 +175,7 @@ def test_long_chains_and_hubs_are_connected_in_few_passes(spark, as_if_large, mo
     groups = (sorted(chain), sorted([hub, *spokes]))
     assert sorted(rows(found)) == sorted((node, root) for root, *rest in groups for node in rest)
     assert 1 <= len(passes) <= 12
+    assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**7
 
 
 def test_jobs_run_on_a_file_system_that_only_spark_can_reach(spark, tmp_path, monkeypatch):
