@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from landfall.execution import checkpointed
+from landfall.execution import written
+from landfall.functions.names import exact_column
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 10_000
+_ROW_OVERHEAD_BYTES = 32
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
@@ -18,11 +24,27 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     is broadcast. A large one is joined by shuffling both sides afresh, which is the plan shape in
     which adaptive execution splits hot keys.
     """
-    stored = checkpointed(summary)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    stored, size = written_with_size(summary)
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
+def written_with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """Store ``df``, and measure during that write how many bytes its rows take in memory."""
+    row_bytes = reduce(add, map(_value_bytes, df.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    measured = Observation()
+    stored = written(df.observe(measured, F.sum(row_bytes).alias("size")))
+    return stored, measured.get["size"] or 0
+
+
+def _value_bytes(field: StructField) -> Column:
+    value = exact_column(field.name)
+    if not isinstance(field.dataType, AtomicType):
+        value = F.to_json(F.struct(value))
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+
+
 def salted_left_join(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join of two large tables in which each hot key's facts are spread over many tasks.
 
