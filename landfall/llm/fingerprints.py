@@ -96,7 +96,8 @@ def _ranked(by_hash: Column, picks: int, slots: int) -> Column:
 
     def occurrence_numbers(starts: Column) -> Column:
         def numbers(start: Column, run: Column) -> Column:
-            return F.sequence(F.lit(1), F.coalesce(F.get(starts, run + 1), size) - start)
+            length = F.coalesce(F.get(starts, run + 1), size) - start
+            return F.sequence(F.lit(1), length.cast("long"))
 
         return F.flatten(F.transform(starts, numbers))
 

@@ -66,6 +66,10 @@ class _Lexicon:
         at = expand(starts, n_trigrams)
         return tokens[at - 1].astype(np.uint32) << 16 | tokens[at - 2], tokens[at], n_trigrams
 
+    def owns(self, shard: int, bigrams: np.ndarray) -> np.ndarray:
+        """A bigram that several shards hold belongs to the one where its middle word begins."""
+        return bigrams >> 16 << 16 >= self.first_contexts[shard]
+
 
 @dataclass(frozen=True)
 class TrigramModel:
@@ -88,11 +92,14 @@ def train_trigram_model(docs: DataFrame, vocabulary_size: int = MAX_VOCABULARY)
     context, texts = docs.sparkSession.sparkContext, docs.select(F.col("text").cast("string"))
     lexicon = context.broadcast(_build_lexicon(texts, vocabulary_size))
 
-    def merged(partial_counts: DataFrame) -> DataFrame:
-        return written(partial_counts.groupBy("shard").applyInArrow(_merge_counts, _LEVEL))
+    def merged(partial_counts: DataFrame, order: int) -> DataFrame:
+        by_shard = partial_counts.groupBy("shard")
+        return written(
+            by_shard.applyInArrow(lambda parts: _merge_counts(parts, order, lexicon.value), _LEVEL)
+        )
 
-    trigrams = merged(texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), _COUNTS))
-    bigrams = merged(trigrams.mapInArrow(partial(_count_bigrams, lexicon=lexicon), _COUNTS))
+    trigrams = merged(texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), _COUNTS), 3)
+    bigrams = merged(trigrams.mapInArrow(partial(_count_bigrams, lexicon=lexicon), _COUNTS), 2)
     levels = {3: trigrams, 2: bigrams}
     counts = [level.select("shard", F.lit(n).alias("order"), "counts") for n, level in levels.items()]
     return TrigramModel(
@@ -231,11 +238,10 @@ def _count_bigrams(
 def _count_predecessors(
     batches: Iterator[pa.RecordBatch], lexicon: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """A bigram that several shards hold counts in the one where its middle word begins."""
     for batch in batches:
         for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"], strict=True):
             bigrams, _ = _unpack_counts(packed)
-            owned = bigrams[bigrams >> 16 << 16 >= lexicon.value.first_contexts[shard]]
+            owned = bigrams[lexicon.value.owns(shard, bigrams)]
             words, counts = np.unique(owned & 0xFFFF, return_counts=True)
             yield pa.record_batch({"word": words, "n": counts})
 
@@ -258,7 +264,7 @@ def _unpack_counts(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps) << 16 | last, counts
 
 
-def _merge_counts(parts: pa.Table) -> pa.Table:
+def _merge_counts(parts: pa.Table, order: int, lexicon: _Lexicon) -> pa.Table:
     """Add up a shard's partial counts, unpacking no more than a shard's worth at a time."""
 
     def summed(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -275,11 +281,12 @@ def _merge_counts(parts: pa.Table) -> pa.Table:
         pieces.append(_unpack_counts(packed))
         unmerged += len(pieces[-1][0])
     grams, counts = summed(pieces)
+    owned = counts if order == 3 else counts[lexicon.owns(parts["shard"][0].as_py(), grams)]
     return pa.table(
         {
             "shard": parts["shard"][:1],
             "counts": [_pack_counts(grams, counts)],
-            "count_of_counts": [_count_of_counts(counts)],
+            "count_of_counts": [_count_of_counts(owned)],
         }
     )
 
