@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import LANDING_DATE
 from landfall.functions.values import names_where
-from landfall.operators.joins import as_lookup
 from landfall.operators.latest import latest_rows
 
 # Which of two landed rows is the newer: a late write for an older day never wins.
@@ -114,11 +113,8 @@ def conflicting_versions(landed: DataFrame, key: str = "id") -> DataFrame:
     compared = sorted(name for name in record_columns(landed) if name != key)
     group = [LANDING_DATE, key]
     records = dated_records(landed.where(F.col(key).isNotNull()))
-    conflicts = records.distinct().groupBy(group).count().where("count > 1").select(group)
-    # Conflicts are rare, so they are found first and only they are compared column by column.
     return (
-        records.join(as_lookup(conflicts), group)
-        .groupBy(*group, *compared)
+        records.groupBy(*group, *compared)
         .agg(F.count("*").alias("_copies"))
         .groupBy(group)
         .agg(
@@ -126,6 +122,7 @@ def conflicting_versions(landed: DataFrame, key: str = "id") -> DataFrame:
             F.count("*").alias("versions"),
             names_where({name: varies(name) for name in compared}).alias("differing_columns"),
         )
+        .where(F.col("versions") > 1)
     )
 
 
