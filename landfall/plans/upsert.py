@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.execution import run_together
+from landfall.execution import run_together, written
 from landfall.functions.dates import LANDING_DATE
 from landfall.operators.history import LANDING_ORDER, record_columns
 from landfall.operators.latest import latest_rows
@@ -82,7 +82,10 @@ def merge_rows(target: DataFrame, source: DataFrame, key: str = "id") -> DataFra
 
 
 def merge_into(table: VersionedTable, source: DataFrame, key: str = "id") -> DataFrame:
-    """Store the result of :func:`merge_rows` as the table's next version, and return it."""
-    merged = merge_rows(table.read(source.schema), source, key)
-    table.replace(merged)
-    return table.read(merged.schema)
+    """Store the merged keys and values as the table's next version; return :func:`merge_rows`.
+
+    The actions describe this one merge, so they are a report and not part of the table.
+    """
+    report = written(merge_rows(table.read(source.schema), source, key))
+    table.replace(report.drop("action"))
+    return report
