@@ -8,6 +8,7 @@ part of a map-side combine and saves most passes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.execution import written
-from landfall.operators.joins import as_lookup
+from landfall.operators.joins import as_lookup, written_with_size
 
+BYTES_PER_CONTRACTION = 32 * 1024 * 1024
 # Bounds a task's memory: this many Arrow batches are contracted together.
 _BATCHES_PER_CONTRACTION = 256
 
@@ -30,10 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "root").where(F.col("node") != F.col("root"))
     while True:
-        links = written(links.distinct().mapInArrow(_contract, "node bigint, root bigint"))
-        if _is_star_forest(links):
+        links, size = written_with_size(links)
+        # The more edges a task holds, the more it contracts; a small graph needs only this step.
+        tasks = max(1, math.ceil(size / BYTES_PER_CONTRACTION))
+        links = written(links.coalesce(tasks).mapInArrow(_contract, "node bigint, root bigint"))
+        if _is_star_forest(links.coalesce(tasks)):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(_large_star(links)).distinct()
 
 
 def _reversed(links: DataFrame) -> DataFrame:

@@ -83,6 +83,11 @@ def test_scans_are_filtered_and_pruned(spark, awkward_dir, configure):
     assert "aliases" not in plan_of(QUERIES["territory_rollup"](spark, awkward_dir))
 
 
+def test_conflicts_are_found_in_one_scan_without_a_join(spark, awkward_dir):
+    plan = plan_of(QUERIES["conflicting_versions"](spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_a_hot_request_is_cut_to_its_attempts_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(QUERIES["fetch_responses"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* 4, Partial", plan)
@@ -168,10 +173,12 @@ def test_long_chains_and_hubs_are_connected_in_few_passes(spark, as_if_large, mo
     rng.shuffle(nodes)
     chain, (hub, *spokes) = nodes[:3000], nodes[3000:]
     edges = [*zip(chain, chain[1:]), *((hub, spoke) for spoke in spokes), (10**7, 10**7)]
+    monkeypatch.setattr(components, "BYTES_PER_CONTRACTION", 1000)
     passes, large_star = [], components._large_star
     monkeypatch.setattr(components, "_large_star", lambda df: passes.append(1) or large_star(df))
 
-    found = components.connected_components(small_frame(spark, edges * 2, "a bigint, b bigint"))
+    scattered = small_frame(spark, edges * 2, "a bigint, b bigint").repartition(8, "a")
+    found = components.connected_components(scattered)
     groups = (sorted(chain), sorted([hub, *spokes]))
     assert sorted(rows(found)) == sorted((node, root) for root, *rest in groups for node in rest)
     assert 1 <= len(passes) <= 12
