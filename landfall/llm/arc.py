@@ -86,7 +86,8 @@ def _header(line: bytes, version: int | None) -> dict | None:
             except ValueError:
                 return None
             given = {name: value for name, value in match.groupdict().items() if value != "-"}
-            return given | {"url": match["url"], "date": f"{date.isoformat()}Z", "version": candidate}
+            given |= {"url": match["url"], "date": f"{date.isoformat()}Z"}
+            return given | {"version": candidate}
     return None
 
 

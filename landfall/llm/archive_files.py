@@ -53,7 +53,7 @@ def sha1_base32(data: bytes | memoryview) -> str:
 
 
 def read_archives(spark: SparkSession, path: str, parse: Parser, schema: pa.Schema) -> DataFrame:
-    """The records that ``parse`` finds in each file; a file that cannot be inflated ends in an error.
+    """The records that ``parse`` finds in each file, and an error row if it cannot be inflated.
 
     A task holds one file as stored, so files must stay under Spark's limit of 2 GB.
     """

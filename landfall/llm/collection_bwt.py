@@ -149,7 +149,7 @@ class _Scan:
         """The next step, in which the strings scanned so far come first and the others join."""
         n_scanned, n_strings = len(self._rank), len(symbols)
         rows = n_strings + bounds_of(self._seen)[self._symbol] + self._rank
-        above, below = (np.pad(lcp, (0, n_strings - n_scanned)) for lcp in (self._above, self._below))
+        above, below = np.pad([self._above, self._below], ((0, 0), (0, n_strings - n_scanned)))
         return _Insertions(np.append(rows, np.arange(n_scanned, n_strings)), symbols, above, below)
 
 

@@ -133,7 +133,8 @@ def _draw_sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> pa.
             turns[row["draw"]], max_bytes = row["turn"], max_bytes - row["size"]
     chosen = F.expr(f"draw IN ({', '.join(map(str, turns)) or 'NULL'})")
     sample = usable.where(chosen).distinct().toArrow().sort_by("draw")
-    return sample.append_column("turn", pa.array(map(turns.get, sample["draw"].to_pylist()), "int64"))
+    turn = pa.array(map(turns.get, sample["draw"].to_pylist()), pa.int64())
+    return sample.append_column("turn", turn)
 
 
 def _subwords(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +172,8 @@ def _calibrated(
     model: LanguageModel, examples: list[tuple[np.ndarray, int]], precision: float
 ) -> LanguageModel:
     """Choose the scaling with the best held-out likelihood, then the score needed to accept."""
-    logits = np.stack([model.embeddings[found].mean(axis=0) for found, _ in examples]) @ model.output
+    hidden = np.stack([model.embeddings[found].mean(axis=0) for found, _ in examples])
+    logits = hidden @ model.output
     sizes, labels = np.array([(len(found), label) for found, label in examples]).T
 
     def likelihood(scaled: LanguageModel) -> float:

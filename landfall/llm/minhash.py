@@ -279,7 +279,8 @@ class _Scheme:
         for own in askers:
             waiting[own] = False
             others = np.flatnonzero(waiting & (components != components[own]))
-            others = others[self._similar(np.minimum(sizes[others], sizes[own]), sizes[others], sizes[own])]
+            at_best = np.minimum(sizes[others], sizes[own])
+            others = others[self._similar(at_best, sizes[others], sizes[own])]
             others = others[(halves[others] == halves[own]).sum(axis=1) > 1]
             if not len(others):
                 continue

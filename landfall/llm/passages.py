@@ -71,12 +71,12 @@ def remove_fuzzy_passages(
     """Cut the passages that repeat a document with a smaller id, exactly or with edits.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
-    passage has ``min_words`` or more, of which a fifth lie in seeds, and its ``identity``, one minus
-    its word edits per word, is at least ``min_identity``. Chaining charges ``gap_cost`` per
+    passage has ``min_words`` or more, with a fifth of that many in seeds, and its ``identity``, one
+    minus its word edits per word, is at least ``min_identity``. Chaining charges ``gap_cost`` per
     unmatched word, and a passage ends where more than ``max_gap`` words in a row match no seed.
 
     Returns for every row ``doc_id``, ``text`` without the passages, ``n_words``, ``n_removed`` and
-    ``passages``: ``source_id``, the half-open word ranges in both texts, ``edits`` and ``identity``.
+    ``passages``: ``source_id``, the half-open word ranges in both texts, ``edits``, ``identity``.
     A null text has no words and stays null. Rows that share an id cut nothing from each other, and
     as a source they are read one after the other. A row without an id neither cuts nor is cut.
     """
@@ -195,7 +195,7 @@ class _Steps:
         source = np.repeat(seeds.first_id - step, seeds.counts)
         y = np.repeat(np.where(step != 0, elsewhere, seeds.first_position), seeds.counts)
         later = source < block.doc_ids[seeds.rows]
-        columns = np.stack([seeds.at[later], (y - seeds.at)[later], source[later], seeds.rows[later]])
+        columns = np.stack([each[later] for each in (seeds.at, y - seeds.at, source, seeds.rows)])
         x, diagonal, source, row = columns[:, np.lexsort(columns)]
 
         opens = opens_run(row, source, diagonal) | (np.diff(x, prepend=0) > self.seed_words)

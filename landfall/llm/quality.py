@@ -30,9 +30,9 @@ def classify_quality(
     quantile over all languages; if there are too few even then, nothing is rejected as perplexing.
 
     Returns for every row ``doc_id``, ``lang`` (null is a language of its own), ``n_tokens``,
-    ``perplexity``, ``threshold`` and ``kept``; a tie with the threshold is kept. A null text, or one
-    without words, has no perplexity and is rejected. Rows that share an id are scored together.
-    A row without an id is not scored, and is kept.
+    ``perplexity``, ``threshold`` and ``kept``; a tie with the threshold is kept. A null text, or
+    one without words, has no perplexity and is rejected. Rows that share an id are scored
+    together. A row without an id is not scored, and is kept.
     """
     trusted_ids = as_lookup(trusted_ids.select(F.col("doc_id").cast("long")))
     trusted = id_and_text(docs).join(trusted_ids, "doc_id", "semi")

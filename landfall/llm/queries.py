@@ -62,7 +62,8 @@ def sha256_hex(name: str) -> Column:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's raked weight and its copies in a balanced sample of half the tokens."""
     described = with_mixing_columns(read_documents(spark, data_dir))
-    return mix_to_targets(written(described.select("doc_id", *MIX_TARGETS, "n_tokens")), MIX_TARGETS)
+    without_texts = written(described.select("doc_id", *MIX_TARGETS, "n_tokens"))
+    return mix_to_targets(without_texts, MIX_TARGETS)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

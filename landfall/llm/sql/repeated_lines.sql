@@ -5,7 +5,9 @@ WITH split AS (
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
     ) AS key
-    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position FROM split)
+    FROM (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position FROM split
+    )
 ), frequent AS (
     SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 40
     GROUP BY key HAVING count(DISTINCT doc_id) >= 5

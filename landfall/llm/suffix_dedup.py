@@ -222,7 +222,8 @@ class _Steps:
         rows = np.searchsorted(spaced, starts, "right") - 1
         spans_before = np.searchsorted(starts, spaced).astype(np.int32)
 
-        edges = np.concatenate([[0], np.stack([starts - rows, ends - rows], 1).ravel(), [len(data)]])
+        cuts = np.stack([starts - rows, ends - rows], axis=1).ravel()
+        edges = np.concatenate([[0], cuts, [len(data)]])
         kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
         kept_bounds = (bounds - bounds_of(ends - starts)[spans_before]).astype(np.int32)
         buffers = [None, pa.py_buffer(kept_bounds), pa.py_buffer(kept)]

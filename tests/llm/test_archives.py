@@ -69,7 +69,8 @@ def test_both_versions_make_the_round_trip(spark, tmp_path, request, plan):
     )
     sent = {url.replace(" ", "%20"): data.removeprefix(HTTP) for url, data, *_ in first + second}
     for row in captures:
-        assert (row.payload_bytes, row.payload_digest) == (len(sent[row.url]), digest(sent[row.url]))
+        assert row.payload_bytes == len(sent[row.url])
+        assert row.payload_digest == digest(sent[row.url])
         assert row.payload == (None if row.record_type == "revisit" else sent[row.url])
         assert (row.date[4:], row.ip_address) == ("-02-03T04:05:06Z", "192.0.2.7")
 
@@ -106,7 +107,8 @@ def test_header_fields_depend_on_the_version():
 def test_damage_is_reported_and_the_rest_converted(spark, tmp_path):
     good = record(1, "http://good.test/", HTTP + b"fine")
     short = good.replace(b"fine", b"fine and more").replace(b"good", b"more")
-    damaged = archive(1) + b"noise\nmore noise\n" + short + good + good.replace(b"good", b"cut")[:-3]
+    cut = good.replace(b"good", b"cut")[:-3]
+    damaged = archive(1) + b"noise\nmore noise\n" + short + good + cut
     (tmp_path / "arc").mkdir()
     (tmp_path / "arc/damaged.arc").write_bytes(damaged)
     (tmp_path / "arc/cut.arc.gz").write_bytes(gzip.compress(archive(1))[:20])

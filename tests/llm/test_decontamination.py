@@ -63,7 +63,8 @@ def test_every_occurrence_is_cut(spark, portion_bytes):
         hit = {at for start, end, _ in found for at in range(start, end)}
         ids = sorted({str(items[number][0]) for *_, number in found} - {"None"})
         left = text and [word for at, word in enumerate(words) if at not in hit]
-        expected.append((doc_id, len(words), len(hit), ids, 2 * len(hit) > len(words), left or None))
+        mostly_hit = 2 * len(hit) > len(words)
+        expected.append((doc_id, len(words), len(hit), ids, mostly_hit, left or None))
 
     frame = with_decoys(documents(spark, docs), "others spans n_hit")
     cleaned = decontaminate(frame, small_frame(spark, items, ITEMS), portion_bytes=portion_bytes)

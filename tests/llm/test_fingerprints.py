@@ -23,7 +23,7 @@ from tests.llm.corpus import ODD_TEXTS, Author, documents, with_decoys
 
 
 def spark_hash(*values):
-    encoded = (v.encode() if type(v) is str else v.to_bytes(8, "little", signed=True) for v in values)
+    encoded = (v.encode() if type(v) is str else (v % 2**64).to_bytes(8, "little") for v in values)
     unsigned = reduce(lambda seed, data: xxhash.xxh64_intdigest(data, seed), encoded, 42)
     return unsigned - (unsigned >> 63 << 64)
 

@@ -59,7 +59,8 @@ def test_odd_rows(spark, model):
 
 def test_a_model_without_examples_knows_no_language(spark):
     untrained = train_language_model(small_frame(spark, [], LABELLED))
-    assert rows(identify_languages(documents(spark, [(1, "a")]), untrained)) == [(1, "und", 0, True)]
+    found = identify_languages(documents(spark, [(1, "a")]), untrained)
+    assert rows(found) == [(1, "und", 0, True)]
 
 
 def test_the_sample_is_bounded_balanced_and_repeatable(labelled):

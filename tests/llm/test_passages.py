@@ -31,7 +31,7 @@ def test_swapped_or_distant_matches_are_separate_chains():
 
 @pytest.mark.parametrize(
     ("left", "right", "edits"),
-    [("kitten", "sitting", 3), ("", "abc", 3), ("aaa", "aa", 1), ("abab", "baba", 2), ("a", "a", 0)],
+    [("kitten", "sitting", 3), ("", "ab", 2), ("aaa", "aa", 1), ("abab", "baba", 2), ("a", "a", 0)],
 )
 def test_edit_distance(left, right, edits):
     assert edit_distance(left, right) == edit_distance(right, left) == edits

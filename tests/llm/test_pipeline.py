@@ -32,7 +32,7 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     docs = with_decoys(spark.read.parquet(f"{tmp_path}/documents.parquet"), "n_lines spans others")
     gone = [{300, 301}, set(), {302}, {303}]
-    changed = [{}, {doc_id: clean[doc_id] for doc_id in range(280, 285)}, {}, {290: f"{clean[290]} "}]
+    changed = [{}, {i: clean[i] for i in range(280, 285)}, {}, {290: f"{clean[290]} "}]
     for (_, stage), dropped, rewritten in zip(corpus_pipeline.STAGES, gone, changed):
         columns, docs = docs.dtypes, written(stage(spark, docs, str(tmp_path)))
         texts = {i: text for i, text in (texts | rewritten).items() if i not in dropped}

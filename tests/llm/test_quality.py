@@ -24,7 +24,8 @@ class TextbookModel:
             followers, count_of_counts = defaultdict(dict), Counter(counts.values())
             for gram, count in counts.items():
                 followers[gram[:-1]][gram[-1]] = count
-            self.levels[order] = followers, estimate_discounts(count_of_counts[n] for n in (1, 2, 3, 4))
+            discounts = estimate_discounts(count_of_counts[n] for n in (1, 2, 3, 4))
+            self.levels[order] = followers, discounts
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text):
@@ -44,7 +45,8 @@ class TextbookModel:
 
     def perplexity(self, text):
         spellings = {"unk": kneser_ney.UNKNOWN_SPELLINGS}
-        bits = [math.log2(spellings.get(g[-1], 1) / self.probability(g)) for g in self.trigrams(text)]
+        grams = self.trigrams(text)
+        bits = [math.log2(spellings.get(gram[-1], 1) / self.probability(gram)) for gram in grams]
         return 2 ** (sum(bits) / len(bits))
 
 
@@ -68,7 +70,7 @@ def test_perplexities_equal_the_textbook_models(spark, monkeypatch, tokens_per_s
 
     model = train_trigram_model(documents(spark, enumerate(training)))
     docs = documents(spark, [*scored.items(), (None, "no id"), (-5, scored[-5])])
-    expected = {i: textbook.perplexity(text) for i, text in scored.items() if textbook.trigrams(text)}
+    expected = {i: textbook.perplexity(t) for i, t in scored.items() if textbook.trigrams(t)}
     actual = dict(perplexities(docs, model).select("doc_id", "perplexity").collect())
     assert actual == pytest.approx(expected, rel=1e-4)
 

@@ -29,8 +29,8 @@ def test_query_matches_its_statement(spark, sample_dir, query, statement):
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
     truth = queries.read_table(spark, sample_dir, "documents").select("doc_id", "lang")
-    held_out = queries.predicted_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")
-    right = [row.lang_pred == row.lang for row in held_out.collect()]
+    held_out = queries.predicted_languages(spark, sample_dir).where("held_out")
+    right = [row.lang_pred == row.lang for row in held_out.join(truth, "doc_id").collect()]
     assert len(right) > 30 and sum(right) >= 0.97 * len(right)
 
 

@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, Author, documents, with_decoys
 def test_the_index_equals_that_of_sorted_suffixes(tmp_path, monkeypatch, page_entries, seed):
     monkeypatch.setattr(collection_bwt, "PAGE_ENTRIES", page_entries)
     rng = random.Random(seed)
-    strings = [bytes(rng.choices(b"\x00a\xffb"[: seed + 1], k=rng.randint(0, 9))) for _ in range(25)]
+    alphabet = b"\x00a\xffb"[: seed + 1]
+    strings = [bytes(rng.choices(alphabet, k=rng.randint(0, 9))) for _ in range(25)]
     strings.sort(key=len, reverse=True)
     matrix = np.array([list(string.ljust(10, b"\0")) for string in strings], np.uint8)
     index = collection_bwt.build_suffix_index(matrix, np.array([*map(len, strings)]), str(tmp_path))
@@ -65,7 +66,8 @@ def patchwork():
     texts += [*ODD_TEXTS * 2, long, long[70_001:150_000], "q" * 49, "q" * 49, "z" * 50, "z" * 500]
     docs = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     unshared = author.text(40)
-    return [*docs, *docs[:3], (None, source), (600, unshared), (600, f"{unshared}!"), (2**62, source)]
+    docs += [(None, source), (600, unshared), (600, f"{unshared}!"), (2**62, source)]
+    return docs + docs[:3]
 
 
 @pytest.mark.parametrize(("length", "hot"), [(50, 10**6), (50, 3), (3, 40), (100, 5)])
