@@ -10,7 +10,7 @@ from landfall.errors import (
     LandfallError,
     MissingDayError,
     ReservedColumnError,
-    TypeDriftError,
+    UnknownHostError,
 )
 from landfall.lake import Lake, LandingZone
 from landfall.operators.flatten import clean_column_names, flatten_structs
@@ -18,12 +18,16 @@ from landfall.operators.records import json_records
 from landfall.operators.routing import with_landing_keys
 from landfall.operators.snapshot import distinct_rows, with_ingestion_date
 from landfall.operators.validation import validate_batch
-from landfall.plans.ingest import ingest, ingest_declared, ingest_resource
+from landfall.plans.backfill import backfill_history
+from landfall.plans.catch_up import catch_up
+from landfall.plans.ingest import IngestRules, ingest, ingest_declared, ingest_resource
 from landfall.plans.preview import read_records, read_resource
 from landfall.plans.promote import promote, register_raw_table
 from landfall.plans.refresh import refresh
+from landfall.plans.release import stored_copies
+from landfall.plans.replay import Fix, replay_quarantine
 from landfall.session import build_session
-from landfall.sinks.catalog import read_snapshot, replace_snapshot
+from landfall.sinks.catalog import read_snapshot, replace_snapshot, restore_catalog
 from landfall.sinks.landing import land_by_day, land_parquet
 from landfall.sinks.quarantine import read_quarantine
 from landfall.sources.landing import read_landed_day, read_landed_days
@@ -35,7 +39,9 @@ __all__ = [
     "ApiSource",
     "ColumnNameError",
     "FileSource",
+    "Fix",
     "HttpTransport",
+    "IngestRules",
     "InvalidBatchError",
     "Lake",
     "LandfallError",
@@ -44,8 +50,10 @@ __all__ = [
     "MissingDayError",
     "RecordedTransport",
     "ReservedColumnError",
-    "TypeDriftError",
+    "UnknownHostError",
+    "backfill_history",
     "build_session",
+    "catch_up",
     "clean_column_names",
     "distinct_rows",
     "fetch_responses",
@@ -66,6 +74,9 @@ __all__ = [
     "refresh",
     "register_raw_table",
     "replace_snapshot",
+    "replay_quarantine",
+    "restore_catalog",
+    "stored_copies",
     "validate_batch",
     "with_ingestion_date",
     "with_landing_keys",

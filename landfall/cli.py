@@ -10,18 +10,24 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from landfall.errors import InvalidBatchError, LandfallError
 from landfall.functions.dates import RUN_TIME_ZONE, resolve_run_date
 from landfall.lake import DEFAULT_SYSTEM, Lake, LandingZone
 from landfall.plans.backfill import backfill_history
+from landfall.plans.catch_up import catch_up
 from landfall.plans.compaction import compact_landing
 from landfall.plans.harmonise import harmonise_landing
 from landfall.plans.ingest import ingest, ingest_declared, ingest_resource
-from landfall.plans.promote import promote, register_raw_table
+from landfall.plans.promote import promote_with_report, register_raw_table
 from landfall.plans.refresh import refresh
+from landfall.plans.release import write_release_list
+from landfall.plans.replay import Fix, first_json_value, replay_quarantine
 from landfall.queries.catalog import QUERIES
 from landfall.session import build_session
+from landfall.sinks.catalog import restore_catalog
+from landfall.sources.landing import landed_days
 from landfall.sources.payloads import ApiSource, read_json_documents
 from landfall.sources.transports import HttpTransport
 from landfall.territory.resources import DAILY_PATHS
@@ -42,12 +48,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """The daily run: fetch resources, land them, repoint raw and rebuild bronze."""
-    transport = HttpTransport(max_concurrent_calls=args.max_concurrent_calls)
+    transport = HttpTransport(args.max_concurrent_calls, check_hosts=args.check_hosts)
     if args.requests:
         source = ApiSource(spark.read.parquet(args.requests), transport=transport)
     else:
         source = ApiSource.of_paths(spark, args.base_url, args.paths, transport=transport)
-    report = refresh(spark, _lake(args), [source], args.date)
+    pinned = {table: StructType.fromDDL(columns) for table, columns in args.pin}
+    report = refresh(spark, _lake(args), [source], args.date, pinned)
     report.summary().show(len(report.outcomes), truncate=80)
     if stale := [each.table_name for each in report.outcomes if each.outcome != "promoted"]:
         raise LandfallError(f"These tables were not refreshed: {stale}")
@@ -79,8 +86,11 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 
 def _promote(spark: SparkSession, args: Namespace) -> None:
     """Point the raw table at one landed day and rebuild the bronze table from it."""
-    bronze = promote(spark, _lake(args), args.table, args.date)
-    print(f"{_lake(args).bronze_table(args.table)} has {bronze.count()} rows")
+    lake, day = _lake(args), resolve_run_date(args.date)
+    state, conflicts = promote_with_report(spark, lake, args.table, day)
+    for column, stored, chosen in conflicts:
+        print(f"{column} was landed as {' and '.join(stored)}, and is {chosen}")
+    print(f"{lake.bronze_table(args.table)} has {state.bronze_rows} rows")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -89,10 +99,38 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(_lake(args).history_table(args.table))
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the run dates of a response log that are not landed yet, and backfill them."""
+    responses = spark.read.parquet(args.responses)
+    catch_up(responses, _lake(args), args.tables, args.first, args.last).show()
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Land the quarantined payloads that a fix makes usable."""
+    fix = Fix(first_json_value if args.trim else None, dict(args.rename))
+    for table, day in replay_quarantine(spark, _lake(args), fix).days_to_promote:
+        print(f"{table} gained rows for {day}")
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Register all raw, bronze and history tables again, from storage alone."""
+    for definition in restore_catalog(spark, args.warehouse):
+        print(definition.name)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the bronze and history folders that no table reads any more."""
+    copies = write_release_list(spark, _lake(args))
+    for copy in copies.where(copies["state"] == "superseded").toLocalIterator():
+        print(copy.location)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a table's day folders into a second zone, as few large files."""
     target = LandingZone(args.target, args.system)
-    for day in compact_landing(spark, _zone(args), target, args.table):
+    landed = landed_days(spark, _zone(args), args.table)
+    days = [day for day in landed if args.first <= day <= args.last]
+    for day in compact_landing(spark, _zone(args), target, args.table, days):
         print(f"{day.landing_date}: {day.files_before} files became {day.files_after}")
 
 
@@ -131,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument(
         "--date", type=resolve_run_date, help=f"YYYY-MM-DD; default: today in {RUN_TIME_ZONE}"
     )
+    span = argparse.ArgumentParser(add_help=False)
+    span.add_argument("--first", type=resolve_run_date, default=date.min)
+    span.add_argument("--last", type=resolve_run_date, default=date.max)
     table = argparse.ArgumentParser(add_help=False)
     table.add_argument("table")
     copy = argparse.ArgumentParser(add_help=False, parents=[table, zone])
@@ -147,11 +188,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    pairs = {"nargs": 2, "action": "append", "default": []}
     options = command("refresh", _refresh, lake, day)
     options.add_argument("paths", nargs="*", default=DAILY_PATHS, help="resources under --base-url")
     options.add_argument(
         "--max-concurrent-calls", type=int, default=HttpTransport.max_concurrent_calls
     )
+    options.add_argument("--check-hosts", action="store_true", help="fail at once if none resolves")
+    options.add_argument(
+        "--pin", metavar=("TABLE", "DDL"), help="flat columns that keep their type", **pairs
+    )
     origin = options.add_mutually_exclusive_group(required=True)
     origin.add_argument("--base-url")
     origin.add_argument("--requests", help="Parquet table of request_id, base_url and path")
@@ -169,11 +215,18 @@ def _parser() -> argparse.ArgumentParser:
     command("register", _register, table, lake, day)
     command("promote", _promote, table, lake, day)
 
-    options = command("backfill", _backfill, table, lake)
-    options.add_argument("--first", type=resolve_run_date, default=date.min)
-    options.add_argument("--last", type=resolve_run_date, default=date.max)
+    command("backfill", _backfill, table, lake, span)
+    options = command("catch-up", _catch_up, lake, span)
+    options.add_argument("tables", nargs="+")
+    options.add_argument("--responses", required=True, help="Parquet log of the responses")
+
+    options = command("replay", _replay, lake)
+    options.add_argument("--trim", action="store_true", help="drop text around the JSON value")
+    options.add_argument("--rename", metavar=("KEY", "COLUMN"), help="for a top-level key", **pairs)
 
-    command("compact", _compact, copy)
+    command("restore", _restore).add_argument("--warehouse", required=True)
+    command("superseded", _superseded, lake)
+    command("compact", _compact, copy, span)
     options = command("harmonise", _harmonise, copy)
     options.add_argument("--integers", nargs="*", default=(), help="columns that must be bigint")
 

@@ -21,5 +21,5 @@ class MissingDayError(LandfallError, FileNotFoundError):
     """Nothing was landed for the day that was asked for."""
 
 
-class TypeDriftError(LandfallError):
-    """Landed files store one column under different types, so they need harmonising."""
+class UnknownHostError(LandfallError, ConnectionError):
+    """The source's address cannot be resolved, so no request was sent."""

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.errors import LandfallError
 from landfall.storage import new_workspace, shared_folder
 
-MAX_PARALLEL_JOBS = 8
+PARALLEL_JOBS_SETTING = "spark.landfall.parallelJobs"
+DEFAULT_PARALLEL_JOBS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,7 +26,10 @@ log = logging.getLogger(__name__)
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones do not idle the cluster."""
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    size = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
+    with ThreadPoolExecutor(size) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
+from landfall.functions.decoding import storable
+
 KeyPath = tuple[str | None, ...]
 
 # The step from a list to its elements. No escaped object key can spell its pointer token.
@@ -11,6 +13,8 @@ ELEMENT = None
 _ELEMENT_TOKEN = "~*"
 
 MAX_DECIMAL_DIGITS = 38
+# Spark plans recursively, so it is not given schemas that are nested any deeper.
+MAX_TYPED_DEPTH = 32
 
 
 class Kind:
@@ -26,6 +30,8 @@ class Kind:
     TEXT = 128
     LIST = 256
     OBJECT = 512
+    # Whatever inside a list is nested too deeply to be given a type.
+    UNTYPED = 1024
 
     BIGINT = SMALL_INTEGER | LONG_INTEGER
     INTEGER = BIGINT | DECIMAL_INTEGER | HUGE_INTEGER
@@ -56,8 +62,7 @@ def to_pointer(path: KeyPath) -> str:
         _ELEMENT_TOKEN if key is ELEMENT else key.replace("~", "~0").replace("/", "~1")
         for key in path
     )
-    # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-    return "".join(f"/{token}" for token in tokens).encode(errors="replace").decode()
+    return storable("".join(f"/{token}" for token in tokens))
 
 
 def from_pointer(pointer: str) -> KeyPath:

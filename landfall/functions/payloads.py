@@ -12,9 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from landfall.functions.decoding import UNREADABLE
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+    ("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)
+)
+# The one limit of Spark's JSON parser that no option lifts.
+MAX_KEY_LENGTH = 50_000
 
 _SEAL = "[null,{},null]"
 _SPACE = r"[ \t\r\n]*+"
@@ -51,19 +56,18 @@ def holds_records(body: Column) -> Column:
 
 
 def why_no_records(body: Column) -> Column:
-    """``empty``, ``not_records`` or ``malformed``, for a body that holds no records."""
+    """``empty``, ``not_records`` or ``malformed``, for a body that holds no records.
+
+    A body with a key beyond the parser's limit cannot be judged, and is called unreadable.
+    """
     return (
         F.when(is_empty_payload(body), "empty")
         .when(is_json(body), "not_records")
+        .when(body.rlike(rf'"[^"]{{{MAX_KEY_LENGTH},}}+"{_SPACE}:'), UNREADABLE)
         .otherwise("malformed")
     )
 
 
-def record_list(body: Column, record_type: DataType) -> Column:
-    """The records of a body that holds some, in body order; the string type gives JSON text."""
-    return F.from_json(_as_list(body), ArrayType(record_type), STRICT_JSON)
-
-
 def _sealed(body: Column) -> Column:
     return F.concat(F.lit("["), body, F.lit(f",{_SEAL}]"))
 

@@ -8,19 +8,30 @@ It looks at one payload at a time, in Arrow batches; everything across payloads
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Mapping
+from decimal import Decimal
 from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from landfall.functions.kinds import ELEMENT, KeyPath, Kind, integer_kind, to_pointer
+from landfall.functions.decoding import UNREADABLE, decode_records, storable
+from landfall.functions.kinds import (
+    ELEMENT,
+    MAX_TYPED_DEPTH,
+    KeyPath,
+    Kind,
+    integer_kind,
+    to_pointer,
+)
 from landfall.functions.names import column_name
 from landfall.functions.values import arrow_function
 
+# Stands in reports for the fields of a payload that is too deep to decode. It is no valid pointer.
+UNREADABLE_FIELD = f"({UNREADABLE})"
+
 _FIELD = pa.struct(
     {
         "field_path": pa.string(),
@@ -30,7 +41,9 @@ _FIELD = pa.struct(
     }
 )
 _FIELDS = pa.list_(_FIELD)
-_PROFILE = pa.struct({"records": pa.int64(), "fields": _FIELDS, "structure": _FIELDS})
+_PROFILE = pa.struct(
+    {"verdict": pa.string(), "records": pa.int64(), "fields": _FIELDS, "structure": _FIELDS}
+)
 _VALUES = pa.list_(
     pa.struct(
         {
@@ -44,23 +57,28 @@ _VALUES = pa.list_(
         }
     )
 )
-_KIND_OF_TYPE = {type(None): Kind.NULL, bool: Kind.BOOLEAN, float: Kind.FRACTION, str: Kind.TEXT}
+_KIND_OF_TYPE = {
+    type(None): Kind.NULL,
+    bool: Kind.BOOLEAN,
+    float: Kind.FRACTION,
+    str: Kind.TEXT,
+    Decimal: Kind.HUGE_INTEGER,
+}
 
-# A value without its content: a scalar's kind, a list's set of shapes, or an object's keys and
-# their shapes.
-Shape = int | frozenset | tuple
-_EMPTY_OBJECT = ((), ())
+# A position's pointer, its column name if it is a field, and the kind of a value there.
+Position = tuple[str, str | None, int]
 
 
-def payload_profile(body: Column | str) -> Column:
+def payload_profile(body: Column | str, renames: Mapping[str, str] | None = None) -> Column:
     """What a payload holds, already summed over its records.
 
-    ``records`` counts them. ``fields`` has one entry per field: ``field_path``, ``column_name``,
-    the :class:`Kind` bits of its values as ``kinds``, and ``filled``, its non-null values.
-    ``structure`` gives the path and kinds of what else a schema has to allow for: positions inside
-    lists, and empty objects.
+    ``verdict`` is that of :func:`decode_records`, and ``records`` counts them. ``fields`` has one
+    entry per field: ``field_path``, ``column_name``, the :class:`Kind` bits of its values as
+    ``kinds``, and ``filled``, its non-null values. ``structure`` gives the path and kinds of what
+    else a schema has to allow for: positions inside lists, and empty objects. ``renames`` gives
+    top-level fields, by their exact key, another name to be cleaned.
     """
-    return arrow_function(_profiles, _PROFILE)(body)
+    return arrow_function(lambda bodies: _profiles(bodies, renames or {}), _PROFILE)(body)
 
 
 def payload_values(body: Column | str) -> Column:
@@ -68,43 +86,53 @@ def payload_values(body: Column | str) -> Column:
     return arrow_function(_values, _VALUES)(body)
 
 
-def _profiles(bodies: pa.Array) -> pa.Array:
-    """Payloads mostly repeat a few shapes, so each mix of shapes is described once per batch."""
-    mixes: dict[frozenset[tuple[Shape, int]], int] = {}
-    indices = [mixes.setdefault(_count_shapes(records), len(mixes)) for records in _decode(bodies)]
-    label = cache(_label)
-    positions = cache(lambda shape: [(label(*found), found[1]) for found in _positions(shape)])
-
-    def profile(mix: frozenset[tuple[Shape, int]]) -> tuple[int, list, list]:
-        kinds, filled = defaultdict(int), defaultdict(int)
-        for shape, count in mix:
-            for position, kind in positions(shape):
-                kinds[position] |= kind
-                if kind != Kind.NULL:
-                    filled[position] += count
-        fields, structure = [], []
-        for (pointer, name), found in kinds.items():
-            entries = structure if name is None else fields
-            entries.append((pointer, name, found, filled[pointer, name]))
-        return sum(count for _, count in mix), fields, structure
-
-    return pa.array(map(profile, mixes), _PROFILE).take(pa.array(indices, pa.int32()))
+def _profiles(bodies: pa.Array, renames: Mapping[str, str]) -> pa.Array:
+    """Payloads repeat themselves, so each body, shape and mix of shapes is handled once a batch."""
 
+    @cache
+    def position(path: KeyPath, kind: int) -> Position:
+        keys = [renames.get(path[0], path[0])] if len(path) == 1 else path
+        is_field = kind != Kind.OBJECT and ELEMENT not in path
+        return to_pointer(path), column_name(keys) if is_field else None, kind
 
-def _label(path: KeyPath, kind: int) -> tuple[str, str | None]:
-    """A position's pointer and, if it is a field, its column name."""
-    is_field = kind != Kind.OBJECT and ELEMENT not in path
-    return to_pointer(path), column_name(path) if is_field else None
-
-
-def _count_shapes(records: list[dict]) -> frozenset[tuple[Shape, int]]:
-    try:
-        return frozenset(Counter(map(_shape, records)).items())
-    except RecursionError:
-        return frozenset()
-
+    by_shape: dict[Hashable, frozenset[Position]] = {}
 
-def _shape(value: object) -> Shape:
+    def positions(record: dict) -> frozenset[Position]:
+        try:
+            shape = _shape(record)
+        except RecursionError:
+            shape = object()
+        found = by_shape.get(shape)
+        if found is None:
+            found = by_shape[shape] = frozenset(position(*each) for each in _positions(record))
+        return found
+
+    distinct, mixes, indices = bodies.fill_null("").dictionary_encode(), {}, []
+    for records, verdict in map(decode_records, distinct.dictionary.to_pylist()):
+        mix = frozenset(Counter(map(positions, records)).items())
+        indices.append(mixes.setdefault((verdict, mix), len(mixes)))
+    profiles = pa.array([_profile(*each) for each in mixes], _PROFILE)
+    return profiles.take(pa.array(indices, pa.int32()).take(distinct.indices))
+
+
+def _profile(verdict: str, mix: frozenset[tuple[frozenset[Position], int]]) -> tuple:
+    if verdict == UNREADABLE:
+        return verdict, 0, [(UNREADABLE_FIELD, "", Kind.TEXT, 1)], []
+    kinds, filled = defaultdict(int), defaultdict(int)
+    for positions, count in mix:
+        for pointer, name, kind in positions:
+            kinds[pointer, name] |= kind
+            if kind != Kind.NULL:
+                filled[pointer, name] += count
+    fields, structure = [], []
+    for (pointer, name), found in kinds.items():
+        entries = structure if name is None else fields
+        entries.append((pointer, name, found, filled[pointer, name]))
+    return verdict, sum(count for _, count in mix), fields, structure
+
+
+def _shape(value: object) -> Hashable:
+    """A value without content: a kind, a list's set of shapes, or an object's keys and shapes."""
     value_type = type(value)
     if value_type is dict:
         members = [_KIND_OF_TYPE.get(type(member)) or _shape(member) for member in value.values()]
@@ -116,33 +144,37 @@ def _shape(value: object) -> Shape:
     return _KIND_OF_TYPE[value_type]
 
 
-def _positions(record: Shape) -> Iterator[tuple[KeyPath, int]]:
-    """The kind of every field, empty object and position inside a list of a record's shape."""
-    pending = [((), record)]
+def _positions(record: dict) -> Iterator[tuple[KeyPath, int]]:
+    """The kind of every field, empty object and position inside a list of a record."""
+    pending = [((), record, False)]
     while pending:
-        path, shape = pending.pop()
-        if isinstance(shape, tuple):
-            pending += [((*path, key), member) for key, member in zip(*shape, strict=True)]
-            if ELEMENT in path or (path and shape == _EMPTY_OBJECT):
+        path, value, in_list = pending.pop()
+        if in_list and len(path) > MAX_TYPED_DEPTH:
+            yield path[: path.index(ELEMENT) + 1], Kind.UNTYPED
+        elif type(value) is dict:
+            pending += [((*path, key), member, in_list) for key, member in value.items()]
+            if in_list or (path and not value):
                 yield path, Kind.OBJECT
-        elif isinstance(shape, frozenset):
-            pending += [((*path, ELEMENT), element) for element in shape]
+        elif type(value) is list:
+            pending += [((*path, ELEMENT), element, True) for element in value]
             yield path, Kind.LIST
         else:
-            yield path, shape
+            yield path, _shape(value)
 
 
 def _values(bodies: pa.Array) -> pa.Array:
     pointer = cache(to_pointer)
-    entries = [
-        [
+
+    def entries(records: list[dict], verdict: str) -> list[tuple]:
+        if verdict == UNREADABLE:
+            return [(0, UNREADABLE_FIELD, 0, UNREADABLE, None, None, None)]
+        return [
             (record_no, pointer(path), len(path), *_describe(value))
             for record_no, record in enumerate(records, start=1)
             for path, value in _fields(record)
         ]
-        for records in _decode(bodies)
-    ]
-    return pa.array(entries, _VALUES)
+
+    return pa.array([entries(*decode_records(body)) for body in bodies.to_pylist()], _VALUES)
 
 
 def _fields(record: dict) -> Iterator[tuple[KeyPath, object]]:
@@ -159,7 +191,7 @@ def _fields(record: dict) -> Iterator[tuple[KeyPath, object]]:
 def _describe(value: object) -> tuple[str, str | None, float | None, int | None]:
     match value:
         case str():
-            return "text", value.encode(errors="replace").decode(), None, None
+            return "text", storable(value), None, None
         case None:
             return "null", None, None, None
         case bool():
@@ -170,19 +202,3 @@ def _describe(value: object) -> tuple[str, str | None, float | None, int | None]
         return "number", None, float(value), None
     except OverflowError:
         return "number", None, math.inf if value > 0 else -math.inf, None
-
-
-def _decode(bodies: pa.Array) -> Iterator[list[dict]]:
-    """The records of each body; none for a body that is malformed, empty or not records."""
-    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
-    for body in bodies.to_pylist():
-        try:
-            value = decoder.decode(body or "")
-        except (ValueError, RecursionError):
-            value = None
-        records = value if type(value) is list else [value]
-        yield records if value and all(type(record) is dict for record in records) else []
-
-
-def _refuse_constant(word: str) -> None:
-    raise ValueError(f"{word} is not JSON")

@@ -1,20 +1,20 @@
-"""The landed schema of a table, inferred from the profiles of its payloads."""
+"""The landed schemas of any number of tables, inferred from the profiles of their payloads."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.errors import InvalidBatchError
 from landfall.functions.kinds import ELEMENT, MAX_DECIMAL_DIGITS, KeyPath, Kind, from_pointer
-from landfall.functions.names import column_name
+from landfall.functions.payloads import MAX_KEY_LENGTH
 from landfall.operators.records import RecordLayout, SourceField
 
-MAX_FIELDS = 10_000
+# The keys in a list with more positions than this are data, not a schema. It lands as JSON text.
+MAX_TYPED_POSITIONS = 1000
 
 # The first entry that covers all of a column's kinds gives its type. None of them loses a digit.
 _SCALAR_TYPES = (
@@ -23,42 +23,75 @@ _SCALAR_TYPES = (
     (Kind.BIGINT, T.LongType()),
     (Kind.SMALL_INTEGER | Kind.FRACTION, T.DoubleType()),
     (Kind.BIGINT | Kind.DECIMAL_INTEGER, T.DecimalType(MAX_DECIMAL_DIGITS, 0)),
-    (Kind.INTEGER, T.StringType()),
 )
 
 
-def infer_layout(
-    profiled: DataFrame, pinned: T.StructType | None = None, max_fields: int = MAX_FIELDS
-) -> RecordLayout:
-    """The union of the fields in the ``profile`` column of one table's accepted payloads.
+def infer_layouts(
+    profiled: DataFrame, pinned: Mapping[str, T.StructType] | None = None
+) -> dict[str, RecordLayout]:
+    """Per ``table_name``, the union of the fields in the ``profile`` of its accepted payloads.
 
-    Every payload counts; nothing is sampled. Top-level values come first, then nested ones, each
-    in key order. A parent that is null in some records gets no column of its own. ``pinned``
-    names flat columns that always land, with that type, whatever a day's payloads look like.
+    Every payload counts; nothing is sampled, and all tables share one aggregation. Top-level
+    values come first, then nested ones, each in key order. A parent that is null in some records
+    gets no column of its own. ``pinned`` names, per table, flat columns that always land, with
+    that type, whatever a day's payloads look like.
     """
-    kinds = _kinds_by_position(profiled, max_fields)
-    values = {path for path, found in kinds.items() if ELEMENT not in path and found != Kind.OBJECT}
+    fields = defaultdict(list)
+    for row in _field_shapes(profiled).collect():
+        fields[row.table_name].append(row)
+    return {table: _layout(rows, (pinned or {}).get(table, ())) for table, rows in fields.items()}
+
+
+def _field_shapes(profiled: DataFrame) -> DataFrame:
+    """A row per table and field, with the kinds at the field itself and at its lists' positions."""
+    field = ["table_name", "field_path"]
+    found = profiled.select("table_name", F.inline(F.concat("profile.fields", "profile.structure")))
+    own_path = F.substring_index("field_path", "/~*", 1)
+    return (
+        found.groupBy(field)
+        .agg(F.bit_or("kinds").alias("kinds"), F.collect_set("column_name").alias("names"))
+        .withColumns({"field_path": own_path, "position": F.col("field_path")})
+        # The field itself sorts first. One position too many shows that a list is too wide.
+        .withColumn("number", F.row_number().over(Window.partitionBy(field).orderBy("position")))
+        .where(F.col("number") <= MAX_TYPED_POSITIONS)
+        .groupBy(field)
+        .agg(
+            F.max(F.get("names", 0)).alias("name"),
+            F.collect_list(F.struct("position", "kinds")).alias("positions"),
+        )
+    )
+
+
+def _layout(rows: Sequence[Row], pinned: Iterable[T.StructField]) -> RecordLayout:
+    by_path = {from_pointer(row.field_path): row for row in rows}
+    kinds = {path: dict(row.positions)[row.field_path] for path, row in by_path.items()}
+    values = {path for path, found in kinds.items() if found != Kind.OBJECT}
     fields = values - {path for path in _parents(values) if _is_never_filled(kinds.get(path, 0))}
     objects = _parents(kinds) | {path for path, found in kinds.items() if found & Kind.OBJECT}
+    names = {path: by_path[path].name for path in fields}
 
     shapes = defaultdict(lambda: defaultdict(int))
-    for path, found in kinds.items():
-        depth = path.index(ELEMENT) if ELEMENT in path else len(path)
-        field, inside = path[:depth], path[depth:]
-        if field in fields:
-            shapes[column_name(field)][inside] |= found if inside else found & ~Kind.OBJECT
-    types = {name: _type_at(shape, ()) for name, shape in shapes.items()}
+    for path, name in names.items():
+        for position, found in by_path[path].positions:
+            inside = from_pointer(position)[len(path) :]
+            shapes[name][inside] |= found if inside else found & ~Kind.OBJECT
+    types = {
+        name: _type_at(shape, ()) if len(shape) < MAX_TYPED_POSITIONS else None
+        for name, shape in shapes.items()
+    }
 
     # Only a pinned type that the data does not already have needs checking value by value.
-    wishes = {c.name: c.dataType for c in pinned or () if types.get(c.name) != c.dataType}
-    fields |= {(name,) for name in wishes if name not in types}
+    wishes = {c.name: c.dataType for c in pinned if types.get(c.name) != c.dataType}
+    names |= {(name,): name for name in wishes if name not in types}
     types |= wishes
 
     def source(keys: KeyPath) -> SourceField:
-        name = column_name(keys)
-        return SourceField(keys, types[name], declared=name in wishes, or_object=keys in objects)
+        name = names[keys]
+        return SourceField(keys, name, types[name], name in wishes, or_object=keys in objects)
 
-    return RecordLayout([source(keys) for keys in sorted(fields, key=lambda k: (len(k) > 1, k))])
+    longest = max(len(position.encode()) for row in rows for position, _ in row.positions)
+    in_order = sorted(names, key=lambda keys: (len(keys) > 1, keys))
+    return RecordLayout(list(map(source, in_order)), has_long_keys=longest > MAX_KEY_LENGTH)
 
 
 def _parents(paths: Iterable[KeyPath]) -> set[KeyPath]:
@@ -69,17 +102,6 @@ def _is_never_filled(kinds: int) -> bool:
     return not kinds & ~(Kind.NULL | Kind.OBJECT)
 
 
-def _kinds_by_position(profiled: DataFrame, max_fields: int) -> dict[KeyPath, int]:
-    found = profiled.select(F.inline(F.concat("profile.fields", "profile.structure")))
-    positions = found.groupBy("field_path").agg(F.bit_or("kinds"))
-    rows = positions.take(max_fields + 1)
-    if len(rows) > max_fields:
-        raise InvalidBatchError(
-            f"More than {max_fields} fields: these keys are data, so use flatten_json_fields"
-        )
-    return {from_pointer(pointer): kinds for pointer, kinds in rows}
-
-
 def _type_at(shape: Mapping[KeyPath, int], position: KeyPath) -> T.DataType | None:
     """The type of the values at a position of one column; None if Parquet has none for them."""
     kinds = shape.get(position, 0) & ~Kind.NULL

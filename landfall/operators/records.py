@@ -1,27 +1,42 @@
-"""From a column of JSON payloads to records, entirely in the JVM and without a shuffle."""
+"""From a column of JSON payloads to records, without a shuffle.
+
+Typed columns are parsed by ``from_json``. Python reads only what that would alter or cannot reach:
+a record's text as sent, values of several kinds, and fields of extreme depth or key length.
+"""
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.functions.decoding import decode_records, records_with_text
+from landfall.functions.kinds import MAX_TYPED_DEPTH
+from landfall.functions.mixed import canonical_text, mixed_field
 from landfall.functions.names import column_name, require_usable_names
-from landfall.functions.payloads import (
-    STRICT_JSON,
-    holds_records,
-    is_empty_payload,
-    record_list,
-    why_no_records,
-)
+from landfall.functions.payloads import STRICT_JSON, holds_records, why_no_records
+from landfall.functions.values import arrow_function
 from landfall.operators.flatten import leaves
 
-_READS_AS_JSON = r'\A(["\[]|(true|false|-?[0-9][0-9.eE+-]*)\z)'
+_RECORD = pa.struct({"record_json": pa.string(), "key_count": pa.int32(), "id": pa.int64()})
+_SPLIT = pa.struct({"verdict": pa.string(), "records": pa.list_(_RECORD)})
+
+
+def split_payloads(payloads: DataFrame) -> DataFrame:
+    """Judge and split each ``body`` in one pass, adding ``verdict`` and the list ``records``.
+
+    The verdict is ok, empty, not_records, malformed or unreadable. A record has its text exactly
+    as sent in ``record_json``, its ``key_count``, and its ``id`` if that is a 64-bit integer.
+    """
+    split = payloads.withColumn("_split", arrow_function(_split_bodies, _SPLIT)("body"))
+    return split.withColumns({name: F.col("_split")[name] for name in _SPLIT.names}).drop("_split")
 
 
 def json_records(
@@ -31,61 +46,65 @@ def json_records(
 
     The record is the text ``record_json`` or, given a ``schema``, that schema's nested columns.
     Empty payloads give no row. Neither do erroneous ones, unless ``strict`` makes them fail the
-    job; :func:`payloads_without_records` reports both.
+    job; :func:`split_payloads` reports both.
     """
-    body = F.col("body")
-    record_type = T.StringType() if schema is None else _as_struct(schema)
-    records = F.when(holds_records(body), record_list(body, record_type))
+    texts, verdict = F.col("records.record_json"), F.col("verdict")
     if strict:
         others = F.to_json(F.struct(*payloads.drop("body").columns))
-        problem = F.concat(F.lit("Payload is "), why_no_records(body), F.lit(": "), others)
-        records = records.when(is_empty_payload(body), None).otherwise(F.raise_error(problem))
-    split = _numbered(payloads, F.posexplode(records), "record_json").drop("body")
-    return split if schema is None else split.select("*", "record_json.*").drop("record_json")
-
-
-def payloads_without_records(payloads: DataFrame) -> DataFrame:
-    """The payloads that give no record, with ``verdict`` empty, not_records or malformed."""
-    body = F.col("body")
-    return payloads.where(~holds_records(body)).withColumn("verdict", why_no_records(body))
+        problem = F.concat(F.lit("Payload is "), verdict, F.lit(": "), others)
+        texts = F.when(verdict.isin("ok", "empty"), texts).otherwise(F.raise_error(problem))
+    split = _numbered(split_payloads(payloads), F.posexplode(texts), "record_json")
+    split = split.drop("body", *_SPLIT.names)
+    if schema is None:
+        return split
+    typed = F.from_json("record_json", _as_struct(schema), STRICT_JSON)
+    return split.withColumn("record_json", typed).select("*", "record_json.*").drop("record_json")
 
 
 @dataclass(frozen=True)
 class SourceField:
-    """Where a value lies in a record, and the type that it lands as.
+    """Where a value lies in a record, and the column and type that it lands as.
 
-    A ``data_type`` of None stands for values of several kinds, which land as text. A
+    A ``data_type`` of None stands for values of several kinds, which land in a mixed column. A
     ``declared`` type is a wish rather than a finding: values of another JSON type become null.
     ``or_object`` says that some records hold an object here, which is not a value of this field.
     """
 
     keys: tuple[str, ...]
+    name: str
     data_type: T.DataType | None
     declared: bool = False
     or_object: bool = False
 
+    @property
+    def column(self) -> T.StructField:
+        if self.data_type is None:
+            return mixed_field(self.name)
+        return T.StructField(self.name, self.data_type)
+
 
 @dataclass
 class _Node:
-    """A position in the record: a field, a parent of other positions, or both."""
+    """A position in the record: a field, or a parent of other positions."""
 
     source: SourceField | None = None
     children: dict[str, _Node] = field(default_factory=lambda: defaultdict(_Node))
 
+    @classmethod
+    def tree(cls, sources: Sequence[SourceField]) -> _Node:
+        root = cls()
+        for source in sources:
+            reduce(lambda node, key: node.children[key], source.keys, root).source = source
+        return root
+
     @property
     def is_variant(self) -> bool:
         """Whether each value's own JSON type has to be looked at, since ``from_json`` coerces."""
-        if self.source is None:
-            return False
-        if self.children or self.source.or_object or self.source.data_type is None:
-            return True
-        return self.source.declared and _coerces(self.source.data_type)
+        return bool(self.source) and self.source.declared and _coerces(self.source.data_type)
 
     def parsed_type(self, numbered: bool = False) -> T.DataType:
-        if self.is_variant:
-            return T.VariantType()
         if self.source:
-            return self.source.data_type
+            return T.VariantType() if self.is_variant else self.source.column.dataType
         return T.StructType(
             [
                 T.StructField(f"_{index}" if numbered else key, child.parsed_type(numbered))
@@ -93,42 +112,73 @@ class _Node:
             ]
         )
 
+    def parse(self, body: Column, options: dict[str, str]) -> Column:
+        """Keys become their positions, since Spark cannot tell ``Total`` from ``total``."""
+        records = F.from_json(body, T.ArrayType(self.parsed_type()), options)
+        return records.cast(T.ArrayType(self.parsed_type(numbered=True)))
+
+    def read(self, value: Column) -> Iterator[tuple[str, Column]]:
+        if self.source:
+            yield self.source.name, _from_variant(value, self.source) if self.is_variant else value
+        for index, child in enumerate(self.children.values()):
+            yield from child.read(value[f"_{index}"])
+
 
 class RecordLayout:
     """How the fields of a table's records map to flat columns with clean names."""
 
-    def __init__(self, sources: Sequence[SourceField]) -> None:
-        types = {column_name(each.keys): each.data_type or T.StringType() for each in sources}
-        self.schema = T.StructType([T.StructField(*column) for column in types.items()])
-        self._root = _Node()
-        for source in sources:
-            reduce(lambda node, key: node.children[key], source.keys, self._root).source = source
+    def __init__(self, sources: Sequence[SourceField], has_long_keys: bool = False) -> None:
+        """``has_long_keys`` says that Spark's parser would give up on some of the bodies."""
+        self.signature = tuple(sources), has_long_keys
+        self.schema = T.StructType(list({each.name: each.column for each in sources}.values()))
+        # A struct cannot hold a position that is a value in one record and a parent in another.
+        two_faced = {each.keys for each in sources if each.or_object}
+
+        def is_regular(source: SourceField) -> bool:
+            keys = source.keys
+            if has_long_keys or source.data_type is None or len(keys) > MAX_TYPED_DEPTH:
+                return False
+            return two_faced.isdisjoint(keys[:depth] for depth in range(1, len(keys) + 1))
+
+        self._regular = _Node.tree([each for each in sources if is_regular(each)])
+        self._irregular = [each for each in sources if not is_regular(each)]
+        self._extracted = _Node.tree(
+            [replace(each, keys=(str(number),)) for number, each in enumerate(self._irregular)]
+        )
 
     @classmethod
     def declared(cls, schema: T.StructType | str) -> RecordLayout:
         """The layout of a nested schema whose names are the exact JSON keys."""
         fields = leaves(_as_struct(schema).toNullable())
         require_usable_names((column_name(keys), keys) for keys, _ in fields)
-        return cls([SourceField(keys, data_type, declared=True) for keys, data_type in fields])
+        return cls([SourceField(keys, column_name(keys), kind, True) for keys, kind in fields])
 
     def parse(self, body: Column) -> Column:
-        """The list of a payload's records, in the form that :meth:`flatten` takes.
-
-        Keys are replaced by their positions, since Spark cannot tell ``Total`` from ``total``.
-        """
-        records = F.from_json(body, T.ArrayType(self._root.parsed_type()), STRICT_JSON)
-        return records.cast(T.ArrayType(self._root.parsed_type(numbered=True)))
+        """The list of a payload's records, in the form that :meth:`flatten` takes."""
+        records, sources = self._regular.parse(body, STRICT_JSON), self._irregular
+        if not sources:
+            return records
+        extract = arrow_function(lambda bodies: _extract(bodies, sources), pa.string())
+        with_infinity = STRICT_JSON | {"allowNonNumericNumbers": "true"}
+        rest = self._extracted.parse(extract(body), with_infinity)
+        regular = [records.alias("regular")] if self._regular.children else []
+        return F.arrays_zip(*regular, rest.alias("extracted"))
 
     def flatten(self, record: Column) -> Column:
         """A parsed record as a struct of :attr:`schema`.
 
         Payloads may spell one column's key in different ways; each uses only one of them.
         """
+        values = [*self._regular.read(record["regular"] if self._irregular else record)]
         spellings = {name: [] for name in self.schema.names}
-        for source, value in _read(self._root, record, is_variant=False):
-            spellings[column_name(source.keys)].append(value)
+        for name, value in [*values, *self._extracted.read(record["extracted"])]:
+            spellings[name].append(value)
         return F.struct(*(F.coalesce(*values) for values in spellings.values())).cast(self.schema)
 
+    def columns(self, record: Column) -> list[Column]:
+        """The columns of a flattened record, the mixed ones marked as such."""
+        return [record[each.name].alias(each.name, metadata=each.metadata) for each in self.schema]
+
 
 def flat_schema(schema: T.StructType | str) -> T.StructType:
     """The columns that records of a nested schema land in."""
@@ -137,8 +187,7 @@ def flat_schema(schema: T.StructType | str) -> T.StructType:
 
 def flat_records(payloads: DataFrame, layout: RecordLayout) -> DataFrame:
     """Replace ``body``, known to hold records, by ``record_no`` and the flat struct ``record``."""
-    unreadable = F.raise_error("An accepted payload exceeds the limits of Spark's JSON parser")
-    parsed = F.coalesce(layout.parse(F.col("body")), unreadable)
+    parsed = _required(layout.parse(F.col("body")))
     records = _numbered(payloads, F.posexplode(parsed), "record").drop("body")
     return records.withColumn("record", layout.flatten(F.col("record")))
 
@@ -169,6 +218,10 @@ def judged_records(payloads: DataFrame, layout: RecordLayout) -> DataFrame:
     return _numbered(judged, F.posexplode_outer(F.when(accepted, parsed)), "record").drop("parsed")
 
 
+def _required(parsed: Column) -> Column:
+    return F.coalesce(parsed, F.raise_error("Spark's JSON parser failed on an accepted payload"))
+
+
 def _as_struct(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -178,32 +231,46 @@ def _numbered(payloads: DataFrame, exploded: Column, name: str) -> DataFrame:
     return rows.withColumn("record_no", F.col("record_no") + 1)
 
 
-def _read(node: _Node, value: Column, is_variant: bool) -> Iterator[tuple[SourceField, Column]]:
-    is_variant = is_variant or node.is_variant
-    members = value.try_cast("map<string, variant>") if is_variant else None
-    if node.source:
-        plain = F.when(members.isNull(), value) if node.source.or_object else value
-        yield node.source, _from_variant(plain, node.source) if is_variant else value
-    for index, (key, child) in enumerate(node.children.items()):
-        inner = F.try_element_at(members, F.lit(key)) if is_variant else value[f"_{index}"]
-        yield from _read(child, inner, is_variant)
+def _split_bodies(bodies: pa.Array) -> pa.Array:
+    def described(record: dict, text: str) -> tuple[str, int, int | None]:
+        key = record.get("id")
+        return text, len(record), key if type(key) is int and -(2**63) <= key < 2**63 else None
 
+    def split(body: str) -> tuple[str, list[tuple]]:
+        try:
+            return "ok", [described(*found) for found in records_with_text(body)]
+        except (ValueError, RecursionError):
+            return decode_records(body)[1], []
 
-def _from_variant(value: Column, source: SourceField) -> Column:
-    if source.data_type is None:
-        return _unambiguous_text(value)
-    converted = value.try_cast(source.data_type)
-    if not source.declared:
-        return converted
-    fits = F.schema_of_variant(value).rlike(rf"\A({_variant_types(source.data_type)})\z")
-    return F.when(fits, converted)
+    distinct = bodies.fill_null("").dictionary_encode()
+    return pa.array(map(split, distinct.dictionary.to_pylist()), _SPLIT).take(distinct.indices)
 
 
-def _unambiguous_text(value: Column) -> Column:
-    """Any value as text. Text is quoted only where it could pass for a value of another kind."""
-    text = value.try_cast("string")
-    ambiguous = (F.schema_of_variant(value) == "STRING") & text.rlike(_READS_AS_JSON)
-    return F.when(ambiguous, F.to_json(value)).otherwise(text)
+def _extract(bodies: pa.Array, sources: Sequence[SourceField]) -> pa.Array:
+    """Each body as a JSON list of flat records that hold just these fields, keyed by number."""
+
+    def value_of(value: object, source: SourceField) -> object:
+        for key in source.keys:
+            if type(value) is not dict:
+                return None
+            value = value.get(key)
+        if type(value) is dict:
+            return None
+        return canonical_text(value) if source.data_type is None else value
+
+    def extracted(body: str) -> str:
+        records, _ = decode_records(body)
+        flat = [dict(enumerate(value_of(each, source) for source in sources)) for each in records]
+        return json.dumps(flat, default=float)
+
+    distinct = bodies.fill_null("").dictionary_encode()
+    texts = pa.array(map(extracted, distinct.dictionary.to_pylist()), pa.string())
+    return texts.take(distinct.indices)
+
+
+def _from_variant(value: Column, source: SourceField) -> Column:
+    fits = F.schema_of_variant(value).rlike(rf"\A({_variant_types(source.data_type)})\z")
+    return F.when(fits, value.try_cast(source.data_type))
 
 
 def _coerces(data_type: T.DataType) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -18,18 +18,25 @@ INGESTION_DATE = "ingestion_date"
 _MAX_GROUPING_COLUMNS = 200
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, counted: Observation | None = None) -> DataFrame:
     """Drop rows that equal another in every column; nulls equal nulls and NaN equals NaN.
 
     There is no key, so two versions of one entity both stay. Copies collapse inside each task
     before the shuffle, which makes a record that was landed a billion times harmless.
+    ``counted`` receives the numbers of ``rows`` and of ``distinct`` ones when the result is used.
     """
     incomparable = [field.name for field in df.schema if not _comparable(field.dataType)]
     if incomparable:
         raise InvalidBatchError(f"Maps and variants cannot be compared: {incomparable}")
-    if len(df.columns) > _MAX_GROUPING_COLUMNS:
-        return df.select(F.struct("*").alias("row")).distinct().select("row.*")
-    return df.distinct()
+    numbered = df.toDF(*(f"_{number}" for number in range(len(df.columns))))
+    is_wide = len(df.columns) > _MAX_GROUPING_COLUMNS
+    keys = numbered.select(F.struct("*").alias("row")) if is_wide else numbered
+    groups = keys.groupBy(keys.columns).count()
+    if counted is not None:
+        # Observed after the shuffle, where a recomputed task cannot count twice.
+        counts = F.sum("count").alias("rows"), F.count("*").alias("distinct")
+        groups = groups.observe(counted, *counts)
+    return (groups.select("row.*") if is_wide else groups.drop("count")).toDF(*df.columns)
 
 
 def with_ingestion_date(df: DataFrame, run_date: date | str | None) -> DataFrame:
@@ -38,9 +45,11 @@ def with_ingestion_date(df: DataFrame, run_date: date | str | None) -> DataFrame
     return df.withColumn(INGESTION_DATE, F.lit(resolve_run_date(run_date)))
 
 
-def bronze_snapshot(raw: DataFrame, run_date: date | str | None) -> DataFrame:
+def bronze_snapshot(
+    raw: DataFrame, run_date: date | str | None, counted: Observation | None = None
+) -> DataFrame:
     """One day's distinct records, stamped with that day."""
-    return with_ingestion_date(distinct_rows(raw), run_date)
+    return with_ingestion_date(distinct_rows(raw, counted), run_date)
 
 
 def bronze_snapshots(raw: DataFrame, day_column: str) -> DataFrame:

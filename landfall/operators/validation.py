@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.errors import InvalidBatchError
-from landfall.functions.payloads import why_no_records
 from landfall.operators.discovery import payload_profile
 from landfall.operators.snapshot import INGESTION_DATE
 
@@ -28,28 +27,29 @@ def validate_columns(names: Sequence[str]) -> None:
         raise InvalidBatchError(f"Column names must not contain dots: {dotted}")
 
 
-def judge_payloads(payloads: DataFrame) -> DataFrame:
+def judge_payloads(payloads: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Add each payload's ``profile`` and ``verdict``, row by row and without a shuffle.
 
-    The verdict is the first that applies: the fetch's own ``failure``; ``malformed``, ``empty``
-    or ``not_records``; ``no_columns``; ``empty_name``; ``name_clash`` for two fields of the
-    payload with one column name; ``reserved_name`` for ``ingestion_date``; else ``ok``.
+    The verdict is the first that applies: the fetch's own ``failure``; ``malformed``,
+    ``unreadable``, ``empty`` or ``not_records``; ``no_columns``; ``empty_name``; ``name_clash``
+    for two fields of the payload with one column name; ``reserved_name`` for ``ingestion_date``;
+    else ``ok``.
     """
     body, failure = F.col("body"), F.col("failure")
     names = F.col("profile.fields.column_name")
     verdict = (
         F.when(failure.isNotNull(), failure)
-        .when(F.col("profile.records") == 0, why_no_records(body))
+        .when(F.col("profile.records") == 0, F.col("profile.verdict"))
         .when(F.size(names) == 0, "no_columns")
         .when(F.array_contains(names, ""), "empty_name")
         .when(F.size(F.array_distinct(names)) < F.size(names), "name_clash")
         .when(F.array_contains(names, INGESTION_DATE), "reserved_name")
         .otherwise("ok")
     )
-    profile = payload_profile(F.when(failure.isNull(), body))
+    profile = payload_profile(F.when(failure.isNull(), body), renames)
     return payloads.withColumn("profile", profile).withColumn("verdict", verdict)
 
 
-def is_landable() -> Column:
-    """Whether a judged payload may land. A reserved name only stops its promotion."""
-    return F.col("verdict").isin("ok", "reserved_name")
+def is_landable(reject_reserved: bool = False) -> Column:
+    """Whether a judged payload may land. By default a reserved name only stops its promotion."""
+    return F.col("verdict").isin(["ok"] if reject_reserved else ["ok", "reserved_name"])

@@ -7,9 +7,10 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.errors import MissingDayError
-from landfall.functions.dates import LANDING_DATE
+from landfall.functions.dates import ROUTING_DAY
 from landfall.lake import Lake
 from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshots
 from landfall.sinks.catalog import replace_history_days
@@ -22,26 +23,26 @@ DAYS_PER_JOB = 31
 def backfill_history(
     spark: SparkSession, lake: Lake, table: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
-    """Rebuild the history of the landed days from ``first`` through ``last``."""
+    """Rebuild the history of the landed days from ``first`` through ``last``.
+
+    Columns may come and go and change their types between days; no value is lost.
+    """
     days = [day for day in landed_days(spark, lake.zone, table) if first <= day <= last]
     if not days:
         raise MissingDayError(f"{table} has no landed day from {first} through {last}")
     for some_days in batched(days, DAYS_PER_JOB):
-        rebuild_history(read_landed_days(spark, lake.zone, table, some_days), lake, table)
+        landed = read_landed_days(spark, lake.zone, table, some_days, day_column=ROUTING_DAY)
+        replace_history_days(bronze_snapshots(landed, ROUTING_DAY), lake, table, some_days)
     return spark.table(lake.history_table(table))
 
 
-def rebuild_history(landed: DataFrame, lake: Lake, table: str) -> DataFrame:
-    """Replace the days that ``landed`` has records for, in one job; return the whole history."""
-    return replace_history_days(bronze_snapshots(landed, LANDING_DATE), lake, table)
-
-
-def reconcile_history(landed: DataFrame, history: DataFrame, key: str = "id") -> DataFrame:
-    """Per day of either side: ``raw_rows`` landed, ``bronze_rows`` stored and their ``ids``."""
-    raw = landed.groupBy(F.col(LANDING_DATE).alias(INGESTION_DATE)).agg(
-        F.count("*").alias("raw_rows")
-    )
-    bronze = history.groupBy(INGESTION_DATE).agg(
-        F.count("*").alias("bronze_rows"), F.count_distinct(key).alias("ids")
-    )
+def reconcile_history(
+    spark: SparkSession, lake: Lake, table: str, key: str | None = None
+) -> DataFrame:
+    """Per day of either side: ``raw_rows`` landed, ``bronze_rows`` stored, and their ``ids``."""
+    landed = read_landed_days(spark, lake.zone, table, None, StructType(), INGESTION_DATE)
+    raw = landed.groupBy(INGESTION_DATE).agg(F.count("*").alias("raw_rows"))
+    ids = [F.count_distinct(key).alias("ids")] if key else []
+    history = spark.table(lake.history_table(table))
+    bronze = history.groupBy(INGESTION_DATE).agg(F.count("*").alias("bronze_rows"), *ids)
     return raw.join(bronze, INGESTION_DATE, "full").fillna(0)

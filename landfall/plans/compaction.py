@@ -6,9 +6,12 @@ at it keep working, and it can be expired once its readers have moved.
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,11 +23,16 @@ from landfall.execution import run_each
 from landfall.functions.dates import LANDING_DATE
 from landfall.functions.names import exact_column
 from landfall.lake import LandingZone
+from landfall.operators.unify import unified
 from landfall.session import small_frame
 from landfall.sinks.landing import snappy_appender
-from landfall.sources.landing import landed_files, read_landed_day, read_landed_days
-from landfall.storage import Storage
+from landfall.sinks.staged import publish_files
+from landfall.sources.footers import files_by_schema
+from landfall.sources.landing import landed_files, read_landed_days
+from landfall.storage import Storage, escape_glob
 
+# The hidden files in a compacted day folder that list the source files it holds.
+_SOURCES = "_sources"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -34,6 +42,14 @@ class CompactedDay(NamedTuple):
     files_after: int
 
 
+class _Rewrite(NamedTuple):
+    """Some of a day's source files, their rows, and the folder that they were written to."""
+
+    names: list[str]
+    rows: DataFrame
+    pending: str
+
+
 def compact_landing(
     spark: SparkSession,
     source: LandingZone,
@@ -44,26 +60,44 @@ def compact_landing(
 ) -> list[CompactedDay]:
     """Compact the given days, by default all, each with its own columns and without a shuffle.
 
-    A day appears in ``target`` by one rename, and only after its row count has been checked. A
-    restart therefore skips finished days and redoes the others. Compact a day once it is closed:
-    one that has grown since it was compacted is reported as an error.
+    New files are moved into ``target`` only after their row count has been checked, together with
+    a list of the files they came from. So a restart finishes what a stop left undone, and files
+    that arrive after a day was compacted are compacted and added by the next run.
     """
     storage, before = Storage(spark), _folder_sizes(spark, source, table, days)
-
-    def compact(day: date) -> None:
-        rows, folder = read_landed_day(spark, source, table, day), target.day_folder(table, day)
-        if storage.exists(folder):
-            _require_same_count(rows, folder)
-            return
-        pending = storage.new_folder(target.staging_folder(table), f"compacting-{day}").path
-        file_count = max(1, math.ceil(before[day].bytes / file_bytes))
-        snappy_appender(rows.coalesce(file_count)).parquet(pending)
-        _require_same_count(rows, pending)
-        storage.move(pending, folder)
-
-    run_each(spark, compact, sorted(before))
-    after = _folder_sizes(spark, target, table, list(before))
-    return [CompactedDay(day, before[day].files, after[day].files) for day in sorted(before)]
+    staging = target.staging_folder(table)
+
+    def publish(day: date) -> None:
+        """The list of sources marks a checked folder, and leaves it last."""
+        for listed in storage.glob(f"{staging}/compacting-{day}-*/{_SOURCES}-*"):
+            pending, _, name = listed.rpartition("/")
+            publish_files(spark, pending, target.day_folder(table, day), ())
+            storage.move(listed, f"{target.day_folder(table, day)}/{name}")
+
+    def rewrite(day: date) -> _Rewrite | None:
+        publish(day)
+        folder = source.day_folder(table, day)
+        lists = storage.glob(f"{target.day_folder(table, day)}/{_SOURCES}-*")
+        done = {name for each in lists for name in json.loads(storage.read_text(each))}
+        names = sorted(set(storage.data_files(folder)) - done)
+        if not names:
+            return None
+        groups = files_by_schema(spark, [f"{folder}/{name}" for name in names])
+        rows = unified([spark.read.schema(s).parquet(*map(escape_glob, fs)) for s, fs in groups])
+        pending = storage.new_folder(staging, f"compacting-{day}").path
+        size = before[day].bytes * len(names) / before[day].files
+        snappy_appender(rows.coalesce(max(1, math.ceil(size / file_bytes)))).parquet(pending)
+        return _Rewrite(names, rows, pending)
+
+    rewrites = [each for each in run_each(spark, rewrite, sorted(before)) if each]
+    _require_same_counts(spark, rewrites)
+    for each in rewrites:
+        storage.write_text(f"{each.pending}/{_SOURCES}-{uuid.uuid4().hex}", json.dumps(each.names))
+    run_each(spark, publish, sorted(before))
+    return [
+        CompactedDay(day, before[day].files, len(storage.data_files(target.day_folder(table, day))))
+        for day in sorted(before)
+    ]
 
 
 def describe_compaction(
@@ -95,9 +129,17 @@ def _folder_sizes(
     return {row[LANDING_DATE]: row for row in sizes.collect()}
 
 
-def _require_same_count(rows: DataFrame, folder: str) -> None:
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    both = rows.select(F.lit(True).alias("original")).union(written.select(F.lit(False)))
-    expected, found = both.agg(F.count_if("original"), F.count_if(~F.col("original"))).first()
-    if found != expected:
-        raise LandfallError(f"{folder} holds {found} rows, but its source has {expected}")
+def _require_same_counts(spark: SparkSession, rewrites: Sequence[_Rewrite]) -> None:
+    """Compare every rewritten folder with its source files, all in one aggregation."""
+    sides = [
+        rows.select(F.lit(each.pending).alias("folder"), F.lit(rows is each.rows).alias("original"))
+        for each in rewrites
+        for rows in (each.rows, spark.read.schema(each.rows.schema).parquet(each.pending))
+    ]
+    if not sides:
+        return
+    counts = F.count_if("original"), F.count_if(~F.col("original"))
+    compared = reduce(DataFrame.union, sides).groupBy("folder").agg(*counts)
+    for folder, expected, found in compared.collect():
+        if found != expected:
+            raise LandfallError(f"{folder} holds {found} rows, but its source has {expected}")

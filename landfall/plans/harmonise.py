@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from landfall.errors import LandfallError
 from landfall.functions.dates import LANDING_DATE
 from landfall.lake import LandingZone
+from landfall.operators.unify import FLOATS, common_schema, unified
 from landfall.sinks.landing import append_day_folders
-from landfall.sources.drifted import read_drifted_landing
-from landfall.sources.landing import landed_days, read_landed_days
+from landfall.sources.landing import landed_days, read_landed_days, scan_landed_days
 from landfall.storage import Storage
 
 
@@ -23,7 +25,12 @@ def harmonise_landing(
     integers: Iterable[str] = (),
     float_flag: str | None = None,
 ) -> DataFrame:
-    """Write the result of :func:`read_drifted_landing` to ``target`` and return the copy.
+    """Copy a table to ``target`` with one type per column, and return the copy.
+
+    A writer built on pandas stores an integer column as doubles whenever a batch has a gap in it.
+    Such a column is bigint again if no value changes by that. Those named in ``integers`` are
+    bigint in any case, and null where a value does not fit. A ``float_flag`` column, if named,
+    marks the rows whose file stored some integer as a float.
 
     The old files are only read. The copy appears by one rename, so a stopped run can be repeated.
     """
@@ -31,7 +38,17 @@ def harmonise_landing(
     if storage.exists(folder):
         raise LandfallError(f"{folder} exists already")
     days = landed_days(spark, source, table)
-    uniform = read_drifted_landing(spark, source, table, days, integers, float_flag)
+    scans = scan_landed_days(spark, source, table, days, LANDING_DATE)
+    schema = common_schema(scans, integers)
+
+    def flagged(scan: DataFrame) -> DataFrame:
+        floats = (field.name for field in scan.schema if isinstance(field.dataType, FLOATS))
+        was_float = any(schema[name].dataType == LongType() for name in floats)
+        return scan.withColumn(float_flag, F.lit(was_float))
+
+    if float_flag:
+        scans, schema = list(map(flagged, scans)), schema.add(float_flag, "boolean")
+    uniform = unified(scans, schema)
     pending = storage.new_folder(target.staging_folder(table), "harmonising").path
     append_day_folders(uniform, pending, LANDING_DATE, days)
     storage.move(pending, folder)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -15,24 +17,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import InvalidBatchError
-from landfall.execution import cached, run_together, with_retries
-from landfall.functions.dates import ROUTING_DAY, resolve_run_date
+from landfall.execution import cached, run_each, run_together, with_retries
+from landfall.functions.dates import DATE_PARTS, ROUTING_DAY, date_parts, resolve_run_date
 from landfall.lake import Lake
-from landfall.operators.inference import infer_layout
+from landfall.operators.inference import infer_layouts
 from landfall.operators.records import RecordLayout, flat_records, judged_records
 from landfall.operators.validation import is_landable, judge_payloads
-from landfall.sinks.landing import land_by_day
+from landfall.sinks.landing import land_by_day, snappy_appender
 from landfall.sinks.quarantine import quarantine_payloads
+from landfall.sinks.staged import publish_files
 from landfall.sources.payloads import PAYLOAD_COLUMNS, ApiSource
 from landfall.sources.transports import HttpTransport, Transport
-from landfall.storage import scratch_folder
+from landfall.storage import Storage, scratch_folder
 
 # Keeps a small table from landing as many tiny files.
 _MIN_BYTES_PER_TASK = 1024 * 1024
+# Partitions staged data by table. A hash, since not every name survives as a partition value.
+_TABLE_HASH = "table hash"
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class IngestRules:
+    """Departures from the usual handling of payloads."""
+
+    reject_reserved: bool = False
+    """Quarantine a payload with a column named ``ingestion_date``, which would block its day."""
+    renames: Mapping[str, str] = field(default_factory=dict)
+    """Column names for top-level fields, by their exact key."""
+    origin_column: str | None = None
+    """A column in which each record lands with the origin of its payload."""
+
+
 class LandedDay(NamedTuple):
     """What one run added to one day folder."""
 
@@ -65,31 +82,45 @@ def ingest(
     lake: Lake,
     pinned: Mapping[str, StructType] | None = None,
     retries: int = 0,
+    rules: IngestRules = IngestRules(),
 ) -> IngestReport:
     """Land payloads of any tables and days, inferring each table's schema.
 
-    The payloads are computed once, judged, and staged by table in the shared folder. So nothing
-    is fetched twice, inference and landing see the same data, and each table's job reads only
-    its own share. One table's failure does not stop the others. ``pinned`` gives, per table, the
-    flat columns whose type must not follow the data.
+    The payloads are judged once and staged by table in the shared folder, so inference and landing
+    see the same data. One aggregation infers all schemas, and tables with equal schemas land in one
+    job. One table's failure does not stop the others. ``pinned`` gives, per table, the flat columns
+    whose type must not follow the data. A ``sent_body`` is quarantined in place of its ``body``.
     """
-    spark = payloads.sparkSession
+    spark, accepted = payloads.sparkSession, is_landable(rules.reject_reserved)
     with scratch_folder(spark, "payloads") as folder:
-        staged = with_retries(partial(_stage, payloads, folder), retries)
-        totals = _totals(staged, lake, is_new_payload=F.lit(True), rows=F.col("profile.records"))
-        failures = {}
-
-        def land(table: str) -> None:
-            step = partial(_land_staged, staged, lake, totals[table], (pinned or {}).get(table))
+        staged = with_retries(partial(_stage, payloads, folder, rules), retries)
+        refused = staged.where(~accepted).withColumn("body", F.coalesce("sent_body", "body"))
+        steps = (
+            partial(_totals, staged, lake, accepted, F.lit(True), rows=F.col("profile.records")),
+            partial(infer_layouts, staged.where(accepted), pinned),
+            partial(quarantine_payloads, refused, lake),
+        )
+        retried = (partial(with_retries, step, retries) for step in steps)
+        totals, layouts, rejected = run_together(spark, *retried)
+        alike, failures = defaultdict(list), {}
+        for table, layout in sorted(layouts.items()):
+            # A shared write is partitioned by year, month and day, and would swallow such columns.
+            can_share = set(layout.schema.names).isdisjoint(DATE_PARTS)
+            alike[layout.signature if can_share else table].append(table)
+
+        def land(tables: list[str]) -> None:
+            days = [day for table in tables for day in totals[table]]
+            step = partial(_land, staged.where(accepted), lake, days, layouts[tables[0]], rules)
             try:
-                with_retries(step, retries)
+                failures.update(with_retries(partial(step, retries), retries))
             except Exception as error:
-                log.exception("Landing %r failed", table)
-                failures[table] = error
+                log.exception("Landing %r failed", tables)
+                if len(tables) == 1:
+                    failures[tables[0]] = error
+                else:
+                    run_each(spark, land, [[table] for table in tables])
 
-        reject = partial(quarantine_payloads, staged.where(~is_landable()), lake)
-        landings = (partial(land, table) for table in totals if totals[table])
-        rejected, *_ = run_together(spark, partial(with_retries, reject, retries), *landings)
+        run_each(spark, land, alike.values())
     return _report(totals, rejected, failures)
 
 
@@ -101,9 +132,10 @@ def ingest_declared(
     This skips inference, parses each payload in one pass and never leaves the JVM.
     """
     own = _prepared(payloads.where(F.col("table_name") == table))
-    with cached(judged_records(own, RecordLayout.declared(schema))) as judged:
-        totals = _totals(judged, lake, is_new_payload=F.col("record_no") == 1, rows=F.lit(1))
-        records = routed_records(judged.where(is_landable()))
+    layout = RecordLayout.declared(schema)
+    with cached(judged_records(own, layout)) as judged:
+        totals = _totals(judged, lake, is_landable(), F.col("record_no") == 1, rows=F.lit(1))
+        records = routed_records(judged.where(is_landable()), layout)
         days = [total.day for total in totals.get(table, ())]
         land_by_day(records, lake.zone, table, ROUTING_DAY, days)
         return _report(totals, quarantine_payloads(judged.where(~is_landable()), lake), {})
@@ -132,30 +164,32 @@ def ingest_resource(
     return report.landed[0].location
 
 
-def routed_records(records: DataFrame, *kept: str) -> DataFrame:
+def routed_records(records: DataFrame, layout: RecordLayout, *kept: Column | str) -> DataFrame:
     """The columns of each ``record`` after any ``kept`` ones, with the day to land them for."""
-    return records.select(*kept, "record.*", F.col("run_date").alias(ROUTING_DAY))
+    day = F.col("run_date").alias(ROUTING_DAY)
+    return records.select(*kept, *layout.columns(F.col("record")), day)
 
 
-def _prepared(payloads: DataFrame) -> DataFrame:
+def _prepared(payloads: DataFrame, *kept: Column) -> DataFrame:
     """Measure the payloads, and fail those that have no table or no day to land in."""
     bad_date = F.when(F.col("run_date").isNull(), "bad_date")
     bad_path = F.when(F.coalesce("table_name", F.lit("")) == "", "bad_path")
-    return payloads.select(*PAYLOAD_COLUMNS).withColumns(
+    return payloads.select(*PAYLOAD_COLUMNS, *kept).withColumns(
         {"failure": F.coalesce("failure", bad_date, bad_path), "bytes": F.octet_length("body")}
     )
 
 
-def _stage(payloads: DataFrame, folder: str) -> DataFrame:
-    """Partitioned by a hash, because not every table name survives as a partition value."""
-    judged = judge_payloads(_prepared(payloads)).withColumn("table_hash", F.xxhash64("table_name"))
-    ordered = judged.sortWithinPartitions("table_hash", "run_date")
-    ordered.write.mode("overwrite").partitionBy("table_hash").parquet(folder)
+def _stage(payloads: DataFrame, folder: str, rules: IngestRules) -> DataFrame:
+    sent = F.nullif("sent_body", "body") if "sent_body" in payloads.columns else F.lit(None)
+    prepared = _prepared(payloads, sent.cast("string").alias("sent_body"))
+    judged = judge_payloads(prepared, rules.renames).withColumn(_TABLE_HASH, F.md5("table_name"))
+    ordered = judged.sortWithinPartitions(_TABLE_HASH, "run_date")
+    ordered.write.mode("overwrite").partitionBy(_TABLE_HASH).parquet(folder)
     return payloads.sparkSession.read.schema(judged.schema).parquet(folder)
 
 
 def _totals(
-    judged: DataFrame, lake: Lake, is_new_payload: Column, rows: Column
+    judged: DataFrame, lake: Lake, accepted: Column, is_new_payload: Column, rows: Column
 ) -> dict[str, list[LandedDay]]:
     """For every table among the payloads, the day folders that have something to land.
 
@@ -165,7 +199,7 @@ def _totals(
     per_folder = (
         judged.where(F.col("table_name") != "")
         .groupBy("table_name", "run_date")
-        .agg(*(F.sum(F.when(is_landable(), measure)) for measure in measures))
+        .agg(*(F.sum(F.when(accepted, measure)) for measure in measures))
     )
     totals = {}
     for table, day, *amounts in per_folder.collect():
@@ -175,15 +209,40 @@ def _totals(
     return totals
 
 
-def _land_staged(
-    staged: DataFrame, lake: Lake, days: Sequence[LandedDay], pinned: StructType | None
-) -> None:
-    table = days[0].table
-    is_own = (F.col("table_hash") == F.xxhash64(F.lit(table))) & (F.col("table_name") == table)
+def _land(
+    accepted: DataFrame,
+    lake: Lake,
+    days: Sequence[LandedDay],
+    layout: RecordLayout,
+    rules: IngestRules,
+    retries: int,
+) -> dict[str, Exception]:
+    """Land the tables of one layout in one job; return those whose files could not be moved in."""
+    spark, first = accepted.sparkSession, days[0].table
+    hashes = {each.table: hashlib.md5(each.table.encode()).hexdigest() for each in days}
     tasks = math.ceil(sum(each.payload_bytes for each in days) / _MIN_BYTES_PER_TASK)
-    accepted = staged.where(is_own & is_landable()).coalesce(tasks)
-    records = flat_records(accepted.select("run_date", "body"), infer_layout(accepted, pinned))
-    land_by_day(routed_records(records), lake.zone, table, ROUTING_DAY, [each.day for each in days])
+    own = accepted.where(F.col(_TABLE_HASH).isin(*hashes.values())).coalesce(tasks)
+    records = flat_records(own.select(_TABLE_HASH, "run_date", "origin", "body"), layout)
+    origin = [F.col("origin").alias(rules.origin_column)] if rules.origin_column else []
+    if len(hashes) == 1:
+        rows = routed_records(records, layout, *origin)
+        land_by_day(rows, lake.zone, first, ROUTING_DAY, [each.day for each in days])
+        return {}
+
+    rows = routed_records(records, layout, _TABLE_HASH, *origin)
+    rows = rows.withColumns(date_parts(F.col(ROUTING_DAY))).drop(ROUTING_DAY)
+    staging, failures = Storage(spark).new_folder(lake.zone.staging_folder(first), "shared"), {}
+    try:
+        snappy_appender(rows).partitionBy(_TABLE_HASH, *DATE_PARTS).parquet(staging.path)
+        for table, key in hashes.items():
+            folders = f"{staging.path}/{_TABLE_HASH}={key}", lake.zone.table_folder(table)
+            try:
+                with_retries(partial(publish_files, spark, *folders, DATE_PARTS), retries)
+            except Exception as error:
+                failures[table] = error
+    finally:
+        staging.remove()
+    return failures
 
 
 def _report(

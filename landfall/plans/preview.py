@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from landfall.errors import InvalidBatchError
 from landfall.execution import checkpointed
 from landfall.functions.dates import resolve_run_date
-from landfall.operators.inference import infer_layout
-from landfall.operators.records import flat_records
+from landfall.operators.inference import infer_layouts
+from landfall.operators.records import RecordLayout, flat_records
 from landfall.operators.validation import is_landable, judge_payloads
 from landfall.sources.payloads import ApiSource
 from landfall.sources.transports import HttpTransport, Transport
@@ -26,7 +26,8 @@ def read_records(payloads: DataFrame) -> DataFrame:
     if example := unusable.select("verdict", "origin").first():
         raise InvalidBatchError(f"Unusable payload ({example.verdict}) from {example.origin}")
     accepted = judged.where(is_landable())
-    return flat_records(accepted.select("body"), infer_layout(accepted)).select("record.*")
+    layout = infer_layouts(accepted.withColumn("table_name", F.lit(""))).get("", RecordLayout([]))
+    return flat_records(accepted.select("body"), layout).select(layout.columns(F.col("record")))
 
 
 def read_resource(

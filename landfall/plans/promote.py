@@ -6,17 +6,16 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.errors import TypeDriftError
-from landfall.functions.dates import ROUTING_DAY, resolve_run_date
+from landfall.functions.dates import resolve_run_date
 from landfall.lake import Lake
 from landfall.operators.snapshot import INGESTION_DATE, bronze_snapshot, rename_reserved_column
-from landfall.sinks.catalog import ensure_namespaces, point_table, replace_snapshot
+from landfall.operators.unify import stored_types, type_name, unified
+from landfall.sinks.catalog import point_raw_table, replace_snapshot
 from landfall.sinks.versioned import VersionedTable
-from landfall.sources.drifted import read_drifted_landing
-from landfall.sources.landing import read_landed_day
+from landfall.sources.landing import scan_landed_day
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +28,19 @@ class TableState(NamedTuple):
     bronze_rows: int = 0
 
 
+class TypeConflict(NamedTuple):
+    """A column that a day's files store under several types, and the type that it gets."""
+
+    column: str
+    stored: list[str]
+    chosen: str
+
+
+class Promotion(NamedTuple):
+    state: TableState
+    conflicts: list[TypeConflict]
+
+
 def register_raw_table(
     spark: SparkSession, lake: Lake, table: str, run_date: date | str | None = None
 ) -> DataFrame:
@@ -36,9 +48,9 @@ def register_raw_table(
 
     A day without files is an error that leaves the table as it was.
     """
-    folder, raw = _locate_day(spark, lake, table, resolve_run_date(run_date))
-    ensure_namespaces(spark, lake)
-    return point_table(spark, lake.raw_table(table), folder, raw.schema)
+    day = resolve_run_date(run_date)
+    folder, raw, _ = _locate_day(spark, lake, table, day)
+    return point_raw_table(spark, lake, table, folder, raw.schema, day)
 
 
 def promote(
@@ -54,12 +66,19 @@ def promote(
     the new snapshot is fully written. Removing the repeats is the job's only shuffle. A source
     column named ``ingestion_date`` is refused, unless ``rename_reserved`` allows renaming it.
     """
-    day = resolve_run_date(run_date)
-    folder, raw = _locate_day(spark, lake, table, day)
-    records = rename_reserved_column(raw) if rename_reserved else raw
-    bronze = replace_snapshot(bronze_snapshot(records, day), lake, table)
-    point_table(spark, lake.raw_table(table), folder, raw.schema)
-    return bronze
+    promote_with_report(spark, lake, table, resolve_run_date(run_date), rename_reserved)
+    return spark.table(lake.bronze_table(table))
+
+
+def promote_with_report(
+    spark: SparkSession, lake: Lake, table: str, day: date, rename_reserved: bool = False
+) -> Promotion:
+    """:func:`promote`, returning the rows counted during its write and any conflicts of types."""
+    folder, raw, conflicts = _locate_day(spark, lake, table, day)
+    records, counted = rename_reserved_column(raw) if rename_reserved else raw, Observation()
+    replace_snapshot(bronze_snapshot(records, day, counted), lake, table)
+    point_raw_table(spark, lake, table, folder, raw.schema, day)
+    return Promotion(TableState(day, counted.get["rows"] or 0, counted.get["distinct"]), conflicts)
 
 
 def table_state(spark: SparkSession, lake: Lake, table: str) -> TableState:
@@ -73,17 +92,23 @@ def table_state(spark: SparkSession, lake: Lake, table: str) -> TableState:
     return TableState(*stamps.agg(F.max(stamp), F.count_if(stamp.isNull()), F.count(stamp)).first())
 
 
-def _locate_day(spark: SparkSession, lake: Lake, table: str, day: date) -> tuple[str, DataFrame]:
-    """The folder that a raw table can point at, and its rows.
+def _locate_day(
+    spark: SparkSession, lake: Lake, table: str, day: date
+) -> tuple[str, DataFrame, list[TypeConflict]]:
+    """The folder that a raw table can point at, its rows, and the day's conflicts of types.
 
     That is the day's own folder, unless the source changed a type between two of the day's
-    landings. No table can span such files, so that day is served from a harmonised copy.
+    landings. No table can span such files, so that day is served from a lossless copy.
     """
-    try:
-        return lake.zone.day_folder(table, day), read_landed_day(spark, lake.zone, table, day)
-    except TypeDriftError as drift:
-        log.warning("%s; using a harmonised copy", drift)
+    scans = scan_landed_day(spark, lake.zone, table, day)
+    rows = unified(scans)
+    conflicts = [
+        TypeConflict(name, list(map(type_name, fields)), type_name(rows.schema[name]))
+        for name, fields in stored_types(scans).items()
+        if len(fields) > 1
+    ]
+    if not conflicts:
+        return lake.zone.day_folder(table, day), rows, conflicts
+    log.warning("The files of %s for %s disagree about types: %s", table, day, conflicts)
     copy = VersionedTable(spark, lake.folder("harmonised", table))
-    dated = read_drifted_landing(spark, lake.zone, table, [day], day_column=ROUTING_DAY)
-    uniform = dated.drop(ROUTING_DAY)
-    return copy.replace(uniform).folder, copy.read(uniform.schema)
+    return copy.replace(rows).folder, copy.read(rows.schema), conflicts

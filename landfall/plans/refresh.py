@@ -16,8 +16,8 @@ from landfall.errors import LandfallError, ReservedColumnError
 from landfall.execution import run_each, with_retries
 from landfall.functions.dates import resolve_run_date
 from landfall.lake import Lake
-from landfall.plans.ingest import IngestReport, ingest
-from landfall.plans.promote import promote, table_state
+from landfall.plans.ingest import IngestReport, IngestRules, ingest
+from landfall.plans.promote import promote_with_report
 from landfall.session import small_frame
 from landfall.sinks.catalog import ensure_namespaces
 from landfall.sources.payloads import PAYLOAD_COLUMNS, Source
@@ -55,12 +55,16 @@ class RefreshReport:
 
     def summary(self) -> DataFrame:
         """The outcomes as a frame with one row per table."""
-        return small_frame(
-            self.ingested.rejected.sparkSession,
-            self.outcomes,
-            "table_name string, run_date date, outcome string, raw_rows bigint, "
-            "bronze_rows bigint, error string",
-        )
+        return outcome_frame(self.ingested.rejected.sparkSession, self.outcomes)
+
+
+def outcome_frame(spark: SparkSession, outcomes: Sequence[TableOutcome]) -> DataFrame:
+    return small_frame(
+        spark,
+        outcomes,
+        "table_name string, run_date date, outcome string, raw_rows bigint, "
+        "bronze_rows bigint, error string",
+    )
 
 
 def refresh(
@@ -71,17 +75,18 @@ def refresh(
     pinned: Mapping[str, StructType] | None = None,
     retries: int = STEP_RETRIES,
     rename_reserved: bool = False,
+    rules: IngestRules = IngestRules(),
 ) -> RefreshReport:
     """Land the sources' payloads for the run date, then promote each table that got records.
 
     A failing step is retried, and a table that fails for good stops no other. To restart after
     a stop, run again for the same date: landing only appends, and bronze absorbs the repeats.
-    ``pinned`` is passed on to :func:`ingest`, and ``rename_reserved`` to :func:`promote`.
+    ``pinned`` and ``rules`` go to :func:`ingest`, and ``rename_reserved`` to :func:`promote`.
     """
     day = resolve_run_date(run_date)
     with_retries(partial(ensure_namespaces, spark, lake), retries)
     payloads = (source.payloads(spark, day).select(*PAYLOAD_COLUMNS) for source in sources)
-    ingested = ingest(reduce(DataFrame.union, payloads), lake, pinned, retries)
+    ingested = ingest(reduce(DataFrame.union, payloads), lake, pinned, retries, rules)
     landed_rows = {landed.table: landed.rows for landed in ingested.landed}
 
     def finish(table: str) -> TableOutcome:
@@ -90,9 +95,9 @@ def refresh(
             return ended("failed", error=str(ingested.failures[table]))
         if table not in landed_rows:
             return ended("empty")
+        step = partial(promote_with_report, spark, lake, table, day, rename_reserved)
         try:
-            with_retries(partial(promote, spark, lake, table, day, rename_reserved), retries)
-            state = with_retries(partial(table_state, spark, lake, table), retries)
+            state = with_retries(step, retries).state
         except ReservedColumnError as error:
             return ended("refused", error=str(error))
         except Exception as error:

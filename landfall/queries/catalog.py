@@ -15,6 +15,7 @@ from landfall.queries import (
     municipalities,
     payloads,
     promotion,
+    recovery,
     streams,
 )
 
@@ -30,4 +31,6 @@ def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str],
     }
 
 
-QUERIES = queries_of(bucket, fetching, payloads, ingestion, promotion, municipalities, streams)
+QUERIES = queries_of(
+    bucket, fetching, payloads, ingestion, promotion, recovery, municipalities, streams
+)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.errors import UnknownHostError
 from landfall.execution import run_each
 from landfall.functions.dates import LANDING_DATE, resolve_run_date
 from landfall.lake import Lake
@@ -16,7 +17,7 @@ from landfall.operators.routing import with_landing_keys
 from landfall.plans.ingest import ingest
 from landfall.plans.manifest import write_manifest
 from landfall.plans.promote import promote, table_state
-from landfall.plans.refresh import STEP_RETRIES, RefreshReport, refresh
+from landfall.plans.refresh import STEP_RETRIES, RefreshReport, TableOutcome, outcome_frame, refresh
 from landfall.queries.tables import (
     NESTED_EXPORT_DATE,
     new_lake,
@@ -79,12 +80,17 @@ def refresh_from_live_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the latest day's requests to the real service and refresh the two bronze tables.
 
     Each table's outcome comes with the number of its requests that failed or were rejected.
+    If the service's address does not resolve, nothing is sent and both tables fail for that reason.
     """
     keyed = with_landing_keys(read_table(spark, data_dir, "api_requests"))
     day = resolve_run_date(keyed.agg(F.max(LANDING_DATE)).first()[0])
     requests = keyed.where(F.col(LANDING_DATE) == day)
-    source = ApiSource(requests, DAILY_TABLES, HttpTransport(unreachable_after=4))
-    report = _daily_run(spark, new_lake(spark), source, day)
+    source = ApiSource(requests, DAILY_TABLES, HttpTransport(check_hosts=True))
+    try:
+        report = _daily_run(spark, new_lake(spark), source, day)
+    except UnknownHostError as error:
+        failed = [TableOutcome(table, day, "failed", error=str(error)) for table in DAILY_TABLES]
+        return outcome_frame(spark, failed).withColumn("rejected", F.lit(0).cast("bigint"))
     rejected = report.ingested.rejected.groupBy("table_name").agg(F.count("*").alias("rejected"))
     return report.summary().join(rejected, "table_name", "left").fillna({"rejected": 0})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.execution import checkpointed
+from landfall.execution import checkpointed, written
 from landfall.operators import records
 from landfall.operators.validation import judge_payloads
 from landfall.queries.tables import new_lake, read_responses
@@ -17,14 +17,19 @@ from landfall.territory.resources import INDICATORS
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every payload into records; empty and erroneous ones go to the quarantine."""
-    payloads = served_payloads(read_responses(spark, data_dir))
-    quarantine_payloads(records.payloads_without_records(payloads), new_lake(spark))
-    return records.json_records(payloads).select(
+    is_ok = F.col("verdict") == "ok"
+    split = written(
+        records.split_payloads(served_payloads(read_responses(spark, data_dir)))
+        .withColumn("body", F.when(~is_ok, F.col("body")))
+        .select("response_id", "table_name", "run_date", "origin", "verdict", "body", "records")
+    )
+    quarantine_payloads(split.where(~is_ok), new_lake(spark))
+    return split.select("response_id", F.posexplode("records")).select(
         "response_id",
-        "record_no",
-        F.size(F.array_distinct(F.json_object_keys("record_json"))).alias("key_count"),
-        F.from_json("record_json", "id bigint")["id"].alias("id"),
-        "record_json",
+        (F.col("pos") + 1).alias("record_no"),
+        "col.key_count",
+        "col.id",
+        "col.record_json",
     )
 
 

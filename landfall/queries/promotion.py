@@ -14,7 +14,7 @@ from landfall.operators.history import LANDING_ORDER, current_rows, dated_record
 from landfall.operators.latest import latest_rows
 from landfall.operators.records import RecordLayout, judged_records
 from landfall.operators.snapshot import bronze_snapshots
-from landfall.plans.backfill import rebuild_history, reconcile_history
+from landfall.plans.backfill import backfill_history, reconcile_history
 from landfall.plans.guard import promote_guarded
 from landfall.plans.promote import promote, table_state
 from landfall.plans.upsert import CurrentTable, merge_into
@@ -33,6 +33,7 @@ from landfall.territory.resources import (
 )
 
 _LAYER_COUNTS = "ingestion_date date, raw_rows bigint, bronze_rows bigint, landed_rows bigint"
+_HISTORY_COUNTS = "ingestion_date date, raw_rows bigint, bronze_rows bigint, ids bigint"
 
 
 def promote_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +67,12 @@ def backfill_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
 
     def backfill(table: str) -> DataFrame:
-        landed = dated_records(read_landed(spark, data_dir, table))
-        latest = landed.where(F.col(LANDING_DATE) == landed.agg(F.max(LANDING_DATE)).scalar())
-        rebuild_history(landed, lake, table)
-        return reconcile_history(landed, rebuild_history(latest, lake, table))
+        days = restore_zone(spark, data_dir, lake, table)
+        if not days:
+            return small_frame(spark, [], _HISTORY_COUNTS)
+        backfill_history(spark, lake, table, days[0], days[-1])
+        backfill_history(spark, lake, table, first=days[-1])
+        return reconcile_history(spark, lake, table, key="id")
 
     return _for_daily_tables(spark, backfill)
 

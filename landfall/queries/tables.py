@@ -14,7 +14,7 @@ from landfall.lake import Lake
 from landfall.operators.history import dated_records
 from landfall.sinks.landing import land_by_day
 from landfall.storage import new_workspace
-from landfall.territory.resources import MUNICIPALITIES, STATES
+from landfall.territory.resources import CENSUS, MUNICIPALITIES, STATES
 
 # A backlog is worked off in batches of this size, so that a stop loses little.
 MICRO_BATCH_BYTES = 256 * 1024**3
@@ -50,6 +50,7 @@ SCHEMAS = {
         {_LANDING}, id bigint, code string, name string, region_id bigint, region_name string
     """,
     "landing_files": "object_key string, size_bytes bigint, created_at timestamp_ntz",
+    "rerun_payloads": "payload_id bigint, run_date date, run_no int, body string",
 }
 
 # The table that holds the export of each resource's landing zone.
@@ -73,6 +74,17 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "api_responses"), "response_id")
 
 
+def read_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bodies of the census, which is fetched several times a day, as payloads."""
+    return spread(read_table(spark, data_dir, "rerun_payloads"), "payload_id").withColumns(
+        {
+            "table_name": F.lit(CENSUS),
+            "origin": F.concat(F.lit("payload "), "payload_id"),
+            "failure": F.lit(None).cast("string"),
+        }
+    )
+
+
 def read_landed(spark: SparkSession, data_dir: str, table: str = MUNICIPALITIES) -> DataFrame:
     return read_table(spark, data_dir, EXPORTS[table])
 

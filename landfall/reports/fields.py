@@ -1,7 +1,8 @@
 """What the source sends: its fields, their types, their column names and their drift.
 
 Each function takes successful payloads with ``table_name`` and ``body``. Bodies are reduced to
-field profiles where they are read, so only per-field summaries are ever shuffled.
+field profiles where they are read, so only per-field summaries are ever shuffled. A payload that is
+too deep to decode shows as the field ``(unreadable)``.
 """
 
 from __future__ import annotations
@@ -155,7 +156,7 @@ def _field_totals(payloads: DataFrame, *groups: str) -> DataFrame:
     )
     return checkpointed(
         payloads.select(*groups, payload_profile("body").alias("profile"))
-        .where(F.col("profile.records") > 0)
+        .where((F.col("profile.records") > 0) | (F.size("profile.fields") > 0))
         .select(*groups, F.inline(F.concat("profile.fields", F.array(record))))
         .groupBy(*groups, "field_path")
         .agg(F.bit_or("kinds").alias("kinds"), F.sum("filled").alias("filled"))

@@ -1,54 +1,63 @@
-"""The lake's tables in the session's catalog. All are external, so they own no files."""
+"""The lake's tables in the session's catalog.
+
+A table's name is a view of one external Parquet table in the namespace ``NAMESPACE_versions``.
+Altering that view is the only step that readers see, so a replacement that stops anywhere leaves
+the old or the new table. The catalog owns no files, and whatever it is told is recorded in storage
+too, from where any later session can restore it.
+"""
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.errors import LandfallError, TypeDriftError
+from landfall.errors import LandfallError
 from landfall.lake import Lake
 from landfall.operators.snapshot import INGESTION_DATE
+from landfall.operators.unify import common_schema, conformed, stored_types, unified
 from landfall.sinks.versioned import Version, VersionedTable
 from landfall.storage import Storage
 
+RAW, BRONZE, HISTORY = "raw", "bronze", "history"
 
-def ensure_namespaces(spark: SparkSession, lake: Lake, *namespaces: str) -> None:
-    """Create the given namespaces, by default raw and bronze, where they are absent."""
-    for namespace in namespaces or (lake.raw_namespace, lake.bronze_namespace):
-        folder = Storage(spark).qualified(lake.folder("namespaces", namespace))
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", args=[folder])
 
+@dataclass(frozen=True)
+class TableDefinition:
+    """All that it takes to register one layer of one table."""
 
-def point_table(
-    spark: SparkSession,
-    name: str,
-    folder: str,
-    schema: StructType,
-    day_folders: dict[str, str] | None = None,
-) -> DataFrame:
-    """Make the qualified ``name`` an external Parquet table over ``folder``, and return it.
+    layer: str
+    table: str
+    name: str
+    folder: str
+    schema_json: str
+    day_folders: dict[str, str] | None = None
+    """Where each ``ingestion_date`` lies, if the table is partitioned by it."""
+    serving_date: str | None = None
 
-    ``day_folders`` partitions the table by ``ingestion_date`` and says where each day lies. The
-    new definition is created under another name first, so one that the catalog refuses leaves the
-    old table in place. No file is copied or removed.
-    """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise LandfallError(f"{name} is not an external table; replacing it could lose its data")
-    pending = f"{name.rpartition('.')[0]}.pending_{uuid.uuid4().hex}"
-    partitioning = "" if day_folders is None else f"PARTITIONED BY ({INGESTION_DATE})"
-    spark.sql(
-        f"CREATE TABLE {pending} ({schema.toNullable().toDDL()}) "
-        f"USING parquet {partitioning} LOCATION ?",
-        args=[Storage(spark).qualified(folder)],
-    )
-    if day_folders:
-        _add_days(spark, pending, day_folders)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
-    return spark.table(name)
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema_json)).toNullable()
+
+
+def ensure_namespaces(spark: SparkSession, lake: Lake) -> None:
+    """Create the raw and bronze namespaces where they are absent."""
+    for namespace in (lake.raw_namespace, lake.bronze_namespace):
+        _ensure_namespace(spark, lake.warehouse, namespace)
+
+
+def point_raw_table(
+    spark: SparkSession, lake: Lake, table: str, folder: str, schema: StructType, day: date
+) -> DataFrame:
+    """Make the raw table show the files in ``folder``, and return it. No file is copied."""
+    name, folder = lake.raw_table(table), Storage(spark).qualified(folder)
+    definition = TableDefinition(RAW, table, name, folder, schema.json(), serving_date=str(day))
+    return _publish(spark, lake, definition)
 
 
 def replace_snapshot(snapshot: DataFrame, lake: Lake, table: str) -> DataFrame:
@@ -57,55 +66,139 @@ def replace_snapshot(snapshot: DataFrame, lake: Lake, table: str) -> DataFrame:
     The rows go to a new folder and the catalog moves only once they are complete, so the old
     table stays readable during the write and after a failed one.
     """
-    spark = snapshot.sparkSession
-    ensure_namespaces(spark, lake)
-    stored = VersionedTable(spark, lake.folder("bronze", table))
-    version = stored.replace(snapshot, [INGESTION_DATE])
-    days = _newest_day_folders(spark, [version])
-    return point_table(spark, lake.bronze_table(table), version.folder, snapshot.schema, days)
+    spark, name = snapshot.sparkSession, lake.bronze_table(table)
+    version = VersionedTable(spark, lake.folder(BRONZE, table)).replace(snapshot, [INGESTION_DATE])
+    folder, days = Storage(spark).qualified(version.folder), day_folders(spark, version)
+    schema, newest = snapshot.schema.json(), max(days, default=None)
+    return _publish(spark, lake, TableDefinition(BRONZE, table, name, folder, schema, days, newest))
 
 
 def read_snapshot(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     """The bronze table straight from its files, for sessions that do not share the catalog."""
-    return VersionedTable(spark, lake.folder("bronze", table)).read()
+    return VersionedTable(spark, lake.folder(BRONZE, table)).read()
 
 
-def replace_history_days(snapshots: DataFrame, lake: Lake, table: str) -> DataFrame:
-    """Replace only the days of the history table that ``snapshots`` has, and return the table.
+def replace_history_days(
+    snapshots: DataFrame, lake: Lake, table: str, days: Sequence[date]
+) -> DataFrame:
+    """Replace the given days of the history table by ``snapshots``, and return the table.
 
-    Each partition points into the newest version that has its day. The table's columns are the
-    union of all versions'; a column whose type changed is refused before anything is written.
+    Its columns are the union of all days', in types that lose no value. The other days stay where
+    they are, unless the new ones need a wider type for some column; then all are written anew.
+    """
+    spark, replaced = snapshots.sparkSession, set(map(str, days))
+    stored = _definition(spark, lake, HISTORY, table)
+    kept = {d: f for d, f in (stored.day_folders if stored else {}).items() if d not in replaced}
+    if kept:
+        earlier = _scan_days(spark, stored.schema, kept)
+        schema = common_schema([*earlier, snapshots])
+        if all(fields == [schema[name]] for name, fields in stored_types(earlier).items()):
+            snapshots = conformed(snapshots, schema)
+        else:
+            snapshots, kept = unified([*earlier, snapshots], schema), {}
+    versions = VersionedTable(spark, Storage(spark).qualified(lake.folder(HISTORY, table)))
+    kept |= day_folders(spark, versions.add(snapshots, [INGESTION_DATE]))
+    name, schema = lake.history_table(table), snapshots.schema.json()
+    definition = TableDefinition(HISTORY, table, name, versions.folder, schema, kept)
+    return _publish(spark, lake, definition)
+
+
+def restore_catalog(spark: SparkSession, root: str) -> list[TableDefinition]:
+    """Register every table as it was last published, and return their definitions.
+
+    ``root`` is a warehouse folder, or that of a whole lake. Only definitions are read, and one is
+    recorded only after its data is complete. Restoring again changes nothing.
     """
-    spark = snapshots.sparkSession
-    ensure_namespaces(spark, lake, lake.history_namespace)
-    stored = VersionedTable(spark, lake.folder("history", table))
-    schema = snapshots.schema.toNullable()
-    if earlier := _newest_day_folders(spark, stored.versions()):
-        schema = _widened(spark.read.parquet(*earlier.values(), mergeSchema=True).schema, schema)
-    stored.add(snapshots, [INGESTION_DATE])
-    days = _newest_day_folders(spark, stored.versions())
-    return point_table(spark, lake.history_table(table), stored.folder, schema, days)
-
-
-def _add_days(spark: SparkSession, name: str, day_folders: dict[str, str]) -> None:
+    warehouse = Lake.under(root).warehouse
+    if not Storage(spark).exists(warehouse):
+        warehouse = root.rstrip("/")
+    definitions = stored_definitions(spark, warehouse)
+    for definition in definitions:
+        _register(spark, warehouse, definition)
+    return definitions
+
+
+def stored_definitions(spark: SparkSession, warehouse: str) -> list[TableDefinition]:
+    """The current definition of every layer of every table of every system."""
+    storage = Storage(spark)
+    found = (_latest(storage, folder) for folder in storage.glob(f"{warehouse}/catalog/*/*/*"))
+    return [definition for definition in found if definition]
+
+
+def day_folders(spark: SparkSession, version: Version) -> dict[str, str]:
+    """The folder of each ``ingestion_date`` that a version holds."""
+    folders = Storage(spark).glob(f"{version.folder}/{INGESTION_DATE}=*")
+    return {folder.rpartition("=")[2]: folder for folder in folders}
+
+
+def _publish(spark: SparkSession, lake: Lake, definition: TableDefinition) -> DataFrame:
+    """The record comes last, so storage never calls superseded what the catalog still reads."""
+    _register(spark, lake.warehouse, definition)
+    storage, folder = Storage(spark), _definition_folder(lake, definition.layer, definition.table)
+    number = int(max(storage.data_files(folder), default="0").removesuffix(".json")) + 1
+    storage.write_text(f"{folder}/{number:010d}.json", json.dumps(asdict(definition)))
+    return spark.table(definition.name)
+
+
+def _definition_folder(lake: Lake, layer: str, table: str) -> str:
+    return f"{lake.folder('catalog', table)}/{layer}"
+
+
+def _definition(spark: SparkSession, lake: Lake, layer: str, table: str) -> TableDefinition | None:
+    return _latest(Storage(spark), _definition_folder(lake, layer, table))
+
+
+def _latest(storage: Storage, folder: str) -> TableDefinition | None:
+    name = max(storage.data_files(folder), default=None)
+    return name and TableDefinition(**json.loads(storage.read_text(f"{folder}/{name}")))
+
+
+def _register(spark: SparkSession, warehouse: str, definition: TableDefinition) -> None:
+    name, (namespace, _, short) = definition.name, definition.name.rpartition(".")
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind not in (None, "VIEW", "EXTERNAL"):
+        raise LandfallError(f"{name} is not an external table; replacing it could lose its data")
+    versions, stem = f"{namespace}_versions", short.strip("`")
+    for each in (namespace, versions):
+        _ensure_namespace(spark, warehouse, each)
+    similar = spark.sql(f"SHOW TABLES IN {versions} LIKE '{stem}_*'").collect() if kind else []
+
+    backing = f"{versions}.`{stem}_{uuid.uuid4().hex}`"
+    partitioning = "" if definition.day_folders is None else f"PARTITIONED BY ({INGESTION_DATE})"
+    spark.sql(
+        f"CREATE TABLE {backing} ({definition.schema.toDDL()}) "
+        f"USING parquet {partitioning} LOCATION ?",
+        args=[definition.folder],
+    )
+    if definition.day_folders:
+        _add_days(spark, backing, definition.day_folders)
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS SELECT * FROM {backing}")
+    for row in similar:
+        if row.tableName.rpartition("_")[0] == stem:
+            spark.sql(f"DROP TABLE {versions}.`{row.tableName}`")
+
+
+def _ensure_namespace(spark: SparkSession, warehouse: str, namespace: str) -> None:
+    if not spark.catalog.databaseExists(namespace):
+        folder = Storage(spark).qualified(f"{warehouse}/namespaces/{namespace}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION ?", args=[folder])
+
+
+def _add_days(spark: SparkSession, name: str, folders: dict[str, str]) -> None:
     clauses, values = [], {}
-    for number, (day, folder) in enumerate(day_folders.items()):
+    for number, (day, folder) in enumerate(folders.items()):
         clauses.append(f"PARTITION ({INGESTION_DATE} = :day{number}) LOCATION :folder{number}")
         values |= {f"day{number}": day, f"folder{number}": folder}
     spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}", args=values)
 
 
-def _newest_day_folders(spark: SparkSession, versions: Iterable[Version]) -> dict[str, str]:
-    storage = Storage(spark)
-    return {
-        folder.rpartition("=")[2]: folder
-        for version in versions
-        for folder in storage.glob(f"{version.folder}/{INGESTION_DATE}=*")
-    }
-
-
-def _widened(stored: StructType, new: StructType) -> StructType:
-    shared = [name for name in new.names if name in stored.names]
-    if changed := [name for name in shared if stored[name].dataType != new[name].dataType]:
-        raise TypeDriftError(f"The history stores these columns under other types: {changed}")
-    return StructType([*stored, *(field for field in new if field.name not in shared)])
+def _scan_days(spark: SparkSession, schema: StructType, folders: dict[str, str]) -> list[DataFrame]:
+    """A scan per version that holds some of the days."""
+    return [
+        spark.read.schema(schema)
+        .option("basePath", version)
+        .parquet(*(folder for folder in folders.values() if folder.startswith(f"{version}/")))
+        for version in sorted({folder.rpartition("/")[0] for folder in folders.values()})
+    ]

@@ -1,9 +1,15 @@
-"""The quarantine of payloads that were not landed, kept whole for diagnosis and replay."""
+"""The quarantine of payloads that were not landed, kept whole for diagnosis and replay.
+
+It is a folder of batches that are never changed. A replay adds a batch that names the ones it
+replaces, which readers then skip.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +24,7 @@ _COLUMNS = {
     "body": "string",
 }
 _SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
+_REPLACES, _FINISHED = "_REPLACES", "_FINISHED"
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +44,48 @@ def quarantine_payloads(
         rejected.select(*_COLUMNS).write.mode("append").parquet(pending)
         storage.move(pending, target)
         log.info("Rejected payloads, if any, are in %s", target)
-    return spark.read.schema(_SCHEMA).parquet(target)
+    return read_batches(spark, [target])
 
 
 def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every payload that any run rejected, with its origin, verdict and body."""
-    folders = [_folder(lake)] if Storage(spark).exists(_folder(lake)) else []
-    return spark.read.schema(_SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
+    """Every payload that is rejected at present, with its origin, verdict and body."""
+    return read_batches(spark, current_batches(spark, lake))
+
+
+def read_batches(spark: SparkSession, batches: Sequence[str]) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(*batches)
+
+
+def current_batches(spark: SparkSession, lake: Lake) -> list[str]:
+    """The folders of the batches that no replay has replaced."""
+    batches = Storage(spark).glob(f"{_folder(lake)}/[^._]*")
+    replaced = {name for note in _replacements(spark, lake).values() for name in note["replaces"]}
+    return [batch for batch in batches if batch.rpartition("/")[2] not in replaced]
+
+
+def replace_batches(rejected: DataFrame, lake: Lake, batches: Sequence[str], note: dict) -> None:
+    """Put ``rejected`` in the place of ``batches`` with one rename, keeping ``note`` beside it."""
+    storage, names = Storage(rejected.sparkSession), [each.rpartition("/")[2] for each in batches]
+    pending = storage.new_folder(_folder(lake), "_pending").path
+    rejected.select(*_COLUMNS).write.mode("append").parquet(pending)
+    storage.write_text(f"{pending}/{_REPLACES}", json.dumps(note | {"replaces": names}))
+    storage.move(pending, f"{_folder(lake)}/replay-{uuid.uuid4().hex}")
+
+
+def unfinished_replacements(spark: SparkSession, lake: Lake) -> dict[str, dict]:
+    """The notes, by batch, of the replacements that :func:`finish_replacement` has not seen."""
+    storage, notes = Storage(spark), _replacements(spark, lake)
+    return {batch: notes[batch] for batch in notes if not storage.exists(f"{batch}/{_FINISHED}")}
+
+
+def finish_replacement(spark: SparkSession, batch: str) -> None:
+    Storage(spark).touch(f"{batch}/{_FINISHED}")
+
+
+def _replacements(spark: SparkSession, lake: Lake) -> dict[str, dict]:
+    storage = Storage(spark)
+    notes = storage.glob(f"{_folder(lake)}/replay-*/{_REPLACES}")
+    return {note.rpartition("/")[0]: json.loads(storage.read_text(note)) for note in notes}
 
 
 def _folder(lake: Lake) -> str:

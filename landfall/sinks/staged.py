@@ -47,9 +47,16 @@ class StagedAppender:
             folder = self._previous[batch_name].path
             write(folder)
             self._storage.touch(f"{folder}/{_STAGED_MARKER}")
-        pattern = "/".join([folder, *(f"{name}=*" for name in self._partitions), "*.parquet"])
-        run_each(self._spark, self._publish, self._storage.glob(pattern))
+        publish_files(self._spark, folder, self._target, self._partitions)
 
-    def _publish(self, file: str) -> None:
-        _, *partitions_and_name = file.rsplit("/", len(self._partitions) + 1)
-        self._storage.move(file, "/".join([self._target, *partitions_and_name]))
+
+def publish_files(spark: SparkSession, staged: str, target: str, partitions: Sequence[str]) -> None:
+    """Move the Parquet files that are still in ``staged`` to the same partitions of ``target``."""
+    storage = Storage(spark)
+
+    def publish(file: str) -> None:
+        _, *partitions_and_name = file.rsplit("/", len(partitions) + 1)
+        storage.move(file, "/".join([target, *partitions_and_name]))
+
+    pattern = "/".join([staged, *(f"{name}=*" for name in partitions), "*.parquet"])
+    run_each(spark, publish, storage.glob(pattern))

@@ -1,7 +1,8 @@
 """Reading the landing zone.
 
 Day folders are named one by one, so nothing but the wanted days is listed, and source columns
-named year, month or day keep their values.
+named year, month or day keep their values. Files that disagree about a column's type are scanned
+apart and given a common type that holds every value.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.errors import MissingDayError, ReservedColumnError, TypeDriftError
+from landfall.errors import MissingDayError, ReservedColumnError
 from landfall.functions.dates import DATE_PARTS, LANDING_DATE, resolve_run_date
 from landfall.functions.paths import day_of_file
 from landfall.lake import LandingZone
+from landfall.operators.unify import unified
+from landfall.sources.footers import folders_by_schema
 from landfall.storage import Storage
 
 _DAY_FOLDER = re.compile(r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})\Z")
@@ -50,10 +53,18 @@ def read_landed_day(
     spark: SparkSession, zone: LandingZone, table: str, run_date: date | str | None = None
 ) -> DataFrame:
     """Every row landed for one day, with the union of its files' columns."""
-    folder = zone.day_folder(table, resolve_run_date(run_date))
-    if not Storage(spark).has_data_files(folder):
+    return unified(scan_landed_day(spark, zone, table, resolve_run_date(run_date)))
+
+
+def scan_landed_day(
+    spark: SparkSession, zone: LandingZone, table: str, day: date
+) -> list[DataFrame]:
+    """A scan per schema among one day's files."""
+    folder = zone.day_folder(table, day)
+    groups = folders_by_schema(spark, [folder])
+    if not groups:
         raise MissingDayError(f"No files were landed in {folder}")
-    return _read_merged(spark, [folder])
+    return [spark.read.schema(schema).parquet(*paths) for schema, paths in groups]
 
 
 def read_landed_days(
@@ -66,16 +77,26 @@ def read_landed_days(
 ) -> DataFrame:
     """The rows of several days, by default all, preceded by their folder's date.
 
-    A ``schema`` picks the columns and saves reading every file's footer first.
+    A ``schema`` picks columns that every file stores with that type, and saves reading footers.
     """
     days = landed_days(spark, zone, table) if days is None else days
-    if not days and schema is None:
-        raise MissingDayError(f"No days to read in {zone.table_folder(table)}")
+    if schema is None:
+        return unified(scan_landed_days(spark, zone, table, days, day_column))
     folders = [zone.day_folder(table, day) for day in days]
-    schema = schema or _read_merged(spark, folders).schema
     return scan_with_day(spark, zone.table_folder(table), folders, schema, day_column)
 
 
+def scan_landed_days(
+    spark: SparkSession, zone: LandingZone, table: str, days: Sequence[date], day_column: str
+) -> list[DataFrame]:
+    """A scan per schema among the days' files, each row preceded by its folder's date."""
+    folder = zone.table_folder(table)
+    groups = folders_by_schema(spark, [zone.day_folder(table, day) for day in days])
+    if not groups:
+        raise MissingDayError(f"No files to read in {folder}")
+    return [scan_with_day(spark, folder, paths, schema, day_column) for schema, paths in groups]
+
+
 def scan_with_day(
     spark: SparkSession,
     table_folder: str,
@@ -107,13 +128,3 @@ def _with_folder_day(rows: DataFrame, day_column: str) -> DataFrame:
         raise ReservedColumnError(f"The source already has a column named {day_column}")
     day = day_of_file(rows.metadataColumn("_metadata")["file_path"])
     return rows.select(day.alias(day_column), "*")
-
-
-def _read_merged(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    try:
-        return spark.read.option("mergeSchema", True).parquet(*folders)
-    except Exception as error:
-        # PySpark has no exception class for this condition.
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        raise TypeDriftError(f"Files in {folders} disagree about a column's type") from error

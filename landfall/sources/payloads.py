@@ -2,6 +2,9 @@
 
 Its columns are ``table_name``, ``run_date``, ``origin`` (a URL, file or logged response, for the
 quarantine), ``failure`` (why nothing usable arrived, else null) and ``body``.
+
+A byte-order mark that opens a file or an HTTP reply belongs to its encoding, and is dropped when
+the bytes become text. One that is left in a body is no JSON, and makes the body malformed.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 from landfall.functions.paths import table_of
 from landfall.functions.statuses import succeeded
 from landfall.session import small_frame
-from landfall.sources.rest import fetch_responses
+from landfall.sources.rest import fetch_and_store
 from landfall.sources.transports import HttpTransport, Transport
+from landfall.storage import new_workspace
 
 PAYLOAD_COLUMNS = ("table_name", "run_date", "origin", "failure", "body")
 
@@ -51,18 +55,24 @@ def read_json_documents(
 
     Without a ``run_date`` the files must lie in ``run_date=YYYY-MM-DD`` folders. Only files with
     a document per line can be split between tasks, so deliver large extracts that way. Spark
-    skips files of zero bytes, and those whose name starts with a dot or an underscore.
+    skips files of zero bytes, and those whose name starts with a dot or an underscore. The origin
+    of a line is its file and the MD5 of its text.
     """
     files = spark.read.text(
         location, wholetext=not one_per_line, recursiveFileLookup=run_date is not None
     )
     day = files["run_date"] if "run_date" in files.columns else F.lit(run_date)
+    origin, body = F.col("_metadata.file_path"), F.col("value")
+    if one_per_line:
+        origin = F.concat(origin, F.lit("#md5="), F.md5(body))
+    else:
+        body = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
     return files.select(
         F.lit(table).alias("table_name"),
         day.try_cast("date").alias("run_date"),
-        F.col("_metadata.file_path").alias("origin"),
+        origin.alias("origin"),
         F.lit(None).cast("string").alias("failure"),
-        F.col("value").alias("body"),
+        body.alias("body"),
     )
 
 
@@ -78,12 +88,17 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class ApiSource:
-    """A table of requests to fetch. ``tables``, if given, picks among them."""
+    """A table of requests to fetch. ``tables``, if given, picks among them.
+
+    The replies are stored before anything reads them: in ``folder`` if a stopped run is to be
+    resumed from there, else in a new shared folder.
+    """
 
     requests: DataFrame
     tables: Sequence[str] = ()
     transport: Transport = field(default_factory=HttpTransport)
     strict: bool = False
+    folder: str | None = None
 
     @classmethod
     def of_paths(
@@ -103,7 +118,8 @@ class ApiSource:
         if self.tables:
             requests = requests.where(F.col("table_name").isin(*self.tables))
         origin = F.format_string("GET %s: status %s on attempt %s", "url", "status", "attempts")
-        return fetch_responses(requests, self.transport, strict=self.strict).select(
+        folder = f"{self.folder}/{run_date}" if self.folder else new_workspace(spark, "responses")
+        return fetch_and_store(requests, self.transport, folder, self.strict).select(
             "table_name",
             F.lit(run_date).alias("run_date"),
             origin.alias("origin"),

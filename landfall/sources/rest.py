@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.execution import spread, with_retries
 from landfall.functions.paths import join_url
 from landfall.functions.statuses import FIRST_ERROR_STATUS, TRANSIENT_STATUSES
 from landfall.sources.transports import Connection, HttpTransport, Reply, Transport
+from landfall.storage import Storage
 
 # Seconds to wait before each retry, unless the source names its own wait.
 BACKOFF_SECONDS = (0, 1, 2)
+_CHUNK_RETRIES = 2
 
 # Bodies can be large, so a task hands them to Spark in small batches.
 _REPLIES_PER_BATCH = 256
@@ -43,7 +47,8 @@ def fetch_responses(
 
     Sets ``url``, ``attempts``, the last ``status``, ``outcome`` (``ok``, ``http_error`` or
     ``exhausted``), the total ``wait_seconds`` and, when ok, the ``body``. With ``strict``, any
-    other outcome fails the job. Every action on the result fetches again, so store it first.
+    other outcome fails the job. Every action on the result fetches again, which
+    :func:`fetch_and_store` avoids.
     """
     transport = transport or HttpTransport()
     url = join_url(F.col("base_url"), F.col("path"))
@@ -55,6 +60,37 @@ def fetch_responses(
     )
 
 
+def fetch_and_store(
+    requests: DataFrame, transport: Transport, folder: str, strict: bool = False
+) -> DataFrame:
+    """Store :func:`fetch_responses` under ``folder`` chunk by chunk, and return the stored copy.
+
+    Whatever fails later reads that copy, on as many cores as there are, and calls nobody. A lost
+    task repeats only its share of one chunk. After a stop, a call with the same requests and folder
+    skips the chunks that are complete.
+    """
+    spark, storage = requests.sparkSession, Storage(requests.sparkSession)
+    transport.check(requests)
+
+    def stored(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        if not storage.exists(f"{folder}/{name}"):
+            pending = storage.new_folder(folder, "pending").path
+            rows.write.mode("append").partitionBy(*partition_by).parquet(pending)
+            storage.move(pending, f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    chunks = [requests]
+    if transport.chunk_size and (count := math.ceil(requests.count() / transport.chunk_size)) > 1:
+        dealt = requests.withColumn("chunk", F.pmod(F.xxhash64("request_id"), F.lit(count)))
+        dealt = stored("requests", dealt.repartition("chunk"), "chunk")
+        chunks = (dealt.where(F.col("chunk") == number).drop("chunk") for number in range(count))
+    for number, chunk in enumerate(chunks):
+        replies = fetch_responses(chunk, transport, strict=strict)
+        with_retries(partial(stored, f"replies/{number}", replies), 0 if strict else _CHUNK_RETRIES)
+    reader = spark.read.schema(replies.schema).option("recursiveFileLookup", True)
+    return spread(reader.parquet(f"{folder}/replies"), "request_id")
+
+
 def _fetch_partition(
     connect: Callable[[], Connection],
     fetch: Callable[[Connection, Mapping[str, Any]], dict],

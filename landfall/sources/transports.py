@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import socket
 import time
-from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple, Protocol
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.errors import UnknownHostError
 from landfall.functions.statuses import succeeded
 
 try:
@@ -48,6 +48,13 @@ class Connection(Protocol):
 class Transport(Protocol):
     """A replaceable source of replies."""
 
+    @property
+    def chunk_size(self) -> int | None:
+        """How many requests to fetch before storing their replies; None for all at once."""
+
+    def check(self, requests: DataFrame) -> None:
+        """Raise if it is plain beforehand that no request can be sent."""
+
     def prepare(self, requests: DataFrame, max_attempts: int) -> DataFrame:
         """Partition the requests, and add any columns that the connection needs."""
 
@@ -59,17 +66,36 @@ class Transport(Protocol):
 class HttpTransport:
     """HTTP GET from the executors, never more than ``max_concurrent_calls`` at a time.
 
-    A task stops calling a host that failed ``unreachable_after`` attempts without ever having
-    answered it, so that a wrong address is reported in seconds. Those requests end as exhausted.
+    Every request gets all of its attempts. With ``check_hosts`` a run first makes sure that some
+    host of its requests resolves, so that a wrong address fails in a moment and as a whole.
     """
 
     max_concurrent_calls: int = 8
     user_agent: str = USER_AGENT
     connect_timeout: float = CONNECT_TIMEOUT_SECONDS
     read_timeout: float = READ_TIMEOUT_SECONDS
-    unreachable_after: int | None = None
+    requests_per_task: int = 500
+    """About how many requests are sent again if an executor is lost."""
+    check_hosts: bool = False
     new_session: Callable[[], Any] | None = None
 
+    @property
+    def chunk_size(self) -> int:
+        return self.max_concurrent_calls * self.requests_per_task
+
+    def check(self, requests: DataFrame) -> None:
+        if not self.check_hosts:
+            return
+        hosts, problem = requests.select(F.try_parse_url("base_url", F.lit("HOST"))), None
+        for (host,) in hosts.dropna().distinct().toLocalIterator():
+            try:
+                socket.getaddrinfo(host, None)
+                return
+            except (OSError, UnicodeError) as error:
+                problem = f"{host}: {error}"
+        if problem:
+            raise UnknownHostError(f"No request was sent, as no host resolves ({problem})")
+
     def prepare(self, requests: DataFrame, max_attempts: int) -> DataFrame:
         return requests.repartition(self.max_concurrent_calls, "request_id")
 
@@ -84,39 +110,24 @@ class _HttpConnection:
         self._settings = settings
         self._session = (settings.new_session or http_client.Session)()
         self._session.headers["User-Agent"] = settings.user_agent
-        self._attempts: Counter[str] = Counter()
-        self._answering: set[str] = set()
-        self._host = ""
 
     def get(self, request: Mapping[str, Any], attempt: int) -> Reply:
-        self._host = urlsplit(request["url"]).netloc
-        if self._host_is_unreachable():
-            return Reply()
-        self._attempts[self._host] += 1
         timeouts = (self._settings.connect_timeout, self._settings.read_timeout)
         try:
             response = self._session.get(request["url"], timeout=timeouts)
         except http_client.RequestException:
             return Reply()
-        self._answering.add(self._host)
         if "charset" not in response.headers.get("Content-Type", "").lower():
-            response.encoding = "utf-8-sig"
+            response.encoding = "utf-8"
         retry_after = _seconds_until(response.headers.get("Retry-After"))
-        return Reply(response.status_code, retry_after, response.text)
+        return Reply(response.status_code, retry_after, response.text.removeprefix("\ufeff"))
 
     def wait(self, seconds: int) -> None:
-        if not self._host_is_unreachable():
-            time.sleep(seconds)
+        time.sleep(seconds)
 
     def close(self) -> None:
         self._session.close()
 
-    def _host_is_unreachable(self) -> bool:
-        limit = self._settings.unreachable_after
-        if limit is None or self._host in self._answering:
-            return False
-        return self._attempts[self._host] >= limit
-
 
 def _seconds_until(retry_after: str | None) -> int | None:
     """A ``Retry-After`` header, which holds seconds or a date, as seconds."""
@@ -134,6 +145,10 @@ class RecordedTransport:
     """
 
     responses: DataFrame
+    chunk_size = None
+
+    def check(self, requests: DataFrame) -> None:
+        """A log is always within reach."""
 
     def prepare(self, requests: DataFrame, max_attempts: int) -> DataFrame:
         attempt = F.row_number().over(Window.partitionBy("request_id").orderBy("response_id"))

@@ -28,7 +28,8 @@ class Storage:
     """Lists, marks and moves files with the session's own connectors and credentials."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -49,10 +50,15 @@ class Storage:
         file_system, location = self._resolve(pattern)
         return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
-    def has_data_files(self, folder: str) -> bool:
-        """Whether ``folder`` itself holds a file that is not a marker or a checksum."""
+    def data_files(self, folder: str) -> list[str]:
+        """The names in ``folder`` but for markers and checksums, without a JVM call per file."""
         file_system, pattern = self._resolve(f"{folder}/[^._]*")
-        return any(status.isFile() for status in file_system.globStatus(pattern) or ())
+        statuses = file_system.globStatus(pattern)
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listed.split("\0") if path]
 
     def read_text(self, path: str) -> str:
         """The content of a small metadata file."""
@@ -60,6 +66,20 @@ class Storage:
         with closing(file_system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_tail(self, path: str, size: int) -> bytes:
+        file_system, location = self._resolve(path)
+        with closing(file_system.open(location)) as stream:
+            stream.seek(max(0, file_system.getFileStatus(location).getLen() - size))
+            return bytes(stream.readAllBytes())
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small metadata file that appears whole or not at all."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        file_system, location = self._resolve(draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
     def touch(self, path: str) -> None:
         """Create an empty marker file; an existing file is an error."""
         file_system, location = self._resolve(path)
@@ -86,6 +106,11 @@ class Storage:
         return location.getFileSystem(self._configuration), location
 
 
+def escape_glob(name: str) -> str:
+    """A pattern that matches this very name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

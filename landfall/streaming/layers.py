@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from landfall.execution import cached, spread
 from landfall.functions.dates import DATE_PARTS, LANDING_DATE, ROUTING_DAY
+from landfall.functions.names import exact_column
 from landfall.lake import Lake
 from landfall.operators.history import LANDING_ORDER, dated_records
 from landfall.operators.latest import latest_rows
@@ -27,6 +27,11 @@ from landfall.sources.payloads import PAYLOAD_COLUMNS, served_payloads
 from landfall.storage import Storage
 from landfall.streaming.runner import batch_name, each_batch
 
+# A batch of up to this many records looks its digests up, instead of scanning those of its days.
+MAX_DIGESTS_LOOKED_UP = 1000
+_DIGEST = "record digest"
+_INDEX_SCHEMA = f"`{_DIGEST}` string, {INGESTION_DATE} date"
+
 
 def ingest_stream(
     responses: DataFrame, lake: Lake, table: str, schema: StructType | str
@@ -43,7 +48,8 @@ def ingest_stream(
     def land(payloads: DataFrame, batch_id: int) -> None:
         name = batch_name(spark, folder, batch_id)
         with cached(judged_records(spread(payloads, "response_id"), layout)) as judged:
-            records = routed_records(judged.where(is_landable()), "response_id", "record_no")
+            accepted = judged.where(is_landable())
+            records = routed_records(accepted, layout, "response_id", "record_no")
             landing.append(name, lambda staged: append_day_folders(records, staged, ROUTING_DAY))
             rejected = judged.where(~is_landable())
             if not rejected.isEmpty():
@@ -56,15 +62,22 @@ def ingest_stream(
 def bronze_stream(landed: DataFrame, folder: str) -> DataStreamWriter:
     """Append each day's new distinct records to a table partitioned by ``ingestion_date``.
 
-    A batch is compared with the stored partitions of its own days only, which drops a repeat
-    however late it comes.
+    Beside the table lies a sorted index of its records' SHA-256 digests. A batch is compared with
+    the index of its own days only, which drops a repeat however late it comes, and stored records
+    are never read again.
     """
-    spark = landed.sparkSession
+    spark, index_folder = landed.sparkSession, f"{folder}/_digests/days"
     bronze = StagedAppender(spark, folder, f"{folder}/_staging", [INGESTION_DATE])
+    index = StagedAppender(spark, index_folder, f"{folder}/_digests/_staging", [INGESTION_DATE])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write = partial(_write_unseen, bronze_snapshots(batch, LANDING_DATE), folder)
-        bronze.append(batch_name(spark, folder, batch_id), write)
+        name, snapshots = batch_name(spark, folder, batch_id), bronze_snapshots(batch, LANDING_DATE)
+        _ensure_index(spark, folder, index_folder, snapshots.schema)
+        with cached(snapshots.withColumn(_DIGEST, _digest(snapshots))) as records:
+            unseen = _unseen(records, index_folder)
+            # The index comes last, so a replay finds the same records unseen until both are done.
+            bronze.append(name, _by_day(unseen.drop(_DIGEST)).parquet)
+            index.append(name, _by_day(_index_entries(unseen)).parquet)
 
     return each_batch(dated_records(landed), folder, append)
 
@@ -86,17 +99,44 @@ class CurrentRows(MergedTable):
         return latest_rows(rows, [self._key], LANDING_ORDER, landings=F.sum("landings"))
 
 
-def _write_unseen(snapshots: DataFrame, table_folder: str, output: str) -> None:
-    def write(rows: DataFrame) -> None:
-        snappy_appender(rows).partitionBy(INGESTION_DATE).parquet(output)
+def _digest(records: DataFrame) -> Column:
+    """Independent of column order, of columns that are null, and of the session's time zone."""
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"timeZone": "UTC", "timestampFormat": exact, "timestampNTZFormat": exact}
+    record = F.struct(*map(exact_column, sorted(records.columns)))
+    return F.sha2(F.to_json(record, options | {"ignoreNullFields": "true"}), 256)
 
-    spark = snapshots.sparkSession
-    partitions = Storage(spark).glob(f"{table_folder}/{INGESTION_DATE}=*")
-    if not partitions:
-        write(snapshots)
+
+def _by_day(rows: DataFrame) -> DataFrameWriter:
+    return snappy_appender(rows).partitionBy(INGESTION_DATE)
+
+
+def _index_entries(records: DataFrame) -> DataFrame:
+    """Sorted, so that Parquet's page statistics lead a lookup to a single page per file."""
+    return records.select(_DIGEST, INGESTION_DATE).sortWithinPartitions(INGESTION_DATE, _DIGEST)
+
+
+def _ensure_index(spark: SparkSession, folder: str, index_folder: str, schema: StructType) -> None:
+    """Start the index, from the stored records if the table is older than it."""
+    storage = Storage(spark)
+    if storage.exists(index_folder):
         return
-    with cached(snapshots):
-        days = {str(row[0]) for row in snapshots.select(INGESTION_DATE).distinct().collect()}
-        touched = [path for path in partitions if path.rpartition("=")[2] in days]
-        reader = spark.read.schema(snapshots.schema).option("basePath", table_folder)
-        write(snapshots.subtract(reader.parquet(*touched)))
+    pending = storage.new_folder(f"{folder}/_staging", "index").path
+    if days := storage.glob(f"{folder}/{INGESTION_DATE}=*"):
+        stored = spark.read.schema(schema).option("basePath", folder).parquet(*days)
+        _by_day(_index_entries(stored.withColumn(_DIGEST, _digest(stored)))).parquet(pending)
+    storage.move(pending, index_folder)
+
+
+def _unseen(records: DataFrame, index_folder: str) -> DataFrame:
+    spark = records.sparkSession
+    partitions = Storage(spark).glob(f"{index_folder}/{INGESTION_DATE}=*")
+    if not partitions:
+        return records
+    counts = {str(day): n for day, n in records.groupBy(INGESTION_DATE).count().collect()}
+    touched = [path for path in partitions if path.rpartition("=")[2] in counts]
+    seen = spark.read.schema(_INDEX_SCHEMA).option("basePath", index_folder).parquet(*touched)
+    if sum(counts.values()) <= MAX_DIGESTS_LOOKED_UP:
+        digests = [row[0] for row in records.select(_DIGEST).collect()]
+        seen = seen.where(F.col(_DIGEST).isin(digests))
+    return records.join(seen.select(_DIGEST), _DIGEST, "left_anti")

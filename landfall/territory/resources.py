@@ -9,6 +9,7 @@ STATES = "estados"
 MUNICIPALITIES = "municipios"
 DISTRICTS = "distritos"
 INDICATORS = "indicadores"
+CENSUS = "censo"
 
 DAILY_TABLES = (STATES, MUNICIPALITIES)
 DAILY_PATHS = ("localidades/estados", "localidades/municipios")
@@ -31,6 +32,14 @@ DISTRICT_KEYS = """
     Municipality struct<id: bigint, name: string>
 """
 
+# The census's usual columns besides its id, and usable names for the keys that have none.
+CENSUS_COLUMNS = ("name", "population", "budget", "audited", "registry_no", "registry_code")
+CENSUS_RENAMES = {
+    "%%": "percent",
+    "per-capita": "per_capita",
+    "ingestion_date": "source_ingestion_date",
+}
+
 # The values of a municipality whose changes are followed, and the keys that they come from.
 TRACKED_COLUMNS = ("name", "population", "microregion_id")
 TRACKED_KEYS = "id bigint, Name string, population bigint, `micro-region` struct<id: bigint>"

@@ -79,6 +79,7 @@ def write_awkward_tables(folder, seed=7):
         "landed_municipalities": [_landed_municipality(rng, number) for number in range(600)],
         "landed_states": [_landed_state(rng, number) for number in range(14)],
         "landing_files": list({(file := _file(rng))[0]: file for _ in range(500)}.values()) * 2,
+        "rerun_payloads": [_rerun(rng, number) for number in range(500)],
     }
     write_tables(folder, tables)
 
@@ -119,6 +120,18 @@ def _response(rng, number, requests):
     )
 
 
+def _rerun(rng, number):
+    """Each run has its own idea of a population, and some bodies are wrapped in noise."""
+    run_no = rng.randint(1, 3)
+    populations = {1: [5, 2**53 + 1, None], 2: [5.0, 1e30, 1e-7], 3: [5, "5", "...", [5], True]}
+    record = {"id": rng.choice([1, 1.0, 1.5, "1"][:run_no + 1]), "Name": rng.choice(NAMES)}
+    record["population"] = rng.choice(populations[run_no])
+    fixable = {"%%": 1, "per-capita": None, "percapita": 2, "ingestion_date": "x"}
+    bodies = [json.dumps(each) for each in (record, [record], record | fixable)]
+    bodies += [f"\ufeff{bodies[0]}", f"noise {bodies[2]};", rng.choice(UNUSABLE_BODIES)]
+    return number, rng.choice(RUN_DATES[1:]), run_no, rng.choice(bodies)
+
+
 def _body(rng, path):
     if path.endswith("reserved"):
         return '{"Ingestion": {"Date": "x"}}'

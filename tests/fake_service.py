@@ -19,6 +19,17 @@ def transport_to(script, **settings):
     return HttpTransport(new_session=partial(_session, script), **settings)
 
 
+def logged_reply(log, body):
+    """A successful reply that notes each call's URL in the file ``log``."""
+
+    def reply(request, timeout):
+        with log.open("a") as file:
+            print(request.url, file=file)
+        return 200, body
+
+    return reply
+
+
 def _session(script):
     session = requests.Session()
     session.mount("https://", _ScriptedAdapter(script))

@@ -1,16 +1,19 @@
 """Fetching over HTTP on the executors: retries, waits, limits and strictness."""
 
 import json
+import socket
 import time
 
 import pytest
 import requests
 from pyspark.errors import PythonException
 
-from landfall import fetch_responses
+from landfall import ApiSource, UnknownHostError, fetch_responses
 from landfall.session import small_frame
-from tests.fake_service import BASE_URL, transport_to
-from tests.helpers import bag, rows
+from landfall.sources.rest import fetch_and_store
+from landfall.storage import Storage
+from tests.fake_service import BASE_URL, logged_reply, transport_to
+from tests.helpers import DAY, bag, failing, rows
 
 NO_WAITS = (0, 0, 0)
 
@@ -76,9 +79,39 @@ def test_strict_mode_fails_on_any_other_outcome(spark):
         fetch_responses(requests_for(spark, script), transport_to(script), strict=True).collect()
 
 
-@pytest.mark.parametrize(("first", "last_status"), [(requests.Timeout(), None), ((503, ""), 200)])
-def test_only_a_host_that_never_answered_is_given_up(first, last_status):
-    script = {"a": [first, requests.Timeout(), requests.Timeout(), (200, "")]}
-    connection = transport_to(script, unreachable_after=2).connector()()
-    replies = [connection.get({"url": f"{BASE_URL}/a"}, attempt) for attempt in (1, 2, 3, 4)]
-    assert replies[-1].status == last_status
+def test_requests_after_unanswered_ones_are_still_sent(spark):
+    script = {"slow": [requests.Timeout()] * 4} | dict.fromkeys("abc", [(200, "")])
+    transport = transport_to(script, max_concurrent_calls=1)
+    fetched = fetch_responses(requests_for(spark, script).coalesce(1), transport, NO_WAITS)
+    outcomes = [(row.attempts, row.outcome) for row in fetched.collect()]
+    assert outcomes == [(4, "exhausted"), (1, "ok"), (1, "ok"), (1, "ok")]
+
+
+def test_a_run_whose_host_does_not_resolve_fails_before_any_request(spark, monkeypatch):
+    resolve = socket.getaddrinfo
+
+    def without_test_hosts(host, *args):
+        if host.endswith(".test"):
+            raise socket.gaierror("unknown")
+        return resolve(host, *args)
+
+    monkeypatch.setattr(socket, "getaddrinfo", without_test_hosts)
+    source = ApiSource(requests_for(spark, "a"), transport=transport_to({}, check_hosts=True))
+    with pytest.raises(UnknownHostError, match="api.example.test"):
+        source.payloads(spark, DAY)
+
+
+def test_a_stopped_fetch_resumes_after_its_last_stored_chunk(spark, tmp_path, monkeypatch):
+    calls = tmp_path / "calls"
+    script = dict.fromkeys("abcdefgh", [logged_reply(calls, "{}")])
+    transport = transport_to(script, max_concurrent_calls=1, requests_per_task=4)
+    arguments = requests_for(spark, script), transport, str(tmp_path)
+    # The requests are looked up first, and then each of the two chunks.
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Storage, "exists", failing(Storage.exists, {3, 4, 5}))
+        fetch_and_store(*arguments)
+    assert 0 < len(calls.read_text().split()) < len(script)
+
+    stored = fetch_and_store(*arguments)
+    assert len(calls.read_text().split()) == stored.count() == len(script)
+    assert 2 * stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

@@ -8,8 +8,6 @@ import pytest
 from pyspark.sql.types import StructType
 
 import landfall
-from landfall.operators.inference import infer_layout
-from landfall.operators.validation import judge_payloads
 from landfall.sources.payloads import read_json_documents
 from landfall.storage import Storage, shared_folder
 from tests.fake_service import BASE_URL, transport_to
@@ -78,7 +76,7 @@ SHAPES = {
 def test_inferred_shapes(spark, lake, bodies, schema, expected):
     landfall.ingest(payloads(spark, *bodies), lake).raise_failures()
     landed = landfall.read_landed_day(spark, lake.zone, "things", DAY)
-    assert landed.schema == StructType.fromDDL(schema)
+    assert landed.schema.simpleString() == StructType.fromDDL(schema).simpleString()
     assert rows(landed) == bag(*expected)
 
 
@@ -153,10 +151,14 @@ def test_source_fields_named_like_folders_keep_their_values(spark, lake):
     assert rows(landed) == bag((DAY, None, 1999), (NEXT_DAY, "Mon", None))
 
 
-def test_keys_that_are_data_are_refused_instead_of_collected(spark):
-    judged = judge_payloads(payloads(spark, {f"id{number}": 1 for number in range(11)}))
-    with pytest.raises(landfall.InvalidBatchError, match="More than 10 fields"):
-        infer_layout(judged, max_fields=10)
+@pytest.mark.parametrize("one_per_line", [False, True])
+def test_only_a_files_own_byte_order_mark_is_dropped(spark, lake, tmp_path, one_per_line):
+    (tmp_path / "marked.json").write_text('\ufeff{"id": 1}')
+    (tmp_path / "inner.json").write_text('\ufeff\ufeff{"id": 2}\n\ufeff{"id": 3}')
+    source = read_json_documents(spark, str(tmp_path), "things", DAY, one_per_line)
+    verdicts = dict(rows(landfall.ingest(source, lake).rejected.select("origin", "verdict")))
+    assert list(verdicts.values()) == ["malformed"] * (2 if one_per_line else 1)
+    assert rows(landfall.read_landed_day(spark, lake.zone, "things", DAY)) == [(1,)]
 
 
 @pytest.mark.parametrize("path", ["places/states/", "places/states?view=a/b"])

@@ -15,6 +15,7 @@ from landfall.plans import compaction
 from landfall.plans.harmonise import harmonise_landing
 from landfall.sinks.landing import append_day_folders
 from landfall.sinks.staged import StagedAppender
+from landfall.sources import footers
 from landfall.sources.landing import landed_days
 from landfall.storage import Storage
 from tests.helpers import DAY, NEXT_DAY, bag, failing, parquet_files, rows
@@ -106,13 +107,16 @@ def test_a_long_stream_does_not_pile_up_staging_folders(spark, tmp_path, two_day
     assert len(list((tmp_path / "staging").iterdir())) == 1
 
 
-def test_a_restarted_compaction_keeps_every_row_once(spark, zone, target, two_days, monkeypatch):
+@pytest.mark.parametrize(("crashing_move", "days_done"), [(2, 0), (3, 1), (6, 2)])
+def test_a_restarted_compaction_keeps_every_row_once(
+    spark, zone, target, two_days, monkeypatch, crashing_move, days_done
+):
     landfall.land_by_day(two_days.union(two_days), zone, "things", "landing_date")
     before = parquet_files(zone.root)
-    monkeypatch.setattr(Storage, "move", failing(Storage.move, {1}))
+    monkeypatch.setattr(Storage, "move", failing(Storage.move, {crashing_move}))
     with pytest.raises(OSError, match="simulated"):
         compaction.compact_landing(spark, zone, target, "things")
-    assert len(landed_days(spark, target, "things")) == 1
+    assert len(landed_days(spark, target, "things")) == days_done
 
     days = compaction.compact_landing(spark, zone, target, "things")
     assert days == [(DAY, 8, 1), (NEXT_DAY, 8, 1)]
@@ -121,6 +125,15 @@ def test_a_restarted_compaction_keeps_every_row_once(spark, zone, target, two_da
     assert parquet_files(zone.root) == before
 
 
+def test_files_that_arrive_after_compaction_are_added(spark, zone, target):
+    for landings in (1, 2):
+        landfall.land_parquet(spark.range(0, 6, 1, 3), zone, "things", DAY)
+        for _ in range(2):
+            days = compaction.compact_landing(spark, zone, target, "things")
+            assert days == [(DAY, 3 * landings, landings)]
+        assert landfall.read_landed_day(spark, target, "things", DAY).count() == 6 * landings
+
+
 def test_compaction_aims_at_the_file_size(spark, zone, target):
     landfall.land_parquet(spark.range(0, 60_000, 1, 12).select(F.xxhash64("id")), zone, "t", DAY)
     third = sum(map(len, parquet_files(zone.root).values())) // 3 + 1
@@ -136,6 +149,14 @@ def test_a_compacted_day_that_lost_rows_is_not_published(spark, zone, target, mo
     assert not landed_days(spark, target, "things")
 
 
+def test_many_footers_reach_the_driver_as_one_row_per_schema(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "MAX_FOOTERS_ON_DRIVER", 3)
+    files = [str(tmp_path / f"{number}.parquet") for number in range(20)]
+    for number, file in enumerate(files):
+        pq.write_table(pa.table({"n": [1.5 if number % 4 else 1]}), file)
+    assert sorted(len(numbers) for _, numbers in footers._read_footers(spark, files)) == [5, 15]
+
+
 def test_files_that_disagree_about_types_are_harmonised(spark, zone, target):
     later = date(2024, 11, 20)
     files = [
@@ -146,10 +167,10 @@ def test_files_that_disagree_about_types_are_harmonised(spark, zone, target):
     for number, (day, columns) in enumerate(files):
         folder = Path(zone.day_folder("things", day))
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.table(columns), folder / f"part-{number}.parquet")
+        pq.write_table(pa.table(columns), folder / f"part [{number}].parquet")
     before = parquet_files(zone.root)
 
-    copy = harmonise_landing(spark, zone, target, "things", float_flag="was_float")
+    copy = harmonise_landing(spark, zone, target, "things", ["people"], float_flag="was_float")
     assert rows(copy.select("landing_date", "people", "area", "code", "note", "was_float")) == bag(
         (DAY, 2**53 + 1, 1.0, "7", None, False),
         (DAY, 2**53, 1.5, None, "a", True),

@@ -32,7 +32,8 @@ def test_landing_or_promoting_twice_gives_the_same_bronze(spark, lake):
         bronze = landfall.promote(spark, lake, "things", "2024-01-05")
         assert rows(bronze) == bag((0, DAY), (1, DAY), (2, DAY))
         assert table_state(spark, lake, "things") == (DAY, 3 * landings, 3)
-    columns = spark.catalog.listColumns(lake.bronze_table("things"))
+    (stored,) = spark.catalog.listTables(f"{lake.bronze_namespace}_versions")
+    columns = spark.catalog.listColumns(f"{stored.database}.{stored.name}")
     assert [column.name for column in columns if column.isPartition] == ["ingestion_date"]
 
 
@@ -71,8 +72,7 @@ def test_a_type_change_within_a_day_does_not_block_it(spark, lake):
     usual = {"n": 1, "m": 1}
     for body in ({**usual, "late": None}, {"n": 1.5, "m": "x", "late": [7]}, usual):
         landfall.ingest(payloads(spark, body), lake)
-    with pytest.raises(landfall.TypeDriftError):
-        landfall.read_landed_day(spark, lake.zone, "things", DAY)
+    assert landfall.read_landed_day(spark, lake.zone, "things", DAY).count() == 3
     bronze = landfall.promote(spark, lake, "things", DAY)
     assert rows(bronze.select("n", "m", "late")) == bag((1.0, "1", None), (1.5, "x", [7]))
     assert table_state(spark, lake, "things") == (DAY, 3, 2)
@@ -106,20 +106,6 @@ def test_backfilling_a_range_replaces_only_its_days(spark, lake):
     assert rows(history) == bag((0, DAY), (0, NEXT_DAY), (1, NEXT_DAY))
 
 
-def test_the_history_takes_new_columns_but_not_new_types(spark, lake):
-    third_day = NEXT_DAY + timedelta(1)
-    batches = {DAY: "id", NEXT_DAY: "'x' AS added", third_day: "'x' AS id"}
-    for day, column in batches.items():
-        landfall.land_parquet(spark.range(1).selectExpr(column), lake.zone, "things", day)
-    for day in (DAY, NEXT_DAY):
-        backfill_history(spark, lake, "things", day, day)
-    with pytest.raises(landfall.TypeDriftError, match="id"):
-        backfill_history(spark, lake, "things", first=third_day)
-    assert rows(spark.table(lake.history_table("things"))) == bag(
-        (0, None, DAY), (None, "x", NEXT_DAY)
-    )
-
-
 def test_a_short_day_is_neither_promoted_nor_a_baseline(spark, lake):
     sizes = [100, 89, 85, 90, 81, 72]
     landed = [(DAY + timedelta(day), i) for day, size in enumerate(sizes) for i in range(size)]
@@ -160,7 +146,9 @@ def test_merging_the_same_rows_again_changes_no_value(spark, tmp_path):
         (3, None, "unchanged"),
         (4, "d", "inserted"),
     ]
-    assert [row[:2] for row in rows(merge_into(table, source))] == [row[:2] for row in first]
+    stored = rows(table.read())
+    assert {row.action for row in merge_into(table, source).collect()} == {"kept", "unchanged"}
+    assert rows(table.read()) == stored == [row[:2] for row in first]
 
 
 def test_a_stop_during_a_merge_leaves_the_previous_version(spark, tmp_path):

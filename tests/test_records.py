@@ -9,23 +9,26 @@ from pyspark.sql import functions as F
 
 from landfall.functions.payloads import holds_records, is_json
 from landfall.operators.discovery import payload_profile
-from landfall.operators.records import (
-    RecordLayout,
-    json_records,
-    judged_records,
-    payloads_without_records,
-)
+from landfall.operators.records import RecordLayout, json_records, judged_records, split_payloads
 from landfall.reports.fields import approx_field_coverage, flatten_json_fields
-from tests.helpers import bag, payloads, rows
+from tests.helpers import bag, payloads, plan_of, rows
 
 
 def test_a_list_gives_its_elements_and_an_object_itself(spark):
     records = json_records(payloads(spark, [{"id": 1}, {}, {"id": 1}], {"x": 1.0}, [], {}))
     assert rows(records.select("record_no", "record_json")) == bag(
-        (1, '{"id":1}'), (2, "{}"), (3, '{"id":1}'), (1, '{"x":1.0}')
+        (1, '{"id": 1}'), (2, "{}"), (3, '{"id": 1}'), (1, '{"x": 1.0}')
     )
 
 
+def test_a_record_keeps_its_text_and_a_repeated_key_its_last_value(spark):
+    texts = ['{"v":1e400}', '{"v": 0.1234567890123456789}', '{"id":1,"id":"x"}', '{"id":0,"id":2}']
+    split = split_payloads(payloads(spark, f" [{' , '.join(texts)}]\n"))
+    described = list(zip(texts, [1] * 4, [None, None, None, 2]))
+    assert [tuple(record) for record in split.first().records] == described
+    assert plan_of(split).count("ArrowEvalPython") == 1
+
+
 def test_a_schema_gives_typed_nested_columns(spark):
     source = payloads(spark, [{"id": 1, "r": {"n": "a"}}, {"id": 2}], {"id": 3}, "null")
     records = json_records(source.select("body"), "id bigint, r struct<n: string>")
@@ -35,7 +38,7 @@ def test_a_schema_gives_typed_nested_columns(spark):
 
 def test_erroneous_bodies_are_reported_apart_from_empty_ones(spark):
     verdicts = {"[ ]": "empty", '""': "empty", "5": "not_records", '{"id":': "malformed"}
-    report = payloads_without_records(payloads(spark, *verdicts, None, {"id": 1}))
+    report = split_payloads(payloads(spark, *verdicts, None, {"id": 1})).where("verdict != 'ok'")
     assert rows(report.select("body", "verdict")) == bag(*verdicts.items(), (None, "malformed"))
 
 
@@ -71,8 +74,9 @@ def test_the_jvm_and_python_agree_on_what_is_json_and_what_holds_records(spark):
 
     body = F.col("body")
     checks = body, is_json(body), holds_records(body), payload_profile(body)["records"] > 0
-    for text, valid, in_jvm, in_python in payloads(spark, *bodies).select(*checks).collect():
-        assert (valid, in_jvm) == (decodes(text), in_python), text
+    split = split_payloads(payloads(spark, *bodies)).select(*checks, F.col("verdict") == "ok")
+    for text, valid, in_jvm, in_python, was_split in split.collect():
+        assert (valid, in_jvm, was_split) == (decodes(text), in_python, in_python), text
 
 
 def test_declared_types_take_only_their_own_json_type(spark):

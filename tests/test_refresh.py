@@ -1,7 +1,6 @@
 """The daily run, from requests or files to bronze, and the command line."""
 
 import json
-from functools import partial
 
 import pytest
 
@@ -9,10 +8,10 @@ import landfall
 from landfall import ApiSource, FileSource, cli
 from landfall.plans import ingest as ingest_plan
 from landfall.plans import refresh as refresh_plan
-from landfall.plans.promote import table_state
+from landfall.plans.promote import promote_with_report, table_state
 from landfall.queries import ingestion
 from tests.awkward import START, write_tables
-from tests.fake_service import BASE_URL, transport_to
+from tests.fake_service import BASE_URL, logged_reply, transport_to
 from tests.helpers import DAY, NEXT_DAY, bag, failing, parquet_files, rows
 
 
@@ -62,17 +61,26 @@ def test_very_wide_records_and_very_long_table_names_reach_bronze(spark, lake):
     assert report.outcomes == [("x" * 400, DAY, "promoted", 2, 1, None)]
 
 
-def test_each_request_is_fetched_once(spark, lake, tmp_path):
-    calls = tmp_path / "calls"
+def test_each_request_is_fetched_once_although_staging_crashes(spark, lake, tmp_path, monkeypatch):
+    calls, stage, crash = tmp_path / "calls", ingest_plan._stage, failing(lambda df: df, {1, 2})
+    monkeypatch.setattr(ingest_plan, "_stage", lambda *args: crash(stage(*args)))
+    transport = transport_to({"a": [logged_reply(calls, '{"id": 1}')]})
+    source = ApiSource.of_paths(spark, BASE_URL, ["a"], transport=transport)
+    report = landfall.refresh(spark, lake, [source], DAY)
+    assert outcomes(report) == {"a": "promoted"} and not report.ingested.rejected.collect()
+    assert calls.read_text().split() == [f"{BASE_URL}/a"]
 
-    def counted(request, timeout):
-        with calls.open("a") as log:
-            log.write("x")
-        return 200, '{"id": 1}'
 
-    source = ApiSource.of_paths(spark, BASE_URL, ["a"], transport=transport_to({"a": [counted]}))
-    landfall.refresh(spark, lake, [source], DAY).ingested.rejected.collect()
-    assert calls.read_text() == "x"
+def test_forty_tables_take_two_jobs_each(spark, lake):
+    source = service(spark, **{f"t{number}": json.dumps({"id": number}) for number in range(40)})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "forty tables")
+    try:
+        report = landfall.refresh(spark, lake, [source], DAY)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 40 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("forty tables")) <= 100
+    assert [each[2:] for each in report.outcomes] == [("promoted", 1, 1, None)] * 40
+    assert rows(spark.table(lake.bronze_table("t17"))) == [(17, DAY)]
 
 
 def test_files_and_resources_refresh_together(spark, lake, tmp_path):
@@ -85,7 +93,7 @@ def test_files_and_resources_refresh_together(spark, lake, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("plan", "step"), [(ingest_plan, "land_by_day"), (refresh_plan, "promote")]
+    ("plan", "step"), [(ingest_plan, "land_by_day"), (refresh_plan, "promote_with_report")]
 )
 @pytest.mark.parametrize(("crashes", "outcome"), [({1, 2}, "promoted"), ({1, 2, 3}, "failed")])
 def test_a_step_is_retried_twice(spark, lake, monkeypatch, plan, step, crashes, outcome):
@@ -98,11 +106,11 @@ def test_a_restart_finishes_the_table_that_failed(spark, lake, monkeypatch):
     def promote_only_a(spark, lake, table, *options):
         if table != "a":
             raise OSError("simulated crash")
-        return landfall.promote(spark, lake, table, *options)
+        return promote_with_report(spark, lake, table, *options)
 
     source = service(spark, a='{"id": 1}', b='{"id": 2}')
     with monkeypatch.context() as patch:
-        patch.setattr(refresh_plan, "promote", promote_only_a)
+        patch.setattr(refresh_plan, "promote_with_report", promote_only_a)
         report = landfall.refresh(spark, lake, [source], DAY)
     assert outcomes(report) == {"a": "promoted", "b": "failed"}
     with pytest.raises(landfall.LandfallError, match="simulated crash"):
@@ -119,7 +127,7 @@ def test_the_live_refresh_sends_the_latest_days_requests(spark, tmp_path, monkey
     asked = [("2024-01-06", path) for path in (*script, "other")] + [("2024-01-05", "old/estados")]
     requests = [(number, START, dt, BASE_URL, path) for number, (dt, path) in enumerate(asked)]
     write_tables(tmp_path, {"api_requests": requests})
-    monkeypatch.setattr(ingestion, "HttpTransport", partial(transport_to, script))
+    monkeypatch.setattr(ingestion, "HttpTransport", lambda check_hosts: transport_to(script))
     assert rows(ingestion.refresh_from_live_api(spark, str(tmp_path))) == bag(
         ("estados", NEXT_DAY, "promoted", 1, 1, None, 0),
         ("municipios", NEXT_DAY, "empty", 0, None, None, 1),
@@ -141,7 +149,8 @@ def test_the_command_line(spark, lake, tmp_path, monkeypatch, awkward_dir):
         return cli.main(list(map(str, argv)), spark)
 
     assert run("promote", "estados", *when) == 1
-    assert run("refresh", "--base-url", BASE_URL, *when) == 0
+    assert run("refresh", "--base-url", BASE_URL, "--pin", "municipios", "n double", *when) == 0
+    assert ("n", "double") in spark.table(lake.bronze_table("municipios")).dtypes
     assert run("refresh", "gone", "--base-url", BASE_URL, *when) == 1
     assert run("ingest", "localidades/estados", "--base-url", BASE_URL, *when) == 0
     assert run("ingest-files", "estados", tmp_path / "in", *when) == 0
@@ -151,6 +160,10 @@ def test_the_command_line(spark, lake, tmp_path, monkeypatch, awkward_dir):
     assert table_state(spark, lake, "municipios") == (DAY, 1, 1)
 
     assert run("backfill", "estados", *where) == 0
+    assert run("replay", "--trim", "--rename", "%%", "percent", *where) == 0
+    assert run("restore", "--warehouse", lake.warehouse) == run("superseded", *where) == 0
+    log = f"{awkward_dir}/api_responses.parquet"
+    assert run("catch-up", "estados", "--responses", log, "--last", "2024-01-05", *where) == 0
     for command in ("compact", "harmonise"):
         assert run(command, "estados", *zone, "--target", tmp_path / command) == 0
         assert spark.read.parquet(str(tmp_path / command / "geo" / "estados")).count() == 4

@@ -104,6 +104,24 @@ def test_bronze_follows_the_landing_zone_itself(spark, lake, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path))) == bag((0, DAY), (0, NEXT_DAY), (1, NEXT_DAY))
 
 
+def test_a_bronze_batch_reads_the_index_and_no_stored_record(spark, lake, tmp_path):
+    def deliver(size):
+        land_parquet(spark.range(size), lake.zone, "things", DAY)
+        landed = stream_landing_zone(spark, lake.zone, "things", "id bigint")
+        runner.drain(layers.bronze_stream(landed, str(tmp_path)))
+
+    partition = tmp_path / f"ingestion_date={DAY}"
+    spark.range(1).write.parquet(str(partition))
+    deliver(2)
+    stored = {file: file.read_bytes() for file in partition.glob("*.parquet")}
+    for file in stored:
+        file.write_bytes(b"made unreadable on purpose")
+    deliver(3)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert rows(spark.read.parquet(str(partition))) == [(0,), (1,), (2,)]
+
+
 def test_current_rows_ignore_stale_arrivals(new_table, feed, check):
     current = new_table(layers.CurrentRows)
     feed(lambda landed: current.follow(landed, TRACKED_COLUMNS), "landed_municipalities")
