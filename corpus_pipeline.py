@@ -25,8 +25,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines. Every row stays, even if nothing is left of its text."""
-    return _with_new_text(drop_repeated_lines(with_others_packed(docs)), docs)
+    """Drop boilerplate lines, and the documents that have no word left without them."""
+    cleaned = drop_repeated_lines(with_others_packed(docs))
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return _with_new_text(cleaned.where(~emptied), docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
