@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Mapping
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.names import exact_column
@@ -13,6 +16,20 @@ from landfall.operators import joins
 _SMALL_INPUT_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
+class BroadcastObject:
+    """A broadcast that takes its value's class along, so executors need not install Landfall."""
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self):
+        return pickle.loads(self._pickled.value)
+
+    def __getstate__(self) -> dict:
+        return {"_pickled": self._pickled}
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

@@ -18,13 +18,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.execution import written
 from landfall.llm.arrays import bounds_of, expand, index_in, runs, slices
-from landfall.llm.frames import id_and_text
+from landfall.llm.frames import BroadcastObject, id_and_text
 from landfall.llm.packing import compress, decompress
 from landfall.llm.words import VERBATIM, split_words
 from landfall.operators.joins import as_lookup
@@ -56,7 +55,8 @@ class _Lexicon:
 
         A text with words is preceded by two boundary marks and followed by one.
         """
-        found = [split_words(part["text"], VERBATIM) for part in slices([pa.table({"text": texts})])]
+        parts = slices([pa.table({"text": texts})])
+        found = [split_words(part["text"], VERBATIM) for part in parts]
         known = index_in(np.concatenate([words.hashes for words in found]), self.words)
         n_words = np.concatenate([words.counts for words in found])
         starts = bounds_of(n_words + 2)[:-1] + 2
@@ -73,11 +73,11 @@ class _Lexicon:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    lexicon: Broadcast
+    lexicon: BroadcastObject
     counts: DataFrame
-    """Per ``shard`` and ``order``: trigram counts, or the bigrams' numbers of distinct first words."""
+    """Per ``shard`` and ``order``: trigram counts, or each bigram's distinct predecessors."""
     discounts: dict[int, np.ndarray]
-    unigram: Broadcast
+    unigram: BroadcastObject
 
 
 def train_trigram_model(docs: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> TrigramModel:
@@ -89,8 +89,8 @@ def train_trigram_model(docs: DataFrame, vocabulary_size: int = MAX_VOCABULARY)
     """
     if not 0 <= vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"vocabulary_size must be between 0 and {MAX_VOCABULARY}")
-    context, texts = docs.sparkSession.sparkContext, docs.select(F.col("text").cast("string"))
-    lexicon = context.broadcast(_build_lexicon(texts, vocabulary_size))
+    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+    lexicon = BroadcastObject(spark, _build_lexicon(texts, vocabulary_size))
 
     def merged(partial_counts: DataFrame, order: int) -> DataFrame:
         by_shard = partial_counts.groupBy("shard")
@@ -101,12 +101,12 @@ def train_trigram_model(docs: DataFrame, vocabulary_size: int = MAX_VOCABULARY)
     trigrams = merged(texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), _COUNTS), 3)
     bigrams = merged(trigrams.mapInArrow(partial(_count_bigrams, lexicon=lexicon), _COUNTS), 2)
     levels = {3: trigrams, 2: bigrams}
-    counts = [level.select("shard", F.lit(n).alias("order"), "counts") for n, level in levels.items()]
+    counts = [level.withColumn("order", F.lit(order)) for order, level in levels.items()]
     return TrigramModel(
         lexicon,
         counts[0].union(counts[1]),
         {order: _level_discounts(level) for order, level in levels.items()},
-        context.broadcast(_unigram_distribution(bigrams, lexicon)),
+        BroadcastObject(spark, _unigram_distribution(bigrams, lexicon)),
     )
 
 
@@ -173,7 +173,8 @@ def _build_lexicon(texts: DataFrame, vocabulary_size: int) -> _Lexicon:
     n_shards = max(1, math.ceil(n_tokens / TRAINING_TOKENS_PER_SHARD))
     cuts = np.arange(n_shards) / n_shards
     middle = np.searchsorted(edges, cuts, "right") - 1
-    first = np.searchsorted(edges[:-1], (cuts - edges[middle]) / np.diff(edges)[middle], "right") - 1
+    within_middle = (cuts - edges[middle]) / np.diff(edges)[middle]
+    first = np.searchsorted(edges[:-1], within_middle, "right") - 1
     first_contexts = np.unique(middle << 16 | first).astype(np.uint32)
     return _Lexicon(top["word"].to_numpy().view(np.uint64), first_contexts)
 
@@ -183,7 +184,7 @@ def _level_discounts(level: DataFrame) -> np.ndarray:
     return estimate_discounts(total or 0 for total in totals)
 
 
-def _unigram_distribution(bigrams: DataFrame, lexicon: Broadcast) -> np.ndarray:
+def _unigram_distribution(bigrams: DataFrame, lexicon: BroadcastObject) -> np.ndarray:
     """Each word's share of the distinct bigrams, interpolated with the uniform distribution."""
     totals = (
         bigrams.mapInArrow(partial(_count_predecessors, lexicon=lexicon), "word bigint, n bigint")
@@ -211,7 +212,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_trigrams(
-    batches: Iterator[pa.RecordBatch], lexicon: Broadcast
+    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
 ) -> Iterator[pa.RecordBatch]:
     cuts = lexicon.value.first_contexts.astype(np.int64) << 16
     for chunk in slices(batches, _CHUNK_BYTES):
@@ -222,7 +223,7 @@ def _count_trigrams(
 
 
 def _count_bigrams(
-    batches: Iterator[pa.RecordBatch], lexicon: Broadcast
+    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
 ) -> Iterator[pa.RecordBatch]:
     """Each distinct trigram counts once for its ending, in every shard with its middle word."""
     first_contexts = lexicon.value.first_contexts.astype(np.int64)
@@ -236,7 +237,7 @@ def _count_bigrams(
 
 
 def _count_predecessors(
-    batches: Iterator[pa.RecordBatch], lexicon: Broadcast
+    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"], strict=True):
@@ -291,16 +292,19 @@ def _merge_counts(parts: pa.Table, order: int, lexicon: _Lexicon) -> pa.Table:
     )
 
 
-def _shard_loads(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+def _shard_loads(
+    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
+) -> Iterator[pa.RecordBatch]:
     for chunk in slices(batches, _CHUNK_BYTES):
         contexts = np.sort(lexicon.value.trigrams(chunk["text"])[0])
-        loads = np.diff(np.searchsorted(contexts, lexicon.value.first_contexts), append=len(contexts))
+        starts = np.searchsorted(contexts, lexicon.value.first_contexts)
+        loads = np.diff(starts, append=len(contexts))
         shards = np.flatnonzero(loads).astype(np.int32)
         yield pa.record_batch({"shard": shards, "load": loads[shards]})
 
 
 def _pack_trigrams(
-    batches: Iterator[pa.RecordBatch], lexicon: Broadcast
+    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
 ) -> Iterator[pa.RecordBatch]:
     """The sorted trigrams of up to 65,536 texts per shard, each with the number of its text."""
     cuts = lexicon.value.first_contexts.astype(np.uint64) << 32

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import raw_bytes, slices, unaligned
-from landfall.llm.frames import id_and_text
+from landfall.llm.frames import BroadcastObject, id_and_text
 from landfall.llm.words import SPACE
 
 UNDETERMINED = "und"
@@ -106,7 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text, one without a letter, and any text if the model knows no language is ``und``, with score
     0, and rejected.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = BroadcastObject(docs.sparkSession, model)
     return id_and_text(docs).mapInArrow(
         lambda batches: _predict(batches, shared.value),
         "doc_id bigint, lang_pred string, score double, rejected boolean",

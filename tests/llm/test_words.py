@@ -1,6 +1,8 @@
 """The helpers that run inside tasks, and the join for hot groups."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import join_totals
+from landfall.llm.frames import BroadcastObject, join_totals
 from landfall.llm.packing import compress, decompress
 from landfall.llm.words import ALPHANUMERIC, LOWER_CASE, split_words
 
@@ -37,6 +39,13 @@ def test_compressed_arrays_come_back(values):
     assert [array.tolist() for array in restored] == [array.tolist() for array in arrays]
 
 
+def test_a_broadcast_object_loads_where_the_library_is_not_installed(spark):
+    shared = BroadcastObject(spark, split_words(pa.array(["a b"]), LOWER_CASE))
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).counts)"
+    isolated = [sys.executable, "-I", "-c", script]
+    assert subprocess.check_output(isolated, input=shared._pickled.value) == b"[2]\n"
+
+
 def test_a_hot_group_gets_its_total_in_many_tasks(spark, no_broadcasts):
     coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
     rows = spark.range(3000).withColumn("key", F.greatest("id", F.lit(1999)))
