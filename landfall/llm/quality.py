@@ -17,17 +17,19 @@ HOLD_OUT_ONE_IN = 5
 def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
-    quantile: float = 0.99,
-    slack: float = 2.0,
+    quantile: float = 0.95,
+    allowance_bits: float = 20.0,
     min_held_out: int = 20,
     vocabulary_size: int = MAX_VOCABULARY,
 ) -> DataFrame:
     """Score every document with a Kneser-Ney model of those whose ``doc_id`` is in ``trusted_ids``.
 
-    A language's threshold is ``slack`` times the ``quantile`` of the perplexities of its held-out
-    trusted documents. So the share that is rejected follows the junk in the corpus, and a clean
-    corpus loses next to nothing. A language with fewer than ``min_held_out`` of them takes the
-    quantile over all languages; if there are too few even then, nothing is rejected as perplexing.
+    A language's threshold is the ``quantile`` of the perplexities of its held-out trusted
+    documents, so the share that is rejected follows the junk in the corpus. A language with fewer
+    than ``min_held_out`` of them takes the quantile over all languages; if there are too few even
+    then, nothing is rejected as perplexing. A mean over few tokens is noisy, so a document of n
+    tokens may exceed the threshold by ``allowance_bits / sqrt(n)`` bits per token; the default is
+    about three standard errors.
 
     Returns for every row ``doc_id``, ``lang`` (null is a language of its own), ``n_tokens``,
     ``perplexity``, ``threshold`` and ``kept``; a tie with the threshold is kept. A null text, or
@@ -48,14 +50,13 @@ def classify_quality(
     )
     # Rounded logarithms take few distinct values, which bounds the state of the exact quantile.
     bits = F.when(F.col("held_out"), F.ceil(F.log2("perplexity") * 100) / 100)
-    threshold = F.when(
-        F.count(bits) >= min_held_out, slack * F.pow(2.0, F.percentile(bits, quantile))
-    )
+    threshold = F.when(F.count(bits) >= min_held_out, F.pow(2.0, F.percentile(bits, quantile)))
     overall = F.lit(scored.agg(threshold).first()[0]).cast("double")
     thresholds = scored.groupBy("language").agg(
         F.count("*").alias("n"), F.coalesce(threshold, overall).alias("threshold")
     )
-    passes = F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf")))
+    limit = F.col("threshold") * F.pow(2.0, allowance_bits / F.sqrt("n_tokens"))
+    passes = F.col("perplexity") <= F.coalesce(limit, F.lit(float("inf")))
     return join_totals(scored, thresholds, "language", "doc_id").select(
         "doc_id",
         "language.lang",
