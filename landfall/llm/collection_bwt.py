@@ -156,7 +156,7 @@ class _Scan:
 @contextmanager
 def _own_folder(parent: str) -> Iterator[tuple[FileSystem, str]]:
     """A new folder for one attempt of one task, removed when the block ends."""
-    files, path = FileSystem.from_uri(parent)
+    files, path = FileSystem.from_uri(parent.replace("s3a://", "s3://", 1))
     folder = f"{path}/suffixes-{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:

@@ -2,7 +2,7 @@
 
 The counts cover all of the training text and stay in a table, cut into shards by context. Scoring
 joins each shard with the trigrams of the corpus that fall into it. Only the closed vocabulary, its
-unigram distribution and the discounts are ever on the driver.
+unigram distribution and the discounts are ever collected.
 
 A trigram ``first middle last`` has the context ``middle << 16 | first``, and a shard is a range of
 contexts. So the bigram counts that a shard backs off to are a range too, and a frequent middle
@@ -126,8 +126,10 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     ask = partial(_pack_trigrams, lexicon=model.lexicon)
     asked = (
         texts.mapInArrow(ask, "shard int, trigrams binary")
+        # A recomputed task may pack its rows in another order, but must feed the same lanes.
+        .withColumn("task", F.spark_partition_id())
         .join(lanes, "shard")
-        .select("shard", F.pmod(F.xxhash64("trigrams"), "lanes").alias("lane"), "trigrams")
+        .select("shard", F.pmod("task", "lanes").alias("lane"), "trigrams")
     )
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     counts = model.counts.join(lanes, "shard").select("shard", lane, "order", "counts")

@@ -119,15 +119,20 @@ class _Copies:
 
 
 class _Candidates:
-    """What a block sends to the shards, and the way back from their verdicts to its windows."""
+    """What a block sends to the shards, and the way back from their verdicts to its windows.
+
+    It is built once to ask and once to cut, perhaps on different machines, so no tie in any sort
+    may decide the order of what is sent.
+    """
 
     def __init__(self, steps: _Steps, docs: pa.Table, spread: np.ndarray) -> None:
         data, fragments = steps.fragments(docs)
-        fragments = fragments[np.argsort(fragments.key)]
-        starts, counts = runs(fragments.key)
-        other_id = fragments.doc_id != np.repeat(fragments.doc_id[starts], counts)
-        spread = np.repeat(np.maximum(spread, np.logical_or.reduceat(other_id, starts)), counts)
-        shared, spread = fragments[spread != _UNIQUE], spread[spread != _UNIQUE]
+        by_key = np.argsort(fragments.key)
+        (starts, counts), ids = runs(fragments.key[by_key]), fragments.doc_id[by_key]
+        shared_here = np.logical_or.reduceat(ids != np.repeat(ids[starts], counts), starts)
+        kinds = np.empty(len(by_key), np.uint8)
+        kinds[by_key] = np.repeat(np.maximum(spread, shared_here), counts)
+        shared, spread = fragments[kinds != _UNIQUE], kinds[kinds != _UNIQUE]
 
         self._starts = shared.start
         self._fragments = _Copies(steps.texts(data, shared), shared.doc_id)
@@ -137,7 +142,7 @@ class _Candidates:
         texts, single = steps.texts(data, pieces), is_hot[parent]
         pieces.key[single] = _row_hashes(texts[single])
 
-        order = np.argsort(pieces.key)
+        order = np.argsort(pieces.key, kind="stable")
         self._parent, self._offset, texts = parent[order], offset[order], texts[order]
         self._pieces = _Copies(texts, self._fragments.owners[self._parent])
         self.keys, self.texts = pieces.key[order][self._pieces.first], texts[self._pieces.first]
