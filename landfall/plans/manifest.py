@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby
+from functools import reduce
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from landfall.execution import run_each
 from landfall.functions.dates import ROUTING_DAY
 from landfall.functions.names import exact_column
 from landfall.functions.paths import day_location
-from landfall.functions.values import names_where
-from landfall.lake import Lake, folder_name
+from landfall.lake import Lake
 from landfall.plans.ingest import LandedDay
+from landfall.session import small_frame
 from landfall.sources.landing import read_landed_days
 from landfall.storage import Storage
 
+# Bounds the size of a plan, which has a scan per table.
+_TABLES_PER_JOB = 64
 _SCHEMA = (
     "table_name string, run_date date, location string, responses bigint, row_count bigint, "
     "column_names array<string>, filled_cells bigint"
@@ -31,30 +34,39 @@ def write_manifest(spark: SparkSession, lake: Lake, landed: Sequence[LandedDay])
     ``column_names`` (those holding some value) describe the whole day folder.
     """
     folder = Storage(spark).new_folder(lake.folder("manifests", "ingest"), "run").path
+    tables = [list(days) for _, days in groupby(sorted(landed), lambda day: day.table)]
+    for number, some in enumerate(batched(tables, _TABLES_PER_JOB)):
+        _describe(spark, lake, some).write.parquet(f"{folder}/{number}")
+    return spark.read.schema(_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
 
-    def write(days: list[LandedDay]) -> None:
-        _describe(spark, lake, days).write.parquet(f"{folder}/{folder_name(days[0].table)}")
 
-    run_each(spark, write, [list(days) for _, days in groupby(sorted(landed), lambda d: d.table)])
-    return spark.read.schema(_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+def _describe(spark: SparkSession, lake: Lake, tables: Sequence[list[LandedDay]]) -> DataFrame:
+    """A row is reduced to one flag per column, so that tables of any shape share an aggregation."""
 
+    def flagged(days: list[LandedDay]) -> tuple[DataFrame, list[tuple]]:
+        table, dates = days[0].table, [each.day for each in days]
+        rows = read_landed_days(spark, lake.zone, table, dates, day_column=ROUTING_DAY)
+        names = sorted(rows.drop(ROUTING_DAY).columns)
+        flags = F.concat(*(F.nvl2(exact_column(name), F.lit("1"), F.lit("0")) for name in names))
+        facts = [(table, each.day, each.payloads, names) for each in days]
+        return rows.select(F.lit(table), ROUTING_DAY, flags), facts
 
-def _describe(spark: SparkSession, lake: Lake, days: list[LandedDay]) -> DataFrame:
-    table, day = days[0].table, exact_column(ROUTING_DAY)
-    rows = read_landed_days(spark, lake.zone, table, [d.day for d in days], day_column=ROUTING_DAY)
-    names = sorted(rows.drop(ROUTING_DAY).columns)
-    counts = rows.groupBy(day).agg(
-        F.count("*").alias("row_count"),
-        F.array(*(F.count(exact_column(name)) for name in names)).alias("filled"),
-    )
-    responses = F.create_map(*(F.lit(value) for d in days for value in (d.day, d.payloads)))
-    in_use = {name: F.col("filled")[index] > 0 for index, name in enumerate(names)}
-    return counts.select(
-        F.lit(table).alias("table_name"),
-        day.alias("run_date"),
-        day_location(lake.zone.system, F.lit(table), day).alias("location"),
-        responses[day].cast("bigint").alias("responses"),
-        "row_count",
-        names_where(in_use).alias("column_names"),
-        F.aggregate("filled", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("filled_cells"),
+    scans, facts = zip(*run_each(spark, flagged, tables), strict=True)
+    folder, count = ["table_name", "run_date"], F.col("count")
+    known = "table_name string, run_date date, responses bigint, names array<string>"
+    filled = F.filter("names", lambda _, at: F.substring("flags", at + 1, 1) == "1")
+    location = day_location(lake.zone.system, *map(F.col, folder)).alias("location")
+    return (
+        reduce(DataFrame.union, scans)
+        .toDF(*folder, "flags")
+        .groupBy(*folder, "flags")
+        .count()
+        .join(small_frame(spark, sum(facts, []), known), folder)
+        .select(*folder, "responses", count, F.posexplode_outer(filled).alias("index", "name"))
+        .groupBy(*folder, location, "responses")
+        .agg(
+            F.sum(F.when(F.coalesce("index", F.lit(0)) == 0, count)).alias("row_count"),
+            F.sort_array(F.collect_set("name")).alias("column_names"),
+            F.sum(F.nvl2("name", count, F.lit(0))).alias("filled_cells"),
+        )
     )
