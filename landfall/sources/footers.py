@@ -2,7 +2,7 @@
 
 Spark refuses to merge files that store one column under different types, and would silently mix
 plain text with canonical text. All files of one Spark write have one schema and one id in their
-names, so a single footer is read per write. A few footers are read by the driver, without a job.
+names, so a single footer is read per write. A few footers are read directly, without a job.
 Many are read by the executors, which return each distinct schema once.
 """
 
@@ -27,7 +27,7 @@ from landfall.functions.values import arrow_function
 from landfall.session import small_frame
 from landfall.storage import Storage, escape_glob
 
-MAX_FOOTERS_ON_DRIVER = 64
+MAX_FOOTERS_READ_DIRECTLY = 64
 
 _SPARK_FILE = re.compile(r"part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})[-.]c\d+\.")
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
@@ -73,7 +73,7 @@ def files_by_schema(
 def _read_footers(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, list[int]]]:
     """Schemas as JSON, with the numbers of their files."""
     storage = Storage(spark)
-    if len(files) > MAX_FOOTERS_ON_DRIVER and _arrow_can_open(storage.qualified(files[0])):
+    if len(files) > MAX_FOOTERS_READ_DIRECTLY and _arrow_can_open(storage.qualified(files[0])):
         split = [file.rpartition("/") for file in files]
         uris = {folder: storage.qualified(folder) for folder in {parts[0] for parts in split}}
         listed = enumerate(f"{uris[folder]}/{name}" for folder, _, name in split)

@@ -149,8 +149,8 @@ def test_a_compacted_day_that_lost_rows_is_not_published(spark, zone, target, mo
     assert not landed_days(spark, target, "things")
 
 
-def test_many_footers_reach_the_driver_as_one_row_per_schema(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(footers, "MAX_FOOTERS_ON_DRIVER", 3)
+def test_many_footers_come_back_as_one_row_per_schema(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "MAX_FOOTERS_READ_DIRECTLY", 3)
     files = [str(tmp_path / f"{number}.parquet") for number in range(20)]
     for number, file in enumerate(files):
         pq.write_table(pa.table({"n": [1.5 if number % 4 else 1]}), file)
