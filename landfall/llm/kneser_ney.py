@@ -12,9 +12,10 @@ word is split over as many shards as its share of the text demands.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.execution import written
-from landfall.llm.arrays import bounds_of, expand, index_in, runs, slices
+from landfall.llm.arrays import bounds_of, expand, index_in, mix, runs, slices
 from landfall.llm.frames import BroadcastObject, id_and_text
 from landfall.llm.packing import compress, decompress
 from landfall.llm.words import VERBATIM, split_words
@@ -35,6 +36,7 @@ UNKNOWN_SPELLINGS = 2**20
 
 TRAINING_TOKENS_PER_SHARD = 2_000_000
 SCORED_TOKENS_PER_TASK = 16_000_000
+_SCORED_TOKENS_PER_GROUP = 4_000_000
 _CHUNK_BYTES = 4 * 1024 * 1024
 # Surprisal is added up in whole units of this size, so that the order of the sum does not matter.
 _UNITS_PER_BIT = 2**16
@@ -121,7 +123,8 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     lanes = as_lookup(
         texts.mapInArrow(partial(_shard_loads, lexicon=model.lexicon), "shard int, load bigint")
         .groupBy("shard")
-        .agg(F.ceil(F.sum("load") / SCORED_TOKENS_PER_TASK).alias("lanes"))
+        .agg(F.sum("load").alias("load"))
+        .withColumn("lanes", F.ceil(F.col("load") / SCORED_TOKENS_PER_TASK))
     )
     ask = partial(_pack_trigrams, lexicon=model.lexicon)
     asked = (
@@ -134,19 +137,18 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     counts = model.counts.join(lanes, "shard").select("shard", lane, "order", "counts")
 
-    discounts, unigram = model.discounts, model.unigram
-    sums = (
+    # A document has a partial sum per shard that it touches, so the sums return packed as well.
+    n_groups = lanes.agg(F.ceil(F.sum("load") / _SCORED_TOKENS_PER_GROUP)).first()[0] or 1
+    score = partial(_score, discounts=model.discounts, unigram=model.unigram, n_groups=n_groups)
+    totals = (
         asked.groupBy("shard", "lane")
         .cogroup(counts.groupBy("shard", "lane"))
-        .applyInArrow(
-            lambda trigrams, levels: _score(trigrams, levels, discounts, unigram.value),
-            "doc_id bigint, n_tokens bigint, units bigint",
-        )
-    )
-    bits_per_token = F.sum("units") / F.sum("n_tokens") / _UNITS_PER_BIT
-    return sums.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.pow(2.0, bits_per_token).alias("perplexity")
+        .applyInArrow(lambda trigrams, levels: score(trigrams, levels), "group bigint, sums binary")
+        .groupBy("group")
+        .applyInArrow(_add_up_documents, "doc_id bigint, n_tokens bigint, units bigint")
     )
+    perplexity = F.pow(2.0, F.col("units") / F.col("n_tokens") / _UNITS_PER_BIT)
+    return totals.select("doc_id", "n_tokens", perplexity.alias("perplexity"))
 
 
 def estimate_discounts(count_of_counts: Iterable[int]) -> np.ndarray:
@@ -267,23 +269,27 @@ def _unpack_counts(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps) << 16 | last, counts
 
 
+def _summed_by_key(pieces: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Add up pieces of (keys, values, ...), with no more than a shard's worth waiting at a time."""
+
+    def summed(waiting: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
+        keys, *columns = map(np.concatenate, zip(*waiting, strict=True))
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts, _ = runs(keys)
+        return [keys[starts], *(np.add.reduceat(values[order], starts) for values in columns)]
+
+    waiting, size = [], 0
+    for piece in pieces:
+        if size > TRAINING_TOKENS_PER_SHARD:
+            waiting, size = [summed(waiting)], 0
+        waiting.append(piece)
+        size += len(piece[0])
+    return summed(waiting)
+
+
 def _merge_counts(parts: pa.Table, order: int, lexicon: _Lexicon) -> pa.Table:
-    """Add up a shard's partial counts, unpacking no more than a shard's worth at a time."""
-
-    def summed(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        grams, counts = map(np.concatenate, zip(*pieces, strict=True))
-        order = np.argsort(grams)
-        grams = grams[order]
-        starts, _ = runs(grams)
-        return grams[starts], np.add.reduceat(counts[order], starts)
-
-    pieces, unmerged = [], 0
-    for packed in parts["counts"]:
-        if unmerged > TRAINING_TOKENS_PER_SHARD:
-            pieces, unmerged = [summed(pieces)], 0
-        pieces.append(_unpack_counts(packed))
-        unmerged += len(pieces[-1][0])
-    grams, counts = summed(pieces)
+    grams, counts = _summed_by_key(map(_unpack_counts, parts["counts"]))
     owned = counts if order == 3 else counts[lexicon.owns(parts["shard"][0].as_py(), grams)]
     return pa.table(
         {
@@ -356,21 +362,39 @@ def _looked_up(
 
 
 def _score(
-    asked: pa.Table, counts: pa.Table, discounts: dict[int, np.ndarray], unigram: np.ndarray
+    asked: pa.Table,
+    counts: pa.Table,
+    discounts: dict[int, np.ndarray],
+    unigram: BroadcastObject,
+    n_groups: int,
 ) -> pa.Table:
-    """Each document's surprisal over those of its trigrams that fall into one shard."""
+    """Each document's surprisal over its trigrams in one shard, packed by group of documents."""
     orders = zip(counts["order"].to_pylist(), counts["counts"], strict=True)
     levels = {order: _Level(packed, discounts[order]) for order, packed in orders}
-    sums = [np.empty((3, 0), np.int64)]
-    for packed in asked["trigrams"]:
+
+    def partial_sums(packed: pa.Scalar) -> tuple[np.ndarray, ...]:
         steps, last, rows, id_steps = decompress(
             packed.as_py(), np.uint32, np.uint16, np.uint16, np.int64
         )
-        contexts, probability = np.cumsum(steps, dtype=np.int64), unigram[last]
+        contexts, probability = np.cumsum(steps, dtype=np.int64), unigram.value[last]
         for order, context in ((2, contexts >> 16), (3, contexts)):
             if order in levels:
                 probability = levels[order].interpolate(context << 16 | last, probability)
         probability[last == UNKNOWN] /= UNKNOWN_SPELLINGS
         units = np.bincount(rows, np.rint(-np.log2(probability) * _UNITS_PER_BIT))
-        sums.append(np.stack([np.cumsum(id_steps), np.bincount(rows), units.astype(np.int64)]))
-    return pa.table(list(np.hstack(sums)), names=["doc_id", "n_tokens", "units"])
+        return np.cumsum(id_steps), np.bincount(rows), units.astype(np.int64)
+
+    nothing = np.empty((3, 0), np.int64)
+    sums = np.stack(_summed_by_key(chain([nothing], map(partial_sums, asked["trigrams"]))))
+    groups = mix(sums[0].view(np.uint64)).view(np.int64) % n_groups
+    by_group = np.argsort(groups, kind="stable")
+    starts, _ = runs(groups[by_group])
+    parts = np.split(sums[:, by_group], starts, axis=1)[1:]
+    packed = [compress(np.diff(doc_ids, prepend=0), *values) for doc_ids, *values in parts]
+    return pa.table({"group": groups[by_group[starts]], "sums": pa.array(packed, pa.binary())})
+
+
+def _add_up_documents(parts: pa.Table) -> pa.Table:
+    unpacked = (decompress(each.as_py(), np.int64, np.int64, np.int64) for each in parts["sums"])
+    totals = _summed_by_key((np.cumsum(id_steps), *values) for id_steps, *values in unpacked)
+    return pa.table(totals, names=["doc_id", "n_tokens", "units"])
