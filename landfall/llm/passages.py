@@ -5,6 +5,9 @@
    gives one match per occurrence, however many documents have the passage.
 2. A document's matches with each earlier source are chained.
 3. Each chain is joined with the source's words around it, and aligned.
+
+Like any seeding this is a heuristic. It can miss a passage whose seeds each occur first in some
+other document, such as a run of one word or a patchwork of common lines.
 """
 
 from __future__ import annotations
