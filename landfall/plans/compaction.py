@@ -78,6 +78,8 @@ def compact_landing(
         publish(day)
         folder = source.day_folder(table, day)
         lists = storage.glob(f"{target.day_folder(table, day)}/{_SOURCES}-*")
+        if not lists and storage.data_files(target.day_folder(table, day)):
+            raise LandfallError(f"{target.day_folder(table, day)} holds files of unknown origin")
         done = {name for each in lists for name in json.loads(storage.read_text(each))}
         names = sorted(set(storage.data_files(folder)) - done)
         if not names:

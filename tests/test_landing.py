@@ -134,6 +134,13 @@ def test_files_that_arrive_after_compaction_are_added(spark, zone, target):
         assert landfall.read_landed_day(spark, target, "things", DAY).count() == 6 * landings
 
 
+def test_compaction_never_adds_to_files_that_it_cannot_account_for(spark, zone, target):
+    for each in (zone, target):
+        landfall.land_parquet(spark.range(2), each, "things", DAY)
+    with pytest.raises(landfall.LandfallError, match="unknown origin"):
+        compaction.compact_landing(spark, zone, target, "things")
+
+
 def test_compaction_aims_at_the_file_size(spark, zone, target):
     landfall.land_parquet(spark.range(0, 60_000, 1, 12).select(F.xxhash64("id")), zone, "t", DAY)
     third = sum(map(len, parquet_files(zone.root).values())) // 3 + 1
