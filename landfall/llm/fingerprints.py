@@ -13,45 +13,50 @@ earlier one, so texts of all lengths stay comparable (Dahlgaard et al., 2017).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.names import exact_column
+
 # Scripts from U+2E80 on are written without spaces, so each of their characters is a word.
 WORD_PATTERN = r"[!-\x{2E7F}]{1,32}|\S"
-# A text is dealt out until each slot expects this many times the k-mers that it selects.
+# The best-ranked k-mers compete for the slots: on average this many for each one to be selected.
 OVERSUPPLY = 3
 
-# Sort keys are longs that end in a position. From the top, a ranked k-mer has its slot, the number
+# Sort keys are longs that end in an index. From the top, a ranked k-mer has its slot, the number
 # of its deal, and its rank.
-POSITION_BITS, RANK_BITS, DEAL_BITS = 28, 17, 11
-_SLOT_SHIFT = POSITION_BITS + RANK_BITS + DEAL_BITS
-_MAX_SLOTS, _MAX_PICKS = 128, 5
-
-
-def with_fingerprints(docs: DataFrame, **options: int) -> DataFrame:
-    """Add, or replace, ``fingerprint``: the :func:`order_minhash` of ``text``. Nothing shuffles."""
-    return docs.withColumn("fingerprint", order_minhash(F.col("text"), **options))
-
-
-def order_minhash(text: Column, k: int = 2, picks: int = 2, slots: int = 64) -> Column:
-    """The fingerprint of a text: per filled slot ten hex digits, the slot's and its tuple's.
-
-    It depends on the sequence of words alone. A text with fewer than ``k`` words is one k-mer. A
-    null text, like one without words, has the empty fingerprint. A tie in rank goes to the earlier
-    k-mer.
+INDEX_BITS, RANK_BITS, DEAL_BITS = 26, 19, 11
+SLOT_SHIFT = INDEX_BITS + RANK_BITS + DEAL_BITS
+_ONE_DEAL = 1 << INDEX_BITS + RANK_BITS
+_SLOT_COUNTS = (8, 16, 32, 64, 128)
+_MAX_PICKS = 5
+
+
+def with_fingerprints(
+    docs: DataFrame,
+    text: str = "text",
+    name: str = "fingerprint",
+    k: int = 2,
+    picks: int = 2,
+    slots: int = 64,
+) -> DataFrame:
+    """Add or replace ``name``: per filled slot ten hex digits, the slot's and its tuple's.
+
+    Every k-mer of the whole text is ranked, row by row and without a shuffle. The fingerprint
+    depends on the sequence of words alone. A text with fewer than ``k`` words is one k-mer. A null
+    text, like one without words, has the empty fingerprint. A tie in rank goes to the k-mer with
+    the smaller hash.
     """
-    if k < 1 or not 1 <= picks <= _MAX_PICKS or not 1 <= slots <= _MAX_SLOTS:
-        raise ValueError(f"Need k >= 1, 1 to {_MAX_PICKS} picks and 1 to {_MAX_SLOTS} slots")
-
-    def signature(kmers: Column) -> Column:
-        ranked = _bind(_by_hash(kmers), lambda by_hash: _ranked(by_hash, picks, slots))
-        return _bind(ranked, lambda keys: _hashed_tuples(keys, kmers, picks))
-
-    def of_words(words: Column) -> Column:
-        return F.when(F.size(words) > 0, _bind(_kmers(words, k), signature)).otherwise("")
-
-    return _bind(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), of_words)
+    if k < 1 or not 1 <= picks <= _MAX_PICKS or slots not in _SLOT_COUNTS:
+        raise ValueError(f"Need k >= 1, 1 to {_MAX_PICKS} picks, and slots among {_SLOT_COUNTS}")
+    words = F.regexp_extract_all(F.coalesce(exact_column(text), F.lit("")), F.lit(WORD_PATTERN), 0)
+    docs = docs.withColumn(name, words)
+    # A projection per step computes each array once, and lets the sorts run as generated code.
+    for step in (partial(_by_hash, k), partial(_ranked, picks, slots), partial(_signature, picks)):
+        docs = docs.withColumn(name, step(exact_column(name)))
+    return docs
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -66,69 +71,80 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _position(key: Column) -> Column:
-    return key.bitwiseAND((1 << POSITION_BITS) - 1)
+def _index(key: Column) -> Column:
+    return key.bitwiseAND((1 << INDEX_BITS) - 1).cast("int")
+
 
+def _without_index(key: Column) -> Column:
+    return key.bitwiseAND(-1 << INDEX_BITS)
 
-def _run_starts(keys: Column, shift: int) -> Column:
-    """The indices at which the high bits of sorted keys change."""
 
-    def opens(at: Column) -> Column:
-        return (at == 0) | (F.shiftright(keys[at].bitwiseXOR(keys[at - 1]), shift) != 0)
+def _by_hash(k: int, words: Column) -> Column:
+    """Each k-mer's hash and position, sorted so that its occurrences follow in text order."""
 
-    return F.filter(F.sequence(F.lit(0), F.size(keys) - 1), opens)
+    def key(word: Column, at: Column) -> Column:
+        return _without_index(F.xxhash64(word, *(F.get(words, at + i) for i in range(1, k)))) + at
 
+    count = F.greatest(F.size(words) - k + 1, F.lit(1))
+    return F.sort_array(F.slice(F.transform(words, key), 1, count))
 
-def _kmers(words: Column, k: int) -> Column:
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0)))
-    return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in range(k))))
 
+def _occurrence_number(kmers: Column, key: Column, at: Column) -> Column:
+    """How many equal k-mers precede one in sorted order. Few need the binary search."""
 
-def _by_hash(kmers: Column) -> Column:
-    """Sorted so that the occurrences of a k-mer follow each other in text order."""
-    high_bits = -1 << POSITION_BITS
-    return F.sort_array(F.transform(kmers, lambda kmer, at: kmer.bitwiseAND(high_bits) + at))
+    def equal_back(steps: Column | int) -> Column:
+        return _without_index(F.get(kmers, at - steps).bitwiseXOR(key)) == 0
 
+    def halving(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(equal_back(further), further).otherwise(found)
 
-def _ranked(by_hash: Column, picks: int, slots: int) -> Column:
-    """The numbered k-mers of all deals, sorted by slot and then by precedence."""
-    size = F.size(by_hash)
+    searched = F.aggregate(F.sequence(F.log2(at).cast("int"), F.lit(0)), F.lit(2), halving)
+    return F.when(equal_back(1), F.when(equal_back(2), searched).otherwise(1)).otherwise(0)
 
-    def occurrence_numbers(starts: Column) -> Column:
-        def numbers(start: Column, run: Column) -> Column:
-            length = F.coalesce(F.get(starts, run + 1), size) - start
-            return F.sequence(F.lit(1), length.cast("long"))
 
-        return F.flatten(F.transform(starts, numbers))
+def _ranked(picks: int, slots: int, kmers: Column) -> Column:
+    """The ``kmers``, and the ``ranked`` competitors, sorted by slot and then by precedence."""
+    slot_and_rank = slots - 1 << SLOT_SHIFT | (1 << RANK_BITS) - 1 << INDEX_BITS
+    supply = F.lit(OVERSUPPLY * picks * slots * _ONE_DEAL)
+    cutoff = F.call_function("div", supply, F.greatest(F.size(kmers), F.lit(1)))
 
-    def deals(numbers: Column) -> Column:
+    def competitors(numbered: Column, last: Column) -> Column:
         def deal(turn: Column) -> Column:
-            draws = F.transform(
-                by_hash,
-                lambda key, at: F.xxhash64(F.shiftright(key, POSITION_BITS), numbers[at], turn),
-            )
-            return F.transform(
-                draws,
-                lambda draw, at: F.shiftleft(_position(draw) % slots, _SLOT_SHIFT)
-                .bitwiseOR(F.shiftleft(turn, POSITION_BITS + RANK_BITS))
-                .bitwiseOR(draw.bitwiseAND((1 << RANK_BITS) - 1 << POSITION_BITS))
-                .bitwiseOR(_position(by_hash[at])),
-            )
-
-        turns = F.sequence(F.lit(1).cast("long"), F.ceil(OVERSUPPLY * picks * slots / size))
-        return F.sort_array(F.flatten(F.transform(turns, deal)))
-
-    return _bind(_bind(_run_starts(by_hash, POSITION_BITS), occurrence_numbers), deals)
-
-
-def _hashed_tuples(ranked: Column, kmers: Column, picks: int) -> Column:
-    def token(start: Column) -> Column:
-        slot = F.shiftright(ranked[start], _SLOT_SHIFT)
-        least = F.filter(
-            F.slice(ranked, start + 1, picks), lambda key: F.shiftright(key, _SLOT_SHIFT) == slot
-        )
-        in_text_order = F.sort_array(F.transform(least, lambda key: _position(key).cast("int")))
-        digest = F.xxhash64(F.transform(in_text_order, lambda at: kmers[at]))
-        return F.lpad(F.hex(F.shiftleft(slot, 32) + F.shiftrightunsigned(digest, 32)), 10, "0")
-
-    return F.lower(F.array_join(F.transform(_run_starts(ranked, _SLOT_SHIFT), token), "-"))
+            def ranking(kmer: Column, at: Column) -> Column:
+                return F.xxhash64(kmer, turn).bitwiseAND(slot_and_rank) + turn + at
+
+            keys = F.transform(numbered, ranking)
+            return F.filter(keys, lambda key: key.bitwiseAND((1 << SLOT_SHIFT) - 1) <= last)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_ONE_DEAL)), deal))
+
+    numbers = F.transform(
+        kmers, lambda key, at: _without_index(key) + _occurrence_number(kmers, key, at)
+    )
+    found = _bind(numbers, lambda numbered: _bind(cutoff, partial(competitors, numbered)))
+    return F.struct(kmers.alias("kmers"), F.sort_array(found).alias("ranked"))
+
+
+def _signature(picks: int, state: Column) -> Column:
+    kmers, ranked = state["kmers"], state["ranked"]
+
+    def slot_of(key: Column) -> Column:
+        return F.shiftright(key, SLOT_SHIFT)
+
+    def token(key: Column, at: Column) -> Column:
+        least = F.filter(F.slice(ranked, at + 1, picks), lambda each: slot_of(each) == slot_of(key))
+        in_text_order = F.sort_array(F.transform(least, lambda each: _rotated(kmers[_index(each)])))
+        hashes = F.transform(in_text_order, lambda each: F.shiftleft(each, INDEX_BITS + 1))
+        digest = F.xxhash64(hashes)
+        digits = F.hex(F.shiftleft(slot_of(key), 32) + F.shiftrightunsigned(digest, 32))
+        opens_slot = ~slot_of(F.get(ranked, at - 1)).eqNullSafe(slot_of(key))
+        return F.when(opens_slot, F.lpad(digits, 10, "0"))
+
+    return F.lower(F.array_join(F.transform(ranked, token), "-"))
+
+
+def _rotated(kmer: Column) -> Column:
+    """The position above the hash, so that sorting restores the text's order."""
+    position = F.shiftleft(_index(kmer).cast("long"), 63 - INDEX_BITS)
+    return position + F.shiftrightunsigned(kmer, INDEX_BITS + 1)

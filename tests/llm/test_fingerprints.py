@@ -1,6 +1,5 @@
 """Order MinHash against a direct statement of it, and its sensitivity to edits and order."""
 
-import math
 import re
 from collections import Counter, defaultdict
 from functools import reduce
@@ -10,11 +9,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from landfall.llm.fingerprints import (
+    INDEX_BITS,
     OVERSUPPLY,
-    POSITION_BITS,
     RANK_BITS,
+    SLOT_SHIFT,
     likeness,
-    order_minhash,
     with_fingerprints,
 )
 from landfall.session import small_frame
@@ -29,21 +28,25 @@ def spark_hash(*values):
 
 
 def brute_force(text, k, picks, slots):
-    words = re.findall(r"[!-⹿]{1,32}|\S", text or "", re.ASCII)
+    words = re.findall(r"[!-\u2e7f]{1,32}|\S", text or "", re.ASCII)
     if not words:
         return ""
-    kmers = [spark_hash(*words[at : at + k]) for at in range(max(1, len(words) - k + 1))]
+    starts = range(max(1, len(words) - k + 1))
+    kmers = [spark_hash(*words[at : at + k]) >> INDEX_BITS for at in starts]
+    one_deal = 2 ** (INDEX_BITS + RANK_BITS)
+    cutoff = OVERSUPPLY * picks * slots * one_deal // len(kmers)
     seen, ranked = Counter(), defaultdict(list)
-    for position, kmer in enumerate(kmers):
+    for index, (kmer, position) in enumerate(sorted(zip(kmers, starts))):
+        for deal in range(0, cutoff + 1, one_deal):
+            draw = spark_hash((kmer << INDEX_BITS) + seen[kmer], deal)
+            rank = deal + (draw % one_deal >> INDEX_BITS << INDEX_BITS) + index
+            if rank <= cutoff:
+                ranked[(draw >> SLOT_SHIFT) % slots].append((rank, position))
         seen[kmer] += 1
-        for deal in range(1, math.ceil(OVERSUPPLY * picks * slots / len(kmers)) + 1):
-            draw = spark_hash(kmer >> POSITION_BITS, seen[kmer], deal)
-            rank, low_bits = divmod(draw % 2 ** (RANK_BITS + POSITION_BITS), 2**POSITION_BITS)
-            ranked[low_bits % slots].append((deal, rank, position))
     tokens = []
     for slot, entries in sorted(ranked.items()):
-        positions = sorted(position for *_, position in sorted(entries)[:picks])
-        digest = spark_hash(*(kmers[position] for position in positions)) % 2**64
+        positions = sorted(position for _, position in sorted(entries)[:picks])
+        digest = spark_hash(*(kmers[at] >> 1 << INDEX_BITS + 1 for at in positions)) % 2**64
         tokens.append(f"{slot:02x}{digest >> 32:08x}")
     return "-".join(tokens)
 
@@ -67,6 +70,7 @@ def test_likeness_falls_with_edits_and_with_reordering(spark):
     others = [author.edited(words, edits) for edits in (0, 20, 200)] + [reordered, None]
     pairs = [(" ".join(words), other and " ".join(other)) for other in others] + [("", None)]
     frame = small_frame(spark, pairs, "a string, b string")
-    alike = frame.select(likeness(order_minhash(F.col("a")), order_minhash(F.col("b"))))
+    frame = with_fingerprints(with_fingerprints(frame, "a", "a"), "b", "b")
+    alike = frame.select(likeness(F.col("a"), F.col("b")))
     same, few, many, shuffled, missing, both_empty = (row[0] for row in alike.collect())
     assert 1 == both_empty == same > few > 0.8 > many > 0.3 > shuffled >= missing == 0
