@@ -34,8 +34,8 @@ MAX_VOCABULARY = 2**16 - FIRST_WORD
 # The unknown word's probability is shared by this many spellings, or gibberish would be likely.
 UNKNOWN_SPELLINGS = 2**20
 
-TRAINING_TOKENS_PER_SHARD = 2_000_000
-SCORED_TOKENS_PER_TASK = 16_000_000
+TRAINING_TOKENS_PER_SHARD = 1_000_000
+SCORED_TOKENS_PER_TASK = 8_000_000
 _SCORED_TOKENS_PER_GROUP = 4_000_000
 _CHUNK_BYTES = 4 * 1024 * 1024
 # Surprisal is added up in whole units of this size, so that the order of the sum does not matter.
