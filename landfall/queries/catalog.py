@@ -32,5 +32,5 @@ def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str],
 
 
 QUERIES = queries_of(
-    bucket, fetching, payloads, ingestion, promotion, recovery, municipalities, streams
+    bucket, fetching, payloads, ingestion, promotion, municipalities, streams, recovery
 )
