@@ -7,6 +7,8 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
+_Skips = Sequence[tuple[int, int]]
+
 # Beyond a chain's end, up to this many words are skipped if as many words then match again.
 _RESUME = 3
 _SKIPS = sorted(product(range(_RESUME + 1), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
@@ -27,6 +29,10 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
+    @property
+    def identity(self) -> float:
+        return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
+
 
 class _PrefixMaxima:
     """A Fenwick tree of the greatest (value, item) at or before each slot, counted from 1."""
@@ -88,12 +94,50 @@ def chains(matches: Sequence[Match], gap_cost: float, max_gap: int) -> Iterator[
             yield chain[::-1]
 
 
-def align(chain: Sequence[Match], words: Sequence[int], source: Sequence[int]) -> Alignment:
+def alignments(
+    chain: Sequence[Match],
+    words: Sequence[int],
+    source: Sequence[int],
+    min_words: int,
+    min_identity: float,
+) -> Iterator[Alignment]:
+    """The chain's alignment if it is long and close enough, or else those of its parts that are.
+
+    A stray match behind a wide gap, such as a shared footer, must not hide the passage before it.
+    """
+    waiting = [(chain, _SKIPS)] if chain else []
+    while waiting:
+        part, skips = waiting.pop()
+        found = align(part, words, source, skips)
+        if found.end - found.start < min_words:
+            continue
+        if found.identity >= min_identity:
+            yield found
+        elif len(part) > 1:
+            cut = _widest_gap(part)
+            waiting += [(part[cut:], skips), (part[:cut], skips)]
+        elif skips:
+            waiting.append((part, []))
+
+
+def _widest_gap(chain: Sequence[Match]) -> int:
+    """The index of the match behind it. Of equal gaps, the one nearest the middle is taken."""
+
+    def width(index: int) -> tuple[int, int]:
+        (x, y, length), after = chain[index - 1], chain[index]
+        return max(after.x - x, after.y - y) - length, -abs(2 * index - len(chain))
+
+    return max(range(1, len(chain)), key=width)
+
+
+def align(
+    chain: Sequence[Match], words: Sequence[int], source: Sequence[int], skips: _Skips = _SKIPS
+) -> Alignment:
     """Align the gaps between a chain's matches by edit distance, and extend both of its ends."""
     first, last = chain[0], chain[-1]
     end, source_end = last.x + last.length, last.y + last.length
-    back = _extension(words[: first.x][::-1], source[: first.y][::-1])
-    ahead = _extension(words[end:], source[source_end:])
+    back = _extension(words[: first.x][::-1], source[: first.y][::-1], skips)
+    ahead = _extension(words[end:], source[source_end:], skips)
     inside = sum(
         edit_distance(words[x + length : after.x], source[y + length : after.y])
         for (x, y, length), after in pairwise(chain)
@@ -124,13 +168,13 @@ def _common_prefix(left: Sequence[int], right: Sequence[int]) -> int:
     return next((index for index, (a, b) in pairs if a != b), min(len(left), len(right)))
 
 
-def _extension(words: Sequence[int], source: Sequence[int]) -> tuple[int, int, int]:
+def _extension(words: Sequence[int], source: Sequence[int], skips: _Skips) -> tuple[int, int, int]:
     """How far two sequences go on alike, in each of them, and with how many edits."""
     x = y = edits = 0
     while True:
         shared = _common_prefix(words[x:], source[y:])
         x, y = x + shared, y + shared
-        for dx, dy in _SKIPS:
+        for dx, dy in skips:
             resumed = words[x + dx : x + dx + _RESUME]
             if len(resumed) == _RESUME and resumed == source[y + dy : y + dy + _RESUME]:
                 edits += edit_distance(words[x : x + dx], source[y : y + dy])

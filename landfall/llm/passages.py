@@ -6,8 +6,10 @@
 2. A document's matches with each earlier source are chained.
 3. Each chain is joined with the source's words around it, and aligned.
 
-Like any seeding this is a heuristic. It can miss a passage whose seeds each occur first in some
-other document, such as a run of one word or a patchwork of common lines.
+The short seeds of a patchwork of common lines each occur first in some other document. So there
+are long seeds too, of a whole passage's length, whose first occurrence is always a valid source.
+An exact repeat a fifth longer than that contains one. For shorter or edited repeats, seeding
+remains a heuristic that can miss such a patchwork.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from landfall.llm.arrays import (
     sliding_min,
     without_spans,
 )
-from landfall.llm.chaining import Match, align, chains
+from landfall.llm.chaining import Match, alignments, chains
 from landfall.llm.words import ALPHANUMERIC, Words, gram_hashes, split_words
 
 # The chains into one stretch of one source are aligned by up to this many tasks.
@@ -80,6 +82,7 @@ def remove_fuzzy_passages(
 
     Returns for every row ``doc_id``, ``text`` without the passages, ``n_words``, ``n_removed`` and
     ``passages``: ``source_id``, the half-open word ranges in both texts, ``edits``, ``identity``.
+    A passage that lies within another one from the same source is not listed.
     A null text has no words and stays null. Rows that share an id cut nothing from each other, and
     as a source they are read one after the other. A row without an id neither cuts nor is cut.
     """
@@ -120,24 +123,38 @@ class _BlockWords:
         return self.words.hashes[start:end].astype(np.uint32).tobytes()
 
 
+def _minimizers(
+    words: Words, rows: np.ndarray, size: int, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of each k-mer that is least among ``neighbours``, sorted by hash."""
+    grams, never = gram_hashes(words.hashes, size), np.iinfo(np.uint64).max
+    grams[rows[: len(grams)] != rows[size - 1 :]] = never
+    least = sliding_min(np.pad(grams, neighbours - 1, constant_values=never), neighbours)
+    at = np.flatnonzero((grams == ~sliding_min(~least, neighbours)) & (grams != never))
+    at = at[np.argsort(grams[at], kind="stable")]
+    return at, grams[at]
+
+
 class _Seeds:
     """Every seed of a block, sorted by key, and the block's first occurrence of each key."""
 
-    def __init__(self, block: _BlockWords, size: int) -> None:
-        words, never = block.words, np.iinfo(np.uint64).max
+    def __init__(self, block: _BlockWords, size: int, long_size: int) -> None:
+        words = block.words
         rows = np.repeat(np.arange(len(words.counts), dtype=np.int32), words.counts)
-        grams = gram_hashes(words.hashes, size)
-        grams[rows[: len(grams)] != rows[size - 1 :]] = never
-        least = sliding_min(np.pad(grams, size - 1, constant_values=never), size)
-        at = np.flatnonzero((grams == ~sliding_min(~least, size)) & (grams != never))
-        at = at[np.argsort(grams[at], kind="stable")]
+        at, grams = _minimizers(words, rows, size, size)
+        long_at, long_grams = _minimizers(words, rows, long_size, long_size // 5 + 1)
 
         # A k-mer's repeats in a text are seeds by number too, so that periodic texts line up.
-        number = expand(0, runs(grams[at], rows[at])[1]).view(np.uint64)
-        again = at[number > 0]
-        keys = np.append(mix(grams[at]), mix(grams[again] + number[number > 0]))
+        number = expand(0, runs(grams, rows[at])[1]).view(np.uint64)
+        again = number > 0
+        # Of a long seed's overlapping repeats, one per stretch of its own length is enough.
+        stretch = (long_at - words.bounds[rows[long_at]]) // long_size
+        spaced = opens_run(long_grams, rows[long_at], stretch)
+
+        keys = mix(np.concatenate([long_grams[spaced], grams, grams[again] + number[again]]))
         order = np.argsort(keys)
-        keys, self.at = keys[order], np.append(at, again)[order]
+        keys, self.at = keys[order], np.concatenate([long_at[spaced], at, at[again]])[order]
+        self.ends = self.at + np.where(order < spaced.sum(), long_size, size)
         self.rows = rows[self.at]
 
         starts, self.counts = runs(keys)
@@ -157,7 +174,7 @@ class _Steps:
 
     def send_seeds(self, docs: pa.Table) -> pa.Table:
         """Half of a key will do, as a false match chains with nothing and fails the alignment."""
-        seeds = _Seeds(_BlockWords(docs), self.seed_words)
+        seeds = _Seeds(_BlockWords(docs), self.seed_words, self.min_words)
         return blocks.to_cells(
             docs,
             seeds.keys,
@@ -192,17 +209,22 @@ class _Steps:
 
     def _matches(self, block: _BlockWords, replies: pa.Table) -> Iterator[tuple[int, int, list]]:
         """By row and source: the seeds, merged along diagonals, if they could make a passage."""
-        seeds = _Seeds(block, self.seed_words)
+        seeds = _Seeds(block, self.seed_words, self.min_words)
         step = blocks.answers(replies, "id_step", np.int64)
         elsewhere = blocks.answers(replies, "position", np.uint32)
         source = np.repeat(seeds.first_id - step, seeds.counts)
         y = np.repeat(np.where(step != 0, elsewhere, seeds.first_position), seeds.counts)
         later = source < block.doc_ids[seeds.rows]
-        columns = np.stack([each[later] for each in (seeds.at, y - seeds.at, source, seeds.rows)])
-        x, diagonal, source, row = columns[:, np.lexsort(columns)]
-
-        opens = opens_run(row, source, diagonal) | (np.diff(x, prepend=0) > self.seed_words)
-        lengths = x[np.roll(opens, -1)] - x[opens] + self.seed_words
+        hits = seeds.ends, seeds.at, y - seeds.at, source, seeds.rows
+        columns = np.stack([each[later] for each in hits])
+        end, x, diagonal, source, row = columns[:, np.lexsort(columns[1:])]
+
+        opens = opens_run(row, source, diagonal)
+        # Each diagonal is lifted above those before it, so that the running maximum starts afresh.
+        lift = np.cumsum(opens) * len(block.words.hashes)
+        reach = np.maximum.accumulate(end + lift) - lift
+        opens[1:] |= x[1:] > reach[:-1]
+        lengths = reach[np.roll(opens, -1)] - x[opens]
         merged = np.stack([x[opens], (x + diagonal)[opens], lengths - self._trim], axis=1)
         source, row = source[opens], row[opens]
         starts, counts = runs(row, source)
@@ -213,22 +235,18 @@ class _Steps:
 
     def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = filter(None, map(self._passage, batch.to_pylist()))
-            yield from _table(list(found), _PASSAGES).to_batches()
+            found = [passage for chain in batch.to_pylist() for passage in self._passages(chain)]
+            yield from _table(found, _PASSAGES).to_batches()
 
-    def _passage(self, chain: dict) -> tuple | None:
+    def _passages(self, chain: dict) -> Iterator[tuple]:
         words, source = (memoryview(chain[name]).cast("I") for name in ("words", "source_words"))
         listed = np.frombuffer(chain["matches"], np.int32).reshape(-1, 3).tolist()
         matches = [Match(x, y, n) for x, y, n in listed if words[x : x + n] == source[y : y + n]]
-        if not matches:
-            return None
-        start, end, source_start, source_end, edits = align(matches, words, source)
-        identity = 1 - edits / max(end - start, source_end - source_start)
-        if end - start < self.min_words or identity < self.min_identity:
-            return None
-        own = chain["origin"] + start, chain["origin"] + end
-        theirs = chain["from_word"] + source_start, chain["from_word"] + source_end
-        return chain["doc_id"], chain["row"], chain["source_id"], *own, *theirs, edits, identity
+        pair = chain["doc_id"], chain["row"], chain["source_id"]
+        for found in alignments(matches, words, source, self.min_words, self.min_identity):
+            own = chain["origin"] + found.start, chain["origin"] + found.end
+            theirs = chain["from_word"] + found.source_start, chain["from_word"] + found.source_end
+            yield *pair, *own, *theirs, found.edits, found.identity
 
 
 def _first_occurrences(cells: pa.Table) -> pa.Table:
@@ -256,9 +274,14 @@ def _cut_excerpts(docs: pa.Table, wanted: pa.Table) -> pa.Table:
 
 def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
     words, by_row = split_words(docs["text"], ALPHANUMERIC), defaultdict(list)
-    in_order = [(name, "ascending") for name in ("start", "end", "source_id", "source_start")]
-    for passage in passages.sort_by(in_order).to_pylist():
-        by_row[passage["row"]].append(passage)
+    ties = [(name, "ascending") for name in ("source_id", "edits", "source_start", "source_end")]
+    in_order = passages.sort_by([("start", "ascending"), ("end", "descending"), *ties])
+    reach = defaultdict(int)
+    for passage in in_order.to_pylist():
+        pair = passage["row"], passage["source_id"]
+        if passage["end"] > reach[pair]:
+            reach[pair] = passage["end"]
+            by_row[passage["row"]].append(passage)
     texts, n_removed = docs["text"].cast(pa.binary()).to_pylist(), np.zeros(docs.num_rows, np.int64)
     for row, found in by_row.items():
         starts, ends = merge_spans(*np.array([(each["start"], each["end"]) for each in found]).T)

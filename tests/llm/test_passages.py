@@ -5,7 +5,7 @@ import random
 import pytest
 
 from landfall.llm import blocks
-from landfall.llm.chaining import Match, chain_scores, chains, edit_distance
+from landfall.llm.chaining import Match, alignments, chain_scores, chains, edit_distance
 from landfall.llm.passages import remove_fuzzy_passages
 from tests.helpers import bag, rows
 from tests.llm.corpus import ODD_TEXTS, Author, documents, with_decoys
@@ -65,6 +65,42 @@ def test_planted_passages_are_found_and_nothing_else(spark, monkeypatch):
             assert passage.source_id < row.doc_id and fewest <= passage.edits <= fewest + 2
 
 
+def numbered(prefix, count):
+    return [f"{prefix}{number}" for number in range(count)]
+
+
+def words_left_in_last(spark, *texts):
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    return max(remove_fuzzy_passages(docs).collect()).text.split()
+
+
+def test_a_shared_footer_nearby_does_not_dilute_a_passage(spark):
+    passage, own, footer = numbered("p", 55), numbered("own", 22), numbered("f", 20)
+    source = [*passage, *numbered("other", 22), *footer]
+    assert words_left_in_last(spark, source, [*passage, *own, *footer]) == [*own, *footer]
+
+
+def test_a_passage_is_found_although_its_pieces_occur_earlier_elsewhere(spark):
+    passage, before, after = numbered("p", 60), numbered("a", 9), numbered("b", 9)
+    pieces = [passage[start : start + 12] for start in range(0, 60, 6)]
+    source = [*numbered("c", 30), *passage, *numbered("d", 30)]
+    left = words_left_in_last(spark, *pieces, source, [*before, *passage, *after])
+    assert left == [*before, *after]
+
+
+def test_a_run_of_one_word_is_found_behind_many_shorter_runs(spark):
+    short_runs = [word for mark in numbered("m", 40) for word in ["la"] * 20 + [mark]]
+    left = words_left_in_last(spark, short_runs, ["la"] * 200, ["a", *["la"] * 130, "b"])
+    assert left == ["a", "b"]
+
+
+def test_loosely_similar_surroundings_do_not_dilute_an_exact_match():
+    source = list(range(150))
+    words = [word if 48 <= word < 102 or word % 6 < 3 else -1 for word in source]
+    found = alignments([Match(50, 50, 48)], words, source, min_words=50, min_identity=0.8)
+    assert list(found) == [(48, 105, 48, 105, 0)]
+
+
 def test_odd_rows_and_periodic_copies(spark):
     text, periodic = Author(3).text(50), "one two three four five six seven " * 60
     unchanged = [*enumerate(ODD_TEXTS * 2), (None, text), (50, text), (50, text), (60, periodic)]
