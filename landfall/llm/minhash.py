@@ -8,7 +8,9 @@ Candidates are verified on their full shingle sets without ever being listed as
 1. Equal sets collapse into one node, and half keys that no other node has are dropped.
 2. Each node is compared inside a tile of bounded size around its *anchor*, the best-connected
    node that it shares a bucket with. That joins a group of near copies in linear time.
-3. Only buckets that still span several components are looked at again, tile against tile, so
+3. A node leaves its crowded buckets if the other components in such buckets together hold too few
+   of its shingles for a link. That clears a template with many different fillings in linear time.
+4. Only buckets that still span several components are looked at again, tile against tile, so
    that no candidate link is lost.
 """
 
@@ -26,13 +28,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.execution import written
-from landfall.llm.arrays import GOLDEN, bounds_of, expand, mix, slices, sorted_distinct
+from landfall.llm.arrays import GOLDEN, bounds_of, expand, mix, raw_bytes, slices, sorted_distinct
 from landfall.llm.frames import id_and_text, join_totals, with_others_packed, with_others_unpacked
 from landfall.llm.words import LOWER_CASE, gram_hashes, split_words
 from landfall.operators.components import connected_components
 from landfall.operators.joins import as_lookup
 
 TILE_SHINGLES = 1_000_000
+# Beyond this many tiles in a bucket, its shingles are counted before its tiles meet in pairs.
+CROWDED_TILES = 32
 # What a node weighs in a tile besides its shingles; this bounds the nodes of a tile.
 _NODE_WEIGHT = 250
 _MINHASHES_PER_HALF = 3
@@ -123,7 +127,8 @@ def _verified_links(sets: DataFrame, texts: DataFrame, scheme: _Scheme) -> DataF
     )
     # Nodes that joined their anchor get tiles of their own, which need not meet each other.
     tiled = _tiled(written(placed), F.xxhash64("anchor", "near"))
-    return first_links.union(compare(_seats_in_open_buckets(tiled)))
+    present = _thinned(_open_buckets(tiled), tiled, shingles, scheme.min_percent)
+    return first_links.union(compare(_seats_by_bucket(present, tiled)))
 
 
 def _anchored(sets: DataFrame) -> DataFrame:
@@ -190,17 +195,71 @@ def _seats_by_anchor(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _seats_in_open_buckets(nodes: DataFrame) -> DataFrame:
-    """A meeting for two tiles, or one, wherever a bucket has different components in them."""
+def _component_span() -> tuple[Column, Column]:
+    return F.min("component").alias("low"), F.max("component").alias("high")
+
+
+def _across_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in several components, with its number of rows in ``n``."""
+    totals = rows.groupBy(key).agg(F.count("*").alias("n"), *_component_span())
+    shared = totals.where(F.col("low") != F.col("high")).select(key, "n")
+    return join_totals(rows, shared, key, "node")
+
+
+def _by_tile(entries: DataFrame) -> DataFrame:
+    nodes = F.collect_list("node").alias("nodes")
+    return entries.groupBy("bucket", "tile").agg(*_component_span(), nodes)
+
+
+def _open_buckets(nodes: DataFrame) -> DataFrame:
+    """The ``nodes`` of each tile in each bucket whose candidates are not all connected yet."""
     entries = _with_table_keys(nodes.select("node", "component", "tile", "halves"))
-    span = F.min("component").alias("low"), F.max("component").alias("high")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), *span)
-    still_open = buckets.where(F.col("low") != F.col("high")).select("bucket", "n")
-    present = written(
-        join_totals(entries, still_open, "bucket", "node")
-        .groupBy("bucket", "tile")
-        .agg(*span, F.collect_list("node").alias("nodes"))
+    return written(_by_tile(_across_components(entries, "bucket")))
+
+
+def _thinned(
+    present: DataFrame, nodes: DataFrame, shingles: DataFrame, min_percent: int
+) -> DataFrame:
+    """The open buckets, without those nodes of the crowded ones that cannot have a new link.
+
+    Both ends of a link have ``min_percent`` of their shingles in the other, so none is lost.
+    """
+    tiles = present.groupBy("bucket").count()
+    crowded = as_lookup(tiles.where(F.col("count") > CROWDED_TILES).select("bucket"))
+    if crowded.isEmpty():
+        return present
+    entries = present.join(crowded, "bucket").select(
+        "bucket", "tile", F.explode("nodes").alias("node")
+    )
+    members = nodes.join(entries.select("node").distinct(), "node")
+    crowd = as_lookup(members.select("node", "component").distinct())
+    held = (
+        shingles.drop("halves")
+        .join(crowd, "node")
+        .mapInArrow(_listed, "node bigint, component bigint, shingles array<bigint>")
+        .withColumn("size", F.size("shingles").cast("long"))
+        .select("node", "component", "size", F.explode("shingles").alias("shingle"))
     )
+    hopeful = as_lookup(
+        _across_components(held, "shingle")
+        .groupBy("node", "component")
+        .agg((100 * F.count("*") >= min_percent * F.min("size")).alias("hopeful"))
+        .where("hopeful")
+    )
+    others = present.join(crowded, "bucket", "left_anti")
+    return written(others.unionByName(_by_tile(entries.join(hopeful, "node"))))
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn packed shingle sets into arrays."""
+    for batch in batches:
+        packed, bounds = raw_bytes(batch["shingles"])
+        sets = pa.ListArray.from_arrays((bounds // 8).astype(np.int32), packed.view(np.int64))
+        yield batch.select(["node", "component"]).append_column("shingles", sets)
+
+
+def _seats_by_bucket(present: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A meeting for two tiles, or one, wherever a bucket has different components in them."""
     others = present.drop("nodes").toDF("bucket", "other", "other_low", "other_high")
     seats = (
         present.join(others, "bucket")

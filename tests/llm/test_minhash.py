@@ -44,14 +44,33 @@ def families():
     return [*docs, docs[0], (None, texts[0]), (5000, texts[0]), (5000, texts[190])]
 
 
-@pytest.mark.parametrize("tile_shingles", [10**6, 5000])
-def test_groups_are_those_of_all_pairs(spark, monkeypatch, tile_shingles):
+@pytest.mark.parametrize(("tile_shingles", "crowd"), [(10**6, 32), (5000, 32), (5000, 1)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, tile_shingles, crowd):
     monkeypatch.setattr(minhash, "TILE_SHINGLES", tile_shingles)
+    monkeypatch.setattr(minhash, "CROWDED_TILES", crowd)
     docs = families()
     frame = with_decoys(documents(spark, docs), "node digest kept n root")
     assert rows(near_duplicates(frame, shingle_words=4)) == brute_force(docs, 4)
 
 
+def test_the_fillings_of_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "TILE_SHINGLES", 5000)
+    monkeypatch.setattr(minhash, "CROWDED_TILES", 1)
+    seats, seat = [], minhash._seats_by_bucket
+
+    def recorded(*frames):
+        seats.append(seat(*frames))
+        return seats[-1]
+
+    monkeypatch.setattr(minhash, "_seats_by_bucket", recorded)
+    author = Author(4)
+    template = author.text(100)
+    texts = [f"{template} {author.text(40)}" for _ in range(400)]
+    docs = list(enumerate([*texts, *(f"{text} again" for text in texts[:20])]))
+    assert rows(near_duplicates(documents(spark, docs))) == brute_force(docs, 5)
+    assert seats[0].count() < 3 * len(docs)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = [(2, "a b c"), (2, "a b c"), (3, "A B C"), (4, None), (5, None), (None, "a b c")]
     frame = with_decoys(documents(spark, docs), "kept repeat others")
