@@ -73,4 +73,4 @@ def fetch_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fetch_models.FailureRiskModel.fit(counts.where("is_training")).save(f"{folder}/model")
     errors = store(fetch_models.risk_errors(model, counts), f"{folder}/errors")
     log.info("Saved the model in %s; held out: %s", folder, errors.where("NOT is_training").first())
-    return model.score(attempts).select("response_id", "is_training", "failed", "risk")
+    return model.score(attempts, counts).select("response_id", "is_training", "failed", "risk")

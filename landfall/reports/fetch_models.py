@@ -105,9 +105,12 @@ class FailureRiskModel:
         """Store the model and return the stored copy."""
         return FailureRiskModel(store(self.risks, folder))
 
-    def score(self, attempts: DataFrame) -> DataFrame:
-        """Add ``risk`` to any number of attempts, by one join with their distinct pairs."""
-        pairs = attempts.select(_FEATURES).distinct()
+    def score(self, attempts: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        """Add ``risk`` to any number of attempts, by one join with their distinct pairs.
+
+        Giving the attempts' :func:`failure_counts` saves the scan that finds those pairs.
+        """
+        pairs = (attempts if counts is None else counts).select(_FEATURES).distinct()
         return attempts.join(as_lookup(self.score_pairs(pairs)), _FEATURES)
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:

@@ -56,6 +56,12 @@ def test_a_saved_model_scores_unseen_tables_and_hours(spark, tmp_path):
     )
 
 
+def test_scoring_from_the_counts_gives_the_same_risks(spark):
+    attempts = attempts_with_a_bad_hour(spark)
+    model, counts = fit(attempts), fetch_models.failure_counts(attempts)
+    assert rows(model.score(attempts, counts)) == rows(model.score(attempts))
+
+
 def test_a_single_run_date_is_all_training(spark):
     only = small_frame(spark, [(1, DAY, "a", datetime(2024, 1, 5), 200)], ATTEMPTS)
     assert fetch_models.labelled_attempts(only).first().is_training
