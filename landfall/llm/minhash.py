@@ -86,16 +86,21 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. Only the rows of repeated ids are shuffled for
+    that, after their repeats have collapsed inside each task.
     """
-    losers = near_duplicates(docs, **options).where(~F.col("kept")).select("doc_id")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.to_json("others"))
-    kept = (
-        with_others_packed(docs)
-        .join(as_lookup(losers), "doc_id", "left_anti")
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where(F.col("repeat") == 1)
+    verdicts = (
+        near_duplicates(docs, **options)
+        .groupBy(F.col("doc_id").alias("id"))
+        .agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
     )
+    affected = as_lookup(verdicts.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
+    rows, same_id = with_others_packed(docs), F.col("doc_id").eqNullSafe(F.col("id"))
+    kept, repeated = rows.join(affected, same_id, "left_anti"), affected.where("kept")
+    if not repeated.isEmpty():
+        first = F.min_by("others", F.to_json("others")).alias("others")
+        once = rows.join(repeated, same_id, "semi").groupBy("doc_id", "text").agg(first)
+        kept = kept.unionByName(once)
     return with_others_unpacked(kept, docs, {})
 
 

@@ -4,9 +4,11 @@ from itertools import combinations
 
 import pytest
 
+from landfall.execution import written
 from landfall.llm import minhash
 from landfall.llm.minhash import drop_near_duplicates, halves_needed, near_duplicates
-from tests.helpers import bag, rows
+from landfall.session import small_frame
+from tests.helpers import bag, plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, Author, documents, with_decoys
 
 
@@ -79,6 +81,22 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows(kept.select("doc_id", "kept")) == bag(*((i, "decoy") for i in (2, 4, 5, None)))
 
 
+def test_repeated_rows_collapse_without_a_window_over_them(spark):
+    docs = [(None, "a b", f"s{number}") for number in range(300)] + [(1, None, "s0")] * 2
+    docs += [(None, "c", "s0"), (2, "d", "s1"), (2, "d", "s0"), (2, "e", "s0")]
+    docs += [(3, "D", "s0")] * 2
+    kept = drop_near_duplicates(small_frame(spark, docs, "doc_id int, text string, source string"))
+    assert "Window" not in plan_of(kept)
+    staying = [(None, "a b"), (None, "c"), (1, None), (2, "d"), (2, "e")]
+    assert rows(kept) == bag(*((*row, "s0") for row in staying))
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_of_them(spark):
+    kept = drop_near_duplicates(written(documents(spark, [(1, "a b"), (2, "A B"), (3, "c")])))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert rows(kept) == [(1, "a b"), (3, "c")]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert not rows(near_duplicates(documents(spark, [])))
 
