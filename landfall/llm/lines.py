@@ -53,8 +53,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
         .join(drops, ["doc_id", "version"], "left")
         .withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
     )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rebuilt = F.array_join(F.transform(staying, lambda at: F.col("lines")[at]), "\n")
+    rebuilt = _joined_without(F.col("lines"), F.col("dropped"))
     results = {
         "text": F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rebuilt),
         "n_lines": F.size("lines").cast("long"),
@@ -63,6 +62,20 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     return with_others_unpacked(marked, docs, results)
 
 
+def _joined_without(lines: Column, positions: Column) -> Column:
+    """The text of the lines at all other positions.
+
+    ``lines`` is bound to a lambda variable first. A filter on the result would otherwise inline
+    its expression into the loop, which then splits the whole text once per line.
+    """
+
+    def joined(bound: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(bound) - 1), positions)
+        return F.array_join(F.transform(staying, lambda at: bound[at]), "\n")
+
+    return F.transform(F.array(lines), joined)[0]
+
+
 def _ascii_lower(text: Column) -> Column:
     """``lower`` is much faster than ``translate``, but right only where all of a text is ASCII."""
     is_ascii = F.octet_length(text) == F.length(text)

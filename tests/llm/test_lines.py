@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from landfall.llm.lines import drop_repeated_lines
-from tests.helpers import bag, rows
+from tests.helpers import bag, plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, Author, documents, with_decoys
 
 
@@ -48,5 +48,13 @@ def test_frequent_long_lines_stay_only_in_the_largest_id(spark, request, plan):
     assert rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped", "lines")) == bag(*expected)
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_again_for_every_line(spark):
+    footer = "f" * 40
+    docs = [(doc_id, f"own{doc_id}\n{footer}") for doc_id in range(5)] + [(-1, footer)]
+    left = drop_repeated_lines(documents(spark, docs)).where("text != ''")
+    assert "lambdafunction(split(" not in plan_of(left)
+    assert rows(left.select("doc_id", "text")) == bag(*((i, f"own{i}") for i in range(4)), docs[4])
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert not rows(drop_repeated_lines(documents(spark, [])))
