@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.execution import written
 from landfall.llm.frames import id_and_text, join_totals, with_others_packed, with_others_unpacked
 
 _WHITESPACE = " \t\n\v\f\r"
@@ -26,7 +27,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     # The text's hash tells apart rows that share an id, whose lines have different positions.
     version = F.xxhash64("text").alias("version")
     stripped = F.btrim(F.col("line"), F.lit(_WHITESPACE))
-    lines = (
+    lines = written(
         id_and_text(docs)
         .where(F.col("doc_id").isNotNull())
         .select("doc_id", version, "text")
