@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.execution import written
 from landfall.llm.frames import id_and_text, join_totals, with_others_packed, with_others_unpacked
+from landfall.operators.joins import as_lookup
 
 _WHITESPACE = " \t\n\v\f\r"
 
@@ -42,7 +43,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
         .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
         .where(F.col("n") >= min_documents)
     )
-    drops = (
+    drops = as_lookup(
         join_totals(lines, frequent, "line_hash", "doc_id")
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id", "version")
