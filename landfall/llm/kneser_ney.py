@@ -1,10 +1,10 @@
 """A word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 The counts cover all of the training text and stay in a table, cut into shards by context. Scoring
-joins each shard with the trigrams of the corpus that fall into it. Only the closed vocabulary, its
-unigram distribution and the discounts are ever collected.
+joins each shard with the trigrams of the corpus that fall into it. The vocabulary with its unigram
+counts is a table too, which is broadcast only while it is small.
 
-A trigram ``first middle last`` has the context ``middle << 16 | first``, and a shard is a range of
+A trigram ``first middle last`` has the context ``middle << 32 | first``, and a shard is a range of
 contexts. So the bigram counts that a shard backs off to are a range too, and a frequent middle
 word is split over as many shards as its share of the text demands.
 """
@@ -12,7 +12,7 @@ word is split over as many shards as its share of the text demands.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -23,14 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.execution import written
-from landfall.llm.arrays import bounds_of, expand, index_in, mix, runs, slices
+from landfall.llm.arrays import bounds_of, expand, mix, runs
 from landfall.llm.frames import BroadcastObject, id_and_text
 from landfall.llm.packing import compress, decompress
-from landfall.llm.words import VERBATIM, split_words
+from landfall.llm.vocabulary import (
+    BOUNDARY,
+    FIRST_WORD,
+    UNKNOWN,
+    Chunk,
+    Vocabulary,
+    build_vocabulary,
+)
 from landfall.operators.joins import as_lookup
 
-UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
-MAX_VOCABULARY = 2**16 - FIRST_WORD
 # The unknown word's probability is shared by this many spellings, or gibberish would be likely.
 UNKNOWN_SPELLINGS = 2**20
 
@@ -40,75 +45,76 @@ _SCORED_TOKENS_PER_GROUP = 4_000_000
 _CHUNK_BYTES = 4 * 1024 * 1024
 # Surprisal is added up in whole units of this size, so that the order of the sum does not matter.
 _UNITS_PER_BIT = 2**16
+# To balance the shards, words whose ids agree in this many leading bits count as equally frequent.
+_BALANCE_BITS = 13
 
 _COUNTS = "shard int, counts binary"
 _LEVEL = f"{_COUNTS}, count_of_counts array<bigint>"
 
+# Contexts, last words and counts of distinct n-grams, sorted by context and then by word.
+_Grams = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-@dataclass(frozen=True)
-class _Lexicon:
-    """How words become ids, and contexts shards."""
-
-    words: np.ndarray
-    first_contexts: np.ndarray
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context and last word of every trigram, and how many each text has.
+@dataclass(frozen=True)
+class _Unigram:
+    """Each word's share of the distinct bigrams, interpolated with the uniform distribution."""
 
-        A text with words is preceded by two boundary marks and followed by one.
-        """
-        parts = slices([pa.table({"text": texts})])
-        found = [split_words(part["text"], VERBATIM) for part in parts]
-        known = index_in(np.concatenate([words.hashes for words in found]), self.words)
-        n_words = np.concatenate([words.counts for words in found])
-        starts = bounds_of(n_words + 2)[:-1] + 2
-        tokens = np.full(n_words.sum() + 2 * len(n_words) + 1, BOUNDARY, np.uint16)
-        tokens[expand(starts, n_words)] = np.where(known < 0, UNKNOWN, known + FIRST_WORD)
-        n_trigrams = n_words + (n_words > 0)
-        at = expand(starts, n_trigrams)
-        return tokens[at - 1].astype(np.uint32) << 16 | tokens[at - 2], tokens[at], n_trigrams
+    discounts: np.ndarray
+    mean_discount: float
+    total: int
+    reserved: np.ndarray
+    """The counts of the unknown word and the boundary mark, which the vocabulary does not list."""
 
-    def owns(self, shard: int, bigrams: np.ndarray) -> np.ndarray:
-        """A bigram that several shards hold belongs to the one where its middle word begins."""
-        return bigrams >> 16 << 16 >= self.first_contexts[shard]
+    def probabilities(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        counts = np.where(ids < FIRST_WORD, self.reserved.take(ids, mode="clip"), counts)
+        return (counts - self.discounts[np.minimum(counts, 3)] + self.mean_discount) / self.total
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    lexicon: BroadcastObject
+    vocabulary: Vocabulary
+    """Its ``n`` is each word's number of distinct predecessors."""
+    cuts: np.ndarray
+    """The first context of each shard."""
     counts: DataFrame
     """Per ``shard`` and ``order``: trigram counts, or each bigram's distinct predecessors."""
     discounts: dict[int, np.ndarray]
-    unigram: BroadcastObject
+    unigram: _Unigram
 
 
-def train_trigram_model(docs: DataFrame, vocabulary_size: int = MAX_VOCABULARY) -> TrigramModel:
+def train_trigram_model(docs: DataFrame) -> TrigramModel:
     """Count every trigram of the ``text`` column.
 
     Words are runs without ASCII white space, with their case and punctuation. The vocabulary is
-    the ``vocabulary_size`` most frequent of those seen twice; all others are the unknown word.
-    Repeated rows count each time. Without any text the model is uniform.
+    all of those seen twice; the others are the unknown word. Repeated rows count each time.
+    Without any text the model is uniform.
     """
-    if not 0 <= vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"vocabulary_size must be between 0 and {MAX_VOCABULARY}")
-    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-    lexicon = BroadcastObject(spark, _build_lexicon(texts, vocabulary_size))
+    if "doc_id" not in docs.columns:
+        docs = docs.withColumn("doc_id", F.lit(None))
+    texts = id_and_text(docs)
+    vocabulary, n_tokens = build_vocabulary(texts)
+    cuts = _first_contexts(vocabulary, n_tokens)
 
     def merged(partial_counts: DataFrame, order: int) -> DataFrame:
         by_shard = partial_counts.groupBy("shard")
-        return written(
-            by_shard.applyInArrow(lambda parts: _merge_counts(parts, order, lexicon.value), _LEVEL)
-        )
-
-    trigrams = merged(texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), _COUNTS), 3)
-    bigrams = merged(trigrams.mapInArrow(partial(_count_bigrams, lexicon=lexicon), _COUNTS), 2)
+        return written(by_shard.applyInArrow(lambda rows: _merge_counts(rows, order, cuts), _LEVEL))
+
+    count = partial(_count_trigrams, cuts=cuts)
+    trigrams = merged(vocabulary.apply(texts, count, _COUNTS, _CHUNK_BYTES), 3)
+    bigrams = merged(trigrams.mapInArrow(partial(_count_bigrams, cuts=cuts), _COUNTS), 2)
+    unigrams = written(
+        bigrams.mapInArrow(partial(_count_predecessors, cuts=cuts), "id bigint, n bigint")
+        .groupBy("id")
+        .agg(F.sum("n").alias("n"))
+    )
     levels = {3: trigrams, 2: bigrams}
     counts = [level.withColumn("order", F.lit(order)) for order, level in levels.items()]
     return TrigramModel(
-        lexicon,
+        Vocabulary(vocabulary.table.drop("n").join(unigrams.hint("merge"), "id")),
+        cuts,
         counts[0].union(counts[1]),
         {order: _level_discounts(level) for order, level in levels.items()},
-        BroadcastObject(spark, _unigram_distribution(bigrams, lexicon)),
+        _unigram_distribution(unigrams, vocabulary.size + FIRST_WORD),
     )
 
 
@@ -120,15 +126,17 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     # A shard that much of the corpus asks for, as with one very frequent word pair, gets several
     # lanes, each with a copy of its counts.
+    weigh = partial(_shard_loads, cuts=model.cuts)
     lanes = as_lookup(
-        texts.mapInArrow(partial(_shard_loads, lexicon=model.lexicon), "shard int, load bigint")
+        model.vocabulary.apply(texts, weigh, "shard int, load bigint", _CHUNK_BYTES)
         .groupBy("shard")
         .agg(F.sum("load").alias("load"))
         .withColumn("lanes", F.ceil(F.col("load") / SCORED_TOKENS_PER_TASK))
     )
-    ask = partial(_pack_trigrams, lexicon=model.lexicon)
+    shared = model.vocabulary.shared
+    ask = partial(_pack_trigrams, cuts=model.cuts, with_counts=not shared)
     asked = (
-        texts.mapInArrow(ask, "shard int, trigrams binary")
+        model.vocabulary.apply(texts, ask, "shard int, trigrams binary", _CHUNK_BYTES)
         # A recomputed task may pack its rows in another order, but must feed the same lanes.
         .withColumn("task", F.spark_partition_id())
         .join(lanes, "shard")
@@ -139,7 +147,9 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
 
     # A document has a partial sum per shard that it touches, so the sums return packed as well.
     n_groups = lanes.agg(F.ceil(F.sum("load") / _SCORED_TOKENS_PER_GROUP)).first()[0] or 1
-    score = partial(_score, discounts=model.discounts, unigram=model.unigram, n_groups=n_groups)
+    score = partial(
+        _score, discounts=model.discounts, unigram=model.unigram, shared=shared, n_groups=n_groups
+    )
     totals = (
         asked.groupBy("shard", "lane")
         .cogroup(counts.groupBy("shard", "lane"))
@@ -162,25 +172,19 @@ def estimate_discounts(count_of_counts: Iterable[int]) -> np.ndarray:
     return np.append(0.0, np.where((estimates > 0) & (estimates < counts), estimates, counts / 2))
 
 
-def _build_lexicon(texts: DataFrame, vocabulary_size: int) -> _Lexicon:
-    """Choose the vocabulary, and cut the contexts into ranges of equal expected size."""
-    counts = written(
-        texts.mapInArrow(_count_words, "word bigint, n bigint")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-    )
-    n_tokens = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.where(F.col("n") > 1).orderBy(F.desc("n"), "word").limit(vocabulary_size).toArrow()
-    frequency = top["n"].to_numpy()
+def _first_contexts(vocabulary: Vocabulary, n_tokens: int) -> np.ndarray:
+    """Cut the contexts into ranges of equal expected size."""
+    spare_bits = F.greatest(F.floor(F.log2("id")) + 1 - _BALANCE_BITS, F.lit(0))
+    start = (F.col("id") - F.col("id") % F.pow(2, spare_bits).cast("long")).alias("start")
+    bins = vocabulary.table.groupBy(start).agg(F.sum("n").alias("n")).toArrow().sort_by("start")
+    frequency, end = bins["n"].to_numpy(), (vocabulary.last_id or BOUNDARY) + 1
+    ids = np.concatenate([[UNKNOWN, BOUNDARY], bins["start"].to_numpy(), [end]])
     edges = bounds_of(np.append([n_tokens - frequency.sum() + 1, 1], frequency)) / (n_tokens + 2)
 
     n_shards = max(1, math.ceil(n_tokens / TRAINING_TOKENS_PER_SHARD))
-    cuts = np.arange(n_shards) / n_shards
-    middle = np.searchsorted(edges, cuts, "right") - 1
-    within_middle = (cuts - edges[middle]) / np.diff(edges)[middle]
-    first = np.searchsorted(edges[:-1], within_middle, "right") - 1
-    first_contexts = np.unique(middle << 16 | first).astype(np.uint32)
-    return _Lexicon(top["word"].to_numpy().view(np.uint64), first_contexts)
+    within_middle, middle = np.modf(np.interp(np.arange(n_shards) / n_shards, edges, ids))
+    first = np.interp(within_middle, edges, ids)
+    return np.unique(middle.astype(np.int64) << 32 | first.astype(np.int64))
 
 
 def _level_discounts(level: DataFrame) -> np.ndarray:
@@ -188,85 +192,116 @@ def _level_discounts(level: DataFrame) -> np.ndarray:
     return estimate_discounts(total or 0 for total in totals)
 
 
-def _unigram_distribution(bigrams: DataFrame, lexicon: BroadcastObject) -> np.ndarray:
-    """Each word's share of the distinct bigrams, interpolated with the uniform distribution."""
-    totals = (
-        bigrams.mapInArrow(partial(_count_predecessors, lexicon=lexicon), "word bigint, n bigint")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
+def _unigram_distribution(unigrams: DataFrame, n_words: int) -> _Unigram:
+    n = F.col("n")
+    total, classes, reserved = unigrams.agg(
+        F.sum(n),
+        F.array(*(F.count_if(F.least(n, F.lit(5)) == count) for count in range(1, 6))),
+        F.array(*(F.sum(F.when(F.col("id") == i, n).otherwise(0)) for i in range(FIRST_WORD))),
+    ).first()
+    if not total:
+        return _Unigram(np.zeros(4), 1.0, n_words, np.zeros(FIRST_WORD, np.int64))
+    discounts = estimate_discounts(classes[:4])
+    return _Unigram(
+        discounts, discounts[[1, 2, 3, 3, 3]] @ classes / n_words, total, np.array(reserved)
     )
-    counts = np.zeros(len(lexicon.value.words) + FIRST_WORD, np.int64)
-    counts[totals["word"].to_numpy()] = totals["n"].to_numpy()
-    if not counts.any():
-        return np.full(len(counts), 1 / len(counts))
-    taken = estimate_discounts(_count_of_counts(counts))[np.minimum(counts, 3)]
-    return (counts - taken + taken.mean()) / counts.sum()
 
 
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in slices(batches, 4 * _CHUNK_BYTES):
-        hashes = [split_words(part["text"], VERBATIM).hashes for part in slices([chunk])]
-        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+def _trigrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context and last word of every trigram, and how many each text has.
 
+    A text with words is preceded by two boundary marks and followed by one.
+    """
+    n_words = chunk.n_words
+    starts = bounds_of(n_words + 2)[:-1] + 2
+    tokens = np.full(n_words.sum() + 2 * len(n_words) + 1, BOUNDARY, np.uint32)
+    tokens[expand(starts, n_words)] = chunk.ids
+    n_trigrams = n_words + (n_words > 0)
+    at = expand(starts, n_trigrams)
+    return tokens[at - 1].astype(np.int64) << 32 | tokens[at - 2], tokens[at], n_trigrams
 
-def _count_trigrams(
-    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
-) -> Iterator[pa.RecordBatch]:
-    cuts = lexicon.value.first_contexts.astype(np.int64) << 16
-    for chunk in slices(batches, _CHUNK_BYTES):
-        contexts, last, _ = lexicon.value.trigrams(chunk["text"])
-        grams, counts = np.unique(contexts.astype(np.int64) << 16 | last, return_counts=True)
-        starts = np.searchsorted(grams, cuts)
-        yield _by_shard(grams, counts, starts, np.append(starts[1:], len(grams)))
 
+def _owns(cuts: np.ndarray, shard: int, middles: np.ndarray) -> np.ndarray:
+    """A bigram that several shards hold belongs to the one where its middle word begins."""
+    return middles << 32 >= cuts[shard]
 
-def _count_bigrams(
-    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
-) -> Iterator[pa.RecordBatch]:
+
+def _gram_order(contexts: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """By context and then by word. With its rank in place of the context, both fit into a long."""
+    return np.argsort(np.unique(contexts, return_inverse=True)[1] << 32 | last)
+
+
+def _summed_grams(pieces: Iterable[_Grams]) -> _Grams:
+    """Add up the counts of equal n-grams, with no more than a shard's worth waiting at a time."""
+
+    def summed(waiting: list[_Grams]) -> _Grams:
+        contexts, last, counts = map(np.concatenate, zip(*waiting, strict=True))
+        order = _gram_order(contexts, last)
+        contexts, last = contexts[order], last[order]
+        starts, _ = runs(contexts, last)
+        return contexts[starts], last[starts], np.add.reduceat(counts[order], starts)
+
+    return _in_portions(summed, pieces)
+
+
+def _count_trigrams(chunk: Chunk, cuts: np.ndarray) -> pa.RecordBatch:
+    contexts, last, _ = _trigrams(chunk)
+    grams = _summed_grams([(contexts, last, np.ones(len(last), np.int64))])
+    starts = np.searchsorted(grams[0], cuts)
+    return _by_shard(grams, starts, np.append(starts[1:], len(grams[0])))
+
+
+def _count_bigrams(batches: Iterator[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each distinct trigram counts once for its ending, in every shard with its middle word."""
-    first_contexts = lexicon.value.first_contexts.astype(np.int64)
-    lowest, highest = first_contexts >> 16, np.append(first_contexts[1:], 2**32) - 1 >> 16
+    lowest, highest = cuts >> 32, np.append(cuts[1:] - 1, np.iinfo(np.int64).max) >> 32
     for batch in batches:
         for packed in batch["counts"]:
-            trigrams, _ = _unpack_counts(packed)
-            grams, counts = np.unique(trigrams >> 32 << 16 | trigrams & 0xFFFF, return_counts=True)
-            starts, ends = np.searchsorted(grams, [lowest << 16, highest + 1 << 16])
-            yield _by_shard(grams, counts, starts, ends)
+            contexts, last, counts = _unpack_counts(packed)
+            grams = _summed_grams([(contexts >> 32, last, np.ones_like(counts))])
+            yield _by_shard(grams, *np.searchsorted(grams[0], [lowest, highest + 1]))
 
 
 def _count_predecessors(
-    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
+    batches: Iterator[pa.RecordBatch], cuts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"], strict=True):
-            bigrams, _ = _unpack_counts(packed)
-            owned = bigrams[lexicon.value.owns(shard, bigrams)]
-            words, counts = np.unique(owned & 0xFFFF, return_counts=True)
-            yield pa.record_batch({"word": words, "n": counts})
+            middles, last, _ = _unpack_counts(packed)
+            ids, counts = np.unique(last[_owns(cuts, shard, middles)], return_counts=True)
+            yield pa.record_batch({"id": ids.astype(np.int64), "n": counts})
 
 
-def _by_shard(
-    grams: np.ndarray, counts: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> pa.RecordBatch:
+def _by_shard(grams: _Grams, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     shards = np.flatnonzero(ends > starts).astype(np.int32)
     parts = [slice(starts[shard], ends[shard]) for shard in shards]
-    packed = [_pack_counts(grams[part], counts[part]) for part in parts]
+    packed = [_pack_counts(*(column[part] for column in grams)) for part in parts]
     return pa.record_batch({"shard": shards, "counts": pa.array(packed, pa.binary())})
 
 
-def _pack_counts(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    return compress(np.diff(grams >> 16, prepend=0), grams.astype(np.uint16), counts)
+def _pack_counts(contexts: np.ndarray, last: np.ndarray, counts: np.ndarray) -> bytes:
+    return compress(*_context_steps(contexts), last, counts)
+
+
+def _unpack_counts(packed: pa.Scalar) -> _Grams:
+    *steps, last, counts = decompress(packed.as_py(), np.uint32, np.uint32, np.uint32, np.int64)
+    return _contexts_of(*steps), last, counts
 
 
-def _unpack_counts(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    steps, last, counts = decompress(packed.as_py(), np.int64, np.uint16, np.int64)
-    return np.cumsum(steps) << 16 | last, counts
+def _context_steps(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted contexts as small numbers: steps of the middle word, and of the first within it."""
+    middle_steps = np.diff(contexts >> 32, prepend=0)
+    first_steps = np.where(middle_steps > 0, contexts, np.diff(contexts, prepend=0))
+    return middle_steps.astype(np.uint32), first_steps.astype(np.uint32)
+
+
+def _contexts_of(middle_steps: np.ndarray, first_steps: np.ndarray) -> np.ndarray:
+    middles, firsts = (np.cumsum(steps, dtype=np.int64) for steps in (middle_steps, first_steps))
+    before_middle = np.maximum.accumulate((firsts - first_steps) * (middle_steps > 0))
+    return middles << 32 | firsts - before_middle
 
 
 def _summed_by_key(pieces: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
@@ -279,6 +314,10 @@ def _summed_by_key(pieces: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
         starts, _ = runs(keys)
         return [keys[starts], *(np.add.reduceat(values[order], starts) for values in columns)]
 
+    return _in_portions(summed, pieces)
+
+
+def _in_portions(summed: Callable, pieces: Iterable[Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
     waiting, size = [], 0
     for piece in pieces:
         if size > TRAINING_TOKENS_PER_SHARD:
@@ -288,70 +327,71 @@ def _summed_by_key(pieces: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
     return summed(waiting)
 
 
-def _merge_counts(parts: pa.Table, order: int, lexicon: _Lexicon) -> pa.Table:
-    grams, counts = _summed_by_key(map(_unpack_counts, parts["counts"]))
-    owned = counts if order == 3 else counts[lexicon.owns(parts["shard"][0].as_py(), grams)]
+def _merge_counts(parts: pa.Table, order: int, cuts: np.ndarray) -> pa.Table:
+    contexts, last, counts = _summed_grams(map(_unpack_counts, parts["counts"]))
+    owned = counts if order == 3 else counts[_owns(cuts, parts["shard"][0].as_py(), contexts)]
     return pa.table(
         {
             "shard": parts["shard"][:1],
-            "counts": [_pack_counts(grams, counts)],
+            "counts": [_pack_counts(contexts, last, counts)],
             "count_of_counts": [_count_of_counts(owned)],
         }
     )
 
 
-def _shard_loads(
-    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
-) -> Iterator[pa.RecordBatch]:
-    for chunk in slices(batches, _CHUNK_BYTES):
-        contexts = np.sort(lexicon.value.trigrams(chunk["text"])[0])
-        starts = np.searchsorted(contexts, lexicon.value.first_contexts)
-        loads = np.diff(starts, append=len(contexts))
-        shards = np.flatnonzero(loads).astype(np.int32)
-        yield pa.record_batch({"shard": shards, "load": loads[shards]})
+def _shard_loads(chunk: Chunk, cuts: np.ndarray) -> pa.RecordBatch:
+    contexts = np.sort(_trigrams(chunk)[0])
+    loads = np.diff(np.searchsorted(contexts, cuts), append=len(contexts))
+    shards = np.flatnonzero(loads).astype(np.int32)
+    return pa.record_batch({"shard": shards, "load": loads[shards]})
 
 
-def _pack_trigrams(
-    batches: Iterator[pa.RecordBatch], lexicon: BroadcastObject
-) -> Iterator[pa.RecordBatch]:
-    """The sorted trigrams of up to 65,536 texts per shard, each with the number of its text."""
-    cuts = lexicon.value.first_contexts.astype(np.uint64) << 32
-    batches = (b.slice(at, 2**16) for b in batches for at in range(0, b.num_rows, 2**16))
-    for chunk in slices(batches, _CHUNK_BYTES):
-        contexts, last, n_trigrams = lexicon.value.trigrams(chunk["text"])
-        rows = np.repeat(np.arange(chunk.num_rows).astype(np.uint16), n_trigrams)
-        keys = np.sort((contexts.astype(np.uint64) << 16 | last) << 16 | rows)
-        bounds = np.append(np.searchsorted(keys, cuts), len(keys))
-        shards, packed = np.flatnonzero(np.diff(bounds)).astype(np.int32), []
-        for shard in shards:
-            own = keys[bounds[shard] : bounds[shard + 1]]
-            asks = np.bincount(own.astype(np.uint16), minlength=chunk.num_rows) > 0
-            packed.append(
-                compress(
-                    np.diff((own >> 32).astype(np.uint32), prepend=np.uint32(0)),
-                    (own >> 16).astype(np.uint16),
-                    (np.cumsum(asks) - 1).astype(np.uint16)[own.astype(np.uint16)],
-                    np.diff(chunk["doc_id"].to_numpy()[asks], prepend=0),
-                )
+def _pack_trigrams(chunk: Chunk, cuts: np.ndarray, with_counts: bool) -> pa.RecordBatch:
+    """The sorted trigrams of a chunk per shard, each with the number of its text.
+
+    Unless the vocabulary is broadcast, they take the unigram count of their last word along.
+    """
+    contexts, last, n_trigrams = _trigrams(chunk)
+    doc_ids = chunk.docs["doc_id"].to_numpy()
+    rows = np.repeat(np.arange(len(doc_ids)).astype(np.uint16), n_trigrams)
+    counts = np.zeros(len(last), np.uint32)
+    if with_counts:
+        counts[last != BOUNDARY] = chunk.counts
+    order = _gram_order(contexts, last)
+    bounds = np.append(np.searchsorted(contexts[order], cuts), len(order))
+    shards, packed = np.flatnonzero(np.diff(bounds)).astype(np.int32), []
+    for shard in shards:
+        own = order[bounds[shard] : bounds[shard + 1]]
+        asks = np.bincount(rows[own], minlength=len(doc_ids)) > 0
+        packed.append(
+            compress(
+                *_context_steps(contexts[own]),
+                last[own],
+                counts[own],
+                (np.cumsum(asks) - 1).astype(np.uint16)[rows[own]],
+                np.diff(doc_ids[asks], prepend=0),
             )
-        yield pa.record_batch({"shard": shards, "trigrams": pa.array(packed, pa.binary())})
+        )
+    return pa.record_batch({"shard": shards, "trigrams": pa.array(packed, pa.binary())})
 
 
 class _Level:
     """The n-grams of one order in a shard, ready to be interpolated with the order below."""
 
     def __init__(self, packed: pa.Scalar, discounts: np.ndarray) -> None:
-        self._grams, counts = _unpack_counts(packed)
-        starts, lengths = runs(self._grams >> 16)
+        contexts, last, counts = _unpack_counts(packed)
+        starts, lengths = runs(contexts)
         taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self._contexts = self._grams[starts] >> 16
+        self._contexts = contexts[starts]
+        self._grams = np.repeat(np.arange(len(starts)), lengths) << 32 | last
         self._left_over = np.add.reduceat(taken, starts) / totals
         self._discounted = (counts - taken) / np.repeat(totals, lengths)
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    def interpolate(self, contexts: np.ndarray, last: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """An unseen context leaves all of its probability to the lower order."""
-        left_over = _looked_up(grams >> 16, self._contexts, self._left_over, 1.0)
-        return _looked_up(grams, self._grams, self._discounted, 0.0) + left_over * lower
+        at = np.searchsorted(self._contexts[:-1], contexts)
+        own = _looked_up(at << 32 | last, self._grams, self._discounted, 0.0)
+        return np.where(self._contexts[at] == contexts, own + self._left_over[at] * lower, lower)
 
 
 def _looked_up(
@@ -365,21 +405,26 @@ def _score(
     asked: pa.Table,
     counts: pa.Table,
     discounts: dict[int, np.ndarray],
-    unigram: BroadcastObject,
+    unigram: _Unigram,
+    shared: BroadcastObject | None,
     n_groups: int,
 ) -> pa.Table:
     """Each document's surprisal over its trigrams in one shard, packed by group of documents."""
     orders = zip(counts["order"].to_pylist(), counts["counts"], strict=True)
     levels = {order: _Level(packed, discounts[order]) for order, packed in orders}
+    if shared:
+        by_id = np.zeros(shared.value.ids.max(initial=BOUNDARY) + 1, np.int64)
+        by_id[shared.value.ids] = shared.value.counts
 
     def partial_sums(packed: pa.Scalar) -> tuple[np.ndarray, ...]:
-        steps, last, rows, id_steps = decompress(
-            packed.as_py(), np.uint32, np.uint16, np.uint16, np.int64
+        *steps, last, carried, rows, id_steps = decompress(
+            packed.as_py(), *[np.uint32] * 4, np.uint16, np.int64
         )
-        contexts, probability = np.cumsum(steps, dtype=np.int64), unigram.value[last]
-        for order, context in ((2, contexts >> 16), (3, contexts)):
+        contexts = _contexts_of(*steps)
+        probability = unigram.probabilities(last, by_id[last] if shared else carried)
+        for order, context in ((2, contexts >> 32), (3, contexts)):
             if order in levels:
-                probability = levels[order].interpolate(context << 16 | last, probability)
+                probability = levels[order].interpolate(context, last, probability)
         probability[last == UNKNOWN] /= UNKNOWN_SPELLINGS
         units = np.bincount(rows, np.rint(-np.log2(probability) * _UNITS_PER_BIT))
         return np.cumsum(id_steps), np.bincount(rows), units.astype(np.int64)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.execution import written
 from landfall.llm.frames import id_and_text, join_totals
-from landfall.llm.kneser_ney import MAX_VOCABULARY, perplexities, train_trigram_model
+from landfall.llm.kneser_ney import perplexities, train_trigram_model
 from landfall.operators.joins import as_lookup
 
 # One trusted text in this many is not trained on, and shows what unseen good text scores.
@@ -20,7 +20,6 @@ def classify_quality(
     quantile: float = 0.95,
     allowance_bits: float = 20.0,
     min_held_out: int = 20,
-    vocabulary_size: int = MAX_VOCABULARY,
 ) -> DataFrame:
     """Score every document with a Kneser-Ney model of those whose ``doc_id`` is in ``trusted_ids``.
 
@@ -40,7 +39,7 @@ def classify_quality(
     trusted = id_and_text(docs).join(trusted_ids, "doc_id", "semi")
     # Splitting by text keeps exact copies on one side.
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(HOLD_OUT_ONE_IN)) == 0
-    model = train_trigram_model(trusted.where(~is_held_out), vocabulary_size)
+    model = train_trigram_model(trusted.where(~is_held_out))
 
     held_out = trusted.where(is_held_out).select("doc_id", F.lit(True).alias("held_out")).distinct()
     scored = written(

@@ -75,6 +75,30 @@ def test_perplexities_equal_the_textbook_models(spark, monkeypatch, tokens_per_s
     assert actual == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_every_word_seen_twice_is_known(spark, request, monkeypatch, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr(kneser_ney, "TRAINING_TOKENS_PER_SHARD", 50_000)
+    words, author = [f"w{number}" for number in range(66_000)], Author(5, size=300)
+    hot = [" ".join(words[start : start + 1000]) for start in range(0, len(words), 1000)]
+    training = [*hot * 3, *["a rare tongue"] * 2, *(author.text(60) for _ in range(30)), *ODD_TEXTS]
+    texts = ["a rare tongue", "tongue rare a", "never seen before", author.text(9), *ODD_TEXTS]
+    scored = dict(enumerate([*texts, *(text[:40] for text in hot[::30])]))
+    textbook = TextbookModel(training)
+
+    model = train_trigram_model(documents(spark, enumerate(training)).select("text"))
+    found = perplexities(documents(spark, scored.items()), model)
+    expected = {i: textbook.perplexity(t) for i, t in scored.items() if textbook.trigrams(t)}
+    assert dict(found.select("doc_id", "perplexity").collect()) == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_joined_vocabulary_may_be_empty(spark, no_broadcasts):
+    model = train_trigram_model(documents(spark, [(1, None)]))
+    found = perplexities(documents(spark, [(1, "a"), (2, None)]), model)
+    assert rows(found) == [(1, 2, 2 * math.sqrt(kneser_ney.UNKNOWN_SPELLINGS))]
+
+
 def test_junk_is_rejected_by_its_own_languages_threshold(spark):
     authors = {"plain": Author(7, size=30), "rich": Author(8, "ba do fi gu he ju", size=3000)}
     good = [(author.text(120), lang) for _ in range(250) for lang, author in authors.items()]
