@@ -22,7 +22,8 @@ from landfall.functions.names import exact_column
 
 # Scripts from U+2E80 on are written without spaces, so each of their characters is a word.
 WORD_PATTERN = r"[!-\x{2E7F}]{1,32}|\S"
-# The best-ranked k-mers compete for the slots: on average this many for each one to be selected.
+# The best-ranked k-mers are tried first: on average this many for each one to be selected. Slots
+# that are short of picks then are refilled from the rest, so this only decides the speed.
 OVERSUPPLY = 3
 
 # Sort keys are longs that end in an index. From the top, a ranked k-mer has its slot, the number
@@ -30,6 +31,7 @@ OVERSUPPLY = 3
 INDEX_BITS, RANK_BITS, DEAL_BITS = 26, 19, 11
 SLOT_SHIFT = INDEX_BITS + RANK_BITS + DEAL_BITS
 _ONE_DEAL = 1 << INDEX_BITS + RANK_BITS
+_LAST_RANK = (1 << SLOT_SHIFT) - 1
 _SLOT_COUNTS = (8, 16, 32, 64, 128)
 _MAX_PICKS = 5
 
@@ -75,6 +77,10 @@ def _index(key: Column) -> Column:
     return key.bitwiseAND((1 << INDEX_BITS) - 1).cast("int")
 
 
+def _slot(key: Column) -> Column:
+    return F.shiftright(key, SLOT_SHIFT)
+
+
 def _without_index(key: Column) -> Column:
     return key.bitwiseAND(-1 << INDEX_BITS)
 
@@ -109,36 +115,59 @@ def _ranked(picks: int, slots: int, kmers: Column) -> Column:
     supply = F.lit(OVERSUPPLY * picks * slots * _ONE_DEAL)
     cutoff = F.call_function("div", supply, F.greatest(F.size(kmers), F.lit(1)))
 
-    def competitors(numbered: Column, last: Column) -> Column:
+    def between(numbered: Column, after: Column, last: Column) -> Column:
         def deal(turn: Column) -> Column:
             def ranking(kmer: Column, at: Column) -> Column:
                 return F.xxhash64(kmer, turn).bitwiseAND(slot_and_rank) + turn + at
 
             keys = F.transform(numbered, ranking)
-            return F.filter(keys, lambda key: key.bitwiseAND((1 << SLOT_SHIFT) - 1) <= last)
+            return F.filter(keys, lambda key: key.bitwiseAND(_LAST_RANK) <= last)
+
+        keys = F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_ONE_DEAL)), deal))
+        return F.filter(keys, lambda key: key.bitwiseAND(_LAST_RANK) > after)
+
+    def with_short_slots(last: Column, ranked: Column) -> Column:
+        def fills(key: Column, at: Column) -> Column:
+            return _slot(F.get(ranked, at + picks - 1)) == _slot(key)
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_ONE_DEAL)), deal))
+        full = F.transform(F.filter(ranked, fills), _slot)
+        short = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1)), full)
+        return F.struct(ranked.alias("ranked"), short.alias("short"), last.alias("last"))
+
+    def competitors(numbered: Column, first: Column) -> Column:
+        def widened(state: Column, last: Column) -> Column:
+            further = between(numbered, state["last"], last)
+            wanted = F.filter(further, lambda key: F.array_contains(state["short"], _slot(key)))
+            ranked = F.sort_array(F.concat(state["ranked"], wanted))
+            return _bind(ranked, partial(with_short_slots, last))
+
+        def refill(state: Column, _: Column) -> Column:
+            last = F.least(2 * state["last"], F.lit(_LAST_RANK))
+            done = (F.size(state["short"]) == 0) | (state["last"] == _LAST_RANK)
+            return F.when(done, state).otherwise(_bind(last, partial(widened, state)))
+
+        best = F.sort_array(between(numbered, F.lit(-1), first))
+        doublings = F.sequence(F.log2(first).cast("int"), F.lit(SLOT_SHIFT))
+        start = _bind(best, partial(with_short_slots, first))
+        return F.aggregate(doublings, start, refill, lambda state: state["ranked"])
 
     numbers = F.transform(
         kmers, lambda key, at: _without_index(key) + _occurrence_number(kmers, key, at)
     )
     found = _bind(numbers, lambda numbered: _bind(cutoff, partial(competitors, numbered)))
-    return F.struct(kmers.alias("kmers"), F.sort_array(found).alias("ranked"))
+    return F.struct(kmers.alias("kmers"), found.alias("ranked"))
 
 
 def _signature(picks: int, state: Column) -> Column:
     kmers, ranked = state["kmers"], state["ranked"]
 
-    def slot_of(key: Column) -> Column:
-        return F.shiftright(key, SLOT_SHIFT)
-
     def token(key: Column, at: Column) -> Column:
-        least = F.filter(F.slice(ranked, at + 1, picks), lambda each: slot_of(each) == slot_of(key))
+        least = F.filter(F.slice(ranked, at + 1, picks), lambda each: _slot(each) == _slot(key))
         in_text_order = F.sort_array(F.transform(least, lambda each: _rotated(kmers[_index(each)])))
         hashes = F.transform(in_text_order, lambda each: F.shiftleft(each, INDEX_BITS + 1))
         digest = F.xxhash64(hashes)
-        digits = F.hex(F.shiftleft(slot_of(key), 32) + F.shiftrightunsigned(digest, 32))
-        opens_slot = ~slot_of(F.get(ranked, at - 1)).eqNullSafe(slot_of(key))
+        digits = F.hex(F.shiftleft(_slot(key), 32) + F.shiftrightunsigned(digest, 32))
+        opens_slot = ~_slot(F.get(ranked, at - 1)).eqNullSafe(_slot(key))
         return F.when(opens_slot, F.lpad(digits, 10, "0"))
 
     return F.lower(F.array_join(F.transform(ranked, token), "-"))

@@ -9,8 +9,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from landfall.llm.fingerprints import (
+    DEAL_BITS,
     INDEX_BITS,
-    OVERSUPPLY,
     RANK_BITS,
     SLOT_SHIFT,
     likeness,
@@ -34,15 +34,16 @@ def brute_force(text, k, picks, slots):
     starts = range(max(1, len(words) - k + 1))
     kmers = [spark_hash(*words[at : at + k]) >> INDEX_BITS for at in starts]
     one_deal = 2 ** (INDEX_BITS + RANK_BITS)
-    cutoff = OVERSUPPLY * picks * slots * one_deal // len(kmers)
-    seen, ranked = Counter(), defaultdict(list)
-    for index, (kmer, position) in enumerate(sorted(zip(kmers, starts))):
-        for deal in range(0, cutoff + 1, one_deal):
+    ranked = defaultdict(list)
+    for deal in range(0, one_deal << DEAL_BITS, one_deal):
+        seen = Counter()
+        for index, (kmer, position) in enumerate(sorted(zip(kmers, starts))):
             draw = spark_hash((kmer << INDEX_BITS) + seen[kmer], deal)
             rank = deal + (draw % one_deal >> INDEX_BITS << INDEX_BITS) + index
-            if rank <= cutoff:
-                ranked[(draw >> SLOT_SHIFT) % slots].append((rank, position))
-        seen[kmer] += 1
+            ranked[(draw >> SLOT_SHIFT) % slots].append((rank, position))
+            seen[kmer] += 1
+        if sum(len(entries) >= picks for entries in ranked.values()) == slots:
+            break
     tokens = []
     for slot, entries in sorted(ranked.items()):
         positions = sorted(position for _, position in sorted(entries)[:picks])
@@ -63,6 +64,13 @@ def test_fingerprints_equal_the_direct_computation(spark, k, picks, slots):
     assert not rows(with_fingerprints(documents(spark, [])))
 
 
+def test_no_slot_is_short_of_picks(spark):
+    author = Author(13)
+    docs = list(enumerate(map(author.text, [3, 30, 300, 1000] * 10)))
+    found = with_fingerprints(documents(spark, docs)).select("doc_id", "fingerprint")
+    assert rows(found) == bag(*((i, brute_force(text, 2, 2, 64)) for i, text in docs))
+
+
 def test_likeness_falls_with_edits_and_with_reordering(spark):
     author = Author(12)
     words = author.words(2000)
