@@ -119,9 +119,16 @@ def _draw_sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> pa.
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
     usable = usable.withColumn("draw", F.xxhash64("text", "lang"))
+    # A language's least draws are among the least of its salts, which many tasks can find.
+    salt = F.pmod("draw", F.lit(labelled.sparkSession.sparkContext.defaultParallelism))
+    in_salt = Window.partitionBy("lang", "salt").orderBy("draw")
     in_turn = (
         usable.select("lang", "draw", F.octet_length("text").alias("size"))
         .distinct()
+        .withColumn("salt", salt)
+        .withColumn("place", F.row_number().over(in_salt))
+        .where(F.col("place") <= max_documents)
+        .drop("salt", "place")
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= max_documents)
         .orderBy("turn", "draw")

@@ -1,11 +1,12 @@
 """Language identification on invented languages."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.llm import language
 from landfall.llm.language import identify_languages, train_language_model
 from landfall.session import small_frame
-from tests.helpers import bag, rows
+from tests.helpers import bag, plan_of, rows
 from tests.llm.corpus import Author, documents, with_decoys
 
 LABELLED = "text string, lang string"
@@ -68,3 +69,19 @@ def test_the_sample_is_bounded_balanced_and_repeatable(labelled):
     assert 15_000 < sum(len(text.encode()) for text in sample["text"].to_pylist()) <= 20_000
     assert sample["lang"].to_pylist().count("aa") < sample.num_rows / 2
     assert sample == language._draw_sample(labelled.repartition(5), 100, 20_000)
+
+
+def test_the_least_draws_are_found_without_ranking_a_language_in_one_group(labelled, monkeypatch):
+    draws = sorted(labelled.select(F.xxhash64("text", "lang"), "lang").distinct().collect())
+    least = [[draw for draw, own in draws if own == lang][:3] for lang in SYLLABLES]
+    plans, collect = [], type(labelled).collect
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(type(labelled), "collect", recorded)
+    sample = language._draw_sample(labelled, max_documents=9, max_bytes=20_000)
+    assert sample["draw"].to_pylist() == sorted(draw for own in least for draw in own)
+    first_ranking = plans[0].rpartition("windowspecdefinition(")[2].partition(")")[0]
+    assert "salt" in first_ranking
