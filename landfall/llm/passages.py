@@ -1,7 +1,6 @@
 """Fuzzy substring deduplication: seed, chain and align, as sequence mappers do.
 
-1. Seeds are the word k-mers whose hash is least among k neighbours, so two texts that share
-   ``2k - 1`` words share a seed. Each seed is joined with its first occurrence in the corpus. That
+1. Every word k-mer is a seed. Each seed is joined with its first occurrence in the corpus. That
    gives one match per occurrence, however many documents have the passage.
 2. A document's matches with each earlier source are chained.
 3. Each chain is joined with the source's words around it, and aligned.
@@ -141,7 +140,7 @@ class _Seeds:
     def __init__(self, block: _BlockWords, size: int, long_size: int) -> None:
         words = block.words
         rows = np.repeat(np.arange(len(words.counts), dtype=np.int32), words.counts)
-        at, grams = _minimizers(words, rows, size, size)
+        at, grams = _minimizers(words, rows, size, neighbours=1)
         long_at, long_grams = _minimizers(words, rows, long_size, long_size // 5 + 1)
 
         # A k-mer's repeats in a text are seeds by number too, so that periodic texts line up.

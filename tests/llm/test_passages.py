@@ -88,6 +88,13 @@ def test_a_passage_is_found_although_its_pieces_occur_earlier_elsewhere(spark):
     assert left == [*before, *after]
 
 
+def test_passages_near_the_identity_limit_are_found(spark):
+    sources = [numbered(f"s{number}w", 59) for number in range(40)]
+    copies = [["x" if at % 6 == 5 else word for at, word in enumerate(text)] for text in sources]
+    found = remove_fuzzy_passages(documents(spark, enumerate(map(" ".join, sources + copies))))
+    assert [row.n_removed for row in sorted(found.collect())] == [0] * 40 + [59] * 40
+
+
 def test_a_run_of_one_word_is_found_behind_many_shorter_runs(spark):
     short_runs = [word for mark in numbered("m", 40) for word in ["la"] * 20 + [mark]]
     left = words_left_in_last(spark, short_runs, ["la"] * 200, ["a", *["la"] * 130, "b"])
