@@ -7,6 +7,8 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
+import numpy as np
+
 _Skips = Sequence[tuple[int, int]]
 
 # Beyond a chain's end, up to this many words are skipped if as many words then match again.
@@ -163,6 +165,32 @@ def edit_distance(left: Sequence[int], right: Sequence[int]) -> int:
     return row[-1]
 
 
+def least_edits(words: np.ndarray, sources: np.ndarray, seed_words: int) -> np.ndarray:
+    """By length and pair of rows: the fewest edits of an alignment that goes so far beyond a seed.
+
+    An alignment ends on a seed or on resumed words. Where none can, the figure is out of reach.
+    """
+    words, sources = np.ascontiguousarray(words.T), np.ascontiguousarray(sources.T)
+    columns, never = np.arange(len(sources) + 1, dtype=np.int32)[:, None], np.int32(2**30)
+    # Each cell is lowered by its column, so that skipping source words is a running minimum.
+    row = np.zeros((len(columns), words.shape[1]), np.min_scalar_type(-len(columns) - 1))
+    streak, needed = np.zeros(row.shape, np.int8), min(_RESUME, seed_words)
+    streak[0] = needed
+    least = np.zeros((len(words) + 1, words.shape[1]), np.int32)
+    least[1:] = never
+    for length, word in enumerate(words, 1):
+        equal = sources == word
+        row[1:] = np.minimum(row[:-1] - equal, row[1:] + 1)
+        row[0] = length
+        for step in (1 << bit for bit in range(len(sources).bit_length())):
+            row[step:] = np.minimum(row[step:], row[:-step])
+        streak[1:] = (streak[:-1] + (streak[:-1] < needed)) * equal
+        streak[0] = 0
+        column, pair = np.divmod(np.flatnonzero(streak == needed), row.shape[1])
+        np.minimum.at(least[length], pair, row[column, pair] + columns[column, 0])
+    return least
+
+
 def _common_prefix(left: Sequence[int], right: Sequence[int]) -> int:
     pairs = enumerate(zip(left, right, strict=False))
     return next((index for index, (a, b) in pairs if a != b), min(len(left), len(right)))

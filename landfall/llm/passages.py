@@ -4,11 +4,12 @@
    gives one match per occurrence, however many documents have the passage.
 2. A document's matches with each earlier source are chained.
 3. Each chain is joined with the source's words around it, and aligned.
+4. Each seed that occurs earlier, but that no passage covers yet, is compared with all of its
+   earlier occurrences (see :mod:`landfall.llm.contexts`).
 
-The short seeds of a patchwork of common lines each occur first in some other document. So there
-are long seeds too, of a whole passage's length, whose first occurrence is always a valid source.
-An exact repeat a fifth longer than that contains one. For shorter or edited repeats, seeding
-remains a heuristic that can miss such a patchwork.
+The short seeds of a patchwork of common lines each occur first in some other document, which is why
+the last step is needed. It is costly, so there are long seeds too, of a whole passage's length,
+whose first occurrence is always a valid source. They settle most exact repeats before it.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from landfall.execution import written
 from landfall.llm import blocks
 from landfall.llm.arrays import (
+    bounds_of,
     expand,
+    index_in,
     merge_spans,
     mix,
     opens_run,
@@ -35,6 +39,7 @@ from landfall.llm.arrays import (
     without_spans,
 )
 from landfall.llm.chaining import Match, alignments, chains
+from landfall.llm.contexts import NO_WORD, ContextSearch
 from landfall.llm.words import ALPHANUMERIC, Words, gram_hashes, split_words
 
 # The chains into one stretch of one source are aligned by up to this many tasks.
@@ -52,6 +57,13 @@ _PASSAGES = pa.schema(
     )
     | {"identity": pa.float64()}
 )
+_SHARED = "block bigint, key bigint, first_id bigint, last_open bigint"
+# ``before`` and ``after`` count the words of its row on each side of a seed's start.
+_SEED = pa.struct(
+    dict.fromkeys(["key", "position", "row", "before", "after"], _LONG)
+    | dict.fromkeys(["asks", "leads", "answers"], pa.bool_())
+)
+_HOLDERS = pa.schema({"doc_id": _LONG, "words": pa.binary(), "seeds": pa.list_(_SEED)})
 _PASSAGE = pa.struct(list(_PASSAGES)[2:])
 _RESULT = pa.schema(
     {
@@ -75,13 +87,14 @@ def remove_fuzzy_passages(
     """Cut the passages that repeat a document with a smaller id, exactly or with edits.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
-    passage has ``min_words`` or more, with a fifth of that many in seeds, and its ``identity``, one
+    passage has ``min_words`` or more, shares a run of ``seed_words``, and its ``identity``, one
     minus its word edits per word, is at least ``min_identity``. Chaining charges ``gap_cost`` per
     unmatched word, and a passage ends where more than ``max_gap`` words in a row match no seed.
 
     Returns for every row ``doc_id``, ``text`` without the passages, ``n_words``, ``n_removed`` and
     ``passages``: ``source_id``, the half-open word ranges in both texts, ``edits``, ``identity``.
-    A passage that lies within another one from the same source is not listed.
+    A passage that lies within another one from the same source is not listed. A long one whose
+    seeds occur first in other documents may be listed as several that overlap.
     A null text has no words and stays null. Rows that share an id cut nothing from each other, and
     as a source they are read one after the other. A row without an id neither cuts nor is cut.
     """
@@ -89,21 +102,36 @@ def remove_fuzzy_passages(
         raise ValueError("Need 1 <= seed_words <= min_words")
     corpus = blocks.Blocks(docs)
     steps = _Steps(min_words, min_identity, seed_words, gap_cost, max_gap, corpus.count)
-    firsts = (
+    firsts = written(
         corpus.apply(steps.send_seeds, blocks.cell_schema("key", "id", "position"))
         .groupBy("shard")
-        .applyInArrow(_first_occurrences, blocks.cell_schema("id_step", "position"))
+        .applyInArrow(_first_occurrences, blocks.cell_schema("id_step", "position", "shared"))
     )
     chained = corpus.apply_with(firsts, steps.chain, from_arrow_schema(_CHAINS))
     wanted = chained.select(*_EXCERPT).distinct()
     wanted = wanted.withColumn("block", corpus.block_of(F.col("source_id")))
     excerpts = corpus.apply_with(wanted, _cut_excerpts, from_arrow_schema(_EXCERPTS))
-    passages = (
+    block = corpus.block_of(F.col("doc_id"))
+    passages = written(
         chained.join(excerpts.hint("merge"), list(_EXCERPT))
         .mapInArrow(steps.align, from_arrow_schema(_PASSAGES))
-        .withColumn("block", corpus.block_of(F.col("doc_id")))
+        .withColumn("block", block)
+    )
+
+    def with_passages(rows: DataFrame) -> DataFrame:
+        spans = passages.select("block", "row", "start", "end")
+        return rows.unionByName(spans, allowMissingColumns=True)
+
+    by_key = Window.partitionBy("key")
+    unsettled = (
+        corpus.apply_with(with_passages(firsts), steps.shared_seeds, _SHARED)
+        .withColumn("first_id", F.min("first_id").over(by_key))
+        .withColumn("last_open", F.max("last_open").over(by_key))
+        .where(F.col("first_id") < F.col("last_open"))
     )
-    return corpus.apply_with(passages, _remove, from_arrow_schema(_RESULT))
+    held = corpus.apply_with(with_passages(unsettled), steps.holders, from_arrow_schema(_HOLDERS))
+    further = steps.search.passages(written(held), _PASSAGES).withColumn("block", block)
+    return corpus.apply_with(passages.union(further), _remove, from_arrow_schema(_RESULT))
 
 
 class _BlockWords:
@@ -121,6 +149,15 @@ class _BlockWords:
     def packed(self, start: int, end: int) -> bytes:
         return self.words.hashes[start:end].astype(np.uint32).tobytes()
 
+    def open_starts(self, rows: pa.Table, size: int, min_words: int) -> np.ndarray:
+        """Per word, whether a passage that is not among ``rows`` may cut more of its k-mer."""
+        spans, bounds = rows.select(["row", "start", "end"]).drop_null(), self.words.bounds
+        row, start, end = (column.to_numpy() for column in spans.columns)
+        starts, ends = merge_spans(bounds[row] + start, bounds[row] + end)
+        settled = np.repeat(self.words.counts < min_words, self.words.counts)
+        settled[expand(starts, ends - starts)] = True
+        return ~sliding_min(np.append(settled, np.ones(size - 1, bool)), size)
+
 
 def _minimizers(
     words: Words, rows: np.ndarray, size: int, neighbours: int
@@ -155,6 +192,7 @@ class _Seeds:
         keys, self.at = keys[order], np.concatenate([long_at[spaced], at, at[again]])[order]
         self.ends = self.at + np.where(order < spaced.sum(), long_size, size)
         self.rows = rows[self.at]
+        self.plain = (order >= spaced.sum()) & (order < spaced.sum() + len(at))
 
         starts, self.counts = runs(keys)
         first = np.minimum.reduceat(self.at, starts)
@@ -247,6 +285,56 @@ class _Steps:
             theirs = chain["from_word"] + found.source_start, chain["from_word"] + found.source_end
             yield *pair, *own, *theirs, found.edits, found.identity
 
+    @property
+    def search(self) -> ContextSearch:
+        return ContextSearch(
+            self.min_words, self.min_identity, self.seed_words, self.gap_cost, self.max_gap
+        )
+
+    def shared_seeds(self, docs: pa.Table, rows: pa.Table) -> pa.Table:
+        """For each k-mer seen twice, the block's first id, and the last where it is not covered."""
+        block = _BlockWords(docs)
+        seeds = _Seeds(block, self.seed_words, self.min_words)
+        is_open = block.open_starts(rows, self.seed_words, self.min_words)[seeds.at]
+        open_ids = np.where(is_open, block.doc_ids[seeds.rows], np.iinfo(np.int64).min)
+        starts = bounds_of(seeds.counts)[:-1]
+        elsewhere = blocks.answers(rows.filter(rows["shard"].is_valid()), "shared", np.bool_)
+        shared = (elsewhere | (seeds.counts > 1)) & seeds.plain[starts]
+        return pa.table(
+            {
+                "block": np.full(shared.sum(), docs["block"][0].as_py()),
+                "key": seeds.keys[shared].view(np.int64),
+                "first_id": seeds.first_id[shared],
+                "last_open": np.maximum.reduceat(open_ids, starts)[shared],
+            }
+        )
+
+    def holders(self, docs: pa.Table, rows: pa.Table) -> pa.Table:
+        """The words of each id with its seeds that ask for a source, or may answer as one."""
+        block, wanted = _BlockWords(docs), rows.filter(rows["key"].is_valid())
+        seeds = _Seeds(block, self.seed_words, self.min_words)
+        keys = wanted["key"].to_numpy()
+        entry = np.repeat(index_in(seeds.keys.view(np.int64), keys), seeds.counts)
+        chosen = np.flatnonzero(entry >= 0)
+        chosen = chosen[np.argsort(seeds.at[chosen])]
+        at, row, entry = seeds.at[chosen], seeds.rows[chosen].astype(np.int64), entry[chosen]
+        ids, bounds = block.doc_ids[row], block.words.bounds
+
+        is_open = block.open_starts(rows, self.seed_words, self.min_words)
+        before, after = at - bounds[row], bounds[row + 1] - at
+        asks = is_open[at] & (ids > wanted["first_id"].to_numpy()[entry])
+        leads = ~is_open[at - 1] | (before % self.min_words == 0)
+        answers = ids < wanted["last_open"].to_numpy()[entry]
+        first, last = block.range_of(ids)
+        fields = keys[entry], at - first, row, before, after, asks, leads, answers
+        listed = pa.StructArray.from_arrays(list(map(pa.array, fields)), fields=list(_SEED))
+
+        starts, _ = runs(ids)
+        edge = np.full(self.search.reach, NO_WORD, np.uint32).tobytes()
+        words = [edge + block.packed(first[start], last[start]) + edge for start in starts]
+        by_id = pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), listed)
+        return pa.table([ids[starts], words, by_id], schema=_HOLDERS)
+
 
 def _first_occurrences(cells: pa.Table) -> pa.Table:
     """How far below its own id each seed occurs first, and where; zeros, which compress, if not."""
@@ -259,7 +347,8 @@ def _first_occurrences(cells: pa.Table) -> pa.Table:
     first[order] = np.repeat(np.maximum.reduceat(order * is_first, starts), counts)
     step = doc_ids - doc_ids[first]
     position = blocks.entries(cells, "position", np.uint32)[first] * (step != 0)
-    return blocks.answer(cells, id_step=step, position=position)
+    shared = np.bincount(first)[first] > 1
+    return blocks.answer(cells, id_step=step, position=position, shared=shared.view(np.uint8))
 
 
 def _cut_excerpts(docs: pa.Table, wanted: pa.Table) -> pa.Table:

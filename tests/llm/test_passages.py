@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from landfall.llm import blocks
+from landfall.llm import blocks, contexts
 from landfall.llm.chaining import Match, alignments, chain_scores, chains, edit_distance
 from landfall.llm.passages import remove_fuzzy_passages
 from tests.helpers import bag, rows
@@ -88,6 +88,27 @@ def test_a_passage_is_found_although_its_pieces_occur_earlier_elsewhere(spark):
     assert left == [*before, *after]
 
 
+def test_patchworks_are_found_as_by_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(contexts, "TILE_CONTEXTS", 2)
+    pieces, whole = [], []
+    cases = [(50, []), (53, []), (60, [30]), (59, range(5, 59, 6)), (400, range(20, 390, 40))]
+    for number, (size, changed) in enumerate([*cases, (49, []), (60, range(20, 40))]):
+        passage = numbered(f"p{number}w", size)
+        pieces += [passage[start : start + 12] for start in range(0, size, 6)]
+        whole += [passage, ["x" if at in changed else word for at, word in enumerate(passage)]]
+    expected = [
+        len(text) >= 50 and any(5 * edit_distance(text, other) <= len(text) for other in whole[:at])
+        for at, text in enumerate(whole)
+    ]
+    assert sum(expected) == len(cases)
+
+    framed = [[f"open{at}", *text, f"close{at}"] for at, text in enumerate(whole)]
+    found = remove_fuzzy_passages(documents(spark, enumerate(map(" ".join, pieces + framed))))
+    left = [[text[0], text[-1]] if cut else text for text, cut in zip(framed, expected)]
+    assert [row.text.split() for row in sorted(found.collect())] == pieces + left
+
+
 def test_passages_near_the_identity_limit_are_found(spark):
     sources = [numbered(f"s{number}w", 59) for number in range(40)]
     copies = [["x" if at % 6 == 5 else word for at, word in enumerate(text)] for text in sources]
