@@ -1,10 +1,13 @@
 """Chaining against the quadratic recurrence, and planted passages."""
 
 import random
+from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from landfall.llm import blocks, contexts
+from landfall.llm import arrays, blocks, chaining, contexts, passages
 from landfall.llm.chaining import Match, alignments, chain_scores, chains, edit_distance
 from landfall.llm.passages import remove_fuzzy_passages
 from tests.helpers import bag, rows
@@ -122,6 +125,73 @@ def test_a_run_of_one_word_is_found_behind_many_shorter_runs(spark):
     assert left == ["a", "b"]
 
 
+def test_a_common_line_is_compared_only_where_a_passage_can_run_through_it(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 60_000)
+    search, asking = contexts.ContextSearch.passages, set()
+
+    def watched(self, holders, schema):
+        seeds = holders.select("doc_id", F.inline("seeds")).where("asks")
+        asking.update(row.doc_id for row in seeds.collect())
+        return search(self, holders, schema)
+
+    monkeypatch.setattr(contexts.ContextSearch, "passages", watched)
+    line = numbered("line", 12)
+    texts = [[*numbered(f"a{n}w", 45), *line, *numbered(f"b{n}w", 45)] for n in range(200)]
+    # Outside the line, these copies never share five words in a row with their source.
+    texts.append([*line, *("x" if at % 5 == 0 else f"b70w{at}" for at in range(40))])
+    texts.append([*(f"a90w{at}" for at in range(45) if at % 5 != 4), *line, "b90w0", "b90w1"])
+    found = remove_fuzzy_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert [row.n_removed for row in sorted(found.collect())] == [0] * 200 + [52, 50]
+    assert asking == {200, 201}
+
+
+def test_the_ends_of_runs_of_one_word_cut_as_much_as_all_their_seeds(spark, monkeypatch):
+    rng, words, store, compared = random.Random(4), numbered("w", 6), contexts.written, []
+    runs = [[f"{rng.choice(words)} " * rng.randint(3, 40) for _ in range(5)] for _ in range(30)]
+    docs = documents(spark, enumerate(map("".join, runs)))
+
+    def watched(tiles):
+        compared.append((tiles := store(tiles)).agg(F.sum("n_source")).first()[0])
+        return tiles
+
+    monkeypatch.setattr(contexts, "written", watched)
+    monkeypatch.setattr(contexts, "FREQUENT_PAIRS", 10**9, raising=False)
+    by_all_seeds = rows(remove_fuzzy_passages(docs).select("doc_id", "text"))
+    monkeypatch.setattr(contexts, "FREQUENT_PAIRS", 0)
+    assert rows(remove_fuzzy_passages(docs).select("doc_id", "text")) == by_all_seeds != rows(docs)
+    assert 5 * compared[1] < compared[0]
+
+
+def test_no_step_keeps_its_shuffle_files_once_it_is_stored(spark, monkeypatch):
+    store, left = passages.written, []
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def files():
+        return {file for folder in folders for file in Path(str(folder)).glob("*/shuffle_*")}
+
+    def watched(df):
+        before, stored = files(), store(df)
+        left.append(len(files() - before))
+        return stored
+
+    monkeypatch.setattr(passages, "written", watched)
+    remove_fuzzy_passages(documents(spark, enumerate([Author(5).text(80)] * 2)))
+    assert left and not any(left)
+
+
+@pytest.mark.parametrize("seed_words", [1, 2, 5])
+def test_unshared_words_never_exceed_the_least_edits(seed_words):
+    rng = np.random.default_rng(seed_words)
+    words, sources = rng.integers(0, rng.integers(2, 40, (500, 1)), (2, 500, 30), np.uint32)
+    bound = chaining.unshared_words(words, sources, seed_words)
+    assert bound.any() and (bound <= chaining.least_edits(words, sources, seed_words)).all()
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_ordered_stably():
+    hashes = np.random.default_rng(0).integers(0, 5000, 3000, np.uint64)
+    assert arrays.hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_loosely_similar_surroundings_do_not_dilute_an_exact_match():
     source = list(range(150))
     words = [word if 48 <= word < 102 or word % 6 < 3 else -1 for word in source]
