@@ -108,8 +108,9 @@ def _profiles(bodies: pa.Array, renames: Mapping[str, str]) -> pa.Array:
         return found
 
     distinct, mixes, indices = bodies.fill_null("").dictionary_encode(), {}, []
-    for records, verdict in map(decode_records, distinct.dictionary.to_pylist()):
-        mix = frozenset(Counter(map(positions, records)).items())
+    for body in distinct.dictionary.to_pylist():
+        counts, verdict = decode_records(body, lambda records: Counter(map(positions, records)))
+        mix = frozenset(counts.items())
         indices.append(mixes.setdefault((verdict, mix), len(mixes)))
     profiles = pa.array([_profile(*each) for each in mixes], _PROFILE)
     return profiles.take(pa.array(indices, pa.int32()).take(distinct.indices))

@@ -6,11 +6,13 @@ a record's text as sent, values of several kinds, and fields of extreme depth or
 
 from __future__ import annotations
 
+import io
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,7 @@ from landfall.operators.flatten import leaves
 
 _RECORD = pa.struct({"record_json": pa.string(), "key_count": pa.int32(), "id": pa.int64()})
 _SPLIT = pa.struct({"verdict": pa.string(), "records": pa.list_(_RECORD)})
+_RECORDS_AT_ONCE = 256
 
 
 def split_payloads(payloads: DataFrame) -> DataFrame:
@@ -258,10 +261,17 @@ def _extract(bodies: pa.Array, sources: Sequence[SourceField]) -> pa.Array:
             return None
         return canonical_text(value) if source.data_type is None else value
 
-    def extracted(body: str) -> str:
-        records, _ = decode_records(body)
-        flat = [dict(enumerate(value_of(each, source) for source in sources)) for each in records]
-        return json.dumps(flat, default=float)
+    def listed(records: Iterable[dict]) -> bytes:
+        flat = (dict(enumerate(value_of(each, source) for source in sources)) for each in records)
+        text = io.BytesIO()
+        for some in batched(flat, _RECORDS_AT_ONCE):
+            text.write(b"," if text.tell() else b"[")
+            text.write(json.dumps(some, default=float)[1:-1].encode())
+        text.write(b"]" if text.tell() else b"[]")
+        return text.getvalue()
+
+    def extracted(body: str) -> bytes:
+        return decode_records(body, listed)[0]
 
     distinct = bodies.fill_null("").dictionary_encode()
     texts = pa.array(map(extracted, distinct.dictionary.to_pylist()), pa.string())
