@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import unicodedata
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +30,18 @@ def arrow_function(function: Callable, result: pa.DataType) -> Callable[..., Col
     return F.arrow_udf(function, from_arrow_type(result)).asNondeterministic()
 
 
+def distinct_texts(texts: pa.Array) -> tuple[Iterator[str], pa.Array]:
+    """The distinct texts (null: empty) one at a time, and each row's number among them.
+
+    Unlike dictionary encoding, comparing digests needs no copy of the texts.
+    """
+    digests = [hashlib.sha256(text.as_buffer() or b"").digest() for text in texts]
+    rows = {digest: row for row, digest in enumerate(digests)}
+    numbers = {digest: number for number, digest in enumerate(rows)}
+    distinct = (str(texts[row].as_buffer() or b"", "utf-8") for row in rows.values())
+    return distinct, pa.array([numbers[digest] for digest in digests], pa.int32())
+
+
 def spelling_key(name: Column) -> Column:
     """The name without case, accents, punctuation and extra white space."""
     return arrow_function(_spelling_keys, pa.string())(name)

@@ -27,7 +27,7 @@ from landfall.functions.kinds import (
     to_pointer,
 )
 from landfall.functions.names import column_name
-from landfall.functions.values import arrow_function
+from landfall.functions.values import arrow_function, distinct_texts
 
 # Stands in reports for the fields of a payload that is too deep to decode. It is no valid pointer.
 UNREADABLE_FIELD = f"({UNREADABLE})"
@@ -107,13 +107,14 @@ def _profiles(bodies: pa.Array, renames: Mapping[str, str]) -> pa.Array:
             found = by_shape[shape] = frozenset(position(*each) for each in _positions(record))
         return found
 
-    distinct, mixes, indices = bodies.fill_null("").dictionary_encode(), {}, []
-    for body in distinct.dictionary.to_pylist():
+    def summary(body: str) -> tuple[str, frozenset]:
         counts, verdict = decode_records(body, lambda records: Counter(map(positions, records)))
-        mix = frozenset(counts.items())
-        indices.append(mixes.setdefault((verdict, mix), len(mixes)))
+        return verdict, frozenset(counts.items())
+
+    (distinct, numbers), mixes = distinct_texts(bodies), {}
+    indices = [mixes.setdefault(each, len(mixes)) for each in map(summary, distinct)]
     profiles = pa.array([_profile(*each) for each in mixes], _PROFILE)
-    return profiles.take(pa.array(indices, pa.int32()).take(distinct.indices))
+    return profiles.take(pa.array(indices, pa.int32()).take(numbers))
 
 
 def _profile(verdict: str, mix: frozenset[tuple[frozenset[Position], int]]) -> tuple:

@@ -24,7 +24,7 @@ from landfall.functions.kinds import MAX_TYPED_DEPTH
 from landfall.functions.mixed import canonical_text, mixed_field
 from landfall.functions.names import column_name, require_usable_names
 from landfall.functions.payloads import STRICT_JSON, holds_records, why_no_records
-from landfall.functions.values import arrow_function
+from landfall.functions.values import arrow_function, distinct_texts
 from landfall.operators.flatten import leaves
 
 _RECORD = pa.struct({"record_json": pa.string(), "key_count": pa.int32(), "id": pa.int64()})
@@ -245,8 +245,8 @@ def _split_bodies(bodies: pa.Array) -> pa.Array:
         except (ValueError, RecursionError):
             return decode_records(body)[1], []
 
-    distinct = bodies.fill_null("").dictionary_encode()
-    return pa.array(map(split, distinct.dictionary.to_pylist()), _SPLIT).take(distinct.indices)
+    distinct, numbers = distinct_texts(bodies)
+    return pa.array(map(split, distinct), _SPLIT).take(numbers)
 
 
 def _extract(bodies: pa.Array, sources: Sequence[SourceField]) -> pa.Array:
@@ -273,9 +273,8 @@ def _extract(bodies: pa.Array, sources: Sequence[SourceField]) -> pa.Array:
     def extracted(body: str) -> bytes:
         return decode_records(body, listed)[0]
 
-    distinct = bodies.fill_null("").dictionary_encode()
-    texts = pa.array(map(extracted, distinct.dictionary.to_pylist()), pa.string())
-    return texts.take(distinct.indices)
+    distinct, numbers = distinct_texts(bodies)
+    return pa.array(map(extracted, distinct), pa.string()).take(numbers)
 
 
 def _from_variant(value: Column, source: SourceField) -> Column:

@@ -56,3 +56,11 @@ def test_mixed_fields_of_a_long_list_are_extracted_record_by_record():
 )
 def test_a_fault_anywhere_in_a_body_leaves_no_records(verdict, bodies):
     assert [decode_records(body) for body in bodies] == [([], verdict)] * len(bodies)
+
+
+def test_the_bodies_of_a_batch_are_read_one_at_a_time():
+    distinct = [places(range(count)) for count in range(300, 400)]
+    bodies = pa.array([*distinct, None, distinct[7], ""])
+    profiles, peak = with_peak_bytes(discovery._profiles, bodies, {})
+    assert profiles.field("records").to_pylist() == [*range(300, 400), 0, 307, 0]
+    assert peak < bodies.nbytes / 4
