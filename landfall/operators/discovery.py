@@ -32,6 +32,9 @@ from landfall.functions.values import arrow_function, distinct_texts
 # Stands in reports for the fields of a payload that is too deep to decode. It is no valid pointer.
 UNREADABLE_FIELD = f"({UNREADABLE})"
 
+# A source that shuffles its keys gives every record a shape of its own.
+_SHAPES_REMEMBERED = 1024
+
 _FIELD = pa.struct(
     {
         "field_path": pa.string(),
@@ -87,7 +90,7 @@ def payload_values(body: Column | str) -> Column:
 
 
 def _profiles(bodies: pa.Array, renames: Mapping[str, str]) -> pa.Array:
-    """Payloads repeat themselves, so each body, shape and mix of shapes is handled once a batch."""
+    """Payloads repeat themselves, so equal bodies, shapes and mixes of shapes share their work."""
 
     @cache
     def position(path: KeyPath, kind: int) -> Position:
@@ -104,6 +107,8 @@ def _profiles(bodies: pa.Array, renames: Mapping[str, str]) -> pa.Array:
             shape = object()
         found = by_shape.get(shape)
         if found is None:
+            if len(by_shape) >= _SHAPES_REMEMBERED:
+                by_shape.clear()
             found = by_shape[shape] = frozenset(position(*each) for each in _positions(record))
         return found
 

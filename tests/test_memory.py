@@ -5,6 +5,7 @@ Every payload here is made up for the test, the broken ones included.
 
 import json
 import tracemalloc
+from itertools import islice, permutations
 
 import pyarrow as pa
 import pytest
@@ -64,3 +65,12 @@ def test_the_bodies_of_a_batch_are_read_one_at_a_time():
     profiles, peak = with_peak_bytes(discovery._profiles, bodies, {})
     assert profiles.field("records").to_pylist() == [*range(300, 400), 0, 307, 0]
     assert peak < bodies.nbytes / 4
+
+
+def test_keys_in_ever_new_orders_do_not_pile_up():
+    keys = [f"Field {letter}" for letter in "abcdefgh"]
+    body = json.dumps([dict.fromkeys(order, 1) for order in islice(permutations(keys), 12_000)])
+    (profile,), peak = with_peak_bytes(discovery._profiles, pa.array([body]), {})
+    filled = {field["column_name"]: field["filled"] for field in profile["fields"].as_py()}
+    assert filled == {f"field{letter}": 12_000 for letter in "abcdefgh"}
+    assert peak < 2.5 * len(body)
