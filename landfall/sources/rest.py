@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ _CHUNK_RETRIES = 2
 
 # Bodies can be large, so a task hands them to Spark in small batches.
 _REPLIES_PER_BATCH = 256
+_CHARACTERS_PER_BATCH = 1024 * 1024
 _RESULT = pa.schema(
     {
         "attempts": pa.int32(),
@@ -100,13 +102,23 @@ def _fetch_partition(
     carried = [name for name in kept_columns if name != "url"]
     with closing(connect()) as connection:
         for batch in batches:
-            for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
-                requests = batch.slice(start, _REPLIES_PER_BATCH)
-                calls = requests.drop_columns(carried).to_pylist()
-                results = [fetch(connection, call) for call in calls]
-                added = pa.RecordBatch.from_pylist(results, _RESULT).columns
-                kept = requests.select(kept_columns).columns
-                yield pa.record_batch([*kept, *added], [*kept_columns, *_RESULT.names])
+            calls, kept, start = batch.drop_columns(carried), batch.select(kept_columns), 0
+            results = (fetch(connection, call.as_py()) for call in calls.to_struct_array())
+            while start < batch.num_rows:
+                added = _next_replies(results)
+                columns = [*kept.slice(start, added.num_rows).columns, *added.columns]
+                start += added.num_rows
+                yield pa.record_batch(columns, [*kept_columns, *_RESULT.names])
+
+
+def _next_replies(results: Iterator[dict]) -> pa.RecordBatch:
+    taken, size = [], 0
+    for result in islice(results, _REPLIES_PER_BATCH):
+        taken.append(result)
+        size += len(result["body"] or "")
+        if size >= _CHARACTERS_PER_BATCH:
+            break
+    return pa.RecordBatch.from_pylist(taken, _RESULT)
 
 
 def _fetch_one(

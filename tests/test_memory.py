@@ -5,6 +5,7 @@ Every payload here is made up for the test, the broken ones included.
 
 import json
 import tracemalloc
+from functools import partial
 from itertools import islice, permutations
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 
 from landfall.functions.decoding import decode_records
 from landfall.operators import discovery, records
+from landfall.sources import rest, transports
 
 MIXED_ID = [records.SourceField(("id",), "id", None)]
 
@@ -74,3 +76,19 @@ def test_keys_in_ever_new_orders_do_not_pile_up():
     filled = {field["column_name"]: field["filled"] for field in profile["fields"].as_py()}
     assert filled == {f"field{letter}": 12_000 for letter in "abcdefgh"}
     assert peak < 2.5 * len(body)
+
+
+def test_large_replies_are_handed_on_as_they_come():
+    bodies = [None if n % 3 else str(n % 10) * 1_200_000 for n in range(60)]
+    replies = {"status_1": [200] * 60, "retry_after_1": [None] * 60, "body_1": bodies}
+    requests = pa.record_batch({"request_id": range(60), "url": ["/places"] * 60} | replies)
+    fetch = partial(rest._fetch_one, backoff_seconds=(), strict=False)
+
+    def rightly_answered():
+        batches = rest._fetch_partition(transports._Replay, fetch, ["request_id"], [requests])
+        found = (row for batch in batches for row in batch.to_pylist())
+        return [row["request_id"] for row in found if row["body"] == bodies[row["request_id"]]]
+
+    answered, peak = with_peak_bytes(rightly_answered)
+    assert answered == list(range(60))
+    assert peak < requests.nbytes / 3
