@@ -1,10 +1,13 @@
 """Fixtures for the corpus operators."""
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from landfall import execution
 from landfall.operators import joins
 
 
@@ -18,3 +21,32 @@ def no_broadcasts(monkeypatch):
     """Takes the plans for large data: nothing is broadcast, and small groups count as hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+
+
+@pytest.fixture
+def shuffle_disk(spark, monkeypatch):
+    """Gets, for each stored step, the bytes of its shuffle files and of those left by others."""
+    write, setting = DataFrameWriter.parquet, execution._SHUFFLE_CLEANUP_SETTING
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    left, sizes = [], []
+
+    def files():
+        return {file for folder in folders for file in Path(str(folder)).glob("*/shuffle_*.data")}
+
+    def watched(writer, folder):
+        before, cleanup, size = files(), spark.conf.get(setting), 0
+        # The files have to outlive the step to be measured.
+        spark.conf.set(setting, "false")
+        try:
+            write(writer, folder)
+        finally:
+            spark.conf.set(setting, cleanup)
+        for file in files() - before:
+            with suppress(FileNotFoundError):
+                size += file.stat().st_size
+        sizes.append(sum(left) + size)
+        if cleanup != "true":
+            left.append(size)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return sizes

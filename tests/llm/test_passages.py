@@ -179,6 +179,33 @@ def test_no_step_keeps_its_shuffle_files_once_it_is_stored(spark, monkeypatch):
     assert left and not any(left)
 
 
+def test_overlapping_contexts_never_lie_on_disk_all_at_once(spark, monkeypatch, shuffle_disk):
+    monkeypatch.setattr(passages, "LEAST_PASS_BYTES", 4_000_000, raising=False)
+    monkeypatch.setattr(contexts, "_CONTEXTS_PER_GROUP", 1000)
+    rng, phrases = random.Random(6), [numbered(f"p{number}w", 5) for number in range(300)]
+    texts = [
+        [w for at in range(30) for w in (*numbered(f"d{n}s{at}w", 40), *rng.choice(phrases))]
+        for n in range(300)
+    ]
+    patchwork = [word for phrase in phrases[:11] for word in phrase]
+    texts += [patchwork, [*patchwork[:27], "x", *patchwork[28:]]]
+    found = remove_fuzzy_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert [row.n_removed for row in sorted(found.collect())] == [0] * 301 + [55]
+    assert max(shuffle_disk) < 4_000_000
+
+
+def test_the_words_around_a_common_line_are_counted_in_passes(spark, monkeypatch, shuffle_disk):
+    monkeypatch.setattr(passages, "LEAST_PASS_BYTES", 0, raising=False)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 200_000)
+    line = numbered("line", 12)
+    texts = [[*numbered(f"a{n}w", 45), *line, *numbered(f"b{n}w", 45)] for n in range(1000)]
+    texts.append([*line, *("x" if at % 5 == 0 else f"b70w{at}" for at in range(40))])
+    texts = list(map(" ".join, texts))
+    found = remove_fuzzy_passages(documents(spark, enumerate(texts)))
+    assert [row.n_removed for row in sorted(found.collect())] == [0] * 1000 + [52]
+    assert max(shuffle_disk) < 2 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("seed_words", [1, 2, 5])
 def test_unshared_words_never_exceed_the_least_edits(seed_words):
     rng = np.random.default_rng(seed_words)
