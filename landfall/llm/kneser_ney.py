@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.execution import written
+from landfall.execution import short_lived_shuffles, written, written_in_passes
 from landfall.llm.arrays import bounds_of, expand, mix, runs
 from landfall.llm.frames import BroadcastObject, id_and_text
 from landfall.llm.packing import compress, decompress
@@ -41,6 +41,10 @@ UNKNOWN_SPELLINGS = 2**20
 
 TRAINING_TOKENS_PER_SHARD = 1_000_000
 SCORED_TOKENS_PER_TASK = 8_000_000
+# The trigrams of a corpus take more room than its compressed text, so a corpus is scored in up to
+# this many passes. It takes one more pass for every so many tokens.
+MAX_PASSES = 3
+TOKENS_PER_PASS = 8_000_000
 _SCORED_TOKENS_PER_GROUP = 4_000_000
 _CHUNK_BYTES = 4 * 1024 * 1024
 # Surprisal is added up in whole units of this size, so that the order of the sum does not matter.
@@ -91,7 +95,11 @@ def train_trigram_model(docs: DataFrame) -> TrigramModel:
     """
     if "doc_id" not in docs.columns:
         docs = docs.withColumn("doc_id", F.lit(None))
-    texts = id_and_text(docs)
+    with short_lived_shuffles(docs.sparkSession):
+        return _trained(id_and_text(docs))
+
+
+def _trained(texts: DataFrame) -> TrigramModel:
     vocabulary, n_tokens = build_vocabulary(texts)
     cuts = _first_contexts(vocabulary, n_tokens)
 
@@ -122,17 +130,38 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words and the end mark) and ``perplexity`` under the model.
 
     Rows that share an id are scored together. Those without an id or without words give no row.
+    The documents are scored a share at a time, and only their totals are stored.
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
+    weigh = partial(_shard_loads, cuts=model.cuts)
+    with short_lived_shuffles(docs.sparkSession):
+        loads = written(
+            model.vocabulary.apply(texts, weigh, "shard int, load bigint", _CHUNK_BYTES)
+            .groupBy("shard")
+            .agg(F.sum("load").alias("load"))
+        )
+    n_tokens = loads.agg(F.sum("load")).first()[0] or 1
+    n_passes = min(math.ceil(n_tokens / TOKENS_PER_PASS), MAX_PASSES)
     # A shard that much of the corpus asks for, as with one very frequent word pair, gets several
     # lanes, each with a copy of its counts.
-    weigh = partial(_shard_loads, cuts=model.cuts)
-    lanes = as_lookup(
-        model.vocabulary.apply(texts, weigh, "shard int, load bigint", _CHUNK_BYTES)
-        .groupBy("shard")
-        .agg(F.sum("load").alias("load"))
-        .withColumn("lanes", F.ceil(F.col("load") / SCORED_TOKENS_PER_TASK))
-    )
+    n_lanes = F.ceil(F.col("load") / (n_passes * SCORED_TOKENS_PER_TASK))
+    lanes = as_lookup(loads.select("shard", n_lanes.alias("lanes")))
+    n_groups = math.ceil(n_tokens / (n_passes * _SCORED_TOKENS_PER_GROUP))
+
+    def scored(number: int) -> DataFrame:
+        # Blocks of texts are drawn by another hash, so that a pass fills all of them evenly.
+        share = texts.where(F.pmod(F.hash("doc_id"), F.lit(n_passes)) == number)
+        return _surprisals(share, model, lanes, n_groups)
+
+    totals = written_in_passes(scored, n_passes)
+    perplexity = F.pow(2.0, F.col("units") / F.col("n_tokens") / _UNITS_PER_BIT)
+    return totals.select("doc_id", "n_tokens", perplexity.alias("perplexity"))
+
+
+def _surprisals(
+    texts: DataFrame, model: TrigramModel, lanes: DataFrame, n_groups: int
+) -> DataFrame:
+    """Each id's ``n_tokens`` and the ``units`` of their surprisal."""
     shared = model.vocabulary.shared
     ask = partial(_pack_trigrams, cuts=model.cuts, with_counts=not shared)
     asked = (
@@ -146,19 +175,16 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     counts = model.counts.join(lanes, "shard").select("shard", lane, "order", "counts")
 
     # A document has a partial sum per shard that it touches, so the sums return packed as well.
-    n_groups = lanes.agg(F.ceil(F.sum("load") / _SCORED_TOKENS_PER_GROUP)).first()[0] or 1
     score = partial(
         _score, discounts=model.discounts, unigram=model.unigram, shared=shared, n_groups=n_groups
     )
-    totals = (
+    return (
         asked.groupBy("shard", "lane")
         .cogroup(counts.groupBy("shard", "lane"))
         .applyInArrow(lambda trigrams, levels: score(trigrams, levels), "group bigint, sums binary")
         .groupBy("group")
         .applyInArrow(_add_up_documents, "doc_id bigint, n_tokens bigint, units bigint")
     )
-    perplexity = F.pow(2.0, F.col("units") / F.col("n_tokens") / _UNITS_PER_BIT)
-    return totals.select("doc_id", "n_tokens", perplexity.alias("perplexity"))
 
 
 def estimate_discounts(count_of_counts: Iterable[int]) -> np.ndarray:

@@ -10,7 +10,7 @@ from landfall.llm.kneser_ney import estimate_discounts, perplexities, train_trig
 from landfall.llm.quality import classify_quality, drop_low_quality
 from landfall.session import small_frame
 from tests.helpers import bag, rows
-from tests.llm.corpus import ODD_TEXTS, Author, documents, with_decoys
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, Author, documents, with_decoys
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -99,6 +99,26 @@ def test_a_joined_vocabulary_may_be_empty(spark, no_broadcasts):
     assert rows(found) == [(1, 2, 2 * math.sqrt(kneser_ney.UNKNOWN_SPELLINGS))]
 
 
+def test_scoring_in_passes_takes_less_disk_for_equal_results(spark, monkeypatch, shuffle_disk):
+    author, n_docs, n_words = Author(9), 2000, 300
+    texts = [(doc_id, author.text(n_words), "xx") for doc_id in range(n_docs)]
+    docs = small_frame(spark, [*texts, texts[-1], (None, "no id", "xx")], LABELLED)
+    trusted = small_frame(spark, list(zip(range(400))), "doc_id bigint")
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_PASS", 1000, raising=False)
+    in_passes = rows(classify_quality(docs, trusted))
+    assert max(shuffle_disk) < 2 * n_docs * n_words
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_PASS", 10**9)
+    assert rows(classify_quality(docs, trusted)) == in_passes
+
+
+def test_a_pass_with_a_joined_vocabulary_may_be_empty(spark, monkeypatch, no_broadcasts):
+    docs = small_frame(spark, [(1, "a b a b"), (1, "b a")], DOCUMENTS)
+    model = train_trigram_model(docs)
+    at_once = rows(perplexities(docs, model))
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_PASS", 1)
+    assert rows(perplexities(docs, model)) == at_once != []
+
+
 def test_junk_is_rejected_by_its_own_languages_threshold(spark):
     authors = {"plain": Author(7, size=30), "rich": Author(8, "ba do fi gu he ju", size=3000)}
     good = [(author.text(120), lang) for _ in range(250) for lang, author in authors.items()]
