@@ -219,6 +219,57 @@ def test_hashes_that_differ_only_in_their_lowest_bits_are_ordered_stably():
     assert arrays.hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
 
 
+@pytest.fixture
+def edit_distances(monkeypatch):
+    """Gets the two sides of every edit distance that an alignment computes."""
+    measured = []
+
+    def watched(left, right):
+        measured.append((left, right))
+        return edit_distance(left, right)
+
+    monkeypatch.setattr(chaining, "edit_distance", watched)
+    return measured
+
+
+def test_a_chain_that_falls_apart_aligns_each_gap_only_once(edit_distances):
+    source = list(range(80 * 64))
+    words = [word if word % 80 < 50 else -1 for word in source]
+    chain = [Match(start, start, 48) for start in source[::80]]
+    found = alignments(chain, words, source, min_words=50, min_identity=0.8)
+    assert list(found) == [(x, x + 50, y, y + 50, 0) for x, y, _ in chain]
+    assert len(edit_distances) == len(chain) - 1
+
+
+def test_the_chains_of_periodic_contexts_share_their_extensions(edit_distances):
+    search = contexts.ContextSearch(50, 0.8, 5, gap_cost=0.1, max_gap=30, pass_bytes=1)
+    at = np.arange(165, dtype=np.uint32)
+    found = list(search.alignments(np.where(at % 8, 7, 1000 + at), np.where(at % 11, 7, 2000 + at)))
+    assert (len(found), found[0]) == (715, (1, 159, 4, 165, 32))
+    assert 0 < len(edit_distances) < len(at) ** 2
+
+
+def test_edit_distance_follows_the_quadratic_recurrence():
+    rng = random.Random(7)
+    for _ in range(200):
+        left, right = (rng.choices(range(rng.randint(1, 6)), k=rng.randrange(80)) for _ in "lr")
+        row = list(range(len(right) + 1))
+        for index, word in enumerate(left, 1):
+            above, row = row, [index]
+            for other, diagonal, upper in zip(right, above, above[1:]):
+                row.append(min(diagonal + (word != other), upper + 1, row[-1] + 1))
+        assert edit_distance(left, right) == row[-1]
+
+
+@pytest.mark.parametrize(("n_shards", "n_passes"), [(1, 1), (8, 4), (7, 7), (105, 4)])
+def test_each_shard_is_sent_whole_in_one_pass(n_shards, n_passes):
+    edges = [(shard << 32) // n_shards + up << 32 for shard in range(n_shards) for up in (0, 1)]
+    keys = np.array([(edge - down) % 2**64 for edge in edges for down in (0, 1)], np.uint64)
+    sent = np.array([blocks.in_pass(keys, n_shards, n, n_passes) for n in range(n_passes)])
+    assert (sent.sum(axis=0) == 1).all()
+    assert len(set(zip(blocks.short_keys(keys, n_shards) >> 32, sent.argmax(axis=0)))) == n_shards
+
+
 def test_loosely_similar_surroundings_do_not_dilute_an_exact_match():
     source = list(range(150))
     words = [word if 48 <= word < 102 or word % 6 < 3 else -1 for word in source]
